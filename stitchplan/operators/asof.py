@@ -1,0 +1,45 @@
+"""An as-of join: one sorted pass over both sides instead of a join on an inequality."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from stitchplan.operators.groups import Groups
+
+
+def join_latest(
+    left: Groups,
+    right: Groups,
+    *,
+    left_at: str,
+    right_at: str,
+    tie_break: str,
+    columns: Sequence[str],
+    inclusive: bool,
+) -> DataFrame:
+    """Give each left row the ``columns`` of the latest right row of its group that precedes it.
+
+    Both sides may be read more than once, so they should be stored rows or simple views of them.
+
+    Args:
+        left_at, right_at: Each side's position on a common axis, such as time. Never null.
+        tie_break: Among right rows at one position, the one with the highest value is the latest.
+        columns: Columns of the right side. They are null where no row precedes.
+        inclusive: Whether a right row at the very position of a left row precedes it.
+    """
+    probes = left.rows.selectExpr("*", f"{left_at} AS _at", f"{inclusive} AS _after")
+    marks = right.rows.selectExpr(
+        *right.keys,
+        f"{right_at} AS _at",
+        f"{not inclusive} AS _after",
+        f"{tie_break} AS _tie",
+        f"struct({right_at} AS _at, {tie_break} AS _tie, {', '.join(columns)}) AS _mark",
+    )
+    return (
+        left.holding(probes)
+        .union(right.holding(marks))
+        .scan("_at", "_after", "_tie", rereadable=True)
+        .running(_latest="max(_mark)")
+        .rows.where("_mark IS NULL")
+        .selectExpr(*left.rows.columns, *(f"_latest.{column}" for column in columns))
+    )
