@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.ledger import all_draws, as_ledger, with_draw_summary
-from stitchplan.allocation.purchases import purchase_draws, with_last_delivery
+from stitchplan.allocation.purchases import FINISHING_DRAW, purchase_draws, with_last_delivery
 from stitchplan.allocation.queue import queued
 from stitchplan.allocation.status import classified, with_stock_status
 from stitchplan.allocation.stock import IS_TRANSFER, stock_draws
@@ -33,6 +33,18 @@ class StockAllocation:
         """What each line takes from each stock row."""
         return stock_draws(self.queue, self.stock)
 
+    def covered_lines(self) -> DataFrame:
+        """The lines that stock alone covers, with their ``status`` and ``pending_static``."""
+        covered = self.queue.rows.where("pending > 0 AND residual = 0")
+        return self._with_stock_status(
+            covered.selectExpr(*LINE_KEY, "pending AS pending_static", "NULL AS status")
+        )
+
+    def _with_stock_status(self, lines: DataFrame) -> DataFrame:
+        transfers = self.stock_draws().where(IS_TRANSFER)
+        transfers = transfers.selectExpr(*LINE_KEY, "true AS transferred").distinct()
+        return with_stock_status(lines.join(transfers, list(LINE_KEY), "left"))
+
 
 @dataclass(frozen=True)
 class Allocation(StockAllocation):
@@ -47,14 +59,18 @@ class Allocation(StockAllocation):
 
     def statuses(self) -> DataFrame:
         """Every line's key, remaining need and both statuses."""
-        transfers = (
-            self.stock_draws()
-            .where(IS_TRANSFER)
-            .selectExpr(*LINE_KEY, "true AS transferred")
-            .distinct()
-        )
-        lines = self.outcomes().join(transfers, list(LINE_KEY), "left")
-        return with_stock_status(lines).selectExpr(*LINE_KEY, "pending", "status", "status_pn")
+        lines = self._with_stock_status(self.outcomes())
+        return lines.selectExpr(*LINE_KEY, "pending", "status", "status_pn")
+
+    def purchased_lines(self, *supply_columns: str) -> DataFrame:
+        """The lines that a delivery finishes, with the ``delivery_balance`` taken from it."""
+        lines = self.outcomes("delivery", *supply_columns).where("purchased")
+        return lines.select("*", *named(delivery_balance=FINISHING_DRAW))
+
+    def shortages(self) -> DataFrame:
+        """Each order and material that have a line with need left, once."""
+        short = self.outcomes().where("pending > 0")
+        return short.select("serial_number", "raw_material_id").distinct()
 
     def purchase_draws(self, *supply_columns: str) -> DataFrame:
         """What each line takes from each delivery."""
@@ -93,18 +109,21 @@ def stored_supply(erp: Erp) -> Groups:
     return supply_queue(open_deliveries(erp)).stored()
 
 
-def allocate_stock(erp: Erp) -> StockAllocation:
+def allocate_stock(erp: Erp, *carried: str) -> StockAllocation:
     """Queue the order lines against the stock, for jobs in which purchases play no part."""
     erp.require(*ORDER_TABLES, *STOCK_TABLES)
     lines, stock = side_by_side(erp.spark, lambda: order_lines(erp), lambda: stored_stock(erp))
-    return StockAllocation(queued(lines, stock.rows).stored(), stock)
+    return StockAllocation(queued(lines, stock.rows, *carried).stored(), stock)
+
 
+def allocate(erp: Erp, *carried: str) -> Allocation:
+    """Queue the order lines against the stock and the open deliveries.
 
-def allocate(erp: Erp) -> Allocation:
-    """Queue the order lines against the stock and the open deliveries."""
+    ``carried`` names further columns of the order lines that the results should keep.
+    """
     erp.require(*SCHEMAS)
     demand, supply = side_by_side(
-        erp.spark, lambda: allocate_stock(erp), lambda: stored_supply(erp)
+        erp.spark, lambda: allocate_stock(erp, *carried), lambda: stored_supply(erp)
     )
     return Allocation(demand.queue, demand.stock, supply, erp.rules.as_of)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stitchplan.allocation.stock import IS_INSPECT, IS_TRANSFER
 from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.functions.dates import to_the_second
-from stitchplan.functions.expressions import named
+from stitchplan.functions.expressions import named, stacked
 
 _SOURCE = "coalesce(source, 'None')"
 _ETA = f"coalesce({to_the_second('eta')}, 'NaT')"
@@ -25,13 +25,11 @@ _LOG_PIECE = f"""
 
 def all_draws(from_stock: DataFrame, from_purchases: DataFrame) -> DataFrame:
     """Both kinds of draw as one table. A line's draws follow ``supply_no``, then ``step_no``."""
-    return from_stock.selectExpr(
-        *LINE_KEY, "step_no", "tier", "stock_row_id", "source", "quantity"
-    ).unionByName(
+    return stacked(
+        from_stock.selectExpr(*LINE_KEY, "step_no", "tier", "stock_row_id", "source", "quantity"),
         from_purchases.selectExpr(
             *LINE_KEY, "'po' AS tier", "supply_no", "po AS source", "eta", "quantity"
         ),
-        allowMissingColumns=True,
     )
 
 

@@ -7,11 +7,16 @@ One sorted pass over both therefore pairs them, in no more rows than they have t
 
 from pyspark.sql import DataFrame
 
-from stitchplan.extracts.orders import LINE_KEY
+from stitchplan.functions.expressions import stacked
 from stitchplan.functions.quantities import quantity, total
 from stitchplan.operators.asof import join_latest
 from stitchplan.operators.groups import Groups
 
+# What a line takes from the delivery that finishes it: all it needs, if that was already begun.
+FINISHING_DRAW = quantity(
+    "IF(residual_through - residual > reached_at, residual, residual_through - supplied + delivery)"
+)
+
 
 def with_last_delivery(queue: Groups, supply: Groups, *columns: str) -> DataFrame:
     """Give every queued line the last delivery that it reaches.
@@ -29,7 +34,7 @@ def with_last_delivery(queue: Groups, supply: Groups, *columns: str) -> DataFram
         columns=("reached_at", "supplied", "eta", "supply_warehouse", *columns),
         inclusive=False,
     )
-    return matched.unionByName(queue.rows.where("residual = 0"), allowMissingColumns=True)
+    return stacked(matched, queue.rows.where("residual = 0"))
 
 
 def purchase_draws(queue: Groups, supply: Groups, *columns: str) -> DataFrame:
@@ -61,7 +66,9 @@ def purchase_draws(queue: Groups, supply: Groups, *columns: str) -> DataFrame:
         .running(open_line="max(line)", open_delivery="max(delivery)")
         .rows.where("open_line.residual_through > position AND open_delivery.supplied > drawn_from")
         .selectExpr(
-            *(key if key == "raw_material_id" else f"open_line.{key}" for key in LINE_KEY),
+            "open_line.serial_number",
+            "raw_material_id",
+            "open_line.line_no",
             "open_line.prd",
             *(f"open_delivery.{column}" for column in ("supply_no", *columns)),
             f"{quantity(drawn)} AS quantity",

@@ -18,10 +18,10 @@ LINE_COLUMNS = (*LINE_KEY, "prd", "stock_warehouse_id", "warehouse", "pending")
 _NEED = "greatest(pending, 0)"
 
 
-def queued(lines: Groups, stock: DataFrame) -> Groups:
+def queued(lines: Groups, stock: DataFrame, *carried: str) -> Groups:
     """Queue each material's lines by need date and give them the stock of all warehouses.
 
-    Adds to the ``LINE_COLUMNS``:
+    Keeps the ``LINE_COLUMNS`` and the ``carried`` ones, and adds:
 
     * ``queue_no``: the line's place among its material's lines that need something;
     * ``demand_before``: what the lines ahead of it need;
@@ -29,10 +29,11 @@ def queued(lines: Groups, stock: DataFrame) -> Groups:
     * ``residual_through``: the residuals up to and including its own, which purchases must meet;
     * ``has_own_row``: whether its warehouse has a stock row of the material, even an empty one.
     """
-    scan = _serve(lines, material_stock(stock), queue_no="count_if(pending > 0)")
+    narrow = lines.holding(lines.rows.selectExpr(*LINE_COLUMNS, *carried))
+    scan = _serve(narrow, material_stock(stock), queue_no="count_if(pending > 0)")
     return lines.holding(
         scan.rows.selectExpr(
-            *LINE_COLUMNS,
+            *narrow.rows.columns,
             "queue_no",
             "demand_before",
             "from_stock",
@@ -45,7 +46,8 @@ def queued(lines: Groups, stock: DataFrame) -> Groups:
 
 def queued_without_transfers(lines: Groups, stock: DataFrame) -> Groups:
     """Like :func:`queued`, but a line gets stock only from the warehouse where it consumes."""
-    by_warehouse = Groups.of(lines.rows, "raw_material_id", "stock_warehouse_id")
+    narrow = lines.rows.selectExpr(*LINE_COLUMNS)
+    by_warehouse = Groups.of(narrow, "raw_material_id", "stock_warehouse_id")
     own_stock = stock.groupBy("raw_material_id", *named(stock_warehouse_id="warehouse_id")).agg(
         *named(stock=total_of(AVAILABLE))
     )
@@ -60,8 +62,7 @@ def queued_without_transfers(lines: Groups, stock: DataFrame) -> Groups:
 def _serve(lines: Groups, stock_per_group: DataFrame, **also_running: str) -> Scan:
     left_over = "coalesce(stock, 0) - demand_before"
     return (
-        lines.holding(lines.rows.selectExpr(*LINE_COLUMNS))
-        .scan(*QUEUE_ORDER)
+        lines.scan(*QUEUE_ORDER)
         .running(demand_through=f"sum({_NEED})", **also_running)
         .attach(stock_per_group)
         .derive(demand_before=total(f"demand_through - {_NEED}"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stitchplan.allocation.picking import BIN, FENCE, LINE, PICKS, pick
 from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.extracts.stock import AVAILABLE
-from stitchplan.functions.expressions import named, nulls_last
+from stitchplan.functions.expressions import named, nulls_last, stacked
 from stitchplan.functions.quantities import from_ticks, to_ticks
 from stitchplan.operators.groups import Groups
 from stitchplan.session import task_rows
@@ -61,7 +61,7 @@ def stock_draws(queue: Groups, stock: Groups) -> DataFrame:
 
 def _pick(lines: DataFrame, bins: DataFrame) -> DataFrame:
     return (
-        lines.unionByName(bins, allowMissingColumns=True)
+        stacked(lines, bins)
         .repartition("raw_material_id")
         .sortWithinPartitions("raw_material_id", F.expr(f"kind = {LINE}"), "place")
         .mapInArrow(pick, PICKS)
@@ -71,7 +71,7 @@ def _pick(lines: DataFrame, bins: DataFrame) -> DataFrame:
 def _pick_by_size(lines: DataFrame, bins: DataFrame, limit: int) -> DataFrame:
     """Relay the materials with more lines or bins than the limit, and pick the others at once."""
     large = stored(
-        lines.unionByName(bins, allowMissingColumns=True)
+        stacked(lines, bins)
         .groupBy("raw_material_id")
         .agg(*named(lines=f"count_if(kind = {LINE})", bins=f"count_if(kind = {BIN})"))
         .where(f"greatest(lines, bins) > {limit}")

@@ -67,36 +67,41 @@ def described(lines: DataFrame, erp: Erp) -> DataFrame:
 
 
 def order_lines(erp: Erp) -> Groups:
-    """The :func:`unnumbered_lines` by material, with ``line_no`` within order and material."""
-    by_material = Groups.of(erp["raw_allocations"], "raw_material_id")
-    lines = unnumbered_lines(erp).withColumnRenamed("serial_number", "manufacture_id")
-    numbered = (
-        by_material.holding(lines)
-        .gathered()
-        .within("manufacture_id")
+    """The numbered lines of planned materials, grouped by material."""
+    ids = erp["raw_allocations"].selectExpr("raw_material_id", "manufacture_id AS serial_number")
+    return with_line_numbers(Groups.of(ids, "raw_material_id").holding(unnumbered_lines(erp)))
+
+
+def with_line_numbers(lines: Groups) -> Groups:
+    """Add ``line_no``, which tells the lines of one order and material apart."""
+    return lines.holding(
+        lines.gathered()
+        .within("serial_number")
         .scan("required", "adjust", "withdrawn", *nulls_last("stock_warehouse_id"))
         .running(position="count(*)")
-        .derive(line_no="CAST(position AS int)", serial_number="manufacture_id")
-        .rows.drop("position", "manufacture_id")
+        .derive(line_no="CAST(position AS int)")
+        .rows.drop("position")
     )
-    return by_material.holding(numbered)
 
 
 def unnumbered_lines(erp: Erp) -> DataFrame:
-    """The lines of active orders that require a planned material.
+    """The :func:`active_lines` of planned materials, for jobs that only add them up."""
+    return active_lines(only_planned(erp["raw_allocations"], erp), erp)
 
-    ``prd`` is the date on which the material is needed. Fabric is consumed at the order's stock
-    warehouse and everything else at its trim warehouse. Rows that agree in order, material,
-    quantities and warehouse are taken for one line entered twice.
 
-    Either ``raw_allocations`` or the orders may be a stream.
+def active_lines(allocations: DataFrame, erp: Erp) -> DataFrame:
+    """The lines that active orders have among rows of ``raw_allocations``, which may be a stream.
+
+    ``prd`` is the date on which the material is needed. A line consumes at its order's trim
+    warehouse unless it is flagged for the stock warehouse. Rows that agree in order, material,
+    quantities and warehouse are taken for one line entered twice.
     """
     orders = erp["manufacture_orders"].where(
         f"mfg_order_type_id <> {INTERNAL_ORDER}"
         f" AND NOT {one_of('status_id', erp.rules.skipped_statuses)}"
     )
     lines = (
-        only_planned(erp["raw_allocations"].where("quantity_required > 0"), erp)
+        allocations.where("quantity_required > 0")
         .join(orders, "manufacture_id")
         .selectExpr(
             "manufacture_id AS serial_number",

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -12,6 +14,18 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that costs no task."""
+    return spark.range(0).selectExpr(
+        *(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    )
+
+
 def literal(value: str | float | date) -> str:
     """A value as a SQL literal. Timestamps have no zone, like those of the ERP."""
     if isinstance(value, datetime):

@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stitchplan.functions.expressions import named
+from stitchplan.functions.expressions import named, stacked
 from stitchplan.session import slice_rows
 from stitchplan.storage.scratch import stored
 
@@ -87,7 +87,7 @@ class Groups:
     def union(self, other: Self) -> Self:
         """The rows of both sides under the same keys. Columns that a side lacks are null."""
         return Groups(
-            self.rows.unionByName(other.rows, allowMissingColumns=True),
+            stacked(self.rows, other.rows),
             self.keys,
             self.total + other.total,
             self.largest + other.largest,

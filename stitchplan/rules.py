@@ -1,7 +1,8 @@
 """The ERP's codes, and the planning rules that a site may want to change."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import Self
 
 # Values of status_id. Orders from RELEASED up to, but without, COMPLETE are in work.
 FORECAST = 20
@@ -41,3 +42,13 @@ class Rules:
     skipped_statuses: tuple[int, ...] = (FORECAST, COMPLETE, VOID)
     min_gap_percent: float | None = 5
     merge_equal_rows: bool = True
+
+    def to_json(self) -> dict:
+        """The rules as plain values, to store with a run or a snapshot."""
+        return asdict(self) | {"as_of": self.as_of.isoformat()}
+
+    @classmethod
+    def from_json(cls, stored: dict) -> Self:
+        """The rules that :meth:`to_json` gave."""
+        values = {k: tuple(v) if isinstance(v, list) else v for k, v in stored.items()}
+        return cls(**values | {"as_of": datetime.fromisoformat(stored["as_of"])})

@@ -26,11 +26,16 @@ class Erp:
     """The twelve source tables. ``erp["warehouses"]`` opens and checks one on first use."""
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], rules: Rules = Rules()
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        rules: Rules = Rules(),
+        folder: str | None = None,
     ):
         split_skewed_joins(spark)
         self.spark = spark
         self.rules = rules
+        self.folder = folder
         self._read = read
         self._opened: dict[str, DataFrame] = {}
         self._locks = {table: threading.Lock() for table in SCHEMAS}
@@ -38,7 +43,7 @@ class Erp:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules = Rules()) -> Self:
         """Tables in a folder, each a file or a folder of files named ``<table>.parquet``."""
-        return cls(spark, partial(_read_parquet, spark, folder), rules)
+        return cls(spark, partial(_read_parquet, spark, folder), rules, folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, rules: Rules = Rules()) -> Self:
@@ -66,7 +71,8 @@ class Erp:
 
     def with_rules(self, **changes) -> "Erp":
         """The same tables under changed :class:`Rules`."""
-        return Erp(self.spark, self.__getitem__, dataclasses.replace(self.rules, **changes))
+        rules = dataclasses.replace(self.rules, **changes)
+        return Erp(self.spark, self.__getitem__, rules, self.folder)
 
 
 Source = str | os.PathLike | Erp
