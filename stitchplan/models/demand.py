@@ -99,9 +99,11 @@ def material_segments(
             )
         )
     )
-    if usage.isEmpty():
-        return usage.withColumn("segment", F.lit(0))
     logarithms = F.expr("array(log1p(order_count), log1p(customer_count), log1p(mean_required))")
+    kinds = sorted(point for (point,) in usage.select(logarithms).distinct().take(segments + 1))
+    if len(kinds) <= segments:
+        own_segment = F.array_position(F.lit(kinds).cast("array<array<double>>"), logarithms) - 1
+        return usage.withColumn("segment", own_segment.cast("int"))
     points = usage.withColumn("unscaled", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)

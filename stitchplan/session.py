@@ -14,6 +14,10 @@ TASK_ROWS = "spark.stitchplan.taskRows"
 # Without this, Spark leaves a skewed join whole when the next step could reuse its partitioning.
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# With this on, Spark 4.1 drops the shuffle after a union of equally partitioned inputs and then
+# coalesces each input on its own, so that the rows of one key silently end up in different tasks.
+_UNIONS_KEEP_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,11 +36,14 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("stitchplan").config(map=_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare(spark)
+    return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split every skewed join, unless the session explicitly says otherwise."""
+def prepare(spark: SparkSession) -> None:
+    """Make the two settings that the jobs rely on, whoever started the session."""
+    spark.conf.set(_UNIONS_KEEP_PARTITIONING, "false")
     if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchplan.rules import Rules
-from stitchplan.session import side_by_side, split_skewed_joins
+from stitchplan.session import prepare, side_by_side
 from stitchplan.sources.schemas import SCHEMAS, SourceError, check_schema
 from stitchplan.storage import files
 
@@ -32,7 +32,7 @@ class Erp:
         rules: Rules = Rules(),
         folder: str | None = None,
     ):
-        split_skewed_joins(spark)
+        prepare(spark)
         self.spark = spark
         self.rules = rules
         self.folder = folder
