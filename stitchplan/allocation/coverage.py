@@ -1,19 +1,20 @@
 """One allocation of stock and supply to order lines, and the line-level views of it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.ledger import all_draws, as_ledger, with_draw_summary
 from stitchplan.allocation.purchases import FINISHING_DRAW, purchase_draws, with_last_delivery
-from stitchplan.allocation.queue import queued
-from stitchplan.allocation.status import classified, with_stock_status
+from stitchplan.allocation.queue import LINE_COLUMNS, by_material, queued, served
+from stitchplan.allocation.status import STOCK_STATUS, classified
 from stitchplan.allocation.stock import IS_TRANSFER, stock_draws
 from stitchplan.extracts.orders import LINE_KEY, ORDER_TABLES, order_lines
-from stitchplan.extracts.stock import STOCK_TABLES, stock_rows
+from stitchplan.extracts.stock import STOCK_TABLES, material_stock, stock_rows
 from stitchplan.extracts.supply import open_deliveries, supply_queue
-from stitchplan.functions.expressions import named
+from stitchplan.functions.expressions import named, stacked
+from stitchplan.functions.quantities import total
 from stitchplan.operators.groups import Groups
 from stitchplan.session import side_by_side
 from stitchplan.sources.erp import Erp, Source, open_erp
@@ -21,6 +22,8 @@ from stitchplan.sources.schemas import SCHEMAS
 from stitchplan.storage.scratch import new_folder, stored
 from stitchplan.storage.versions import Versions
 
+_COVERED_BY_STOCK = "pending > 0 AND residual = 0"
+
 
 @dataclass(frozen=True)
 class StockAllocation:
@@ -35,15 +38,13 @@ class StockAllocation:
 
     def covered_lines(self) -> DataFrame:
         """The lines that stock alone covers, with their ``status`` and ``pending_static``."""
-        covered = self.queue.rows.where("pending > 0 AND residual = 0")
-        return self._with_stock_status(
-            covered.selectExpr(*LINE_KEY, "pending AS pending_static", "NULL AS status")
-        )
-
-    def _with_stock_status(self, lines: DataFrame) -> DataFrame:
         transfers = self.stock_draws().where(IS_TRANSFER)
         transfers = transfers.selectExpr(*LINE_KEY, "true AS transferred").distinct()
-        return with_stock_status(lines.join(transfers, list(LINE_KEY), "left"))
+        return (
+            self.queue.rows.where(_COVERED_BY_STOCK)
+            .join(transfers, list(LINE_KEY), "left")
+            .selectExpr(*LINE_KEY, "pending AS pending_static", f"{STOCK_STATUS} AS status")
+        )
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,11 @@ class Allocation(StockAllocation):
 
     def statuses(self) -> DataFrame:
         """Every line's key, remaining need and both statuses."""
-        lines = self._with_stock_status(self.outcomes())
-        return lines.selectExpr(*LINE_KEY, "pending", "status", "status_pn")
+        others = self.queue.holding(self.queue.rows.where(f"NOT ({_COVERED_BY_STOCK})"))
+        return stacked(
+            replace(self, queue=others).outcomes(),
+            self.covered_lines().selectExpr("*", "0 AS pending", "'On Hand' AS status_pn"),
+        ).selectExpr(*LINE_KEY, "pending", "status", "status_pn")
 
     def purchased_lines(self, *supply_columns: str) -> DataFrame:
         """The lines that a delivery finishes, with the ``delivery_balance`` taken from it."""
@@ -86,22 +90,25 @@ class Allocation(StockAllocation):
 
     def results(self, ledger: DataFrame | None = None) -> DataFrame:
         """Every line with its statuses, sources and log. Pass the ledger if it is stored."""
-        lines = self.outcomes("po", "unit_price", "vendor", "agent").select(
-            "*",
-            *named(
-                unit_cost="unit_price",
-                preferent_vendor="vendor",
-                purchase_agent="agent",
-                stock_warehouse_po="supply_warehouse",
-            ),
+        lines = self.outcomes("po", "unit_price", "vendor", "agent")
+        return with_draw_summary(lines, self.draws() if ledger is None else ledger).selectExpr(
+            "* EXCEPT (status)",
+            f"coalesce(status, {STOCK_STATUS}) AS status",
+            "unit_price AS unit_cost",
+            "vendor AS preferent_vendor",
+            "agent AS purchase_agent",
+            "supply_warehouse AS stock_warehouse_po",
         )
-        draws = self.draws() if ledger is None else ledger
-        return with_stock_status(with_draw_summary(lines, draws))
+
+
+def stored_lines(erp: Erp, *carried: str) -> Groups:
+    """What the queue needs of the ERP's order lines, and the ``carried`` columns, stored."""
+    return by_material(stored(order_lines(erp).selectExpr(*LINE_COLUMNS, *carried)))
 
 
 def stored_stock(erp: Erp) -> Groups:
-    """The ERP's stock rows, stored and measured."""
-    return Groups.of(stored(stock_rows(erp)), "raw_material_id")
+    """The ERP's stock rows, stored."""
+    return by_material(stored(stock_rows(erp).drop("ordered", "rejected", "allocated", "forecast")))
 
 
 def stored_supply(erp: Erp) -> Groups:
@@ -112,8 +119,10 @@ def stored_supply(erp: Erp) -> Groups:
 def allocate_stock(erp: Erp, *carried: str) -> StockAllocation:
     """Queue the order lines against the stock, for jobs in which purchases play no part."""
     erp.require(*ORDER_TABLES, *STOCK_TABLES)
-    lines, stock = side_by_side(erp.spark, lambda: order_lines(erp), lambda: stored_stock(erp))
-    return StockAllocation(queued(lines, stock.rows, *carried).stored(), stock)
+    lines, stock = side_by_side(
+        erp.spark, lambda: stored_lines(erp, *carried), lambda: stored_stock(erp)
+    )
+    return StockAllocation(queued(lines, stock.rows).stored(), stock)
 
 
 def allocate(erp: Erp, *carried: str) -> Allocation:
@@ -131,9 +140,15 @@ def allocate(erp: Erp, *carried: str) -> Allocation:
 def stock_cover(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each open order line the stock of all warehouses covers, before any purchase."""
     erp = open_erp(spark, source).require(*ORDER_TABLES, *STOCK_TABLES)
-    queue = queued(order_lines(erp), stock_rows(erp)).rows
-    return queue.where("pending > 0").selectExpr(
-        *LINE_KEY, "pending", "demand_before", "from_stock", "residual"
+    lines, stock = side_by_side(
+        spark, lambda: stored_lines(erp), lambda: stored(material_stock(stock_rows(erp)))
+    )
+    return served(lines.holding(lines.rows.where("pending > 0")), stock).selectExpr(
+        *LINE_KEY,
+        "pending",
+        f"{total('demand_through - pending')} AS demand_before",
+        "from_stock",
+        "residual",
     )
 
 

@@ -10,35 +10,34 @@ from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.extracts.stock import AVAILABLE, material_stock
 from stitchplan.functions.expressions import named, nulls_last
 from stitchplan.functions.quantities import quantity, total, total_of
-from stitchplan.operators.groups import Groups, Scan
+from stitchplan.operators.groups import Groups
 
 QUEUE_ORDER = (*nulls_last("prd"), "serial_number", "line_no")
 LINE_COLUMNS = (*LINE_KEY, "prd", "stock_warehouse_id", "warehouse", "pending")
 
-_NEED = "greatest(pending, 0)"
 
+def by_material(rows: DataFrame) -> Groups:
+    """Stored rows or a table, measured by material."""
+    return Groups.of(rows, "raw_material_id")
 
-def queued(lines: Groups, stock: DataFrame, *carried: str) -> Groups:
+
+def queued(lines: Groups, stock: DataFrame) -> Groups:
     """Queue each material's lines by need date and give them the stock of all warehouses.
 
-    Keeps the ``LINE_COLUMNS`` and the ``carried`` ones, and adds:
+    The lines must be cheap to read again and have the ``LINE_COLUMNS``. They get:
 
     * ``queue_no``: the line's place among its material's lines that need something;
-    * ``demand_before``: what the lines ahead of it need;
     * ``from_stock`` and ``residual``: the parts of its need that stock does and doesn't cover;
     * ``residual_through``: the residuals up to and including its own, which purchases must meet;
     * ``has_own_row``: whether its warehouse has a stock row of the material, even an empty one.
     """
-    narrow = lines.holding(lines.rows.selectExpr(*LINE_COLUMNS, *carried))
-    scan = _serve(narrow, material_stock(stock), queue_no="count_if(pending > 0)")
     return lines.holding(
-        scan.rows.selectExpr(
-            *narrow.rows.columns,
+        served(lines, material_stock(stock)).selectExpr(
+            *lines.rows.columns,
             "queue_no",
-            "demand_before",
             "from_stock",
             "residual",
-            f"{total('greatest(demand_through - coalesce(stock, 0), 0)')} AS residual_through",
+            f"IF(residual > 0, {total('demand_through - available')}, NULL) AS residual_through",
             "array_contains(stocked_warehouses, stock_warehouse_id) IS TRUE AS has_own_row",
         )
     )
@@ -46,26 +45,28 @@ def queued(lines: Groups, stock: DataFrame, *carried: str) -> Groups:
 
 def queued_without_transfers(lines: Groups, stock: DataFrame) -> Groups:
     """Like :func:`queued`, but a line gets stock only from the warehouse where it consumes."""
-    narrow = lines.rows.selectExpr(*LINE_COLUMNS)
-    by_warehouse = Groups.of(narrow, "raw_material_id", "stock_warehouse_id")
     own_stock = stock.groupBy("raw_material_id", *named(stock_warehouse_id="warehouse_id")).agg(
         *named(stock=total_of(AVAILABLE))
     )
-    served = _serve(by_warehouse, own_stock).rows.selectExpr(
-        *LINE_COLUMNS, "from_stock", "residual", "stock IS NOT NULL AS has_own_row"
+    at_home = served(lines.within("stock_warehouse_id"), own_stock).selectExpr(
+        *lines.rows.columns, "from_stock", "residual", "stock IS NOT NULL AS has_own_row"
     )
     return lines.holding(
-        lines.holding(served).scan(*QUEUE_ORDER).running(residual_through="sum(residual)").rows
+        lines.holding(at_home).scan(*QUEUE_ORDER).running(residual_through="sum(residual)").rows
     )
 
 
-def _serve(lines: Groups, stock_per_group: DataFrame, **also_running: str) -> Scan:
-    left_over = "coalesce(stock, 0) - demand_before"
+def served(lines: Groups, stock_per_group: DataFrame) -> DataFrame:
+    """Hand each group's ``stock`` to its lines in turn. ``demand_through`` sums their needs."""
+    need = "greatest(pending, 0)"
     return (
-        lines.scan(*QUEUE_ORDER)
-        .running(demand_through=f"sum({_NEED})", **also_running)
+        lines.scan(*QUEUE_ORDER, rereadable=True)
+        .running(demand_through=f"sum({need})", queue_no="count_if(pending > 0)")
         .attach(stock_per_group)
-        .derive(demand_before=total(f"demand_through - {_NEED}"))
-        .derive(from_stock=quantity(f"greatest(least({left_over}, pending), 0)"))
-        .derive(residual=quantity(f"{_NEED} - from_stock"))
+        .rows.selectExpr(
+            "*",
+            "coalesce(stock, 0) AS available",
+            f"{quantity('greatest(least(demand_through - available, pending), 0)')} AS residual",
+            f"{quantity(f'{need} - residual')} AS from_stock",
+        )
     )

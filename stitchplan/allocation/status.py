@@ -20,9 +20,8 @@ Overconsumption    Overconsumption
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stitchplan.functions.expressions import literal, named
+from stitchplan.functions.expressions import literal
 from stitchplan.functions.quantities import quantity
 
 # The first line that supply cannot finish takes all that is left, negative deliveries included.
@@ -61,23 +60,22 @@ _STATUS = """
     END || IF(purchased AND (warehouse = supply_warehouse) IS NOT TRUE, ' TW', '')
 """
 
+STOCK_STATUS = "IF(transferred, 'Cover (Transfer)', 'Cover')"
+
 
 def classified(matched: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``status_pn`` and ``status`` to lines that know their last delivery.
 
     ``pending`` becomes the need that is left, and ``pending_static`` keeps the original one. The
-    ``status`` of lines that stock covers stays null until :func:`with_stock_status`, because only
-    the choice of bins can tell, and most jobs do without it.
+    ``status`` of lines that stock covers stays null: their ``STOCK_STATUS`` depends on the choice
+    of bins, which most jobs do without.
     """
     return (
-        matched.withColumnRenamed("pending", "pending_static")
-        .select("*", *named(purchased="(residual_through <= supplied) IS TRUE"))
-        .select("*", *named(pending=quantity(_NEED_LEFT), status_pn=_STATUS_PN))
-        .select("*", *named(status=_STATUS.format(as_of=literal(as_of))))
+        matched.selectExpr(
+            "* EXCEPT (pending)",
+            "pending AS pending_static",
+            "(residual_through <= supplied) IS TRUE AS purchased",
+        )
+        .selectExpr("*", f"{quantity(_NEED_LEFT)} AS pending", f"{_STATUS_PN} AS status_pn")
+        .selectExpr("*", f"{_STATUS.format(as_of=literal(as_of))} AS status")
     )
-
-
-def with_stock_status(lines: DataFrame) -> DataFrame:
-    """Complete ``status`` from the column ``transferred``: whether a line had a transfer."""
-    status = "coalesce(status, IF(transferred, 'Cover (Transfer)', 'Cover'))"
-    return lines.withColumn("status", F.expr(status))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchplan.extracts.lookups import CATALOG_TABLES, materials, only_planned
 from stitchplan.extracts.orders import OPEN_NEED, ORDER_TABLES, unnumbered_lines
 from stitchplan.extracts.projection import projected
-from stitchplan.extracts.purchases import PURCHASE_TABLES, issued_orders, purchase_rows
+from stitchplan.extracts.purchases import PURCHASE_TABLES, issued_orders, stored_purchases
 from stitchplan.extracts.stock import COUNTER_SUM, STOCK_TABLES, stock_rows
 from stitchplan.functions.expressions import named, one_of, stacked
 from stitchplan.functions.quantities import total, total_of
@@ -79,7 +79,7 @@ def projection_audit(spark: SparkSession, source: Source) -> DataFrame:
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
     open_before, open_after = "status <> 'Complete'", "after.status <> 'Complete'"
     return (
-        projected(purchase_rows(erp), erp.rules)
+        projected(stored_purchases(erp), erp.rules)
         .rows.groupBy("vendor")
         .agg(
             *named(

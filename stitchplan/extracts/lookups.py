@@ -62,19 +62,15 @@ def with_known_warehouse(rows: DataFrame, erp: Erp, id_column: str) -> DataFrame
 
 def materials(erp: Erp, *columns: str, planned_only: bool = False) -> DataFrame:
     """``raw_material_id`` with columns or names of the material and of its component."""
-    components = erp["component_library"]
-    if planned_only:
-        planned = erp["code_names"].where(one_of("code_name", erp.rules.categories))
-        components = components.join(
-            planned.selectExpr("code_id AS component_category_id"), "component_category_id", "semi"
-        )
+    components = _planned_components(erp) if planned_only else erp["component_library"]
     components = _with_links(components, erp, _MATERIAL_LINKS, columns)
     return _pick(erp["raw_materials"].join(components, "component_id"), "raw_material_id", *columns)
 
 
 def only_planned(rows: DataFrame, erp: Erp) -> DataFrame:
     """The rows whose material is in one of the planned categories."""
-    return rows.join(materials(erp, planned_only=True), "raw_material_id", "semi")
+    planned = erp["raw_materials"].join(_planned_components(erp), "component_id", "semi")
+    return rows.join(planned, "raw_material_id", "semi")
 
 
 def with_material(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
@@ -88,6 +84,13 @@ def with_order(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
     return rows.join(_pick(orders, "serial_number", *columns), "serial_number", "left")
 
 
+def _planned_components(erp: Erp) -> DataFrame:
+    categories = erp["code_names"].where(one_of("code_name", erp.rules.categories))
+    return erp["component_library"].join(
+        categories.selectExpr("code_id AS component_category_id"), "component_category_id", "semi"
+    )
+
+
 def _with_links(rows: DataFrame, erp: Erp, links: dict, columns: tuple[str, ...]) -> DataFrame:
     for name, (name_list, id_column) in links.items():
         if name in columns:

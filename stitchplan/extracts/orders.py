@@ -40,7 +40,7 @@ _ORDER_NAMES = (
 def mo_line_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Every planned order line with its consuming warehouse, need date and pending quantity."""
     erp = open_erp(spark, source).require(*ORDER_TABLES, "addresses")
-    return described(order_lines(erp).rows, erp).selectExpr(
+    return described(order_lines(erp), erp).selectExpr(
         *LINE_KEY,
         "status_name_mo",
         "mo",
@@ -66,22 +66,19 @@ def described(lines: DataFrame, erp: Erp) -> DataFrame:
     return with_material(with_order(lines, erp, *_ORDER_NAMES), erp, *MATERIAL_NAMES)
 
 
-def order_lines(erp: Erp) -> Groups:
-    """The numbered lines of planned materials, grouped by material."""
-    ids = erp["raw_allocations"].selectExpr("raw_material_id", "manufacture_id AS serial_number")
-    return with_line_numbers(Groups.of(ids, "raw_material_id").holding(unnumbered_lines(erp)))
+def order_lines(erp: Erp) -> DataFrame:
+    """The :func:`unnumbered_lines` with their ``line_no``. Merging and numbering share a shuffle."""
+    ids = erp["raw_allocations"].selectExpr("manufacture_id AS serial_number", "raw_material_id")
+    by_order = Groups.of(ids, "serial_number")
+    entries = by_order.holding(_entries(only_planned(erp["raw_allocations"], erp), erp)).gathered()
+    return with_line_numbers(by_order.within("raw_material_id").holding(_merged(entries, erp)))
 
 
-def with_line_numbers(lines: Groups) -> Groups:
+def with_line_numbers(by_order_and_material: Groups) -> DataFrame:
     """Add ``line_no``, which tells the lines of one order and material apart."""
-    return lines.holding(
-        lines.gathered()
-        .within("serial_number")
-        .scan("required", "adjust", "withdrawn", *nulls_last("stock_warehouse_id"))
-        .running(position="count(*)")
-        .derive(line_no="CAST(position AS int)")
-        .rows.drop("position")
-    )
+    order = ("required", "adjust", "withdrawn", *nulls_last("stock_warehouse_id"))
+    numbered = by_order_and_material.scan(*order).running(position="count(*)").rows
+    return numbered.selectExpr("* EXCEPT (position)", "int(position) AS line_no")
 
 
 def unnumbered_lines(erp: Erp) -> DataFrame:
@@ -96,25 +93,31 @@ def active_lines(allocations: DataFrame, erp: Erp) -> DataFrame:
     warehouse unless it is flagged for the stock warehouse. Rows that agree in order, material,
     quantities and warehouse are taken for one line entered twice.
     """
+    return _merged(_entries(allocations, erp), erp)
+
+
+def _entries(allocations: DataFrame, erp: Erp) -> DataFrame:
     orders = erp["manufacture_orders"].where(
         f"mfg_order_type_id <> {INTERNAL_ORDER}"
         f" AND NOT {one_of('status_id', erp.rules.skipped_statuses)}"
     )
-    lines = (
+    consumed_at = "IF(use_trim_warehouse = 0, stock_warehouse_id, trim_warehouse_id)"
+    entries = (
         allocations.where("quantity_required > 0")
         .join(orders, "manufacture_id")
         .selectExpr(
             "manufacture_id AS serial_number",
             "raw_material_id",
-            "IF(use_trim_warehouse = 0, stock_warehouse_id, trim_warehouse_id)"
-            " AS stock_warehouse_id",
+            f"{consumed_at} AS stock_warehouse_id",
             "material_date AS prd",
             "quantity_required AS required",
             "coalesce(quantity_adjust, 0) AS adjust",
             "coalesce(quantity_withdrawn, 0) AS withdrawn",
         )
     )
-    lines = with_known_warehouse(lines, erp, "stock_warehouse_id")
-    if erp.rules.merge_equal_rows:
-        lines = lines.distinct()
+    return with_known_warehouse(entries, erp, "stock_warehouse_id")
+
+
+def _merged(entries: DataFrame, erp: Erp) -> DataFrame:
+    lines = entries.distinct() if erp.rules.merge_equal_rows else entries
     return lines.selectExpr("*", f"{quantity('required + adjust - withdrawn')} AS pending")

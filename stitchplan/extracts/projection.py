@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchplan.extracts.purchases import LISTING_ORDER, PURCHASE_TABLES, numbered, purchase_rows
+from stitchplan.extracts.purchases import LISTING_ORDER, PURCHASE_TABLES, numbered, stored_purchases
 from stitchplan.functions.expressions import named
 from stitchplan.functions.quantities import quantity, total, total_of
 from stitchplan.operators.groups import Groups
@@ -22,7 +22,7 @@ _FILLED_SUFFIX = " (Simulation)"
 def po_schedule_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Open purchase quantities against the outstanding deliveries that should account for them."""
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
-    return _gaps(purchase_rows(erp).within("po"), LISTING_ORDER, erp.rules).selectExpr(
+    return _gaps(stored_purchases(erp).within("po"), LISTING_ORDER, erp.rules).selectExpr(
         "raw_material_id",
         "po",
         "CAST(gap_no AS int) AS gap_no",
@@ -38,7 +38,7 @@ def po_schedule_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def po_schedule_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Every purchase row after projection, with the ``action`` taken; see :func:`projected`."""
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
-    purchases = numbered(purchase_rows(erp))
+    purchases = numbered(stored_purchases(erp))
     return projected(purchases, erp.rules, listing=["row_no"]).rows.selectExpr(
         "raw_material_id", "row_no", "action", "after.*"
     )

@@ -13,6 +13,7 @@ from stitchplan.functions.expressions import literal
 from stitchplan.functions.quantities import quantity
 from stitchplan.operators.groups import Groups
 from stitchplan.rules import ISSUED, RECEIPT_TOLERANCE
+from stitchplan.session import side_by_side
 from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.storage.scratch import stored
 
@@ -35,12 +36,25 @@ LISTING_ORDER = (
     "po_delivery_id",
     "scheduled",
 )
+_SUPPLY_COLUMNS = (
+    "raw_material_id",
+    "vendor",
+    "warehouse",
+    "unit_price",
+    "conversion_factor",
+    "ordered",
+    "open_quantity",
+    "eta_po",
+    "eta",
+    "status",
+    "delivery",
+)
 
 
 def po_delivery_states(spark: SparkSession, source: Source) -> DataFrame:
     """Receipts matched against each purchase line's schedule; see :func:`delivery_states`."""
     erp = open_erp(spark, source).require(*SCHEDULE_TABLES)
-    return delivery_states(erp).rows.selectExpr(
+    return delivery_states(erp).selectExpr(
         "purchase_detail_id",
         "po_delivery_id",
         "scheduled_date",
@@ -54,7 +68,7 @@ def po_delivery_states(spark: SparkSession, source: Source) -> DataFrame:
 def purchase_order_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivery of an issued purchase line, with names, open quantity, date and state."""
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
-    rows = numbered(purchase_rows(erp)).rows
+    rows = numbered(Groups.of(stored(purchase_rows(erp)), "raw_material_id")).rows
     rows = with_names(rows, erp, "addresses", customer="customer_id")
     rows = with_names(rows, erp, "code_names", purchase_type_name="purchase_type_id")
     return with_material(rows, erp, *MATERIAL_NAMES).selectExpr(
@@ -98,56 +112,72 @@ def issued_orders(erp: Erp) -> DataFrame:
     )
 
 
-def purchase_rows(erp: Erp) -> Groups:
+def purchase_rows(erp: Erp) -> DataFrame:
     """The :func:`delivery_states` with the names of buyer, vendor and receiving warehouse."""
-    states = delivery_states(erp)
-    rows = with_names(states.rows, erp, "addresses", agent="purchase_agent_id", vendor="vendor_id")
-    return states.holding(with_names(rows, erp, "warehouses", warehouse="warehouse_id"))
+    rows = delivery_states(erp)
+    rows = with_names(rows, erp, "addresses", agent="purchase_agent_id", vendor="vendor_id")
+    return with_names(rows, erp, "warehouses", warehouse="warehouse_id")
+
+
+def stored_purchases(erp: Erp) -> Groups:
+    """What projection and allocation need of the :func:`purchase_rows`, stored and measured."""
+    rows = purchase_rows(erp).selectExpr(*LISTING_ORDER, *_SUPPLY_COLUMNS)
+    return Groups.of(stored(rows), "raw_material_id")
 
 
 def numbered(purchases: Groups) -> Groups:
-    """Add ``row_no``, the place of each of the :func:`purchase_rows` in its material's listing."""
+    """Add ``row_no``, the place of each purchase row in its material's listing."""
     return purchases.holding(purchases.scan(*LISTING_ORDER).running(row_no="count(*)").rows)
 
 
-def delivery_states(erp: Erp) -> Groups:
-    """The scheduled deliveries by material, with their ``status`` and expected ``delivery``.
+def delivery_states(erp: Erp) -> DataFrame:
+    """The scheduled deliveries with their ``status`` and expected ``delivery``.
 
     The ERP records receipts per purchase line, not per delivery. A delivery is ``Complete`` if
     the receipts cover everything scheduled up to its date, and else ``OnTime`` or ``Late``. The
     deliveries that end a schedule can bring no more than is still open, which is a negative
     quantity if too much was received.
     """
-    by_material = Groups.of(stored(_scheduled_rows(erp)), "raw_material_id")
-    by_line = by_material.gathered().within("purchase_detail_id")
-    summed = (
-        by_line.scan("scheduled_date")
-        .running(so_far="sum(IF(scheduled > 0 AND scheduled_date IS NOT NULL, scheduled, NULL))")
-        .totals(whole_schedule="sum(IF(scheduled > 0, scheduled, NULL))")
-        .rows
+    status = f"""
+        CASE
+            WHEN scheduled <= 0 OR cumulative <= received + {RECEIPT_TOLERANCE} THEN 'Complete'
+            WHEN scheduled_date >= {literal(erp.rules.as_of)} THEN 'OnTime'
+            ELSE 'Late'
+        END
+    """
+    return _with_schedule_sums(_scheduled_rows(erp), erp).selectExpr(
+        "* EXCEPT (whole_schedule)",
+        f"{status} AS status",
+        "IF(cumulative <=> whole_schedule, least(scheduled, open_quantity), scheduled) AS delivery",
+        "coalesce(scheduled_date, eta_po) AS eta",
     )
-    states = (
-        by_line.within("scheduled_date")
-        .holding(summed)
-        .scan()
-        .totals(cumulative="max(so_far)")
-        .derive(
-            status=f"""
-                CASE
-                    WHEN scheduled <= 0 OR cumulative <= received + {RECEIPT_TOLERANCE}
-                        THEN 'Complete'
-                    WHEN scheduled_date >= {literal(erp.rules.as_of)} THEN 'OnTime'
-                    ELSE 'Late'
-                END
-            """,
-            delivery="""
-                IF(cumulative <=> whole_schedule, least(scheduled, open_quantity), scheduled)
-            """,
-            eta="coalesce(scheduled_date, eta_po)",
-        )
-        .rows.drop("so_far", "whole_schedule")
+
+
+def _with_schedule_sums(rows: DataFrame, erp: Erp) -> DataFrame:
+    """Add what a line has scheduled up to and including each row's date, and in all.
+
+    A line has no more rows than its order has deliveries and it has quantities, so the source
+    tables tell whether a plain window will do.
+    """
+    dated = "sum(IF(scheduled > 0 AND scheduled_date IS NOT NULL, scheduled, NULL))"
+    whole = "sum(IF(scheduled > 0, scheduled, NULL))"
+    sources = side_by_side(
+        erp.spark,
+        lambda: Groups.of(erp["po_deliveries"], "purchase_id"),
+        lambda: Groups.of(erp["po_delivery_details"], "purchase_detail_id"),
     )
-    return by_material.holding(states)
+    if not any(source.skewed for source in sources):
+        by_date = "PARTITION BY purchase_detail_id ORDER BY scheduled_date"
+        everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return rows.selectExpr(
+            "*",
+            f"{dated} OVER ({by_date} RANGE UNBOUNDED PRECEDING) AS cumulative",
+            f"{whole} OVER ({by_date} {everything}) AS whole_schedule",
+        )
+    by_line = Groups.of(stored(rows), "purchase_detail_id")
+    summed = by_line.scan("scheduled_date").running(so_far=dated).totals(whole_schedule=whole).rows
+    same_date = by_line.within("scheduled_date").holding(summed)
+    return same_date.scan().totals(cumulative="max(so_far)").rows.drop("so_far")
 
 
 def _scheduled_rows(erp: Erp) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.extracts.projection import projected
-from stitchplan.extracts.purchases import LISTING_ORDER, PURCHASE_TABLES, purchase_rows
+from stitchplan.extracts.purchases import LISTING_ORDER, PURCHASE_TABLES, stored_purchases
 from stitchplan.functions.expressions import nulls_last
 from stitchplan.functions.quantities import total
 from stitchplan.operators.groups import Groups
@@ -34,7 +34,7 @@ def open_supply(spark: SparkSession, source: Source) -> DataFrame:
 
 def open_deliveries(erp: Erp) -> Groups:
     """The ERP's purchase rows that are :func:`still_to_come`, by material."""
-    return still_to_come(purchase_rows(erp), erp.rules)
+    return still_to_come(stored_purchases(erp), erp.rules)
 
 
 def still_to_come(

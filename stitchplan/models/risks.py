@@ -26,7 +26,7 @@ def late_delivery_model(
     features = ["vendor_id", "purchase_type_id", "schedule_quarter"]
     deliveries = stored(
         delivery_states(erp)
-        .rows.where("scheduled > 0 AND scheduled_date IS NOT NULL")
+        .where("scheduled > 0 AND scheduled_date IS NOT NULL")
         .selectExpr(
             "purchase_detail_id",
             "po_delivery_id",

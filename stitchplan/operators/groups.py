@@ -94,9 +94,9 @@ class Groups:
             self.basis,
         )
 
-    def gathered(self) -> Self:
-        """Shuffle by the keys if that is safe, so that scans of finer groups share the shuffle."""
-        return self if self.skewed else self.holding(self.rows.repartition(*self.keys))
+    def gathered(self) -> DataFrame:
+        """The rows shuffled by the keys if that is safe, so that finer steps share the shuffle."""
+        return self.rows if self.skewed else self.rows.repartition(*self.keys)
 
     def scan(self, *order: str, rereadable: bool = False) -> "Scan":
         """Put each group in order: by SQL expressions, ascending, with nulls first.
@@ -140,8 +140,7 @@ class Scan:
 
     def running(self, **aggregates: str) -> Self:
         """Add aggregates over the group's rows up to and including each row."""
-        order = ", ".join(self._order)
-        rows = self._windowed(aggregates, f"ORDER BY {order} ROWS UNBOUNDED PRECEDING")
+        rows = self._windowed(aggregates, until="CURRENT ROW")
         if self._cuts is not None:
             earlier = "ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
             rows = self._carry_in(rows, aggregates, earlier)
@@ -149,7 +148,7 @@ class Scan:
 
     def totals(self, **aggregates: str) -> Self:
         """Add aggregates over all rows of the group."""
-        rows = self._windowed(aggregates, frame="")
+        rows = self._windowed(aggregates, until="UNBOUNDED FOLLOWING")
         if self._cuts is not None:
             rows = self._carry_in(rows, aggregates, frame="", merge="coalesce({0}, {1})")
         return replace(self, _rows=rows)
@@ -169,8 +168,11 @@ class Scan:
     def _partition(self) -> tuple[str, ...]:
         return self._keys if self._cuts is None else (*self._keys, "_slice")
 
-    def _windowed(self, aggregates: dict[str, str], frame: str) -> DataFrame:
-        window = f"(PARTITION BY {', '.join(self._partition)} {frame})"
+    def _windowed(self, aggregates: dict[str, str], until: str) -> DataFrame:
+        """Totals need no order, but with the same one Spark computes them in the same pass."""
+        partition, order = ", ".join(self._partition), ", ".join(self._order or self._keys)
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+        window = f"(PARTITION BY {partition} ORDER BY {order} {frame})"
         return self._rows.selectExpr(
             "*", *(f"{call} OVER {window} AS {name}" for name, call in aggregates.items())
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchplan.allocation.coverage import Allocation, allocate
-from stitchplan.allocation.queue import queued
+from stitchplan.allocation.queue import LINE_COLUMNS, queued
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.sources.erp import Source, open_erp
 from stitchplan.storage.scratch import stored
@@ -45,6 +45,7 @@ def _after(moves: DataFrame, allocation: Allocation) -> Allocation:
         .join(purchased, "raw_material_id", "semi")
         .join(moves, "serial_number", "left")
         .withColumn("prd", F.expr("coalesce(new_prd, prd)"))
+        .selectExpr(*LINE_COLUMNS)
     )
-    requeued = queued(allocation.queue.holding(lines), allocation.stock.rows).stored()
+    requeued = queued(allocation.queue.holding(stored(lines)), allocation.stock.rows).stored()
     return Allocation(requeued, allocation.stock, allocation.supply, allocation.as_of)

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchplan.allocation.coverage import Allocation, stored_stock, stored_supply
+from stitchplan.allocation.coverage import Allocation, stored_lines, stored_stock, stored_supply
 from stitchplan.allocation.queue import queued, queued_without_transfers
-from stitchplan.extracts.orders import LINE_KEY, order_lines
-from stitchplan.extracts.purchases import purchase_rows
+from stitchplan.extracts.orders import LINE_KEY
+from stitchplan.extracts.purchases import stored_purchases
 from stitchplan.extracts.supply import still_to_come, supply_queue
 from stitchplan.functions.expressions import stacked
 from stitchplan.operators.groups import Groups
@@ -55,9 +55,9 @@ def scenario_comparison(
     erp = open_erp(spark, source).require(*SCHEMAS)
     lines, stock, purchases = side_by_side(
         spark,
-        lambda: order_lines(erp).stored(),
+        lambda: stored_lines(erp),
         lambda: stored_stock(erp),
-        lambda: purchase_rows(erp).stored(),
+        lambda: stored_purchases(erp),
     )
 
     def demand(inspected_stock: bool, transfers: bool) -> Groups:
@@ -91,26 +91,24 @@ def forecast_release_impact(spark: SparkSession, source: Source) -> DataFrame:
     still_skipped = tuple(status for status in erp.rules.skipped_statuses if status != FORECAST)
     all_lines, stock, supply = side_by_side(
         spark,
-        lambda: order_lines(erp.with_rules(skipped_statuses=still_skipped)).stored(),
+        lambda: stored_lines(erp.with_rules(skipped_statuses=still_skipped)),
         lambda: stored_stock(erp),
         lambda: stored_supply(erp),
     )
+    released = all_lines.rows.where("pending > 0")
     forecast = erp["manufacture_orders"].where(f"status_id = {FORECAST}")
-    firm_lines = all_lines.holding(
-        all_lines.rows.join(
-            forecast.selectExpr("manufacture_id AS serial_number"), "serial_number", "anti"
-        )
-    )
-
-    def outcomes(lines: Groups, side: str) -> DataFrame:
-        needy = lines.holding(lines.rows.where("pending > 0"))
-        allocation = Allocation(queued(needy, stock.rows).stored(), stock, supply, erp.rules.as_of)
-        return allocation.outcomes().selectExpr(
-            *LINE_KEY, f"status_pn AS {side}_status_pn", f"pending AS {side}_pending"
+    firm = released.join(forecast, released.serial_number == forecast.manufacture_id, "anti")
+
+    def outcomes(lines: DataFrame, side: str) -> DataFrame:
+        queue = queued(all_lines.holding(lines), stock.rows).stored()
+        return (
+            Allocation(queue, stock, supply, erp.rules.as_of)
+            .outcomes()
+            .selectExpr(*LINE_KEY, f"status_pn AS {side}_status_pn", f"pending AS {side}_pending")
         )
 
     old, new = side_by_side(
-        spark, partial(outcomes, firm_lines, "old"), partial(outcomes, all_lines, "new")
+        spark, lambda: outcomes(stored(firm), "old"), lambda: outcomes(released, "new")
     )
     return (
         old.join(new, list(LINE_KEY))

@@ -85,7 +85,7 @@ def overdue_delivery_aging(spark: SparkSession, source: Source) -> DataFrame:
     """
     return (
         purchase_rows(erp)
-        .rows.where("status = 'Late' AND delivery > 0")
+        .where("status = 'Late' AND delivery > 0")
         .selectExpr("*", f"{calendar_days('eta', literal(erp.rules.as_of))} AS days")
         .groupBy("agent", "vendor", *named(bucket=bucket))
         .agg(

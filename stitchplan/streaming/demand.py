@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.coverage import Allocation, stored_stock, stored_supply
-from stitchplan.allocation.queue import queued
+from stitchplan.allocation.queue import by_material, queued
 from stitchplan.extracts.lookups import only_planned
 from stitchplan.extracts.orders import (
     LINE_KEY,
@@ -83,9 +83,10 @@ def stream_stockout_alerts(spark: SparkSession, source: Source, feed: Feed = Fee
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = unnumbered_lines(erp.with_tables(raw_allocations=batch)).where("pending > 0")
         touched, in_stock = side_by_side(spark, lambda: _touched(lines, arrived, batch_id), stock)
+        numbered = stored(with_line_numbers(touched.within("serial_number")))
         first = "IF(residual = residual_through, {}, NULL)".format
         revised = (
-            queued(with_line_numbers(touched), in_stock)
+            queued(touched.holding(numbered), in_stock)
             .rows.where("residual > 0")
             .groupBy("raw_material_id")
             .agg(
@@ -117,7 +118,7 @@ def stream_coverage_refresh(spark: SparkSession, source: Source, feed: Feed = Fe
     def refresh(batch: DataFrame, batch_id: int) -> None:
         def demand() -> Groups:
             arrived = order_lines(erp.with_tables(manufacture_orders=batch))
-            return _touched(lines, arrived.rows, batch_id)
+            return _touched(lines, arrived, batch_id)
 
         touched, in_stock, on_order = side_by_side(spark, demand, stock, supply)
         queue = queued(touched, in_stock.rows).stored()
@@ -133,4 +134,4 @@ def _touched(lines: KeyedTable, arrived: DataFrame, batch_id: int) -> Groups:
     lines.apply(arrived, batch_id)
     materials = stored(arrived.select("raw_material_id").distinct())
     known = lines.read().join(materials, "raw_material_id", "semi")
-    return Groups.of(stored(known), "raw_material_id")
+    return by_material(stored(known))
