@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named, stacked
-from stitchplan.session import slice_rows
+from stitchplan.session import shuffle_partitions, small_group_rows
 from stitchplan.storage.scratch import stored
 
-_SLICES_PER_PARTITION = 2
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 
 # For each supported aggregate: the one that combines slices, and how two partial results merge.
@@ -55,20 +55,21 @@ class Groups:
         Rows are counted in a fixed number of hash buckets, so hardly anything is shuffled. No
         group can be larger than its bucket.
         """
-        buckets = max(1024, 4 * _slice_count(rows))
+        buckets = max(1024, 8 * shuffle_partitions(rows.sparkSession))
         counts = rows.groupBy(F.expr(f"pmod(xxhash64({', '.join(keys)}), {buckets})")).count()
         sizes = [size for _, size in counts.collect()]
         return cls(rows, keys, sum(sizes), max(sizes, default=0), rows)
 
     @property
-    def slice_size(self) -> int:
-        """The rows that a slice should hold. It grows with the data, so slices stay few."""
-        return max(slice_rows(self.rows.sparkSession), self.total // _slice_count(self.rows))
+    def fair_share(self) -> int:
+        """The rows that one task gets anyway. It grows with the data, so slices stay few."""
+        spark = self.rows.sparkSession
+        return max(small_group_rows(spark), self.total // shuffle_partitions(spark))
 
     @property
     def skewed(self) -> bool:
-        """Whether some group may be too large for one task."""
-        return self.largest > self.slice_size
+        """Whether some group may be more than one task's fair share."""
+        return self.largest > self.fair_share
 
     def holding(self, rows: DataFrame) -> Self:
         """The same measurements for derived rows, in which no group has grown."""
@@ -112,8 +113,9 @@ class Groups:
             rows = stored(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
             order = (*order, "_row")
         placed = rows.selectExpr("*", _tuple(self.keys, "_group"), _tuple(order, "_place"))
-        cuts = _cut_points(placed, self.slice_size)
-        sliced = _number_slices(placed, cuts, most_cuts=2 * self.largest // self.slice_size)
+        slice_size = max(self.fair_share // _SLICES_PER_TASK, 1)
+        cuts = _cut_points(placed, slice_size)
+        sliced = _number_slices(placed, cuts, most_cuts=2 * self.largest // slice_size)
         return Scan(sliced, self.keys, order, cuts)
 
 
@@ -206,10 +208,6 @@ class Scan:
         )
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _tuple(expressions: tuple[str, ...], name: str) -> str:
     """A struct, which compares field by field with nulls first and equal to each other."""
     fields = ", ".join(f"{expression} AS f{index}" for index, expression in enumerate(expressions))

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SLICE_ROWS = "spark.stitchplan.sliceRows"
+SMALL_GROUP_ROWS = "spark.stitchplan.smallGroupRows"
 TASK_ROWS = "spark.stitchplan.taskRows"
 
 # Without this, Spark leaves a skewed join whole when the next step could reuse its partitioning.
@@ -50,9 +50,14 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
 
 
-def slice_rows(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_group_rows(spark: SparkSession) -> int:
     """The size below which a group is never worth cutting into slices."""
-    return int(spark.conf.get(SLICE_ROWS, "60000"))
+    return int(spark.conf.get(SMALL_GROUP_ROWS, "100000"))
 
 
 def task_rows(spark: SparkSession) -> int:

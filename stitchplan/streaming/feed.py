@@ -25,12 +25,14 @@ class Feed:
     Attributes:
         folder: Holds the job's progress and tables. Started again with the same folder, a job goes
             on where it stopped. Without one it starts afresh, in the cluster's shared folder.
-        files_per_batch: The most new files that one batch takes; all that are there if ``None``.
+        bytes_per_batch: The most new data that one batch takes, and so any one of its tasks.
+        files_per_batch: A number of files to limit a batch by instead.
         every: How often to look for new files, such as ``"5 minutes"``. The job then runs until it
             is stopped. If ``None``, it ends once it has caught up.
     """
 
     folder: str | None = None
+    bytes_per_batch: int = 4 * 2**30
     files_per_batch: int | None = None
     every: str | None = None
 
@@ -45,6 +47,8 @@ class Feed:
         reader = erp.require(table).spark.readStream.schema(SCHEMAS[table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # As a glob the path may also be a single file; a plain path would have to be a folder.
         return reader.parquet(table_path(erp.folder, f"{{{table}}}"))
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from stitchplan.session import SLICE_ROWS, TASK_ROWS, build_session
+from stitchplan.session import SMALL_GROUP_ROWS, TASK_ROWS, build_session
 from tests.support.duck import Duck
 from tests.support.messy import messy_tables
 from tests.support.tables import write_erp
@@ -24,10 +24,10 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def small_tasks(spark):
     """Limits so low that a few hundred rows take the paths meant for very large groups."""
-    spark.conf.set(SLICE_ROWS, "5")
+    spark.conf.set(SMALL_GROUP_ROWS, "5")
     spark.conf.set(TASK_ROWS, "40")
     yield
-    spark.conf.unset(SLICE_ROWS)
+    spark.conf.unset(SMALL_GROUP_ROWS)
     spark.conf.unset(TASK_ROWS)
 
 
