@@ -1,5 +1,6 @@
 """One allocation of stock and supply to order lines, and the line-level views of it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -76,13 +77,15 @@ class Allocation(StockAllocation):
         short = self.outcomes().where("pending > 0")
         return short.select("serial_number", "raw_material_id").distinct()
 
-    def purchase_draws(self, *supply_columns: str) -> DataFrame:
-        """What each line takes from each delivery."""
-        return purchase_draws(self.queue, self.supply, *supply_columns)
+    def purchase_draws(
+        self, of_line: Sequence[str] = (), of_delivery: Sequence[str] = ()
+    ) -> DataFrame:
+        """What each line takes from each delivery, with the given columns of both."""
+        return purchase_draws(self.queue, self.supply, of_line, of_delivery)
 
     def draws(self) -> DataFrame:
         """The draws on stock and on purchases together."""
-        return all_draws(self.stock_draws(), self.purchase_draws("po", "eta"))
+        return all_draws(self.stock_draws(), self.purchase_draws(of_delivery=["po", "eta"]))
 
     def ledger(self) -> DataFrame:
         """All draws, numbered within each line."""

@@ -5,6 +5,8 @@ Both lie on one quantity axis per material. A line takes the stretch that ends a
 One sorted pass over both therefore pairs them, in no more rows than they have together.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import stacked
@@ -27,7 +29,7 @@ def with_last_delivery(queue: Groups, supply: Groups, *columns: str) -> DataFram
     """
     matched = join_latest(
         queue.holding(queue.rows.where("residual > 0")),
-        supply.holding(supply.rows.withColumnRenamed("warehouse", "supply_warehouse")),
+        supply,
         left_at="residual_through",
         right_at="reached_at",
         tie_break="supply_no",
@@ -37,26 +39,29 @@ def with_last_delivery(queue: Groups, supply: Groups, *columns: str) -> DataFram
     return stacked(matched, queue.rows.where("residual = 0"))
 
 
-def purchase_draws(queue: Groups, supply: Groups, *columns: str) -> DataFrame:
-    """Each positive ``quantity`` that a line takes from a delivery, with the delivery's columns.
+def purchase_draws(
+    queue: Groups, supply: Groups, of_line: Sequence[str], of_delivery: Sequence[str]
+) -> DataFrame:
+    """Each positive ``quantity`` that a line takes from a delivery, with columns of both.
 
     Every draw begins either where a delivery is first reached, and goes to the line under way
     there, or where a line begins, and comes from what is left of the delivery under way there.
     """
+    of_line, of_delivery = ("serial_number", "line_no", *of_line), ("supply_no", *of_delivery)
     start = total("residual_through - residual")
     line_starts = queue.rows.where("residual > 0").selectExpr(
         "raw_material_id",
         f"{start} AS position",
         "0L AS supply_no",
         f"{start} AS drawn_from",
-        "struct(residual_through, serial_number, line_no, prd) AS line",
+        f"struct(residual_through, {', '.join(of_line)}) AS line",
     )
     delivery_starts = supply.rows.where("delivery > 0").selectExpr(
         "raw_material_id",
         "reached_at AS position",
         "supply_no",
         f"{total('supplied - delivery')} AS drawn_from",
-        f"struct({', '.join(('supply_no', 'supplied', *columns))}) AS delivery",
+        f"struct({', '.join(of_delivery)}, supplied) AS delivery",
     )
     drawn = "least(open_line.residual_through, open_delivery.supplied) - drawn_from"
     return (
@@ -66,11 +71,9 @@ def purchase_draws(queue: Groups, supply: Groups, *columns: str) -> DataFrame:
         .running(open_line="max(line)", open_delivery="max(delivery)")
         .rows.where("open_line.residual_through > position AND open_delivery.supplied > drawn_from")
         .selectExpr(
-            "open_line.serial_number",
             "raw_material_id",
-            "open_line.line_no",
-            "open_line.prd",
-            *(f"open_delivery.{column}" for column in ("supply_no", *columns)),
+            *(f"open_line.{column}" for column in of_line),
+            *(f"open_delivery.{column}" for column in of_delivery),
             f"{quantity(drawn)} AS quantity",
         )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.extracts.lookups import CATALOG_TABLES, materials, only_planned
+from stitchplan.extracts.lookups import CATALOG_TABLES, only_planned, planned_materials
 from stitchplan.extracts.orders import OPEN_NEED, ORDER_TABLES, unnumbered_lines
 from stitchplan.extracts.projection import projected
 from stitchplan.extracts.purchases import PURCHASE_TABLES, issued_orders, stored_purchases
@@ -16,7 +16,7 @@ from stitchplan.sources.erp import Source, open_erp
 def extract_row_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line and bin by whether the extracts keep it, merge it, or why they drop it."""
     erp = open_erp(spark, source).require(*ORDER_TABLES, *STOCK_TABLES)
-    planned = materials(erp, planned_only=True).selectExpr("*", "true AS planned")
+    planned = planned_materials(erp).selectExpr("*", "true AS planned")
     line_fault = f"""
         CASE
             WHEN status_id IS NULL THEN 'unknown_order'
@@ -59,9 +59,8 @@ def on_order_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     in_stock_units = total("(quantity_ordered - quantity_received) * conversion_factor")
     counters = only_planned(erp["stock_locations"], erp).selectExpr(*place, "stock_ordered")
     orders = (
-        erp["purchase_details"]
+        only_planned(erp["purchase_details"], erp, "conversion_factor")
         .where("quantity_ordered > quantity_received")
-        .join(materials(erp, "conversion_factor", planned_only=True), "raw_material_id")
         .join(issued_orders(erp), "purchase_id")
         .selectExpr(*place, f"{in_stock_units} AS open_quantity")
     )
@@ -94,6 +93,28 @@ def projection_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unit_conversion_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The materials whose scheduled supply is miscounted because it is bought in other units.
+
+    Only projected deliveries are converted to stock units. A scheduled delivery of ten cones of
+    thread is allocated as ten metres, which can report a shortage that isn't there.
+    """
+    erp = open_erp(spark, source).require(*PURCHASE_TABLES)
+    return (
+        projected(stored_purchases(erp), erp.rules)
+        .rows.where("action = 'kept' AND status <> 'Complete' AND conversion_factor <> 1")
+        .groupBy("raw_material_id", "conversion_factor")
+        .agg(
+            *named(
+                delivery_count="count(*)",
+                counted=total_of("delivery"),
+                in_stock_units=total_of(total("delivery * conversion_factor")),
+            )
+        )
+        .selectExpr("*", f"{total('in_stock_units - counted')} AS understated")
+    )
+
+
 def _account(table: str, rows: DataFrame, extract: DataFrame) -> DataFrame:
     """Rows without a fault count as merged, less those that the real extract turns out to keep."""
     return (

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.functions.expressions import named
+from stitchplan.functions.expressions import named, one_of
 from stitchplan.operators.groups import Groups
 from stitchplan.session import side_by_side
-from stitchplan.sources.erp import Source, open_erp
+from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.storage.scratch import stored
 
 _RULE = ("if_material_id", "then_material_id", "if_orders", "then_orders", "needed")
@@ -14,18 +14,52 @@ _RULE = ("if_material_id", "then_material_id", "if_orders", "then_orders", "need
 def material_pair_rules(
     spark: SparkSession, source: Source, min_together: int = 10, min_confidence: float = 0.6
 ) -> DataFrame:
-    """Rules "an order that uses this material also uses that one", with confidence and lift.
+    """Rules "an order that uses this material also uses that one", with confidence and lift."""
+    return _rules(_uses(open_erp(spark, source)), min_together, min_confidence)
+
+
+def missing_order_lines(
+    spark: SparkSession, source: Source, min_together: int = 10, min_confidence: float = 0.9
+) -> DataFrame:
+    """Materials that an active order lacks although they nearly always go with one that it has.
+
+    A forgotten line is demand that no allocation sees. One row per order and missing material,
+    with the material whose rule is the most confident. Rules with a lift below 2 are ignored,
+    because they only say that the missing material is on most orders.
+    """
+    erp = open_erp(spark, source).require("raw_allocations", "manufacture_orders")
+    uses = _uses(erp)
+    rules = stored(_rules(uses, min_together, min_confidence).where("lift >= 2"))
+    active = erp["manufacture_orders"].where(
+        f"NOT {one_of('status_id', erp.rules.skipped_statuses)}"
+    )
+    return (
+        uses.join(active, "manufacture_id", "semi")
+        .withColumnRenamed("raw_material_id", "if_material_id")
+        .join(rules.withColumnRenamed("then_material_id", "raw_material_id"), "if_material_id")
+        .join(uses, ["manufacture_id", "raw_material_id"], "anti")
+        .groupBy("manufacture_id", "raw_material_id")
+        .agg(*named(rule_count="count(*)", best="max(struct(confidence, if_material_id))"))
+        .selectExpr("* EXCEPT (best)", "best.if_material_id", "best.confidence")
+    )
+
+
+def _uses(erp: Erp) -> DataFrame:
+    lines = erp["raw_allocations"].where("quantity_required > 0")
+    return stored(lines.select("manufacture_id", "raw_material_id").distinct())
+
+
+def _rules(uses: DataFrame, min_together: int, min_confidence: float) -> DataFrame:
+    """All rules that reach both thresholds.
 
     The result is exact, yet large orders are not expanded into all their pairs. A partner has to
     be on a ``needed`` number of the material's orders. If fewer than that are set aside, it must
     make up the difference on the rest. So each material sets its largest orders aside, finds its
     few possible partners on the smaller ones, and merely looks those up in the large ones.
     """
-    lines = open_erp(spark, source)["raw_allocations"].where("quantity_required > 0")
-    uses = stored(lines.select("manufacture_id", "raw_material_id").distinct())
     per_material = uses.groupBy("raw_material_id").agg(*named(orders="count(*)"))
     frequent, order_sizes = side_by_side(
-        spark,
+        uses.sparkSession,
         lambda: stored(per_material.where(f"orders >= {min_together}")),
         lambda: stored(uses.groupBy("manufacture_id").agg(*named(order_size="count(*)"))),
     )

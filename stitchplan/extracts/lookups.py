@@ -60,28 +60,48 @@ def with_known_warehouse(rows: DataFrame, erp: Erp, id_column: str) -> DataFrame
     return rows.withColumn(id_column, F.expr(f"IF(warehouse IS NULL, NULL, {id_column})"))
 
 
-def materials(erp: Erp, *columns: str, planned_only: bool = False) -> DataFrame:
-    """``raw_material_id`` with columns or names of the material and of its component."""
-    components = _planned_components(erp) if planned_only else erp["component_library"]
-    components = _with_links(components, erp, _MATERIAL_LINKS, columns)
-    return _pick(erp["raw_materials"].join(components, "component_id"), "raw_material_id", *columns)
+def planned_materials(erp: Erp) -> DataFrame:
+    """The ``raw_material_id`` of every material in one of the planned categories."""
+    planned = erp["raw_materials"].join(_planned_components(erp), "component_id", "semi")
+    return planned.select("raw_material_id")
 
 
-def only_planned(rows: DataFrame, erp: Erp) -> DataFrame:
-    """The rows whose material is in one of the planned categories."""
-    planned = erp["raw_materials"].join(_planned_components(erp), "component_id", "semi")
-    return rows.join(planned, "raw_material_id", "semi")
+def only_planned(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
+    """The rows of planned materials, with any further columns as in :func:`with_material`."""
+    if columns:
+        return _join_catalog(rows, erp, _planned_components(erp), columns, "inner")
+    return rows.join(planned_materials(erp), "raw_material_id", "semi")
 
 
 def with_material(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
-    """Add columns that describe each row's ``raw_material_id``."""
-    return rows.join(materials(erp, *columns), "raw_material_id", "left")
+    """Add columns or names of each row's material and of the material's component."""
+    return _join_catalog(rows, erp, erp["component_library"], columns, "left")
 
 
 def with_order(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
     """Add columns that describe the manufacture order of each row's ``serial_number``."""
     orders = _with_links(erp["manufacture_orders"], erp, _ORDER_LINKS, columns)
-    return rows.join(_pick(orders, "serial_number", *columns), "serial_number", "left")
+    orders = orders.selectExpr(*_picked("serial_number", *columns))
+    return rows.join(orders, "serial_number", "left")
+
+
+def _join_catalog(
+    rows: DataFrame, erp: Erp, components: DataFrame, columns: tuple[str, ...], how: str
+) -> DataFrame:
+    """A large catalog is put together first, so that the rows are shuffled only once.
+
+    A small one is joined table by table, because Spark broadcasts what it knows the size of.
+    """
+    own = [name for name in columns if name in ("part_number", "color_id")]
+    inherited = [name for name in columns if name not in (*own, "component_id")]
+    materials = erp["raw_materials"].selectExpr("raw_material_id", "component_id", *own)
+    components = _with_links(components, erp, _MATERIAL_LINKS, columns)
+    components = components.selectExpr(*_picked("component_id", *inherited))
+    if erp.is_small("component_library"):
+        joined = rows.join(materials, "raw_material_id", how).join(components, "component_id", how)
+    else:
+        joined = rows.join(materials.join(components, "component_id", how), "raw_material_id", how)
+    return joined if "component_id" in columns else joined.drop("component_id")
 
 
 def _planned_components(erp: Erp) -> DataFrame:
@@ -98,5 +118,5 @@ def _with_links(rows: DataFrame, erp: Erp, links: dict, columns: tuple[str, ...]
     return rows
 
 
-def _pick(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.selectExpr(*(f"{_DERIVED.get(name, name)} AS {name}" for name in columns))
+def _picked(*columns: str) -> list[str]:
+    return [f"{_DERIVED.get(name, name)} AS {name}" for name in columns]

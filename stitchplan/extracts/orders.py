@@ -67,7 +67,7 @@ def described(lines: DataFrame, erp: Erp) -> DataFrame:
 
 
 def order_lines(erp: Erp) -> DataFrame:
-    """The :func:`unnumbered_lines` with their ``line_no``. Merging and numbering share a shuffle."""
+    """The :func:`unnumbered_lines` with ``line_no``. Merging and numbering share a shuffle."""
     ids = erp["raw_allocations"].selectExpr("manufacture_id AS serial_number", "raw_material_id")
     by_order = Groups.of(ids, "serial_number")
     entries = by_order.holding(_entries(only_planned(erp["raw_allocations"], erp), erp)).gathered()

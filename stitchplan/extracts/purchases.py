@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchplan.extracts.lookups import (
     CATALOG_TABLES,
     MATERIAL_NAMES,
-    materials,
+    only_planned,
     with_material,
     with_names,
 )
@@ -183,9 +183,8 @@ def _with_schedule_sums(rows: DataFrame, erp: Erp) -> DataFrame:
 def _scheduled_rows(erp: Erp) -> DataFrame:
     """Each issued purchase line with every delivery of its order, even those it has no part in."""
     return (
-        erp["purchase_details"]
+        only_planned(erp["purchase_details"], erp, "conversion_factor")
         .where("quantity_ordered > 0")
-        .join(materials(erp, "conversion_factor", planned_only=True), "raw_material_id")
         .join(issued_orders(erp), "purchase_id")
         .join(erp["po_deliveries"], "purchase_id", "left")
         .join(erp["po_delivery_details"], ["po_delivery_id", "purchase_detail_id"], "left")

@@ -27,7 +27,7 @@ def open_supply(spark: SparkSession, source: Source) -> DataFrame:
         "projected",
         "vendor",
         "agent",
-        "warehouse",
+        "supply_warehouse AS warehouse",
         "unit_price",
     )
 
@@ -50,7 +50,7 @@ def still_to_come(
             "action <> 'kept' AS projected",
             "vendor",
             "agent",
-            "warehouse",
+            "warehouse AS supply_warehouse",
             "unit_price",
             f"struct({', '.join(listing)}, slot) AS listed",
         )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.coverage import allocate_stock
 from stitchplan.allocation.stock import IS_INSPECT, IS_TRANSFER
+from stitchplan.extracts.stock import AVAILABLE, STOCK_TABLES, stock_rows
 from stitchplan.functions.expressions import named, nulls_last
-from stitchplan.functions.quantities import quantity, total_of
+from stitchplan.functions.quantities import quantity, total, total_of
 from stitchplan.operators.groups import Groups
 from stitchplan.sources.erp import Source, open_erp
 from stitchplan.storage.scratch import stored
@@ -47,6 +48,28 @@ def inspection_queue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def overcommitted_stock(spark: SparkSession, source: Source) -> DataFrame:
+    """The stock rows against which more is booked than they hold and have on order.
+
+    ``cause`` is ``released`` if orders in work already exceed that, and else ``forecast``.
+    """
+    erp = open_erp(spark, source).require(*STOCK_TABLES)
+    return (
+        stock_rows(erp)
+        .selectExpr(
+            "stock_row_id",
+            "raw_material_id",
+            "warehouse_id",
+            f"{total(f'{AVAILABLE} + greatest(ordered, 0)')} AS expected",
+            "allocated",
+            "forecast",
+            f"{total('allocated + forecast - expected')} AS excess",
+            "IF(allocated > expected, 'released', 'forecast') AS cause",
+        )
+        .where("excess > 0")
+    )
+
+
 def stock_left(spark: SparkSession, source: Source) -> DataFrame:
     """What remains in each stock row: ``surplus``, ``idle`` if nobody needs it, or ``empty``."""
     allocation = allocate_stock(open_erp(spark, source))

@@ -1,7 +1,9 @@
 -- Days with a negative balance, grouped by the day on which it recovers.
 WITH balances AS (
     SELECT raw_material_id, due_day,
-           sum(sum(inflow - outflow)) OVER (PARTITION BY raw_material_id ORDER BY due_day) AS balance
+           sum(sum(inflow - outflow)) OVER (
+               PARTITION BY raw_material_id ORDER BY due_day
+           ) AS balance
     FROM material_movements
     GROUP BY raw_material_id, due_day
 ),

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchplan.extracts.lookups import CATALOG_TABLES, materials
+from stitchplan.extracts.lookups import CATALOG_TABLES, only_planned
 from stitchplan.functions.dates import calendar_days
 from stitchplan.functions.expressions import literal, named
 from stitchplan.functions.quantities import total
@@ -27,7 +27,7 @@ def weekly_demand_forecast(
     training_weeks: int = 30,
     horizon: int = 8,
 ) -> DataFrame:
-    """Each subcategory's ``forecast`` for the weeks after the training weeks, beside the ``actual``.
+    """Each subcategory's ``forecast`` and ``actual`` demand in the weeks after training.
 
     The forecast is the mean of a least-squares trend line and of the latest weeks' level. The one
     follows growth, and the other keeps it from being carried too far.
@@ -38,9 +38,8 @@ def weekly_demand_forecast(
         f"status_id <> {VOID} AND {days} >= 0 AND {days} < {7 * (training_weeks + horizon)}"
     )
     weekly = (
-        erp["raw_allocations"]
+        only_planned(erp["raw_allocations"], erp, "sub_category_id")
         .where("quantity_required > 0")
-        .join(materials(erp, "sub_category_id", planned_only=True), "raw_material_id")
         .join(orders, "manufacture_id")
         .where("sub_category_id IS NOT NULL")
         .groupBy("sub_category_id", *named(week=f"int({days} div 7)"))

@@ -26,9 +26,7 @@ def with_risk(
 ) -> DataFrame:
     """Add ``risk``, the probability of a boolean label; one half if nothing is known."""
     cells = stored(
-        training.groupBy(*features, *named(label=f"double({label})")).agg(
-            *named(weight="count(*)")
-        )
+        training.groupBy(*features, *named(label=f"double({label})")).agg(*named(weight="count(*)"))
     )
     examples, mean, varies = _summary(cells)
     if not varies:
@@ -48,7 +46,9 @@ def with_estimate(
     shrinkage: float = 0.1,
 ) -> DataFrame:
     """Add ``estimate``, the expected value of a numeric label; ``default`` if nothing is known."""
-    cells = stored(training.groupBy(*features).agg(*named(label=f"avg({label})", weight="count(*)")))
+    cells = stored(
+        training.groupBy(*features).agg(*named(label=f"avg({label})", weight="count(*)"))
+    )
     examples, mean, varies = _summary(cells)
     if not varies:
         return rows.withColumn("estimate", F.lit(float(default) if mean is None else mean))

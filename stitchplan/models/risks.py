@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.extracts.lookups import CATALOG_TABLES, materials
+from stitchplan.extracts.lookups import CATALOG_TABLES, only_planned
 from stitchplan.extracts.orders import OPEN_NEED
 from stitchplan.extracts.purchases import SCHEDULE_TABLES, delivery_states
 from stitchplan.functions.expressions import literal, named
@@ -60,11 +60,10 @@ def overconsumption_model(
     erp = open_erp(spark, source).require("raw_allocations", "manufacture_orders", *CATALOG_TABLES)
     features = ["sub_category_id", "warehouse_id", "mfg_order_type_id", "several_lines"]
     in_training = f"status_id = {COMPLETE} AND material_date < {literal(train_before)}"
-    examples = (
-        erp["raw_allocations"]
-        .groupBy("manufacture_id", "raw_material_id")
+    examples = stored(
+        only_planned(erp["raw_allocations"], erp, "sub_category_id")
+        .groupBy("manufacture_id", "raw_material_id", "sub_category_id")
         .agg(*named(exceeded=f"sum({OPEN_NEED}) < 0", several_lines="count(*) > 1"))
-        .join(materials(erp, "sub_category_id", planned_only=True), "raw_material_id")
         .join(erp["manufacture_orders"].where(f"status_id <> {VOID}"), "manufacture_id")
         .selectExpr(
             "manufacture_id",
@@ -74,7 +73,6 @@ def overconsumption_model(
             f"({in_training}) IS TRUE AS in_training",
         )
     )
-    examples = stored(examples)
     others, training = examples.where("NOT in_training"), examples.where("in_training")
     return with_risk(others, training, features, "overconsumed").select(
         "manufacture_id", "raw_material_id", "overconsumed", "risk"

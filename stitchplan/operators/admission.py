@@ -48,7 +48,8 @@ def admitted_in_turn(claims: DataFrame) -> DataFrame:
         if contest.total <= limit:
             verdicts.append(stored(_one_by_one(contest.rows)))
             return stacked(*verdicts).where("admitted").select("claimant")
-        verdicts.append(stored(_certain(contest).union(_one_by_one(_head(contest, limit))).distinct()))
+        settled = _certain(contest).union(_one_by_one(_head(contest, limit)))
+        verdicts.append(stored(settled.distinct()))
         open_claims = stored(_still_open(contest, verdicts[-1]))
 
 

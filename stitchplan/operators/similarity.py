@@ -67,10 +67,8 @@ def join_in_tiles(rows: DataFrame, members: DataFrame, key: str, size: str) -> D
 def _band_keys(sets: DataFrame, threshold: float) -> DataFrame:
     band_hit_rate = 1 - _MISS_RATE ** (1 / _BANDS)
     band_length = max(1, int(math.log(band_hit_rate, min(threshold, 0.9))))
-    return (
-        sets.selectExpr("id", "transform(tokens, token -> xxhash64(block, token)) AS hashes")
-        .mapInArrow(partial(_min_hash, band_length=band_length), "id bigint, key bigint")
-    )
+    hashed = sets.selectExpr("id", "transform(tokens, token -> xxhash64(block, token)) AS hashes")
+    return hashed.mapInArrow(partial(_min_hash, band_length=band_length), "id bigint, key bigint")
 
 
 def _min_hash(batches: Iterator[pa.RecordBatch], band_length: int) -> Iterator[pa.RecordBatch]:
@@ -87,10 +85,8 @@ def _min_hash(batches: Iterator[pa.RecordBatch], band_length: int) -> Iterator[p
 
 def _rare_token_keys(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's rarest tokens: one more than it can fail to share with a similar set."""
-    tokens = stored(
-        sets.selectExpr("id", "block", "size(tokens) AS set_size", "explode(tokens) AS token")
-        .selectExpr("id", "set_size", "xxhash64(block, token) AS key")
-    )
+    tokens = sets.selectExpr("id", "block", "size(tokens) AS set_size", "explode(tokens) AS token")
+    tokens = stored(tokens.selectExpr("id", "set_size", "xxhash64(block, token) AS key"))
     rarity = "row_number() OVER (PARTITION BY id ORDER BY count, key)"
     return (
         tokens.join(stored(tokens.groupBy("key").count()), "key")

@@ -27,7 +27,9 @@ def vendor_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
         shares.rows.join(needs, "raw_material_id", "left")
         .selectExpr("vendor", "least(coalesce(needed, 0), full_supply) - supply_without AS rise")
         .groupBy("vendor")
-        .agg(*named(extra_shortage=total_of("rise", "rise > 0"), material_count="count_if(rise > 0)"))
+        .agg(
+            *named(extra_shortage=total_of("rise", "rise > 0"), material_count="count_if(rise > 0)")
+        )
     )
     stranded = (
         join_latest(

@@ -19,6 +19,7 @@ from stitchplan.rules import FORECAST
 from stitchplan.session import side_by_side
 from stitchplan.sources.erp import Source, open_erp
 from stitchplan.sources.schemas import SCHEMAS
+from stitchplan.storage.scratch import stored
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,9 @@ def scenario_comparison(
     def outcomes(scenario: Scenario) -> DataFrame:
         queue = queues[scenario.inspected_stock, scenario.transfers]
         on_time = queues[scenario.projection]
-        delayed = on_time.rows.withColumn("eta", F.expr(f"eta + INTERVAL {scenario.delay_days} DAYS"))
-        allocation = Allocation(queue, stock, on_time.holding(delayed), erp.rules.as_of)
+        eta = F.expr(f"eta + INTERVAL {scenario.delay_days} DAYS")
+        delayed = on_time.holding(on_time.rows.withColumn("eta", eta))
+        allocation = Allocation(queue, stock, delayed, erp.rules.as_of)
         return allocation.outcomes().withColumn("scenario", F.lit(scenario.name))
 
     return status_totals(stacked(*map(outcomes, scenarios)), "scenario", "status_pn")

@@ -17,7 +17,7 @@ def po_actions(spark: SparkSession, source: Source) -> DataFrame:
     """Which open deliveries to ``expedite``, ``confirm_date`` for, ``cancel`` or ``keep``."""
     allocation = allocate(open_erp(spark, source))
     usage = (
-        allocation.purchase_draws()
+        allocation.purchase_draws(of_line=["prd"])
         .groupBy("raw_material_id", "supply_no")
         .agg(*named(drawn="sum(quantity)", first_need="min(prd)"))
     )
@@ -46,6 +46,28 @@ def po_actions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def delivery_redirections(spark: SparkSession, source: Source) -> DataFrame:
+    """The parts of open deliveries that are needed at another warehouse than they are bound for.
+
+    Having the vendor ship there saves a transfer. One row per delivery and consuming warehouse;
+    warehouses go by name, and lines without one are left out.
+    """
+    allocation = allocate(open_erp(spark, source))
+    return (
+        allocation.purchase_draws(["prd", "warehouse"], ["po", "eta", "supply_warehouse"])
+        .where("warehouse IS NOT NULL AND warehouse IS DISTINCT FROM supply_warehouse")
+        .withColumnsRenamed({"supply_warehouse": "bound_for", "warehouse": "needed_at"})
+        .groupBy("raw_material_id", "supply_no", "po", "eta", "bound_for", "needed_at")
+        .agg(
+            *named(
+                quantity=total_of("quantity"),
+                order_count="count(DISTINCT serial_number)",
+                needed_by="min(prd)",
+            )
+        )
+    )
+
+
 def purchase_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """The whole purchase units that close each shortage, the usual vendor and the likely cost."""
     erp = open_erp(spark, source)
@@ -101,7 +123,7 @@ def overdue_delivery_aging(spark: SparkSession, source: Source) -> DataFrame:
 def vendor_customer_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Which customers depend on which vendors' deliveries, and how much is late or projected."""
     erp = open_erp(spark, source)
-    draws = allocate(erp).purchase_draws("vendor", "eta", "projected", "unit_price")
+    draws = allocate(erp).purchase_draws(["prd"], ["vendor", "eta", "projected", "unit_price"])
     return (
         with_order(draws, erp, "customer")
         .groupBy("vendor", "customer")

@@ -97,7 +97,8 @@ def material_abc_classes(
 
 def overconsumption_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The cost of material used beyond plan, per plant and month, at the price of the time."""
-    erp = open_erp(spark, source).require("raw_allocations", "manufacture_orders", *_PURCHASE_TABLES)
+    erp = open_erp(spark, source)
+    erp.require("raw_allocations", "manufacture_orders", *_PURCHASE_TABLES)
     finished = erp["manufacture_orders"].where(
         f"status_id = {COMPLETE} AND material_date IS NOT NULL"
     )

@@ -1,9 +1,8 @@
 """The ERP's tables as checked DataFrames, together with the rules to plan them by."""
 
-import dataclasses
 import os
-import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
@@ -17,28 +16,30 @@ from stitchplan.sources.schemas import SCHEMAS, SourceError, check_schema
 from stitchplan.storage import files
 
 # These lists have few ids, so shuffling on them would be badly skewed. They are broadcast while
-# their files are this small; beyond that, Spark chooses the join as it does for any other table.
+# their files are small; beyond that, Spark chooses the join as it does for any other table.
 _NAME_LISTS = ("warehouses", "addresses", "code_names")
-_MAX_BROADCAST_BYTES = 4 * 2**20
+_SMALL_BYTES = 4 * 2**20
 
 
+@dataclass(frozen=True, eq=False)
 class Erp:
-    """The twelve source tables. ``erp["warehouses"]`` opens and checks one on first use."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        read: Callable[[str], DataFrame],
-        rules: Rules = Rules(),
-        folder: str | None = None,
-    ):
-        prepare(spark)
-        self.spark = spark
-        self.rules = rules
-        self.folder = folder
-        self._read = read
-        self._opened: dict[str, DataFrame] = {}
-        self._locks = {table: threading.Lock() for table in SCHEMAS}
+    """The twelve source tables. ``erp["warehouses"]`` opens and checks one on first use.
+
+    Attributes:
+        read: Gives a checked table by name.
+        folder: Where the tables lie, if they are Parquet files.
+        replaced: Checked tables that are used instead of the source's own.
+    """
+
+    spark: SparkSession
+    read: Callable[[str], DataFrame]
+    rules: Rules = Rules()
+    folder: str | None = None
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self):
+        prepare(self.spark)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules = Rules()) -> Self:
@@ -51,10 +52,11 @@ class Erp:
         return cls(spark, partial(_read_catalog, spark, database), rules)
 
     def __getitem__(self, table: str) -> DataFrame:
-        with self._locks[table]:
-            if table not in self._opened:
-                self._opened[table] = self._read(table)
-            return self._opened[table]
+        if table in self.replaced:
+            return self.replaced[table]
+        if table not in self._opened:
+            self._opened[table] = self.read(table)
+        return self._opened[table]
 
     def require(self, *tables: str) -> Self:
         """Open and check tables now and all at once, so that a fault shows before work starts."""
@@ -62,17 +64,22 @@ class Erp:
         side_by_side(self.spark, *(partial(self.__getitem__, table) for table in unopened))
         return self
 
-    def with_tables(self, **tables: DataFrame) -> "Erp":
+    def has_files(self, table: str) -> bool:
+        """Whether a table is read from Parquet files in ``folder``."""
+        return self.folder is not None and table not in self.replaced
+
+    def is_small(self, table: str) -> bool:
+        """Whether a table's files are known to be small enough for a broadcast."""
+        return self.has_files(table) and _is_small(self.spark, table_path(self.folder, table))
+
+    def with_tables(self, **tables: DataFrame) -> Self:
         """The same ERP with some tables replaced."""
         checked = {table: conform(table, rows) for table, rows in tables.items()}
-        return Erp(
-            self.spark, lambda name: checked[name] if name in checked else self[name], self.rules
-        )
+        return replace(self, replaced={**self.replaced, **checked})
 
-    def with_rules(self, **changes) -> "Erp":
+    def with_rules(self, **changes) -> Self:
         """The same tables under changed :class:`Rules`."""
-        rules = dataclasses.replace(self.rules, **changes)
-        return Erp(self.spark, self.__getitem__, rules, self.folder)
+        return replace(self, rules=replace(self.rules, **changes))
 
 
 Source = str | os.PathLike | Erp
@@ -96,22 +103,19 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def check_parquet(spark: SparkSession, path: str, table: str) -> None:
-    """Check stored files, because Spark silently reads a declared but missing column as nulls."""
+def _read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Check the files first, because Spark reads a declared but missing column as nulls."""
+    path = table_path(folder, table)
     try:
-        found = spark.read.parquet(path).schema
+        check_schema(table, spark.read.parquet(path).schema)
     except AnalysisException as error:
         raise SourceError(f"Table {table} is missing or unreadable at {path}") from error
-    check_schema(table, found)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    return F.broadcast(rows) if table in _NAME_LISTS and _is_small(spark, path) else rows
 
 
-def _read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    path = table_path(folder, table)
-    check_parquet(spark, path, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if table in _NAME_LISTS and files.size_in_bytes(spark, path) <= _MAX_BROADCAST_BYTES:
-        return F.broadcast(rows)
-    return rows
+def _is_small(spark: SparkSession, path: str) -> bool:
+    return files.size_in_bytes(spark, path) <= _SMALL_BYTES
 
 
 def _read_catalog(spark: SparkSession, database: str, table: str) -> DataFrame:

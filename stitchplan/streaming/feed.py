@@ -42,7 +42,7 @@ class Feed:
 
     def read(self, erp: Erp, table: str) -> DataFrame:
         """A table's present and future files as a stream."""
-        if erp.folder is None:
+        if not erp.has_files(table):
             raise SourceError(f"Table {table} can be streamed only from a folder of Parquet files")
         reader = erp.require(table).spark.readStream.schema(SCHEMAS[table])
         if self.files_per_batch:

@@ -1,18 +1,31 @@
 """Purchase totals and delivery schedules, kept current."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchplan.functions.expressions import literal, named
+from stitchplan.functions.expressions import literal, named, stacked
 from stitchplan.functions.quantities import TOTAL, total_of
 from stitchplan.rules import VOID
 from stitchplan.sources.erp import Source, open_erp
-from stitchplan.storage.keyed_table import KeyedTable
+from stitchplan.storage.keyed_table import DELETED, KeyedTable
+from stitchplan.storage.scratch import stored
 from stitchplan.streaming.feed import Feed
 
 # Spark counts windows from 1970-01-01, a Thursday.
 _TO_SUNDAY = "3 days"
 
+_PERIODS = f"vendor_id bigint, period_start timestamp_ntz, order_count bigint, amount {TOTAL}"
+_DATES = "po_delivery_id bigint, date timestamp_ntz"
+_QUANTITIES = f"""
+    po_delivery_id bigint, purchase_detail_id bigint, delivery_count bigint, quantity {TOTAL}
+"""
+_SCHEDULES = f"""
+    purchase_detail_id bigint, delivery_count bigint,
+    due {TOTAL}, upcoming {TOTAL}, undated {TOTAL}, next_date timestamp_ntz
+"""
+
 
 def stream_rolling_purchases(spark: SparkSession, source: Source, feed: Feed = Feed()) -> DataFrame:
     """Each vendor's orders and amount for the four weeks from every Sunday.
@@ -20,8 +33,7 @@ def stream_rolling_purchases(spark: SparkSession, source: Source, feed: Feed = F
     A backdated order updates the stored periods that it falls into, however old they are.
     """
     erp, feed = open_erp(spark, source), feed.placed(spark)
-    schema = f"vendor_id bigint, period_start timestamp_ntz, order_count bigint, amount {TOTAL}"
-    periods = KeyedTable(spark, f"{feed.folder}/periods", schema, ["vendor_id", "period_start"])
+    periods = KeyedTable(spark, f"{feed.folder}/periods", _PERIODS, ["vendor_id", "period_start"])
     totals = (
         feed.read(erp, "purchase_orders")
         .where(f"status_id <> {VOID}")
@@ -33,50 +45,60 @@ def stream_rolling_purchases(spark: SparkSession, source: Source, feed: Feed = F
     return periods.read()
 
 
-def stream_delivery_progress(
-    spark: SparkSession, source: Source, feed: Feed = Feed(), spread: int = 4
-) -> DataFrame:
+def stream_delivery_progress(spark: SparkSession, source: Source, feed: Feed = Feed()) -> DataFrame:
     """Each purchase line's due, upcoming and undated quantities, from two streams.
 
-    A delivery's date and its quantities wait for each other for as long as it takes. The
-    quantities of one delivery are spread over ``spread`` join keys and its date is repeated for
-    each; that number must stay the same for the life of the feed's folder.
+    A join of two streams without a watermark would keep every row of both for good, and all rows
+    of one delivery in one task. So the streams are united and joined batch by batch instead:
+    quantities are summed first, and are kept only while they wait for their delivery's date.
     """
     erp, feed = open_erp(spark, source), feed.placed(spark)
-    schema = f"""
-        purchase_detail_id bigint, delivery_count bigint,
-        due {TOTAL}, upcoming {TOTAL}, undated {TOTAL}, next_date timestamp_ntz
-    """
-    schedules = KeyedTable(spark, f"{feed.folder}/schedules", schema, ["purchase_detail_id"])
-    dates = feed.read(erp, "po_deliveries").selectExpr(
-        "po_delivery_id",
-        "scheduled_delivery_date AS date",
-        f"explode(sequence(0, {spread - 1})) AS salt",
-    )
-    quantities = (
+    pair = ["po_delivery_id", "purchase_detail_id"]
+    dates = KeyedTable(spark, f"{feed.folder}/dates", _DATES, ["po_delivery_id"])
+    waiting = KeyedTable(spark, f"{feed.folder}/waiting", _QUANTITIES, pair)
+    schedules = KeyedTable(spark, f"{feed.folder}/schedules", _SCHEDULES, ["purchase_detail_id"])
+    arrivals = stacked(
+        feed.read(erp, "po_deliveries").selectExpr("*", "scheduled_delivery_date AS date"),
         feed.read(erp, "po_delivery_details")
         .where("delivery_quantity > 0")
-        .selectExpr("*", f"pmod(hash(*), {spread}) AS salt")
-    )
-    as_of = literal(erp.rules.as_of)
-    pairs = quantities.join(dates, ["po_delivery_id", "salt"]).selectExpr(
-        "purchase_detail_id",
-        "1L AS delivery_count",
-        f"IF(date < {as_of}, delivery_quantity, 0) AS due",
-        f"IF(date >= {as_of}, delivery_quantity, 0) AS upcoming",
-        "IF(date IS NULL, delivery_quantity, 0) AS undated",
-        f"IF(date >= {as_of}, date, NULL) AS next_date",
+        .selectExpr(*pair, "1L AS delivery_count", "delivery_quantity AS quantity"),
     )
 
-    def add_pairs(batch: DataFrame, batch_id: int) -> None:
-        so_far = schedules.read().join(batch, "purchase_detail_id", "semi")
-        totals = named(
+    def match(batch: DataFrame, batch_id: int) -> None:
+        dates.apply(batch.where("purchase_detail_id IS NULL"), batch_id)
+        new = batch.where("purchase_detail_id IS NOT NULL")
+        sums = named(
             delivery_count="sum(delivery_count)",
-            **{column: total_of(column) for column in ("due", "upcoming", "undated")},
-            next_date="min(next_date)",
+            quantity=total_of("quantity"),
+            waited="bool_or(waited)",
         )
-        updated = so_far.unionByName(batch).groupBy("purchase_detail_id").agg(*totals)
-        schedules.apply(updated, batch_id)
+        quantities = stacked(waiting.read().selectExpr("*", "true AS waited"), new)
+        known = dates.read().selectExpr("*", "true AS known")
+        joined = stored(quantities.groupBy(pair).agg(*sums).join(known, "po_delivery_id", "left"))
+        # The waiting quantities change last, so that a replay finds them as they were.
+        schedules.apply(_added(schedules.read(), joined.where("known"), erp.rules.as_of), batch_id)
+        changed = joined.where("waited OR known IS NULL")
+        waiting.apply(changed.selectExpr("*", f"known IS TRUE AS {DELETED}"), batch_id)
 
-    feed.run(pairs, "append", add_pairs)
+    feed.run(arrivals, "append", match)
     return schedules.read()
+
+
+def _added(schedules: DataFrame, pairs: DataFrame, as_of: datetime) -> DataFrame:
+    """The schedules of the purchase lines that have new pairs of quantity and date."""
+    now = literal(as_of)
+    additions = pairs.selectExpr(
+        "purchase_detail_id",
+        "delivery_count",
+        f"IF(date < {now}, quantity, 0) AS due",
+        f"IF(date >= {now}, quantity, 0) AS upcoming",
+        "IF(date IS NULL, quantity, 0) AS undated",
+        f"IF(date >= {now}, date, NULL) AS next_date",
+    )
+    totals = named(
+        delivery_count="sum(delivery_count)",
+        **{column: total_of(column) for column in ("due", "upcoming", "undated")},
+        next_date="min(next_date)",
+    )
+    so_far = schedules.join(pairs, "purchase_detail_id", "semi")
+    return stacked(so_far, additions).groupBy("purchase_detail_id").agg(*totals)

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from stitchplan.session import SMALL_GROUP_ROWS, TASK_ROWS, build_session
+from stitchplan.session import build_session
 from tests.support.duck import Duck
 from tests.support.messy import messy_tables
+from tests.support.settings import SMALL_TASKS, changed_settings
 from tests.support.tables import write_erp
 
 
@@ -23,12 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def small_tasks(spark):
-    """Limits so low that a few hundred rows take the paths meant for very large groups."""
-    spark.conf.set(SMALL_GROUP_ROWS, "5")
-    spark.conf.set(TASK_ROWS, "40")
-    yield
-    spark.conf.unset(SMALL_GROUP_ROWS)
-    spark.conf.unset(TASK_ROWS)
+    with changed_settings(spark, SMALL_TASKS):
+        yield
 
 
 @pytest.fixture(scope="session")

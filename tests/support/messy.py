@@ -13,7 +13,7 @@ UNKNOWN = 999
 BIG = 2**40
 
 # Deliberately awkward names: look-alikes, separators, quotes and text that resembles a variable.
-NAMES = ["Acme", "Acme", "ACME", "Acme ", "Café", "Café", 'A.B, "C"/`D`', "${env:HOME}"]
+NAMES = ["Acme", "Acme", "ACME", "Acme ", "Caf\u00e9", "Cafe\u0301", 'A.B, "C"/`D`', "${env:PWD}"]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -40,6 +40,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def amount():
         return one(1, 2, 3, 5, 5, 10, 10, 20, "0.5", "2.0055", 0, -3)
 
+    def comes_with(detail, delivery):
+        return rng.random() < (0.8 if delivery["purchase_id"] == detail["purchase_id"] else 0.001)
+
     def with_repeats(rows):
         return rng.sample(rows + rows[::10], len(rows) + len(rows[::10]))
 
@@ -168,7 +171,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
                 }
                 for detail in details
                 for delivery in deliveries
-                if rng.random() < (0.8 if delivery["purchase_id"] == detail["purchase_id"] else 0.001)
+                if comes_with(detail, delivery)
             ]
         ),
     }

@@ -84,8 +84,9 @@ class SmallErp:
         return self.add("manufacture_orders", **usual | columns)
 
     def line(self, order: int, material: int, required, **columns) -> int:
-        usual = {"raw_material_id": material, "quantity_required": required, "use_trim_warehouse": 0}
-        return self.add("raw_allocations", manufacture_id=order, **usual | columns)
+        ids = {"manufacture_id": order, "raw_material_id": material}
+        usual = {"quantity_required": required, "use_trim_warehouse": 0}
+        return self.add("raw_allocations", **ids | usual | columns)
 
     def purchase(
         self, material: int, po: str, ordered, received=0, schedule=(), to=A, promised="11-30"

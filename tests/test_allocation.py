@@ -174,6 +174,7 @@ def test_bins_are_chosen_as_by_hand(bins, needs):
     shelves = Shelves()
     for number, (warehouse, on_hand, inspect) in enumerate(bins):
         shelves.add(Bin(number, warehouse, None, on_hand, inspect, is_fence=False))
-    for (warehouse, need), outcome in zip(needs, by_hand.play(lines, stock, []).values(), strict=True):
+    outcomes = by_hand.play(lines, stock, []).values()
+    for (warehouse, need), outcome in zip(needs, outcomes, strict=True):
         picks = shelves.serve(warehouse, need - outcome.pending)
         assert [(tier, bin_.row_id, taken) for bin_, tier, taken in picks] == outcome.draws

@@ -32,7 +32,8 @@ def test_the_sample_is_whole_per_group_and_independent_of_row_order(spark, messy
     sizes = Counter(group_of.values())
     sample = drawn(messy, seed=1)
     assert len({by_hand.line_key(row) for row in sample}) == len(sample)
-    assert Counter((group_of[by_hand.line_key(r)], r["pick_no"], r["group_size"]) for r in sample) == {
+    picks = Counter((group_of[by_hand.line_key(r)], r["pick_no"], r["group_size"]) for r in sample)
+    assert picks == {
         (group, pick + 1, size): 1 for group, size in sizes.items() for pick in range(min(size, 10))
     }
     reversed_tables = {table: rows[::-1] for table, rows in messy_tables(seed=1).items()}

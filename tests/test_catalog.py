@@ -23,8 +23,8 @@ def all_similar_pairs(folder) -> Counter:
     components = [(key, category, trigrams(name)) for key, category, name in sorted(rows)]
     return Counter(
         (key, other_key, len(grams & others) / len(grams | others))
-        for (key, category, grams), (other_key, other_category, others) in combinations(components, 2)
-        if category == other_category and 5 * len(grams & others) >= 4 * len(grams | others) > 0
+        for (key, kind, grams), (other_key, other_kind, others) in combinations(components, 2)
+        if kind == other_kind and 5 * len(grams & others) >= 4 * len(grams | others) > 0
     )
 
 
@@ -73,6 +73,6 @@ def test_weekly_reach_is_close_to_the_true_counts(spark, data_dir):
     assert len(rows) == len(groups)
     for row in rows:
         lines = groups[row.sub_category, row.week_start]
-        distinct = [len({line[key] for line in lines}) for key in ("serial_number", "raw_material_id")]
+        distinct = [len({x[key] for x in lines}) for key in ("serial_number", "raw_material_id")]
         assert row.line_count == len(lines)
         assert [row.order_count, row.material_count] == pytest.approx(distinct, rel=0.05, abs=2)

@@ -2,16 +2,14 @@ from datetime import timedelta
 
 from stitchplan.functions.dates import to_the_second, week_start, year_week
 from tests.support.duck import tuples
+from tests.support.settings import changed_settings
 
 
 def test_calendar_expressions_agree_with_python_in_any_time_zone(spark):
     start = "TIMESTAMP_NTZ '2016-12-25 02:30:00.5'"
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         moments = spark.range(3000).selectExpr(f"{start} + make_dt_interval(id) AS t")
         rows = tuples(moments.selectExpr("t", year_week("t"), week_start("t"), to_the_second("t")))
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(rows) == 3000
     for moment, *found in rows:
         sunday = moment.date() - timedelta(moment.isoweekday() % 7)

@@ -6,9 +6,9 @@ import pytest
 from stitchplan import Erp, Rules
 from stitchplan.extracts.orders import mo_line_extract
 from stitchplan.extracts.projection import po_schedule_projection
-from stitchplan.extracts.purchases import purchase_order_extract
+from stitchplan.extracts.purchases import po_delivery_states, purchase_order_extract
 from stitchplan.extracts.stock import inventory_extract, stock_commitments
-from tests.support.duck import tuples
+from tests.support.duck import Duck, assert_same, tuples
 from tests.support.tables import PACKAGING, A, B, SmallErp, on
 
 # Of 100 ordered: what was received, the schedule, and each delivery's status and quantity.
@@ -118,6 +118,17 @@ def test_projection(projected, case):
     assert all((r.eta, r.status) == (on("11-30"), "OnTime") for r in rows if r.action != "kept")
 
 
+def test_a_line_with_most_of_all_deliveries_many_on_one_date(spark, tmp_path, small_tasks):
+    erp = SmallErp()
+    dates = ["09-01", "09-20", "09-20", "09-20", None, "10-20"]
+    schedule = [(dates[number % 6], number % 7 - 1) for number in range(120)]
+    erp.purchase(erp.material(), "large", 60, 55, schedule)
+    erp.purchase(erp.material(), "dated", 60, 58, [row for row in schedule if row[0]])
+    erp.purchase(erp.material(), "small", 10, 0, schedule[:4])
+    folder = erp.write(tmp_path)
+    assert_same(po_delivery_states(spark, folder), Duck(folder).table("po_delivery_states"))
+
+
 def test_commitments_count_open_quantities_of_released_and_forecast_orders(spark, tmp_path):
     erp = SmallErp()
     material = erp.material()
@@ -160,7 +171,8 @@ def test_order_lines(spark, tmp_path):
     for left_out in [{"mfg_order_type_id": None}, {"mfg_order_type_id": 820}, {"status_id": 20}]:
         erp.line(erp.order(**left_out), material, 10)
     lines = mo_line_extract(spark, erp.write(tmp_path))
-    assert sorted(tuples(lines.select("line_no", "warehouse", "pending", "status", "customer"))) == [
+    found = lines.select("line_no", "warehouse", "pending", "status", "customer").collect()
+    assert sorted(found) == [
         (1, "A", 0, "Complete", "Dummies"),
         (2, "B", -2, "Overconsumption", "Dummies"),
         (3, "B", 7, "Pending", "Dummies"),

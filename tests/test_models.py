@@ -44,7 +44,8 @@ def test_lead_times_beat_the_median_on_later_orders(spark, history):
 def test_lead_times_dont_peek_at_the_dates_they_predict(spark, data_dir):
     erp = Erp.from_folder(spark, str(data_dir / "sf0.01"))
     hidden = F.expr("IF(order_date < DATE '2024-08-01', schedule_date, NULL)")
-    blind = erp.with_tables(purchase_orders=erp["purchase_orders"].withColumn("schedule_date", hidden))
+    undated = erp["purchase_orders"].withColumn("schedule_date", hidden)
+    blind = erp.with_tables(purchase_orders=undated)
     seeing, unseeing = (
         {row.purchase_id: row.predicted_days for row in lead_time_model(spark, source).collect()}
         for source in (erp, blind)

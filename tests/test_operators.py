@@ -13,6 +13,7 @@ from stitchplan.operators.similarity import similar_pairs
 from stitchplan.storage.scratch import stored
 from tests.support import by_hand
 from tests.support.duck import tuples
+from tests.support.settings import changed_settings
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +49,9 @@ def test_sliced_scans_equal_plain_windows(events, small_tasks):
 
 def test_a_group_of_identical_rows_is_spread_over_tasks(spark, small_tasks):
     copies = spark.range(4000).selectExpr("id div 4000 AS key")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = Groups.of(copies, "key").scan().running(number="count(*)").rows
         rows = numbered.selectExpr("number", "spark_partition_id() AS task").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(row.number for row in rows) == list(range(1, 4001))
     assert max(Counter(row.task for row in rows).values()) < 1600
 
@@ -121,9 +119,7 @@ def test_admission_in_many_passes_equals_one_by_one(spark, small_tasks):
 
 def test_similar_pairs_among_sets_that_share_a_boilerplate(spark):
     rng = random.Random(0)
-    sets = {
-        number: {*range(30), *rng.sample(range(30, 60), rng.randint(3, 12))} for number in range(300)
-    }
+    sets = {n: {*range(30), *rng.sample(range(30, 60), rng.randint(3, 12))} for n in range(300)}
     rows = [(number, 0, list(tokens)) for number, tokens in sets.items()]
     frame = stored(spark.createDataFrame(rows, "id bigint, block bigint, tokens array<int>"))
     true_pairs = {

@@ -109,7 +109,7 @@ def test_shortage_clusters(spark, tmp_path):
 
 def test_full_kit_release(spark, messy, duck, extracts):
     lacking = by_hand.admit(needs_by_date(extracts[0]), stock_by_material(duck))
-    expected = [(order, not ids, len(ids), min(ids, default=None)) for order, ids in lacking.items()]
+    expected = [(key, not ids, len(ids), min(ids, default=None)) for key, ids in lacking.items()]
     assert {released for _, released, *_ in expected} == {True, False}
     assert tuples(full_kit_release(spark, messy)) == Counter(expected)
 
