@@ -36,7 +36,7 @@ def po_schedule_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def po_schedule_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """Every purchase row after projection, with the ``action`` taken; see :func:`projected`."""
+    """Every purchase row after unscheduled open quantities were given a projected delivery."""
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
     purchases = numbered(stored_purchases(erp))
     return projected(purchases, erp.rules, listing=["row_no"]).rows.selectExpr(

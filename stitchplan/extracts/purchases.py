@@ -52,7 +52,7 @@ _SUPPLY_COLUMNS = (
 
 
 def po_delivery_states(spark: SparkSession, source: Source) -> DataFrame:
-    """Receipts matched against each purchase line's schedule; see :func:`delivery_states`."""
+    """Which scheduled deliveries have arrived, which are late, and what each can still bring."""
     erp = open_erp(spark, source).require(*SCHEDULE_TABLES)
     return delivery_states(erp).selectExpr(
         "purchase_detail_id",

@@ -1,7 +1,7 @@
 """Output that appears whole or not at all, also on stores that cannot rename folders."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -67,6 +67,11 @@ class Versions:
         schema = StructType.fromJson(version.note["schema"])
         return self.spark.read.schema(schema).parquet(version.path)
 
+    def read_or_write(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows, which are built and written first if there are none yet."""
+        done = self.read()
+        return self.write(build()) if done is None else done
+
     def _entries(self) -> list[tuple[int, bool]]:
         matches = map(_ENTRY.fullmatch, files.names_in(self.spark, self.folder))
         return [(int(match[1]), bool(match[2])) for match in matches if match]

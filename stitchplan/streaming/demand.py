@@ -1,10 +1,10 @@
 """Demand, stock-out alerts and line coverage, kept current as orders and their lines arrive."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.allocation.coverage import Allocation, stored_stock, stored_supply
+from stitchplan.allocation.coverage import Allocation
 from stitchplan.allocation.queue import by_material, queued
 from stitchplan.extracts.lookups import only_planned
 from stitchplan.extracts.orders import (
@@ -16,6 +16,7 @@ from stitchplan.extracts.orders import (
     with_line_numbers,
 )
 from stitchplan.extracts.stock import STOCK_TABLES, stock_rows
+from stitchplan.extracts.supply import open_deliveries, supply_queue
 from stitchplan.functions.expressions import named
 from stitchplan.functions.quantities import QUANTITY, TOTAL, total_of
 from stitchplan.operators.groups import Groups
@@ -25,12 +26,24 @@ from stitchplan.sources.erp import Source, open_erp
 from stitchplan.sources.schemas import SCHEMAS
 from stitchplan.storage.keyed_table import KeyedTable
 from stitchplan.storage.scratch import stored
-from stitchplan.streaming.feed import Feed
+from stitchplan.streaming.feed import Feed, StreamingJob
 
-_LINE_SCHEMA = f"""
+_PLACE = ("raw_material_id", "stock_warehouse_id")
+_AMOUNTS = ("required", "adjust", "withdrawn")
+
+_DEMAND = f"""
+    raw_material_id bigint, stock_warehouse_id bigint,
+    line_count bigint, pending {TOTAL}, first_prd timestamp_ntz
+"""
+_ALERTS = f"""
+    raw_material_id bigint, serial_number bigint, prd timestamp_ntz,
+    short_lines bigint, deficit {TOTAL}
+"""
+_LINES = f"""
     serial_number bigint, raw_material_id bigint, prd timestamp_ntz,
     stock_warehouse_id bigint, warehouse string, pending {QUANTITY}
 """
+_LINES_WITH_AMOUNTS = ", ".join([_LINES, *(f"{amount} {QUANTITY}" for amount in _AMOUNTS)])
 
 
 def stream_material_demand(spark: SparkSession, source: Source, feed: Feed = Feed()) -> DataFrame:
@@ -39,20 +52,16 @@ def stream_material_demand(spark: SparkSession, source: Source, feed: Feed = Fee
     The catalog is joined to the totals and not to the lines, because a stream's joins cannot be
     split when one material is on most lines.
     """
-    erp, feed = open_erp(spark, source).require(*ORDER_TABLES), feed.placed(spark)
-    keys = ["raw_material_id", "stock_warehouse_id"]
-    schema = f"""
-        raw_material_id bigint, stock_warehouse_id bigint,
-        line_count bigint, pending {TOTAL}, first_prd timestamp_ntz
-    """
-    demand = KeyedTable(spark, f"{feed.folder}/demand", schema, keys)
+    erp = open_erp(spark, source).require(*ORDER_TABLES)
+    job = StreamingJob(erp, feed)
+    demand = job.table("demand", _DEMAND, *_PLACE)
     totals = (
-        active_lines(feed.read(erp, "raw_allocations"), erp)
+        active_lines(job.read("raw_allocations"), erp)
         .where("pending > 0")
-        .groupBy(keys)
+        .groupBy(*_PLACE)
         .agg(*named(line_count="count(*)", pending=total_of("pending"), first_prd="min(prd)"))
     )
-    feed.run(totals, "update", lambda batch, mark: demand.apply(only_planned(batch, erp), mark))
+    job.run(totals, "update", lambda batch, mark: demand.apply(only_planned(batch, erp), mark))
     return demand.read()
 
 
@@ -65,66 +74,54 @@ def stream_stockout_alerts(spark: SparkSession, source: Source, feed: Feed = Fee
     erp = open_erp(spark, source).require(*ORDER_TABLES, *STOCK_TABLES)
     if not erp.rules.merge_equal_rows:
         raise ValueError("Stock-out alerts tell lines apart by content and need merge_equal_rows")
-    feed = feed.placed(spark)
-    amounts = ("required", "adjust", "withdrawn")
-    lines = KeyedTable(
-        spark,
-        f"{feed.folder}/lines",
-        ", ".join([_LINE_SCHEMA, *(f"{amount} {QUANTITY}" for amount in amounts)]),
-        ["serial_number", "raw_material_id", "stock_warehouse_id", *amounts],
-    )
-    schema = f"""
-        raw_material_id bigint, serial_number bigint, prd timestamp_ntz,
-        short_lines bigint, deficit {TOTAL}
-    """
-    alerts = KeyedTable(spark, f"{feed.folder}/alerts", schema, ["raw_material_id"])
-    stock = cache(lambda: stored(stock_rows(erp)))
+    job = StreamingJob(erp, feed)
+    lines = job.table("lines", _LINES_WITH_AMOUNTS, "serial_number", *_PLACE, *_AMOUNTS)
+    alerts = job.table("alerts", _ALERTS, "raw_material_id")
+    standing_stock = cache(partial(job.standing, "stock", lambda: stock_rows(erp)))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = unnumbered_lines(erp.with_tables(raw_allocations=batch)).where("pending > 0")
-        touched, in_stock = side_by_side(spark, lambda: _touched(lines, arrived, batch_id), stock)
-        numbered = stored(with_line_numbers(touched.within("serial_number")))
-        first = "IF(residual = residual_through, {}, NULL)".format
-        revised = (
-            queued(touched.holding(numbered), in_stock)
-            .rows.where("residual > 0")
-            .groupBy("raw_material_id")
-            .agg(
-                *named(
-                    serial_number=f"max({first('serial_number')})",
-                    prd=f"max({first('prd')})",
-                    short_lines="count(*)",
-                    deficit=total_of("residual"),
-                )
-            )
+        touched, stock = side_by_side(
+            spark, lambda: _touched(lines, arrived, batch_id), standing_stock
         )
-        alerts.apply(revised, batch_id)
+        numbered = stored(with_line_numbers(touched.within("serial_number")))
+        alerts.apply(_alerts(queued(touched.holding(numbered), stock).rows), batch_id)
 
-    feed.run(feed.read(erp, "raw_allocations"), "append", revise)
+    job.run(job.read("raw_allocations"), "append", revise)
     return alerts.read()
 
 
 def stream_coverage_refresh(spark: SparkSession, source: Source, feed: Feed = Feed()) -> DataFrame:
     """The coverage table for the orders seen so far.
 
-    Each batch allocates again only the materials that its orders need. Stock and supply are read
-    once for each start of the job.
+    Each batch allocates again only the materials that its orders need, against the stock and the
+    supply of the job's first start.
     """
-    erp, feed = open_erp(spark, source).require(*SCHEMAS), feed.placed(spark)
-    lines = KeyedTable(spark, f"{feed.folder}/lines", f"{_LINE_SCHEMA}, line_no int", LINE_KEY)
-    coverage = coverage_table(spark, f"{feed.folder}/coverage")
-    stock, supply = cache(lambda: stored_stock(erp)), cache(lambda: stored_supply(erp))
+    erp = open_erp(spark, source).require(*SCHEMAS)
+    job = StreamingJob(erp, feed)
+    lines = job.table("lines", f"{_LINES}, line_no int", *LINE_KEY)
+    coverage = coverage_table(spark, f"{job.folder}/coverage")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        def demand() -> Groups:
-            arrived = order_lines(erp.with_tables(manufacture_orders=batch))
-            return _touched(lines, arrived, batch_id)
+    @cache
+    def standing_stock() -> Groups:
+        return by_material(job.standing("stock", lambda: stock_rows(erp)))
 
-        touched, in_stock, on_order = side_by_side(spark, demand, stock, supply)
-        queue = queued(touched, in_stock.rows).stored()
-        coverage.apply(Allocation(queue, in_stock, on_order, erp.rules.as_of).statuses(), batch_id)
+    @cache
+    def standing_supply() -> Groups:
+        return by_material(job.standing("supply", lambda: supply_queue(open_deliveries(erp)).rows))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with_batch = erp.with_tables(manufacture_orders=batch)
+        touched, stock, supply = side_by_side(
+            spark,
+            lambda: _touched(lines, order_lines(with_batch), batch_id),
+            standing_stock,
+            standing_supply,
+        )
+        queue = queued(touched, stock.rows).stored()
+        coverage.apply(Allocation(queue, stock, supply, erp.rules.as_of).statuses(), batch_id)
 
-    feed.run(feed.read(erp, "manufacture_orders"), "append", refresh)
+    job.run(job.read("manufacture_orders"), "append", refresh)
     return coverage.read()
 
 
@@ -132,6 +129,23 @@ def _touched(lines: KeyedTable, arrived: DataFrame, batch_id: int) -> Groups:
     """Add a batch's lines to the table, and return all known lines of their materials."""
     arrived = stored(arrived)
     lines.apply(arrived, batch_id)
+    if batch_id == 0:
+        return by_material(arrived)
     materials = stored(arrived.select("raw_material_id").distinct())
-    known = lines.read().join(materials, "raw_material_id", "semi")
-    return by_material(stored(known))
+    return by_material(stored(lines.read().join(materials, "raw_material_id", "semi")))
+
+
+def _alerts(queue: DataFrame) -> DataFrame:
+    of_first_line = "max(IF(residual = residual_through, {}, NULL))".format
+    return (
+        queue.where("residual > 0")
+        .groupBy("raw_material_id")
+        .agg(
+            *named(
+                serial_number=of_first_line("serial_number"),
+                prd=of_first_line("prd"),
+                short_lines="count(*)",
+                deficit=total_of("residual"),
+            )
+        )
+    )

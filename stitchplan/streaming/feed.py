@@ -1,21 +1,21 @@
 """What all streaming jobs share: where rows come from, and how progress is kept.
 
 Spark hands a batch over again if it stopped before recording it. Every job writes to a
-:class:`~stitchplan.storage.keyed_table.KeyedTable` under the batch's id, which skips such a replay,
-so nothing is lost or counted twice. There are no watermarks: ERP rows are entered months late, and
-none may be dropped.
+:class:`KeyedTable` under the batch's id, which skips such a replay, so nothing is lost or counted
+twice. There are no watermarks: ERP rows are entered months late, and none may be dropped.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import no_rows
 from stitchplan.sources.erp import Erp, table_path
 from stitchplan.sources.schemas import SCHEMAS, SourceError
+from stitchplan.storage.keyed_table import KeyedTable
 from stitchplan.storage.scratch import new_folder, stored
+from stitchplan.storage.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,7 @@ class Feed:
     Attributes:
         folder: Holds the job's progress and tables. Started again with the same folder, a job goes
             on where it stopped. Without one it starts afresh, in the cluster's shared folder.
+        inbox: The folder in whose ``<table>.parquet`` new files arrive; by default the source's.
         bytes_per_batch: The most new data that one batch takes, and so any one of its tasks.
         files_per_batch: A number of files to limit a batch by instead.
         every: How often to look for new files, such as ``"5 minutes"``. The job then runs until it
@@ -32,40 +33,54 @@ class Feed:
     """
 
     folder: str | None = None
+    inbox: str | None = None
     bytes_per_batch: int = 4 * 2**30
     files_per_batch: int | None = None
     every: str | None = None
 
-    def placed(self, spark: SparkSession) -> Self:
-        """The same feed, with a new folder if it has none."""
-        return self if self.folder else replace(self, folder=new_folder(spark, "stream"))
 
-    def read(self, erp: Erp, table: str) -> DataFrame:
+class StreamingJob:
+    """One start of a streaming job."""
+
+    def __init__(self, erp: Erp, feed: Feed):
+        self._erp = erp
+        self._feed = feed
+        self._spark = erp.spark
+        self.folder = feed.folder or new_folder(erp.spark, "stream")
+
+    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+        """One of the tables that the job keeps current."""
+        return KeyedTable(self._spark, f"{self.folder}/{name}", schema, keys)
+
+    def standing(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that stand still: built at the first start, and the same at every later one."""
+        return Versions(self._spark, f"{self.folder}/{name}").read_or_write(build)
+
+    def read(self, table: str) -> DataFrame:
         """A table's present and future files as a stream."""
-        if not erp.has_files(table):
-            raise SourceError(f"Table {table} can be streamed only from a folder of Parquet files")
-        reader = erp.require(table).spark.readStream.schema(SCHEMAS[table])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if not (self._feed.inbox or self._erp.require(table).has_files(table)):
+            raise SourceError(f"Table {table} is not in a folder, so its stream needs an inbox")
+        reader = self._spark.readStream.schema(SCHEMAS[table])
+        if self._feed.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._feed.files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+            reader = reader.option("maxBytesPerTrigger", self._feed.bytes_per_batch)
         # As a glob the path may also be a single file; a plain path would have to be a folder.
-        return reader.parquet(table_path(erp.folder, f"{{{table}}}"))
+        return reader.parquet(table_path(self._feed.inbox or self._erp.folder, f"{{{table}}}"))
 
     def run(self, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of the stream's output, and its id, to ``handle``."""
-        spark = stream.sparkSession
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Storing runs the stream's stateful steps exactly once, whatever the handler does. The
             # union returns the rows to the job's session, where adaptive execution is on.
-            handle(no_rows(spark, batch.schema).union(stored(batch)), batch_id)
+            handle(no_rows(self._spark, batch.schema).union(stored(batch)), batch_id)
 
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        every = self._feed.every
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
             .foreachBatch(on_batch)
             .start()
         )

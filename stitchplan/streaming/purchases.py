@@ -9,9 +9,9 @@ from stitchplan.functions.expressions import literal, named, stacked
 from stitchplan.functions.quantities import TOTAL, total_of
 from stitchplan.rules import VOID
 from stitchplan.sources.erp import Source, open_erp
-from stitchplan.storage.keyed_table import DELETED, KeyedTable
+from stitchplan.storage.keyed_table import DELETED
 from stitchplan.storage.scratch import stored
-from stitchplan.streaming.feed import Feed
+from stitchplan.streaming.feed import Feed, StreamingJob
 
 # Spark counts windows from 1970-01-01, a Thursday.
 _TO_SUNDAY = "3 days"
@@ -32,16 +32,16 @@ def stream_rolling_purchases(spark: SparkSession, source: Source, feed: Feed = F
 
     A backdated order updates the stored periods that it falls into, however old they are.
     """
-    erp, feed = open_erp(spark, source), feed.placed(spark)
-    periods = KeyedTable(spark, f"{feed.folder}/periods", _PERIODS, ["vendor_id", "period_start"])
+    job = StreamingJob(open_erp(spark, source), feed)
+    periods = job.table("periods", _PERIODS, "vendor_id", "period_start")
     totals = (
-        feed.read(erp, "purchase_orders")
+        job.read("purchase_orders")
         .where(f"status_id <> {VOID}")
         .groupBy("vendor_id", F.window("order_date", "28 days", "7 days", _TO_SUNDAY))
         .agg(*named(order_count="count(*)", amount=total_of("sub_total")))
         .selectExpr("vendor_id", "window.start AS period_start", "order_count", "amount")
     )
-    feed.run(totals, "update", periods.apply)
+    job.run(totals, "update", periods.apply)
     return periods.read()
 
 
@@ -52,14 +52,15 @@ def stream_delivery_progress(spark: SparkSession, source: Source, feed: Feed = F
     of one delivery in one task. So the streams are united and joined batch by batch instead:
     quantities are summed first, and are kept only while they wait for their delivery's date.
     """
-    erp, feed = open_erp(spark, source), feed.placed(spark)
+    erp = open_erp(spark, source)
+    job = StreamingJob(erp, feed)
     pair = ["po_delivery_id", "purchase_detail_id"]
-    dates = KeyedTable(spark, f"{feed.folder}/dates", _DATES, ["po_delivery_id"])
-    waiting = KeyedTable(spark, f"{feed.folder}/waiting", _QUANTITIES, pair)
-    schedules = KeyedTable(spark, f"{feed.folder}/schedules", _SCHEDULES, ["purchase_detail_id"])
+    dates = job.table("dates", _DATES, "po_delivery_id")
+    waiting = job.table("waiting", _QUANTITIES, *pair)
+    schedules = job.table("schedules", _SCHEDULES, "purchase_detail_id")
     arrivals = stacked(
-        feed.read(erp, "po_deliveries").selectExpr("*", "scheduled_delivery_date AS date"),
-        feed.read(erp, "po_delivery_details")
+        job.read("po_deliveries").selectExpr("*", "scheduled_delivery_date AS date"),
+        job.read("po_delivery_details")
         .where("delivery_quantity > 0")
         .selectExpr(*pair, "1L AS delivery_count", "delivery_quantity AS quantity"),
     )
@@ -80,7 +81,7 @@ def stream_delivery_progress(spark: SparkSession, source: Source, feed: Feed = F
         changed = joined.where("waited OR known IS NULL")
         waiting.apply(changed.selectExpr("*", f"known IS TRUE AS {DELETED}"), batch_id)
 
-    feed.run(arrivals, "append", match)
+    job.run(arrivals, "append", match)
     return schedules.read()
 
 
