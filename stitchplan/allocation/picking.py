@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 
 from stitchplan.session import ship_with_tasks
@@ -106,7 +107,7 @@ def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, shelves = None, Shelves()
     for batch in batches:
         lines, picks = [], []
-        rows = zip(*(batch.column(name).to_pylist() for name in _READ), strict=True)
+        rows = zip(*(_values(batch.column(name)) for name in _READ), strict=True)
         for index, row in enumerate(rows):
             material, kind, place, warehouse_id, source, ticks, inspect, steps = row
             if material != current:
@@ -123,3 +124,10 @@ def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             picked = pa.record_batch(list(zip(*picks, strict=True)), schema=_FROM_PICK)
             names = [*_FROM_LINE[:-1], "to_warehouse_id", *_FROM_PICK.names]
             yield pa.record_batch(served.columns + picked.columns, names=names)
+
+
+def _values(column: pa.Array) -> list:
+    """The same as ``to_pylist``, which is many times slower than going through NumPy."""
+    if column.null_count and pa.types.is_integer(column.type):
+        return np.ma.array(column.fill_null(0), mask=np.asarray(column.is_null())).tolist()
+    return np.asarray(column).tolist()

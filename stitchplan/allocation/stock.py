@@ -76,12 +76,12 @@ def _pick_by_size(lines: DataFrame, bins: DataFrame, limit: int) -> DataFrame:
         .agg(*named(lines=f"count_if(kind = {LINE})", bins=f"count_if(kind = {BIN})"))
         .where(f"greatest(lines, bins) > {limit}")
     )
-    most_lines, most_bins = large.selectExpr("max(lines)", "max(bins)").first()
-    if most_lines is None:
+    count, most_lines, most_bins = large.selectExpr("count(*)", "max(lines)", "max(bins)").first()
+    if count == 0:
         return _pick(lines, bins)
 
     def part(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(large, "raw_material_id", how)
+        return rows.join(F.broadcast(large) if count <= limit else large, "raw_material_id", how)
 
     picks = _pick(part(lines, "anti"), part(bins, "anti"))
     if most_lines == 0:
@@ -100,19 +100,16 @@ def _relay(lines: DataFrame, bins: DataFrame, legs: int, limit: int, fenced: boo
     spark = lines.sparkSession
     folder = new_folder(spark, "relay")
     by_leg = lines.selectExpr("*", f"(place - 1) div {limit} AS leg")
-    by_leg.hint("rebalance", "leg").write.partitionBy("leg").parquet(f"{folder}/lines")
+    by_leg.write.partitionBy("leg").parquet(f"{folder}/lines")
     passes = itertools.count()
     for leg in range(legs):
         waiting = spark.read.schema(lines.schema).parquet(f"{folder}/lines/leg={leg}")
         while True:
-            path = f"{folder}/picks/{next(passes)}"
+            bins, path = stored(bins), f"{folder}/picks/{next(passes)}"
             _pick(waiting, _next_in_turn(bins, limit) if fenced else bins).write.parquet(path)
             picks = spark.read.schema(PICKS).parquet(path)
-            bins = stored(_bins_after(bins, picks))
-            if not fenced:
-                break
-            waiting = stored(_lines_after(waiting, picks))
-            if waiting.isEmpty():
+            bins = _bins_after(bins, picks)
+            if not fenced or (waiting := stored(_lines_after(waiting, picks))).isEmpty():
                 break
     return spark.read.schema(PICKS).parquet(f"{folder}/picks", recursiveFileLookup=True)
 

@@ -96,7 +96,7 @@ def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in batches
-        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for row in zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True)
     )
     granted, verdicts = Counter(), {}
     for claimant, its_rows in groupby(rows, key=itemgetter(0)):

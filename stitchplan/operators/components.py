@@ -66,7 +66,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return node
 
     for batch in batches:
-        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+        for a, b in zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
     if nodes := list(parent):

@@ -9,7 +9,7 @@ window runs within each slice, and a small table carries in what the other slice
 """
 
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,23 @@ from stitchplan.storage.scratch import stored
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
+_EVERY_SLICE = "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _slice"
 
-# For each supported aggregate: the one that combines slices, and how two partial results merge.
-_ADD = "coalesce({0} + {1}, {0}, {1})"
-_COMBINE = {
-    "count": ("sum", _ADD),
-    "count_if": ("sum", _ADD),
-    "sum": ("sum", _ADD),
-    "max": ("max", "greatest({0}, {1})"),
-    "min": ("min", "least({0}, {1})"),
+
+class _Rule(NamedTuple):
+    """The aggregate that combines the results of slices, and how two such results merge."""
+
+    combine: str
+    merge: str
+
+
+_ADDING = _Rule("sum", "coalesce({0} + {1}, {0}, {1})")
+_RULES = {
+    "count": _ADDING,
+    "count_if": _ADDING,
+    "sum": _ADDING,
+    "max": _Rule("max", "greatest({0}, {1})"),
+    "min": _Rule("min", "least({0}, {1})"),
 }
 
 
@@ -116,7 +124,7 @@ class Groups:
         slice_size = max(self.fair_share // _SLICES_PER_TASK, 1)
         cuts = _cut_points(placed, slice_size)
         sliced = _number_slices(placed, cuts, most_cuts=2 * self.largest // slice_size)
-        return Scan(sliced, self.keys, order, cuts)
+        return _SlicedScan(sliced, self.keys, order, cuts)
 
 
 @dataclass(frozen=True)
@@ -129,12 +137,11 @@ class Scan:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _cuts: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all added columns."""
-        return self._rows if self._cuts is None else self._rows.drop("_slice", "_row")
+        return self._rows
 
     def derive(self, **expressions: str) -> Self:
         """Add columns that depend on their own row only."""
@@ -142,72 +149,95 @@ class Scan:
 
     def running(self, **aggregates: str) -> Self:
         """Add aggregates over the group's rows up to and including each row."""
-        rows = self._windowed(aggregates, until="CURRENT ROW")
-        if self._cuts is not None:
-            earlier = "ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            rows = self._carry_in(rows, aggregates, earlier)
-        return replace(self, _rows=rows)
+        return self._aggregate(aggregates, whole_group=False)
 
     def totals(self, **aggregates: str) -> Self:
         """Add aggregates over all rows of the group."""
-        rows = self._windowed(aggregates, until="UNBOUNDED FOLLOWING")
-        if self._cuts is not None:
-            rows = self._carry_in(rows, aggregates, frame="", merge="coalesce({0}, {1})")
-        return replace(self, _rows=rows)
+        return self._aggregate(aggregates, whole_group=True)
 
     def attach(self, per_group: DataFrame) -> Self:
-        """Left-join one row per key. The row of a sliced group is repeated for each slice."""
-        if self._cuts is not None:
-            slices = "IF(_cuts IS NULL, array(0), sequence(1, size(_cuts) + 1))"
-            per_group = (
-                per_group.selectExpr("*", _tuple(self._keys, "_group"))
-                .join(F.broadcast(self._cuts), "_group", "left")
-                .selectExpr(*per_group.columns, f"explode({slices}) AS _slice")
-            )
+        """Left-join a table that has one row per key."""
         return replace(self, _rows=self._rows.join(per_group, list(self._partition), "left"))
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return self._keys if self._cuts is None else (*self._keys, "_slice")
+        return self._keys
 
-    def _windowed(self, aggregates: dict[str, str], until: str) -> DataFrame:
+    def _aggregate(self, aggregates: dict[str, str], whole_group: bool) -> Self:
         """Totals need no order, but with the same one Spark computes them in the same pass."""
-        partition, order = ", ".join(self._partition), ", ".join(self._order or self._keys)
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
-        window = f"(PARTITION BY {partition} ORDER BY {order} {frame})"
-        return self._rows.selectExpr(
-            "*", *(f"{call} OVER {window} AS {name}" for name, call in aggregates.items())
+        window = f"""(
+            PARTITION BY {", ".join(self._partition)}
+            ORDER BY {", ".join(self._order or self._keys)}
+            ROWS BETWEEN UNBOUNDED PRECEDING
+                AND {"UNBOUNDED FOLLOWING" if whole_group else "CURRENT ROW"}
+        )"""
+        columns = (f"{call} OVER {window} AS {name}" for name, call in aggregates.items())
+        return replace(self, _rows=self._rows.selectExpr("*", *columns))
+
+
+@dataclass(frozen=True)
+class _SlicedScan(Scan):
+    """A scan whose rows have a ``_slice``, and a ``_group_no`` if their group is cut.
+
+    What is broadcast here has one entry per slice, a small multiple of the shuffle partitions.
+    """
+
+    _cuts: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop("_group_no", "_slice", "_row")
+
+    def attach(self, per_group: DataFrame) -> Self:
+        return super().attach(
+            per_group.selectExpr("*", _tuple(self._keys, "_group"))
+            .join(F.broadcast(self._cuts), "_group", "left")
+            .selectExpr(*per_group.columns, _EVERY_SLICE)
         )
 
-    def _carry_in(
-        self, windowed: DataFrame, aggregates: dict[str, str], frame: str, merge: str | None = None
-    ) -> DataFrame:
-        """Merge the aggregates of the slices in ``frame`` into those within each slice.
+    @property
+    def _partition(self) -> tuple[str, ...]:
+        return (*self._keys, "_slice")
 
-        The broadcast has one row per slice, a small multiple of the shuffle partitions.
-        """
-        types = dict(windowed.dtypes)
-        carried, merged = [], {}
+    def _aggregate(self, aggregates: dict[str, str], whole_group: bool) -> Self:
+        within_slices = super()._aggregate(aggregates, whole_group)._rows
+        types = dict(within_slices.dtypes)
+        merged = {}
         for name, call in aggregates.items():
-            combine, usual_merge = _COMBINE[call.partition("(")[0]]
-            carried.append(f"{combine}({name}) OVER (PARTITION BY _group {frame}) AS _carry_{name}")
-            value = (merge or usual_merge).format(f"CAST(_carry_{name} AS {types[name]})", name)
+            merge = "coalesce({0}, {1})" if whole_group else _rule(call).merge
+            value = merge.format(f"CAST(_carried_{name} AS {types[name]})", name)
             merged[name] = F.expr(f"CAST({value} AS {types[name]})")
-        group = _tuple(self._keys, "_group")
-        carry = (
-            self._rows.where("_slice > 0")
-            .groupBy(F.expr(group), "_slice")
+        carried = F.broadcast(self._carried(aggregates, whole_group))
+        rows = within_slices.join(carried, ["_group_no", "_slice"], "left").withColumns(merged)
+        return replace(self, _rows=rows.selectExpr(*within_slices.columns))
+
+    def _carried(self, aggregates: dict[str, str], whole_group: bool) -> DataFrame:
+        """For every slice, the aggregates over the earlier slices or over all of its group."""
+        arguments = (call[call.index("(") :].replace("(*)", "(1)") for call in aggregates.values())
+        per_slice = (
+            self._rows.where("_group_no IS NOT NULL")
+            .where(" OR ".join(f"{argument} IS NOT NULL" for argument in arguments))
+            .groupBy("_group_no", "_slice")
             .agg(*named(**aggregates))
-            .selectExpr("_group", "_slice", *carried)
+        )
+        every_slice = self._cuts.selectExpr("_group_no", _EVERY_SLICE, "true AS _wanted")
+        earlier = "ORDER BY _slice RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        window = f"(PARTITION BY _group_no {'' if whole_group else earlier})"
+        columns = (
+            f"{_rule(call).combine}({name}) OVER {window} AS _carried_{name}"
+            for name, call in aggregates.items()
         )
         return (
-            windowed.selectExpr("*", group)
-            .join(F.broadcast(carry), ["_group", "_slice"], "left")
-            .withColumns(merged)
-            .selectExpr(*windowed.columns)
+            stacked(per_slice, every_slice)
+            .selectExpr("_group_no", "_slice", "_wanted", *columns)
+            .where("_wanted")
         )
 
 
+def _rule(call: str) -> _Rule:
+    return _RULES[call.partition("(")[0]]
+
+
 def _tuple(expressions: tuple[str, ...], name: str) -> str:
     """A struct, which compares field by field with nulls first and equal to each other."""
     fields = ", ".join(f"{expression} AS f{index}" for index, expression in enumerate(expressions))
@@ -215,24 +245,33 @@ def _tuple(expressions: tuple[str, ...], name: str) -> str:
 
 
 def _cut_points(placed: DataFrame, slice_size: int) -> DataFrame:
-    """For each large group, the sorted places at which a new slice starts.
+    """For each large group, a number and the sorted places at which a new slice starts.
 
     The sample has a fixed number of rows per slice, so its size doesn't depend on the data's.
     """
     step = min(_SAMPLES_PER_SLICE, slice_size)
     cuts = f"filter(sort_array(collect_list(_place)), (place, i) -> i > 0 AND i % {step} = 0)"
-    sample = placed.select("_group", "_place").sample(step / slice_size, seed=0)
-    return stored(sample.groupBy("_group").agg(*named(_cuts=cuts)).where("size(_cuts) > 0"))
+    return stored(
+        placed.select("_group", "_place")
+        .sample(step / slice_size, seed=0)
+        .groupBy("_group")
+        .agg(*named(_cuts=cuts))
+        .where("size(_cuts) > 0")
+        .selectExpr("*", "monotonically_increasing_id() AS _group_no")
+    )
 
 
 def _number_slices(placed: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Add ``_slice``: 0 in uncut groups, else 1 plus the number of cuts up to the row.
+    """Add ``_slice``, the number of the group's cuts at or before the row.
 
-    The binary search is written out step by step, which keeps it in Spark's generated code.
+    The binary search is written out step by step, which keeps it in Spark's generated code. It
+    ends in an ``explode`` because the optimizer doesn't look through one; otherwise it would
+    substitute the steps into each other, doubling the expression with every step.
     """
-    rows = placed.join(F.broadcast(cuts), "_group", "left")
-    rows = rows.selectExpr("*", "IF(_cuts IS NULL, 0, 1) AS _slice")
+    rows = placed.join(F.broadcast(cuts), "_group", "left").selectExpr("*", "0 AS _found")
     for power in reversed(range(most_cuts.bit_length())):
-        passed = f"get(_cuts, _slice + {2**power - 2}) <= _place"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {2**power}, 0)"))
-    return rows.drop("_group", "_place", "_cuts")
+        passed = f"get(_cuts, _found + {2**power - 1}) <= _place"
+        rows = rows.withColumn("_found", F.expr(f"_found + IF({passed}, {2**power}, 0)"))
+    return rows.selectExpr(
+        "* EXCEPT (_group, _place, _cuts, _found)", "explode(array(_found)) AS _slice"
+    )

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from itertools import combinations
 
@@ -56,6 +57,15 @@ def test_a_group_of_identical_rows_is_spread_over_tasks(spark, small_tasks):
     assert max(Counter(row.task for row in rows).values()) < 1600
 
 
+def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark, events, small_tasks):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        vast = replace(Groups.of(events, "key"), largest=10**7)
+        labels = events.select("key").distinct()
+        scanned = vast.scan("id").running(place="count(*)").attach(labels).rows
+        expected = events.selectExpr("id", "row_number() OVER (PARTITION BY key ORDER BY id)")
+        assert tuples(scanned.select("id", "place")) == tuples(expected)
+
+
 def test_attach_reaches_every_slice(events, small_tasks):
     labels = events.select("key").distinct().selectExpr("key", "key * 2 AS doubled")
     attached = Groups.of(events, "key").scan("id").attach(labels).rows
