@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import stacked
 from stitchplan.functions.quantities import quantity, total
-from stitchplan.operators.asof import join_latest
 from stitchplan.operators.groups import Groups
+from stitchplan.operators.joins import join_latest
 
 # What a line takes from the delivery that finishes it: all it needs, if that was already begun.
 FINISHING_DRAW = quantity(

@@ -8,6 +8,7 @@ bounded length, and each leg starts from the balances that the one before it sto
 """
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ IS_TRANSFER = "tier IN ('transfer_onhand', 'transfer_inspect')"
 IS_INSPECT = "tier IN ('inspect', 'transfer_inspect')"
 
 _TRANSFER_ORDER = ("-ticks", *nulls_last("warehouse_id"), "place")
+_USUAL_WAREHOUSES = 32
 
 
 def stock_draws(queue: Groups, stock: Groups) -> DataFrame:
@@ -86,7 +88,7 @@ def _pick_by_size(lines: DataFrame, bins: DataFrame, limit: int) -> DataFrame:
     picks = _pick(part(lines, "anti"), part(bins, "anti"))
     if most_lines == 0:
         return picks
-    legs = -(-most_lines // limit)
+    legs = math.ceil(most_lines / limit)
     relayed = _relay(part(lines, "semi"), part(bins, "semi"), legs, limit, most_bins > limit)
     return picks.unionByName(relayed)
 
@@ -147,7 +149,7 @@ def _next_in_turn(bins: DataFrame, limit: int) -> DataFrame:
     ranked = fullest.scan(*_TRANSFER_ORDER, rereadable=True).running(transfer_rank="count(*)").rows
     first = fullest.within("warehouse_id").holding(ranked)
     ranked = stored(first.scan("place").running(own_rank="count(*)").rows)
-    in_turn = f"transfer_rank <= {limit} OR own_rank <= {max(limit // 32, 1)}"
+    in_turn = f"transfer_rank <= {limit} OR own_rank <= {math.ceil(limit / _USUAL_WAREHOUSES)}"
 
     whole_bin = f"struct({', '.join(bins.columns)})"
     next_own = f"min_by({whole_bin}, place)"

@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     spark = build_session()
-    erp = Erp.from_folder(spark, options.source, Rules(as_of=options.as_of))
+    erp = Erp.from_folder(spark, options.source, options.rules)
     try:
         if options.command == "run":
             run = Run(spark, options.output, options.run_id)
@@ -51,6 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _rules_as_of(text: str) -> Rules:
+    try:
+        return Rules(as_of=datetime.fromisoformat(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", required=True, help="folder of <table>.parquet")
@@ -58,7 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--as-of",
         required=True,
-        type=datetime.fromisoformat,
+        type=_rules_as_of,
+        dest="rules",
+        metavar="TIME",
         help="when the tables were copied, such as 2024-10-01T12:00",
     )
     parser = argparse.ArgumentParser(prog="stitchplan", description=__doc__)

@@ -12,6 +12,7 @@ from stitchplan.extracts.lookups import (
 from stitchplan.functions.expressions import literal
 from stitchplan.functions.quantities import quantity
 from stitchplan.operators.groups import Groups
+from stitchplan.operators.joins import left_join_many
 from stitchplan.rules import ISSUED, RECEIPT_TOLERANCE
 from stitchplan.session import side_by_side
 from stitchplan.sources.erp import Erp, Source, open_erp
@@ -145,7 +146,13 @@ def delivery_states(erp: Erp) -> DataFrame:
             ELSE 'Late'
         END
     """
-    return _with_schedule_sums(_scheduled_rows(erp), erp).selectExpr(
+    dates, quantities = side_by_side(
+        erp.spark,
+        lambda: Groups.of(erp["po_deliveries"], "purchase_id"),
+        lambda: Groups.of(erp["po_delivery_details"], "purchase_detail_id"),
+    )
+    rows = _scheduled_rows(erp, dates, quantities)
+    return _with_schedule_sums(rows, dates.skewed or quantities.skewed).selectExpr(
         "* EXCEPT (whole_schedule)",
         f"{status} AS status",
         "IF(cumulative <=> whole_schedule, least(scheduled, open_quantity), scheduled) AS delivery",
@@ -153,20 +160,11 @@ def delivery_states(erp: Erp) -> DataFrame:
     )
 
 
-def _with_schedule_sums(rows: DataFrame, erp: Erp) -> DataFrame:
-    """Add what a line has scheduled up to and including each row's date, and in all.
-
-    A line has no more rows than its order has deliveries and it has quantities, so the source
-    tables tell whether a plain window will do.
-    """
+def _with_schedule_sums(rows: DataFrame, may_be_long: bool) -> DataFrame:
+    """Add what a line has scheduled up to and including each row's date, and in all."""
     dated = "sum(IF(scheduled > 0 AND scheduled_date IS NOT NULL, scheduled, NULL))"
     whole = "sum(IF(scheduled > 0, scheduled, NULL))"
-    sources = side_by_side(
-        erp.spark,
-        lambda: Groups.of(erp["po_deliveries"], "purchase_id"),
-        lambda: Groups.of(erp["po_delivery_details"], "purchase_detail_id"),
-    )
-    if not any(source.skewed for source in sources):
+    if not may_be_long:
         by_date = "PARTITION BY purchase_detail_id ORDER BY scheduled_date"
         everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return rows.selectExpr(
@@ -180,35 +178,34 @@ def _with_schedule_sums(rows: DataFrame, erp: Erp) -> DataFrame:
     return same_date.scan().totals(cumulative="max(so_far)").rows.drop("so_far")
 
 
-def _scheduled_rows(erp: Erp) -> DataFrame:
+def _scheduled_rows(erp: Erp, dates: Groups, quantities: Groups) -> DataFrame:
     """Each issued purchase line with every delivery of its order, even those it has no part in."""
-    return (
+    lines = (
         only_planned(erp["purchase_details"], erp, "conversion_factor")
         .where("quantity_ordered > 0")
         .join(issued_orders(erp), "purchase_id")
-        .join(erp["po_deliveries"], "purchase_id", "left")
-        .join(erp["po_delivery_details"], ["po_delivery_id", "purchase_detail_id"], "left")
-        .selectExpr(
-            "raw_material_id",
-            "purchase_detail_id",
-            "po_delivery_id",
-            "po_number AS po",
-            "purchase_agent_id",
-            "purchase_type_id",
-            "customer_id",
-            "vendor_id",
-            "stock_warehouse_id AS warehouse_id",
-            "order_date",
-            "schedule_date AS eta_po",
-            "sub_total",
-            "item_number AS item",
-            "quantity_ordered AS ordered",
-            "quantity_received AS received",
-            "quantity_rejected AS rejected",
-            f"{quantity('quantity_ordered - quantity_received')} AS open_quantity",
-            "unit_price",
-            "conversion_factor",
-            "scheduled_delivery_date AS scheduled_date",
-            "coalesce(delivery_quantity, 0) AS scheduled",
-        )
+    )
+    dated = left_join_many(lines, dates, ["purchase_id"])
+    return left_join_many(dated, quantities, ["po_delivery_id", "purchase_detail_id"]).selectExpr(
+        "raw_material_id",
+        "purchase_detail_id",
+        "po_delivery_id",
+        "po_number AS po",
+        "purchase_agent_id",
+        "purchase_type_id",
+        "customer_id",
+        "vendor_id",
+        "stock_warehouse_id AS warehouse_id",
+        "order_date",
+        "schedule_date AS eta_po",
+        "sub_total",
+        "item_number AS item",
+        "quantity_ordered AS ordered",
+        "quantity_received AS received",
+        "quantity_rejected AS rejected",
+        f"{quantity('quantity_ordered - quantity_received')} AS open_quantity",
+        "unit_price",
+        "conversion_factor",
+        "scheduled_delivery_date AS scheduled_date",
+        "coalesce(delivery_quantity, 0) AS scheduled",
     )

@@ -43,7 +43,7 @@ def admitted_in_turn(claims: DataFrame) -> DataFrame:
     open_claims = claims.selectExpr(*_CLAIM, "capacity AS room")
     verdicts = []
     while True:
-        hopeless = open_claims.where("amount > room").select("claimant")
+        hopeless = open_claims.where("amount > room").select("claimant").distinct()
         contest = Groups.of(stored(open_claims.join(hopeless, "claimant", "anti")), "resource")
         if contest.total <= limit:
             verdicts.append(stored(_one_by_one(contest.rows)))

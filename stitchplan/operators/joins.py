@@ -1,10 +1,24 @@
-"""An as-of join: one sorted pass over both sides instead of a join on an inequality."""
+"""Joins that Spark doesn't have, or cannot spread over tasks by itself."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stitchplan.functions.expressions import stacked
 from stitchplan.operators.groups import Groups
+from stitchplan.storage.scratch import stored
+
+
+def left_join_many(left: DataFrame, right: Groups, keys: list[str]) -> DataFrame:
+    """A left join to a side that may have very many rows for one key.
+
+    Spark splits only the left side of a skewed left join, but either side of an inner one.
+    """
+    if not right.skewed:
+        return left.join(right.rows, keys, "left")
+    left = stored(left)
+    unmatched = left.join(stored(right.rows.select(keys).distinct()), keys, "anti")
+    return stacked(left.join(right.rows, keys), unmatched)
 
 
 def join_latest(
@@ -19,7 +33,8 @@ def join_latest(
 ) -> DataFrame:
     """Give each left row the ``columns`` of the latest right row of its group that precedes it.
 
-    Both sides may be read more than once, so they should be stored rows or simple views of them.
+    This as-of join is one sorted pass over both sides, not a join on an inequality. They may be
+    read more than once, so they should be stored rows or simple views of them.
 
     Args:
         left_at, right_at: Each side's position on a common axis, such as time. Never null.

@@ -46,7 +46,7 @@ def best_order_mix(spark: SparkSession, source: Source) -> DataFrame:
     """
     erp = open_erp(spark, source).require(*SCHEMAS)
     claims = _claims(erp, _stock_and_purchases(erp), "make")
-    hopeless = claims.where("amount > capacity").select("claimant")
+    hopeless = claims.where("amount > capacity").select("claimant").distinct()
     possible = stored(
         claims.where("make > 0")
         .join(hopeless, "claimant", "anti")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchplan.allocation.coverage import Allocation, allocate
 from stitchplan.functions.expressions import named
 from stitchplan.functions.quantities import total, total_of
-from stitchplan.operators.asof import join_latest
 from stitchplan.operators.groups import Groups
+from stitchplan.operators.joins import join_latest
 from stitchplan.sources.erp import Source, open_erp
 
 

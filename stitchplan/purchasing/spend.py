@@ -6,8 +6,8 @@ from stitchplan.extracts.orders import OPEN_NEED
 from stitchplan.functions.dates import day
 from stitchplan.functions.expressions import literal, named
 from stitchplan.functions.quantities import MONEY, cost_of, total_of
-from stitchplan.operators.asof import join_latest
 from stitchplan.operators.groups import Groups
+from stitchplan.operators.joins import join_latest
 from stitchplan.rules import COMPLETE, RECEIPT_TOLERANCE, VOID
 from stitchplan.session import side_by_side
 from stitchplan.sources.erp import Erp, Source, open_erp

@@ -43,6 +43,10 @@ class Rules:
     min_gap_percent: float | None = 5
     merge_equal_rows: bool = True
 
+    def __post_init__(self):
+        if self.as_of.tzinfo is not None:
+            raise ValueError("as_of must be in the ERP's local time, without a time zone")
+
     def to_json(self) -> dict:
         """The rules as plain values, to store with a run or a snapshot."""
         return asdict(self) | {"as_of": self.as_of.isoformat()}

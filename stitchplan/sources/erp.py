@@ -106,10 +106,12 @@ def table_path(folder: str, table: str) -> str:
 def _read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Check the files first, because Spark reads a declared but missing column as nulls."""
     path = table_path(folder, table)
+    if not files.exists(spark, path):
+        raise SourceError(f"Table {table} is missing: there is no {path}")
     try:
         check_schema(table, spark.read.parquet(path).schema)
     except AnalysisException as error:
-        raise SourceError(f"Table {table} is missing or unreadable at {path}") from error
+        raise SourceError(f"Table {table} has no Parquet files at {path}") from error
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     return F.broadcast(rows) if table in _NAME_LISTS and _is_small(spark, path) else rows
 

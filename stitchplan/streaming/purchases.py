@@ -101,5 +101,6 @@ def _added(schedules: DataFrame, pairs: DataFrame, as_of: datetime) -> DataFrame
         **{column: total_of(column) for column in ("due", "upcoming", "undated")},
         next_date="min(next_date)",
     )
-    so_far = schedules.join(pairs, "purchase_detail_id", "semi")
+    touched = pairs.select("purchase_detail_id").distinct()
+    so_far = schedules.join(touched, "purchase_detail_id", "semi")
     return stacked(so_far, additions).groupBy("purchase_detail_id").agg(*totals)

@@ -7,9 +7,9 @@ from itertools import combinations
 import pytest
 
 from stitchplan.operators.admission import admitted_in_turn
-from stitchplan.operators.asof import join_latest
 from stitchplan.operators.components import connected_components
 from stitchplan.operators.groups import Groups
+from stitchplan.operators.joins import join_latest
 from stitchplan.operators.similarity import similar_pairs
 from stitchplan.storage.scratch import stored
 from tests.support import by_hand
