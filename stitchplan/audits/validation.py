@@ -65,15 +65,13 @@ CHECKS = {
 }
 
 
-def source_validation(
-    spark: SparkSession, source: Source, quarantine: str | None = None
-) -> DataFrame:
+def source_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """How many rows each rule checked and how many failed it.
 
-    Failing rows are copied to ``<quarantine>/<table>`` with their ``broken_rules``.
+    Failing rows are copied to a quarantine, ``<output>/<table>``, with their ``broken_rules``.
     """
     erp = open_erp(spark, source)
-    folder = quarantine or new_folder(spark, "quarantine")
+    folder = output or new_folder(spark, "quarantine")
     return stacked(
         *side_by_side(spark, *(partial(_validate, erp, table, folder) for table in CHECKS))
     )

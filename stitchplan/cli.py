@@ -14,6 +14,7 @@ from stitchplan.rules import Rules
 from stitchplan.session import build_session
 from stitchplan.sources.erp import Erp
 from stitchplan.sources.schemas import SourceError
+from stitchplan.streaming.feed import Feed
 
 
 def jobs() -> dict[str, Callable]:
@@ -44,13 +45,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"Run folder: {run.folder}", flush=True)
             run.complete(erp)
         else:
-            jobs()[options.name](spark, erp).write.parquet(options.output)
+            job = jobs()[options.name]
+            job(spark, erp, **_own_folder(job, options.keep)).write.parquet(options.output)
     except SourceError as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
+def _own_folder(job: Callable, folder: str | None) -> dict:
+    """The argument by which a job is told where to keep its files, if it has any."""
+    arguments = {"output": folder, "feed": Feed(folder)}
+    return {name: arguments[name] for name in arguments.keys() & inspect.signature(job).parameters}
+
+
 def _rules_as_of(text: str) -> Rules:
     try:
         return Rules(as_of=datetime.fromisoformat(text))
@@ -76,5 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="a name for the run, or that of a stopped run to finish")
     job = commands.add_parser("job", parents=[shared], help="write one job's result as Parquet")
     job.add_argument("name", choices=jobs(), metavar="NAME")
+    job.add_argument(
+        "--keep",
+        metavar="FOLDER",
+        help="where the job keeps files of its own: an export, a snapshot, a stream's progress",
+    )
     commands.add_parser("list", help="list the jobs")
     return parser

@@ -1,5 +1,13 @@
 """Calendar expressions on timestamps without zone. None depends on the session's time zone."""
 
+from datetime import date
+
+
+def months_back(moment: date, months: int) -> date:
+    """The first day of the month that lies some months before a moment's."""
+    year, month = divmod(12 * moment.year + moment.month - 1 - months, 12)
+    return date(year, month + 1, 1)
+
 
 def day(moment: str) -> str:
     """The calendar day of a timestamp."""

@@ -1,6 +1,6 @@
 """Patterns in the demand for materials: where it is heading, and which materials behave alike."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -23,16 +23,19 @@ _RECENT_WEEKS = 4
 def weekly_demand_forecast(
     spark: SparkSession,
     source: Source,
-    first_week: date = date(2024, 1, 7),
     training_weeks: int = 30,
     horizon: int = 8,
+    held_out_weeks: int = 8,
 ) -> DataFrame:
-    """Each subcategory's ``forecast`` and ``actual`` demand in the weeks after training.
+    """Each subcategory's weekly ``forecast`` beside its ``actual`` demand.
 
     The forecast is the mean of a least-squares trend line and of the latest weeks' level. The one
-    follows growth, and the other keeps it from being carried too far.
+    follows growth, and the other keeps it from being carried too far. It starts ``held_out_weeks``
+    before the as-of week, to be tested against what followed; with 0 it looks ahead.
     """
     erp = open_erp(spark, source).require(*_ORDER_TABLES, *CATALOG_TABLES)
+    today = erp.rules.as_of.date()
+    first_week = today - timedelta(today.isoweekday() % 7, weeks=training_weeks + held_out_weeks)
     days = calendar_days(literal(first_week), "material_date")
     orders = erp["manufacture_orders"].where(
         f"status_id <> {VOID} AND {days} >= 0 AND {days} < {7 * (training_weeks + horizon)}"

@@ -1,11 +1,10 @@
 """How long vendors promise to take: the calendar days from an order to its schedule date."""
 
 import math
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.functions.dates import calendar_days
+from stitchplan.functions.dates import calendar_days, months_back
 from stitchplan.functions.expressions import literal, named
 from stitchplan.models.effects import with_estimate
 from stitchplan.sources.erp import Erp, Source, open_erp
@@ -40,14 +39,16 @@ def approx_lead_time_quantiles(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def lead_time_model(
-    spark: SparkSession, source: Source, train_before: date = date(2024, 8, 1)
-) -> DataFrame:
-    """Predicted lead times for the orders placed since ``train_before`` or without a valid one.
+def lead_time_model(spark: SparkSession, source: Source, held_out_months: int = 2) -> DataFrame:
+    """Predicted lead times for the orders without a valid one, and for the most recent orders.
 
-    A lead time is modelled as the vendor's usual time, stretched by the type of purchase.
+    A lead time is modelled as the vendor's usual time, stretched by the type of purchase. The
+    current month and the ``held_out_months`` before it are not trained on, so that their
+    ``actual_days`` show how good the predictions are.
     """
-    orders = _with_lead_days(open_erp(spark, source))
+    erp = open_erp(spark, source)
+    orders = _with_lead_days(erp)
+    train_before = months_back(erp.rules.as_of, held_out_months)
     in_training = f"lead_days IS NOT NULL AND order_date < {literal(train_before)}"
     return with_estimate(
         orders.where(f"NOT ({in_training})"),

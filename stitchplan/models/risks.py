@@ -1,12 +1,13 @@
 """The chances that a delivery runs late, and that an order uses more material than planned."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.extracts.lookups import CATALOG_TABLES, only_planned
 from stitchplan.extracts.orders import OPEN_NEED
 from stitchplan.extracts.purchases import SCHEDULE_TABLES, delivery_states
+from stitchplan.functions.dates import months_back
 from stitchplan.functions.expressions import literal, named
 from stitchplan.models.effects import with_risk
 from stitchplan.rules import COMPLETE, VOID
@@ -14,13 +15,11 @@ from stitchplan.sources.erp import Source, open_erp
 from stitchplan.storage.scratch import stored
 
 
-def late_delivery_model(
-    spark: SparkSession, source: Source, train_before: date = date(2024, 9, 15)
-) -> DataFrame:
-    """The risk of becoming overdue, for each delivery scheduled from ``train_before`` on.
+def late_delivery_model(spark: SparkSession, source: Source, held_out_days: int = 16) -> DataFrame:
+    """The risk of becoming overdue, for the coming deliveries and the most recent ones.
 
     It is learned from the vendor, the type of purchase and how far into its line's schedule the
-    delivery comes. ``is_late`` shows the outcome for deliveries that are already due.
+    delivery comes. The last ``held_out_days`` are not trained on; ``is_late`` is their outcome.
     """
     erp = open_erp(spark, source).require(*SCHEDULE_TABLES)
     features = ["vendor_id", "purchase_type_id", "schedule_quarter"]
@@ -38,6 +37,7 @@ def late_delivery_model(
         )
         .distinct()
     )
+    train_before = erp.rules.as_of.date() - timedelta(held_out_days)
     in_training = f"scheduled_date < {literal(train_before)}"
     others, training = deliveries.where(f"NOT {in_training}"), deliveries.where(in_training)
     return with_risk(others, training, features, "late").selectExpr(
@@ -49,16 +49,17 @@ def late_delivery_model(
 
 
 def overconsumption_model(
-    spark: SparkSession, source: Source, train_before: date = date(2024, 8, 1)
+    spark: SparkSession, source: Source, held_out_months: int = 2
 ) -> DataFrame:
     """The risk that an order uses more of a material than planned.
 
-    It is learned from the orders completed with a need date before ``train_before``: from the
+    It is learned from the completed orders that were due before the ``held_out_months``: from the
     material's subcategory, the plant, the type of order and the number of lines. All other orders
     are scored, and ``overconsumed`` shows the outcome for those that are complete.
     """
     erp = open_erp(spark, source).require("raw_allocations", "manufacture_orders", *CATALOG_TABLES)
     features = ["sub_category_id", "warehouse_id", "mfg_order_type_id", "several_lines"]
+    train_before = months_back(erp.rules.as_of, held_out_months)
     in_training = f"status_id = {COMPLETE} AND material_date < {literal(train_before)}"
     examples = stored(
         only_planned(erp["raw_allocations"], erp, "sub_category_id")

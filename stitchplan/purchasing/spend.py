@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchplan.extracts.orders import OPEN_NEED
 from stitchplan.functions.dates import day
 from stitchplan.functions.expressions import literal, named
-from stitchplan.functions.quantities import MONEY, cost_of, total_of
+from stitchplan.functions.quantities import cost_of, to_ticks, total_of
 from stitchplan.operators.groups import Groups
 from stitchplan.operators.joins import join_latest
 from stitchplan.rules import COMPLETE, RECEIPT_TOLERANCE, VOID
@@ -64,34 +64,29 @@ def material_abc_classes(
 
     The ranking is one group of all materials, which is sliced like any other large group.
     """
-    # Spark drops decimal places from results that would exceed 38 digits, so leave room.
-    roomy = "CAST({} AS decimal(26,8))".format
+    # Spark drops decimal places from results that would exceed 38 digits; whole numbers have none.
+    weight = f"CAST({to_ticks('quantity_ordered')} AS decimal(18)) * {to_ticks('unit_price')}"
     spend = (
         purchase_lines(open_erp(spark, source))
         .where("quantity_ordered > 0 AND unit_price > 0")
         .groupBy("raw_material_id")
-        .agg(*named(spend=cost_of("quantity_ordered", "unit_price"), everything="0"))
+        .agg(*named(spend=cost_of("quantity_ordered", "unit_price"), weight=f"sum({weight})"))
     )
+    abc_class = f"""
+        CASE
+            WHEN above * 100 < overall * {a_percent} THEN 'A'
+            WHEN above * 100 < overall * {b_percent} THEN 'B'
+            ELSE 'C'
+        END
+    """
     return (
-        Groups.of(stored(spend), "everything")
-        .scan("-spend", "raw_material_id", rereadable=True)
-        .running(place="count(*)", through=f"sum({roomy('spend')})")
-        .totals(whole=f"sum({roomy('spend')})")
-        .derive(above=f"CAST(through - {roomy('spend')} AS decimal(32,8))")
-        .derive(overall="CAST(whole AS decimal(32,8))")
-        .rows.selectExpr(
-            "raw_material_id",
-            f"CAST(spend AS {MONEY}) AS spend",
-            "place",
-            "double(above) / double(overall) AS share_before",
-            f"""
-                CASE
-                    WHEN above * 100 < overall * {a_percent} THEN 'A'
-                    WHEN above * 100 < overall * {b_percent} THEN 'B'
-                    ELSE 'C'
-                END AS abc_class
-            """,
-        )
+        Groups.of(stored(spend.selectExpr("*", "0 AS everything")), "everything")
+        .scan("-weight", "raw_material_id", rereadable=True)
+        .running(place="count(*)", through="sum(weight)")
+        .totals(overall="sum(weight)")
+        .derive(above="through - weight")
+        .derive(share_before="double(above) / double(overall)", abc_class=abc_class)
+        .rows.select("raw_material_id", "spend", "place", "share_before", "abc_class")
     )
 
 

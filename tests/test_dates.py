@@ -1,10 +1,15 @@
-from datetime import timedelta
+from datetime import date, timedelta
 
-from stitchplan.functions.dates import to_the_second, week_start, year_week
+from stitchplan.functions.dates import months_back, to_the_second, week_start, year_week
 from tests.support.duck import tuples
 from tests.support.settings import changed_settings
 
 
+def test_months_back_crosses_years():
+    assert months_back(date(2024, 10, 31), 2) == date(2024, 8, 1)
+    assert months_back(date(2025, 1, 15), 1) == date(2024, 12, 1)
+
+
 def test_calendar_expressions_agree_with_python_in_any_time_zone(spark):
     start = "TIMESTAMP_NTZ '2016-12-25 02:30:00.5'"
     with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
