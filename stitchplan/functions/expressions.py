@@ -20,10 +20,9 @@ def stacked(*frames: DataFrame) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that costs no task."""
-    return spark.range(0).selectExpr(
-        *(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    )
+    """A frame that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def literal(value: str | float | date) -> str:

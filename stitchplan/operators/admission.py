@@ -5,6 +5,7 @@ for their turn. Each open claim knows its ``room``: the capacity less what has b
 earlier turns. Then, for all resources at once:
 
 * a claimant is refused if one of its claims exceeds its room;
+* the claims on a resource that has room for all of them decide nothing and are dropped;
 * a claimant is admitted if each claim fits even after all open claims ahead of it.
 
 Claimants that hang on each other in long chains would take many such passes, so every pass also
@@ -31,8 +32,8 @@ _CLAIM = ("claimant", "turn", "resource", "amount")
 _HEAD_SAMPLE = 100
 
 
-def admitted_in_turn(claims: DataFrame) -> DataFrame:
-    """The ``claimant`` of everyone who is admitted.
+def refused_in_turn(claims: DataFrame) -> DataFrame:
+    """The ``claimant`` of everyone who is refused. All others are admitted.
 
     Args:
         claims: Stored rows, one per ``claimant`` and ``resource`` (both bigint), with a positive
@@ -41,16 +42,26 @@ def admitted_in_turn(claims: DataFrame) -> DataFrame:
     """
     limit = task_rows(claims.sparkSession)
     open_claims = claims.selectExpr(*_CLAIM, "capacity AS room")
-    verdicts = []
+    refused = []
     while True:
-        hopeless = open_claims.where("amount > room").select("claimant").distinct()
-        contest = Groups.of(stored(open_claims.join(hopeless, "claimant", "anti")), "resource")
-        if contest.total <= limit:
-            verdicts.append(stored(_one_by_one(contest.rows)))
-            return stacked(*verdicts).where("admitted").select("claimant")
-        settled = _certain(contest).union(_one_by_one(_head(contest, limit)))
-        verdicts.append(stored(settled.distinct()))
-        open_claims = stored(_still_open(contest, verdicts[-1]))
+        refused.append(stored(open_claims.where("amount > room").select("claimant").distinct()))
+        contest = _contested(stored(open_claims.join(refused[-1], "claimant", "anti")))
+        last_pass = contest.total <= limit
+        verdicts = stored(
+            _one_by_one(contest.rows)
+            if last_pass
+            else _certain(contest).union(_one_by_one(_head(contest, limit))).distinct()
+        )
+        refused.append(verdicts.where("NOT admitted").select("claimant"))
+        if last_pass:
+            return stacked(*refused)
+        open_claims = stored(_still_open(contest, verdicts))
+
+
+def _contested(claims: DataFrame) -> Groups:
+    scarce = claims.groupBy("resource").agg(*named(scarce="sum(amount) > min(room)"))
+    contested = claims.join(stored(scarce.where("scarce")), "resource", "semi")
+    return Groups.of(stored(contested), "resource")
 
 
 def _certain(contest: Groups) -> DataFrame:

@@ -8,7 +8,7 @@ from stitchplan.extracts.stock import STOCK_TABLES, material_stock, stock_rows
 from stitchplan.extracts.supply import open_deliveries, supply_queue
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.functions.quantities import total, total_of
-from stitchplan.operators.admission import admitted_in_turn
+from stitchplan.operators.admission import refused_in_turn
 from stitchplan.operators.groups import Groups
 from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.sources.schemas import SCHEMAS
@@ -22,7 +22,7 @@ def full_kit_release(spark: SparkSession, source: Source) -> DataFrame:
     claims = _claims(erp, stock).selectExpr("*", "struct(prd IS NULL, prd, claimant) AS turn")
     return (
         Groups.of(claims, "resource")
-        .holding(_with_verdict(claims, admitted_in_turn(claims)))
+        .holding(_with_verdict(claims, refused_in_turn(claims)))
         .scan("turn")
         .running(taken="sum(IF(admitted, amount, 0))")
         .derive(missing="NOT admitted AND amount > capacity - taken")
@@ -42,7 +42,8 @@ def best_order_mix(spark: SparkSession, source: Source) -> DataFrame:
     The exact answer is a multidimensional knapsack problem, out of reach at this size. Instead
     each material gets a price in pieces, which rises with how oversubscribed it is, and orders are
     admitted by their ``scarcity_cost`` per piece. The ``selected`` orders always fit together, and
-    no further order fits beside them. One row per order that needs material.
+    no further order fits beside them. One row per order that needs material; those that make no
+    pieces or wouldn't fit even alone have no cost.
     """
     erp = open_erp(spark, source).require(*SCHEMAS)
     claims = _claims(erp, _stock_and_purchases(erp), "make")
@@ -65,14 +66,14 @@ def best_order_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
     orders = claims.groupBy("claimant", "make").agg(*named(material_count="count(*)"))
     return (
-        _with_verdict(orders, admitted_in_turn(stored(ranked)))
+        _with_verdict(orders, refused_in_turn(stored(ranked)))
         .join(costs, "claimant", "left")
         .selectExpr(
             "claimant AS serial_number",
             "make AS pieces",
             "material_count",
             "scarcity_cost",
-            "admitted AS selected",
+            "admitted AND scarcity_cost IS NOT NULL AS selected",
         )
     )
 
@@ -111,6 +112,6 @@ def _stock_and_purchases(erp: Erp) -> DataFrame:
     )
 
 
-def _with_verdict(rows: DataFrame, admitted: DataFrame) -> DataFrame:
-    flagged = admitted.selectExpr("claimant", "true AS admitted")
-    return rows.join(flagged, "claimant", "left").fillna(False, "admitted")
+def _with_verdict(rows: DataFrame, refused: DataFrame) -> DataFrame:
+    flagged = refused.selectExpr("claimant", "false AS admitted")
+    return rows.join(flagged, "claimant", "left").fillna(True, "admitted")

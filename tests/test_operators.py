@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from stitchplan.operators.admission import admitted_in_turn
+from stitchplan.operators.admission import refused_in_turn
 from stitchplan.operators.components import connected_components
 from stitchplan.operators.groups import Groups
 from stitchplan.operators.joins import join_latest
@@ -123,8 +123,8 @@ def test_admission_in_many_passes_equals_one_by_one(spark, small_tasks):
         ],
         "claimant bigint, turn int, resource bigint, amount decimal(18,4), capacity decimal(18,4)",
     )
-    expected = [(key,) for key, lacking in by_hand.admit(needs, capacity).items() if not lacking]
-    assert tuples(admitted_in_turn(stored(claims))) == Counter(expected)
+    expected = [(key,) for key, lacking in by_hand.admit(needs, capacity).items() if lacking]
+    assert tuples(refused_in_turn(stored(claims))) == Counter(expected)
 
 
 def test_similar_pairs_among_sets_that_share_a_boilerplate(spark):
