@@ -13,8 +13,8 @@ from stitchplan.storage.scratch import stored
 def order_rescheduling(spark: SparkSession, source: Source, max_passes: int = 5) -> DataFrame:
     """Move each late order to the day its last delivery arrives, and allocate again.
 
-    A moved order gives up its place in every queue, which can make it late again, so this repeats
-    until nothing moves or for ``max_passes``. One row per moved order.
+    A moved order gives up its place in every queue, which changes what other orders wait for. So
+    this repeats until nothing moves, or for ``max_passes``. One row per moved order.
     """
     allocation = allocate(open_erp(spark, source))
     passes = [_moves(allocation)]

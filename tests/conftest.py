@@ -38,6 +38,11 @@ def messy(tmp_path_factory) -> str:
     return write_erp(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(params=["messy", "sample"])
+def messy_or_sample(request, messy, data_dir) -> str:
+    return messy if request.param == "messy" else str(data_dir / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def duck(messy) -> Duck:
     return Duck(messy)

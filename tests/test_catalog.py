@@ -62,14 +62,14 @@ def test_pair_rules_count_the_large_orders_that_they_set_aside(spark, tmp_path):
     assert_same(material_pair_rules(spark, folder), expected)
 
 
-def test_weekly_reach_is_close_to_the_true_counts(spark, data_dir):
+def test_weekly_reach_is_close_to_the_true_counts(spark, messy_or_sample):
     groups = defaultdict(list)
-    for line in Duck(data_dir / "sf0.01").records("mo_line_extract"):
+    for line in Duck(messy_or_sample).records("mo_line_extract"):
         if line["pending"] > 0 and line["prd"] and line["sub_category"]:
             sunday = line["prd"].date() - timedelta(line["prd"].isoweekday() % 7)
             groups[line["sub_category"], sunday].append(line)
             groups[line["sub_category"], None].append(line)
-    rows = approx_weekly_reach(spark, data_dir / "sf0.01").collect()
+    rows = approx_weekly_reach(spark, messy_or_sample).collect()
     assert len(rows) == len(groups)
     for row in rows:
         lines = groups[row.sub_category, row.week_start]

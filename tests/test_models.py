@@ -1,3 +1,4 @@
+from datetime import timedelta
 from statistics import mean
 
 import numpy as np
@@ -10,7 +11,7 @@ from stitchplan.models.demand import material_segments, weekly_demand_forecast
 from stitchplan.models.lead_times import lead_time_model
 from stitchplan.models.risks import late_delivery_model, overconsumption_model
 from tests.support.duck import Duck
-from tests.support.tables import SmallErp
+from tests.support.tables import SmallErp, on
 
 
 @pytest.fixture(scope="module")
@@ -86,15 +87,15 @@ def test_the_forecast_beats_the_mean(spark, history):
     assert error < 0.5 * mean(abs(float(r.actual) - dict(means)[r.sub_category_id]) for r in rows)
 
 
-def test_segments_are_compact(spark, data_dir):
-    expected = Duck(data_dir / "sf0.01").query("""
+def test_segments_are_compact(spark, messy_or_sample):
+    expected = Duck(messy_or_sample).query("""
         SELECT raw_material_id, count(DISTINCT manufacture_id), count(DISTINCT customer_id),
                avg(quantity_required)
         FROM raw_allocations JOIN manufacture_orders USING (manufacture_id)
         WHERE quantity_required > 0
         GROUP BY ALL
     """)
-    rows = np.array(sorted(material_segments(spark, data_dir / "sf0.01").collect()))
+    rows = np.array(sorted(material_segments(spark, messy_or_sample).collect()))
     np.testing.assert_allclose(rows[:, :4], sorted(expected))
     points, segments = np.log1p(rows[:, 1:4]), rows[:, 4].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -104,6 +105,81 @@ def test_segments_are_compact(spark, data_dir):
     assert ((points - centres[segments]) ** 2).sum() <= 0.42 * (points**2).sum()
 
 
+def test_lead_times_combine_vendor_and_type_and_ignore_placeholder_dates(spark, tmp_path):
+    erp = SmallErp()
+
+    def order(vendor, kind, placed, days):
+        promised = None if days is None else on(placed) + timedelta(days)
+        known = {"vendor_id": vendor, "purchase_type_id": kind, "schedule_date": promised}
+        return erp.add("purchase_orders", order_date=on(placed), **known)
+
+    for vendor, kind, days in [(1, 1, 19), (1, 2, 39), (2, 1, 59)] * 10:
+        order(vendor, kind, "05-01 23:00", days)
+    placeholder, backwards = order(1, 1, "05-01", 9000), order(1, 2, "05-01", -3)
+    new_pairing, nameless = order(2, 2, "08-01", 100), order(None, 404, "09-01", None)
+    rows = {r.purchase_id: r[1:] for r in lead_time_model(spark, erp.write(tmp_path)).collect()}
+    assert 19 < rows.pop(nameless)[1] < 119
+    assert rows == {
+        placeholder: (None, pytest.approx(19, rel=0.05)),
+        backwards: (None, pytest.approx(39, rel=0.05)),
+        new_pairing: (100, pytest.approx(119, rel=0.05)),
+    }
+
+
+def test_a_vendor_that_was_late_is_the_greater_risk(spark, tmp_path):
+    erp = SmallErp()
+    material = erp.material()
+
+    def purchase(vendor, received, *schedule):
+        detail = erp.purchase(material, "X", 10, received, schedule)
+        erp.tables["purchase_orders"][-1]["vendor_id"] = vendor
+        return detail
+
+    for vendor, received in [(1, 0), (2, 10)] * 10:
+        purchase(vendor, received, ("09-14 23:59", 10))
+    late, unknown = purchase(1, 10, ("09-15", 10)), purchase(None, 0, ("10-20", 10), (None, 5))
+    punctual = purchase(2, 0, ("10-01 11:00", 10), ("10-20", 0))
+    erp.tables["po_delivery_details"].append(erp.tables["po_delivery_details"][-2])
+    rows = late_delivery_model(spark, erp.write(tmp_path)).orderBy("risk").collect()
+    found = [(row.purchase_detail_id, row.is_late) for row in rows]
+    assert found == [(punctual, True), (unknown, None), (late, False)]
+
+
+def test_a_subcategory_that_was_overused_is_the_greater_risk(spark, tmp_path):
+    erp = SmallErp()
+    wasteful, frugal, unknown = (erp.material(sub_category_id=sub) for sub in (1, 2, None))
+    for _ in range(10):
+        done = erp.order(due="07-31", status_id=90)
+        erp.line(done, wasteful, 10, quantity_withdrawn=11)
+        erp.line(done, frugal, 10, quantity_withdrawn=11, quantity_adjust=1)
+    erp.line(erp.order(due=None, status_id=90), wasteful, 10)
+    erp.line(erp.order(due="08-01", status_id=90), frugal, 10, quantity_withdrawn=99)
+    erp.line(erp.order(due="07-01"), unknown, 10)
+    erp.line(erp.order(status_id=95), wasteful, 10)
+    rows = overconsumption_model(spark, erp.write(tmp_path)).orderBy("risk").collect()
+    found = [(row.raw_material_id, row.overconsumed) for row in rows]
+    assert found == [(frugal, True), (unknown, None), (wasteful, False)]
+
+
+def test_the_forecast_follows_only_the_training_weeks(spark, tmp_path):
+    erp = SmallErp()
+    steady, ended, new, nameless = (erp.material(sub_category_id=sub) for sub in (1, 2, 3, None))
+    weeks = [erp.order(material_date=on("01-13 23:00") + timedelta(weeks=n)) for n in range(-1, 31)]
+    for order in weeks[1:-1]:
+        erp.line(order, steady, 5)
+        erp.line(order, steady, 5)
+    for order, material in [(weeks[1], ended), (weeks[1], nameless), (weeks[-1], new)]:
+        erp.line(order, material, 100)
+    for order in weeks[0], weeks[-1], erp.order(due=None), erp.order(due="05-01", status_id=95):
+        erp.line(order, steady, 999)
+    rows = weekly_demand_forecast(spark, erp.write(tmp_path)).collect()
+    assert sorted(rows) == [
+        (sub, (on("08-04") + timedelta(weeks=n)).date(), 999 * ((sub, n) == (1, 0)), forecast)
+        for sub, forecast in [(1, pytest.approx(10)), (2, 0)]
+        for n in range(8)
+    ]
+
+
 def test_models_answer_without_any_history(spark, tmp_path):
     erp = SmallErp()
     material = erp.material()

@@ -9,7 +9,7 @@ from stitchplan.planning.rescheduling import order_rescheduling
 from stitchplan.planning.scenarios import forecast_release_impact, scenario_comparison
 from tests.support import by_hand
 from tests.support.duck import Duck, tuples
-from tests.support.tables import A, SmallErp
+from tests.support.tables import A, SmallErp, on
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,25 @@ def test_forecast_release_impact(spark, messy, extracts):
     assert tuples(forecast_release_impact(spark, messy)) == expected
 
 
-def test_rescheduling(spark, data_dir):
+def test_an_order_moves_again_for_the_supply_that_another_gave_up(spark, tmp_path):
+    erp = SmallErp()
+    scarce, slow, quick, undated = (erp.material() for _ in range(4))
+    arrivals = {scarce: "10-20", slow: "11-15", quick: "10-08 06:30", undated: None}
+    for material, day in arrivals.items():
+        erp.purchase(material, "X", 10, promised=day)
+    first, second, dateless = (erp.order(A, day) for day in ("10-05", "10-06", None))
+    for order, materials in {first: [scarce, slow], second: [scarce, undated]}.items():
+        for material in materials * 2:
+            erp.line(order, material, 10)
+    erp.line(second, quick, 5)
+    erp.line(dateless, quick, 5)
+    assert sorted(order_rescheduling(spark, erp.write(tmp_path)).collect()) == [
+        (first, on("10-05"), on("11-15"), 1),
+        (second, on("10-06"), on("10-20"), 2),
+    ]
+
+
+def test_rescheduling_of_the_sample_orders(spark, data_dir):
     folder = data_dir / "sf0.01"
     lines, stock, supply = by_hand.extracts(Duck(folder))
     dates = {line["serial_number"]: [line["prd"]] for line in lines}
