@@ -5,10 +5,10 @@ import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from types import ModuleType
 
-import stitchplan
 from stitchplan.plans.run import Run
 from stitchplan.rules import Rules
 from stitchplan.session import build_session
@@ -16,13 +16,17 @@ from stitchplan.sources.erp import Erp
 from stitchplan.sources.schemas import SourceError
 from stitchplan.streaming.feed import Feed
 
+_JOB_PACKAGES = (
+    "allocation audits catalog extracts inventory models planning plans purchasing reports"
+    " sources streaming"
+).split()
+
 
 def jobs() -> dict[str, Callable]:
     """Every job by name: the functions of ``(spark, source)`` that return a DataFrame."""
     found = {}
-    for module in pkgutil.walk_packages(stitchplan.__path__, "stitchplan."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in members:
+    for module in _job_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             takes_source = list(signature.parameters)[:2] == ["spark", "source"]
             if takes_source and signature.return_annotation is not Erp:
@@ -53,6 +57,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"stitchplan.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
+
 def _own_folder(job: Callable, folder: str | None) -> dict:
     """The argument by which a job is told where to keep its files, if it has any."""
     arguments = {"output": folder, "feed": Feed(folder)}

@@ -34,3 +34,15 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, as a Parquet table in the shared folder.
+
+    It costs more to write than a checkpoint, but readers get only the columns and row groups they
+    ask for, and Spark chooses their joins by the table's true size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
