@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,12 +56,9 @@ def derive(
     """
     added = StructType.fromDDL(columns)
     carried = rows.drop(*added.names) if keep_source else rows.drop(source, *added.names)
-    inputs = [F.col("`" + name.replace("`", "``") + "`") for name in carried.columns]
-    if source in carried.columns:
-        position = carried.columns.index(source)
-    else:
-        position = len(inputs)
-        inputs.append(F.col(source))
+    travels = source in carried.columns
+    inputs = carried if travels else rows.select(*map(_column, carried.columns), source)
+    position = inputs.columns.index(source)
     types, width = to_arrow_schema(added).types, len(carried.columns)
     schema = StructType(carried.schema.fields + added.fields)
 
@@ -72,7 +69,9 @@ def derive(
                 arrays = [_as_array(column, kind) for column, kind in values]
                 yield pa.record_batch(part.columns[:width] + arrays, names=schema.names)
 
-    return rows.select(inputs).mapInArrow(extend, schema)
+    # mapInArrow takes a dot in an input's name for a field of a struct.
+    plain_names = (f"input_{number}" for number in range(len(inputs.columns)))
+    return inputs.toDF(*plain_names).mapInArrow(extend, schema)
 
 
 def map_records(
@@ -121,6 +120,10 @@ def offsets_of(values: pa.Array) -> np.ndarray:
     return offsets[values.offset : values.offset + len(values) + 1]
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _slices(batch: pa.RecordBatch, position: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows == 0:
         return

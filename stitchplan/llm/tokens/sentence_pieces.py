@@ -9,7 +9,7 @@ row, with no shuffle.
 import os
 import re
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from pathlib import Path
 
 import numpy as np
@@ -101,8 +101,8 @@ class PieceModel:
         numbers = ids.flatten()
         known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(self._model.pieces)))
         parts = self._surfaces.take(pc.if_else(known, numbers, self._unknown))
-        bounds, data = offsets_of(parts)[offsets_of(ids) - offsets_of(ids)[0]], parts.buffers()[2]
-        return [self._text(data[start:stop].to_pybytes()) for start, stop in pairwise(bounds)]
+        bounds = offsets_of(ids) - offsets_of(ids)[0]
+        return [self._text(parts[start:stop]) for start, stop in pairwise(bounds)]
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -157,14 +157,18 @@ class PieceModel:
             ids = np.repeat(pieces, repeats)
         return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(repeats))[bounds], ids)
 
-    def _text(self, data: bytes) -> str:
+    def _text(self, parts: pa.Array) -> str:
+        """The parts lie end to end in one buffer. The first space mark stands for no space."""
+        rules, offsets, first = self._model.normalizer_spec, offsets_of(parts), 0
+        if rules.remove_extra_whitespaces:
+            blanks = takewhile(lambda part: part.as_py() in (b"", _SPACE.encode(), None), parts)
+            first = len(list(blanks))
+        data = parts.buffers()[2][offsets[first] : offsets[-1]].to_pybytes()
         try:
             text = data.decode()
         except UnicodeDecodeError:
-            text = _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
-        if self._model.normalizer_spec.remove_extra_whitespaces:
-            text = text.lstrip(_SPACE)
-        elif self._model.normalizer_spec.add_dummy_prefix:
+            text = _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
+        if rules.add_dummy_prefix or rules.remove_extra_whitespaces:
             text = text.removeprefix(_SPACE)
         return text.replace(_SPACE, " ")
 

@@ -114,39 +114,42 @@ class _ScoredPage:
 
         Of a header inside an article, the headings stay.
         """
-        holds_main, holds_title = self._holding({"main"}), self._holding({"h1"})
-        holds_heading, in_heading = self._holding(HEADINGS), set()
-        furniture, in_article, in_header = set(), set(), set()
+        holds_main, holds_title = self._holding("main"), self._holding("h1")
         half = self._characters[self._page.elements[0]] / 2
+        furniture, article_headers = set(), set()
+        in_article = self._within({e for e in self._page.elements if e.tag == "article"})
         for element in self._page.elements:
-            if element.parent in furniture:
-                furniture.add(element)
-                continue
             attributes = element.attributes()
             words = _name_words(attributes)
             signs = words & _FURNITURE_WORDS | {element.tag} & {"form", "header"}
-            if element.tag in HEADINGS or element.parent in in_heading:
-                in_heading.add(element)
-            heads_article = signs == {"header"} and element.parent in in_article
-            if heads_article or element.parent in in_header:
-                in_header.add(element)
-                spared, signs = element in holds_heading or element in in_heading, {"header"}
-            else:
-                wraps_page = element in holds_title and self._characters[element] > half
-                spared = wraps_page or element in holds_main or element.tag in ("html", "body")
-            if (signs and not spared) or _is_declared_furniture(element, attributes):
+            wraps_page = (
+                element.tag in ("html", "body")
+                or element in holds_main
+                or (element in holds_title and self._characters[element] > half)
+            )
+            if signs == {"header"} and element in in_article:
+                article_headers.add(element)
+            elif (signs and not wraps_page) or _is_declared_furniture(element, attributes):
                 furniture.add(element)
             if element.tag in ("article", "main") or words & _CONTENT_WORDS:
                 self._marked.add(element)
-            if element.tag == "article" or element.parent in in_article:
-                in_article.add(element)
-        return furniture
-
-    def _holding(self, tags: set[str]) -> set[Element]:
-        """The elements of these kinds, and their ancestors."""
+        in_headers = self._within(article_headers)
+        titles = self._within({element for element in in_headers if element.tag in HEADINGS})
+        return self._within(furniture) | in_headers - titles
+
+    def _within(self, roots: set[Element]) -> set[Element]:
+        """These elements and all below them."""
+        found = set(roots)
+        for element in self._page.elements if roots else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    def _holding(self, tag: str) -> set[Element]:
+        """The elements of one kind, and their ancestors."""
         holders = set()
         for element in reversed(self._page.elements):
-            if element.tag in tags or element in holders:
+            if element.tag == tag or element in holders:
                 holders.update((element, element.parent))
         return holders
 
