@@ -11,27 +11,28 @@ from stitchplan.functions.expressions import literal, one_of
 from stitchplan.functions.quantities import quantity
 from stitchplan.rules import NO_CUSTOMER
 from stitchplan.sources.erp import Erp
+from stitchplan.sources.schemas import CODE_LISTS
 
 CATALOG_TABLES = ("raw_materials", "component_library", "code_names")
 MATERIAL_NAMES = ("part_number", "component_name", "category", "sub_category")
 
-# The id and the name column of each list of names.
+# The id and the name column of each list of names: two tables, and the kinds of code.
 _NAME_LISTS = {
     "warehouses": ("warehouse_id", "warehouse_name"),
     "addresses": ("address_id", "company_number"),
-    "code_names": ("code_id", "code_name"),
+    **dict.fromkeys(CODE_LISTS, ("code_id", "code_name")),
 }
 
 # For each name of a material or a manufacture order: its list, and the column that holds its id.
 _MATERIAL_LINKS = {
-    "category": ("code_names", "component_category_id"),
-    "sub_category": ("code_names", "sub_category_id"),
+    "category": ("category", "component_category_id"),
+    "sub_category": ("subcategory", "sub_category_id"),
     "vendor": ("addresses", "vendor_id"),
 }
 _ORDER_LINKS = {
     "customer": ("addresses", "customer_id"),
-    "status_name_mo": ("code_names", "status_id"),
-    "type_mo": ("code_names", "mfg_order_type_id"),
+    "status_name_mo": ("status", "status_id"),
+    "type_mo": ("order_type", "mfg_order_type_id"),
     "good_warehouse": ("warehouses", "warehouse_id"),
 }
 
@@ -48,8 +49,9 @@ _DERIVED = {
 def with_names(rows: DataFrame, erp: Erp, name_list: str, **id_columns: str) -> DataFrame:
     """Add a name for each ``name=id_column`` pair; null where the id is null or unknown."""
     list_id, list_name = _NAME_LISTS[name_list]
+    entries = erp.codes(name_list) if name_list in CODE_LISTS else erp[name_list]
     for name, id_column in id_columns.items():
-        names = erp[name_list].selectExpr(f"{list_id} AS {id_column}", f"{list_name} AS {name}")
+        names = entries.selectExpr(f"{list_id} AS {id_column}", f"{list_name} AS {name}")
         rows = rows.join(names, id_column, "left")
     return rows
 
@@ -80,11 +82,16 @@ def with_material(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
 
 def with_order(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
     """Add columns that describe the manufacture order of each row's ``serial_number``."""
-    orders = _with_links(erp["manufacture_orders"], erp, _ORDER_LINKS, columns)
-    orders = orders.selectExpr(*_picked("serial_number", *columns))
+    orders = order_columns(erp["manufacture_orders"], erp, *columns)
     return rows.join(orders, "serial_number", "left")
 
 
+def order_columns(orders: DataFrame, erp: Erp, *columns: str) -> DataFrame:
+    """The ``serial_number`` and the given columns or names of some manufacture orders."""
+    linked = _with_links(orders, erp, _ORDER_LINKS, columns)
+    return linked.selectExpr(*_picked("serial_number", *columns))
+
+
 def _join_catalog(
     rows: DataFrame, erp: Erp, components: DataFrame, columns: tuple[str, ...], how: str
 ) -> DataFrame:
@@ -105,7 +112,7 @@ def _join_catalog(
 
 
 def _planned_components(erp: Erp) -> DataFrame:
-    categories = erp["code_names"].where(one_of("code_name", erp.rules.categories))
+    categories = erp.codes("category").where(one_of("code_name", erp.rules.categories))
     return erp["component_library"].join(
         categories.selectExpr("code_id AS component_category_id"), "component_category_id", "semi"
     )

@@ -6,6 +6,7 @@ from stitchplan.extracts.lookups import (
     CATALOG_TABLES,
     MATERIAL_NAMES,
     only_planned,
+    order_columns,
     with_known_warehouse,
     with_material,
     with_order,
@@ -66,12 +67,40 @@ def described(lines: DataFrame, erp: Erp) -> DataFrame:
     return with_material(with_order(lines, erp, *_ORDER_NAMES), erp, *MATERIAL_NAMES)
 
 
+def order_descriptions(erp: Erp) -> DataFrame:
+    """What :func:`described` adds for each active order."""
+    return order_columns(active_orders(erp), erp, *_ORDER_NAMES)
+
+
+def material_descriptions(erp: Erp) -> DataFrame:
+    """What :func:`described` adds for each planned material."""
+    return only_planned(erp["raw_materials"].select("raw_material_id"), erp, *MATERIAL_NAMES)
+
+
+def active_orders(erp: Erp) -> DataFrame:
+    """The manufacture orders that claim material: of a known, external type, and not skipped."""
+    return erp["manufacture_orders"].where(
+        f"mfg_order_type_id <> {INTERNAL_ORDER}"
+        f" AND NOT {one_of('status_id', erp.rules.skipped_statuses)}"
+    )
+
+
 def order_lines(erp: Erp) -> DataFrame:
-    """The :func:`unnumbered_lines` with ``line_no``. Merging and numbering share a shuffle."""
-    ids = erp["raw_allocations"].selectExpr("manufacture_id AS serial_number", "raw_material_id")
-    by_order = Groups.of(ids, "serial_number")
-    entries = by_order.holding(_entries(only_planned(erp["raw_allocations"], erp), erp)).gathered()
-    return with_line_numbers(by_order.within("raw_material_id").holding(_merged(entries, erp)))
+    """The :func:`unnumbered_lines` with ``line_no``."""
+    measured = erp.measured("raw_allocations", by_order)
+    return numbered_lines(measured.holding(only_planned(erp["raw_allocations"], erp)), erp)
+
+
+def by_order(allocations: DataFrame) -> Groups:
+    """Rows of ``raw_allocations``, measured by the order that their lines will belong to."""
+    ids = allocations.selectExpr("manufacture_id AS serial_number", "raw_material_id")
+    return Groups.of(ids, "serial_number").holding(allocations)
+
+
+def numbered_lines(allocations: Groups, erp: Erp) -> DataFrame:
+    """The :func:`active_lines` with ``line_no``. Merging and numbering share a shuffle."""
+    entries = allocations.holding(_entries(allocations.rows, erp)).gathered()
+    return with_line_numbers(allocations.within("raw_material_id").holding(_merged(entries, erp)))
 
 
 def with_line_numbers(by_order_and_material: Groups) -> DataFrame:
@@ -87,7 +116,7 @@ def unnumbered_lines(erp: Erp) -> DataFrame:
 
 
 def active_lines(allocations: DataFrame, erp: Erp) -> DataFrame:
-    """The lines that active orders have among rows of ``raw_allocations``, which may be a stream.
+    """The lines that active orders have among rows of ``raw_allocations``.
 
     ``prd`` is the date on which the material is needed. A line consumes at its order's trim
     warehouse unless it is flagged for the stock warehouse. Rows that agree in order, material,
@@ -97,14 +126,10 @@ def active_lines(allocations: DataFrame, erp: Erp) -> DataFrame:
 
 
 def _entries(allocations: DataFrame, erp: Erp) -> DataFrame:
-    orders = erp["manufacture_orders"].where(
-        f"mfg_order_type_id <> {INTERNAL_ORDER}"
-        f" AND NOT {one_of('status_id', erp.rules.skipped_statuses)}"
-    )
     consumed_at = "IF(use_trim_warehouse = 0, stock_warehouse_id, trim_warehouse_id)"
     entries = (
         allocations.where("quantity_required > 0")
-        .join(orders, "manufacture_id")
+        .join(active_orders(erp), "manufacture_id")
         .selectExpr(
             "manufacture_id AS serial_number",
             "raw_material_id",

@@ -71,7 +71,7 @@ def purchase_order_extract(spark: SparkSession, source: Source) -> DataFrame:
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
     rows = numbered(Groups.of(stored(purchase_rows(erp)), "raw_material_id")).rows
     rows = with_names(rows, erp, "addresses", customer="customer_id")
-    rows = with_names(rows, erp, "code_names", purchase_type_name="purchase_type_id")
+    rows = with_names(rows, erp, "purchase_type", purchase_type_name="purchase_type_id")
     return with_material(rows, erp, *MATERIAL_NAMES).selectExpr(
         "raw_material_id",
         "row_no",
@@ -107,7 +107,7 @@ def purchase_order_extract(spark: SparkSession, source: Source) -> DataFrame:
 
 def issued_orders(erp: Erp) -> DataFrame:
     """The purchase orders that are open."""
-    issued = erp["code_names"].where(f"code_name = {literal(ISSUED)}")
+    issued = erp.codes("status").where(f"code_name = {literal(ISSUED)}")
     return erp["purchase_orders"].join(
         issued.selectExpr("code_id AS status_id"), "status_id", "semi"
     )
@@ -148,8 +148,8 @@ def delivery_states(erp: Erp) -> DataFrame:
     """
     dates, quantities = side_by_side(
         erp.spark,
-        lambda: Groups.of(erp["po_deliveries"], "purchase_id"),
-        lambda: Groups.of(erp["po_delivery_details"], "purchase_detail_id"),
+        lambda: erp.measured("po_deliveries", _by_order),
+        lambda: erp.measured("po_delivery_details", _by_line),
     )
     rows = _scheduled_rows(erp, dates, quantities)
     return _with_schedule_sums(rows, dates.skewed or quantities.skewed).selectExpr(
@@ -160,6 +160,14 @@ def delivery_states(erp: Erp) -> DataFrame:
     )
 
 
+def _by_order(rows: DataFrame) -> Groups:
+    return Groups.of(rows, "purchase_id")
+
+
+def _by_line(rows: DataFrame) -> Groups:
+    return Groups.of(rows, "purchase_detail_id")
+
+
 def _with_schedule_sums(rows: DataFrame, may_be_long: bool) -> DataFrame:
     """Add what a line has scheduled up to and including each row's date, and in all."""
     dated = "sum(IF(scheduled > 0 AND scheduled_date IS NOT NULL, scheduled, NULL))"
@@ -172,7 +180,7 @@ def _with_schedule_sums(rows: DataFrame, may_be_long: bool) -> DataFrame:
             f"{dated} OVER ({by_date} RANGE UNBOUNDED PRECEDING) AS cumulative",
             f"{whole} OVER ({by_date} {everything}) AS whole_schedule",
         )
-    by_line = Groups.of(stored(rows), "purchase_detail_id")
+    by_line = _by_line(stored(rows))
     summed = by_line.scan("scheduled_date").running(so_far=dated).totals(whole_schedule=whole).rows
     same_date = by_line.within("scheduled_date").holding(summed)
     return same_date.scan().totals(cumulative="max(so_far)").rows.drop("so_far")

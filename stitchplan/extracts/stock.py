@@ -27,7 +27,7 @@ AVAILABLE = "greatest(on_hand, 0) + greatest(inspect, 0)"
 def stock_commitments(spark: SparkSession, source: Source) -> DataFrame:
     """Per stock location, the quantity still owed to released orders and to forecast orders."""
     erp = open_erp(spark, source).require(*_COMMITMENT_TABLES)
-    return _with_commitments(erp["stock_locations"].select("stock_location_id"), erp)
+    return with_commitments(erp["stock_locations"].select("stock_location_id"), erp)
 
 
 def inventory_extract(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +65,7 @@ def stock_rows(erp: Erp) -> DataFrame:
         "stock_inspect AS inspect",
         "stock_rejected AS rejected",
     )
-    bins = with_known_warehouse(_with_commitments(bins, erp), erp, "warehouse_id")
+    bins = with_known_warehouse(with_commitments(bins, erp), erp, "warehouse_id")
     if not erp.rules.merge_equal_rows:
         return bins.withColumnRenamed("stock_location_id", "stock_row_id")
     content = [column for column in bins.columns if column != "stock_location_id"]
@@ -79,7 +79,7 @@ def material_stock(stock: DataFrame) -> DataFrame:
     )
 
 
-def _with_commitments(bins: DataFrame, erp: Erp) -> DataFrame:
+def with_commitments(bins: DataFrame, erp: Erp) -> DataFrame:
     """Add ``allocated`` and ``forecast``. Orders under a frame agreement commit nothing."""
     in_work = f"status_id >= {RELEASED} AND status_id < {COMPLETE}"
     forecast = f"status_id = {FORECAST}"

@@ -35,6 +35,8 @@ class Rules:
             delivery. ``None`` turns projection off.
         merge_equal_rows: Whether order lines or stock bins that are equal in every reported
             column count once, as double entries, or each for itself.
+        codes_by_kind: Whether a code is looked up only in the list of its own ``code_kind``, as it
+            must be where the lists' ids overlap.
     """
 
     as_of: datetime = datetime(2024, 10, 1, 12)
@@ -42,6 +44,7 @@ class Rules:
     skipped_statuses: tuple[int, ...] = (FORECAST, COMPLETE, VOID)
     min_gap_percent: float | None = 5
     merge_equal_rows: bool = True
+    codes_by_kind: bool = False
 
     def __post_init__(self):
         if self.as_of.tzinfo is not None:

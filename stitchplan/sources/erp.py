@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stitchplan.functions.expressions import stacked
 from stitchplan.rules import Rules
 from stitchplan.session import prepare, side_by_side
-from stitchplan.sources.schemas import SCHEMAS, SourceError, check_schema
+from stitchplan.sources.schemas import ALL_SCHEMAS, CODE_LISTS, SourceError, check_schema
 from stitchplan.storage import files
 
 # These lists have few ids, so shuffling on them would be badly skewed. They are broadcast while
@@ -37,6 +38,7 @@ class Erp:
     folder: str | None = None
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _measured: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         prepare(self.spark)
@@ -64,6 +66,39 @@ class Erp:
         side_by_side(self.spark, *(partial(self.__getitem__, table) for table in unopened))
         return self
 
+    def measured[T](self, table: str, measure: Callable[[DataFrame], T]) -> T:
+        """What a function finds out about a table, once for this ERP and all derived from it."""
+        if table in self.replaced:
+            return measure(self[table])
+        if (table, measure) not in self._measured:
+            self._measured[table, measure] = measure(self[table])
+        return self._measured[table, measure]
+
+    def codes(self, kind: str) -> DataFrame:
+        """The rows of ``code_names`` among which a code of this kind is looked up."""
+        codes = self["code_names"]
+        return codes.where(codes.code_kind == kind) if self.rules.codes_by_kind else codes
+
+    def require_unique_codes(self) -> Self:
+        """Refuse a code id that a lookup would find twice, which would multiply rows."""
+        scope = "code_kind" if self.rules.codes_by_kind else "'code_names'"
+        ids = self["code_names"].selectExpr(f"{scope} AS list", "code_id").dropna()
+        if repeated := ids.groupBy("list", "code_id").count().where("count > 1").first():
+            raise SourceError(f"The list {repeated.list} has the id {repeated.code_id} twice")
+        return self
+
+    def with_code_lists(self) -> Self:
+        """The same ERP with its codes taken from five tables, one ``<kind>_codes`` for each kind.
+
+        Their ids may overlap, but none may repeat within one list.
+        """
+        self.require(*CODE_LISTS.values())
+        lists = (
+            self[table].withColumn("code_kind", F.lit(kind)) for kind, table in CODE_LISTS.items()
+        )
+        joined = self.with_tables(code_names=stacked(*lists)).with_rules(codes_by_kind=True)
+        return joined.require_unique_codes()
+
     def has_files(self, table: str) -> bool:
         """Whether a table is read from Parquet files in ``folder``."""
         return self.folder is not None and table not in self.replaced
@@ -94,7 +129,7 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     """Check rows against a table's schema, and give them exactly its columns and types."""
     check_schema(table, rows.schema)
     return rows.selectExpr(
-        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[table])
+        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in ALL_SCHEMAS[table])
     )
 
 
@@ -112,7 +147,7 @@ def _read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
         check_schema(table, spark.read.parquet(path).schema)
     except AnalysisException as error:
         raise SourceError(f"Table {table} has no Parquet files at {path}") from error
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    rows = spark.read.schema(ALL_SCHEMAS[table]).parquet(path)
     return F.broadcast(rows) if table in _NAME_LISTS and _is_small(spark, path) else rows
 
 

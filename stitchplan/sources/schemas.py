@@ -1,4 +1,4 @@
-"""The declared schemas of the twelve ERP tables."""
+"""The declared schemas of the twelve ERP tables, and of those that only some jobs or ERPs have."""
 
 from pyspark.sql.types import (
     DataType,
@@ -113,6 +113,22 @@ SCHEMAS = {
     "code_names": _table(code_id=_ID, code_kind=_TEXT, code_name=_TEXT),
 }
 
+RECEIPTS = "goods_receipts"
+
+# The table of each kind of code, in an ERP that has these instead of code_names.
+CODE_LISTS = {
+    kind: f"{kind}_codes"
+    for kind in ("status", "category", "subcategory", "purchase_type", "order_type")
+}
+
+ALL_SCHEMAS = {
+    **SCHEMAS,
+    RECEIPTS: _table(
+        receipt_id=_ID, purchase_detail_id=_ID, received_at=_MOMENT, quantity=_QUANTITY
+    ),
+    **dict.fromkeys(CODE_LISTS.values(), _table(code_id=_ID, code_name=_TEXT)),
+}
+
 
 def check_schema(table: str, found: StructType) -> None:
     """Raise a :class:`SourceError` that names every missing or wrongly typed column.
@@ -121,7 +137,7 @@ def check_schema(table: str, found: StructType) -> None:
     """
     types = {field.name.lower(): field.dataType for field in found}
     faults = []
-    for field in SCHEMAS[table]:
+    for field in ALL_SCHEMAS[table]:
         if field.name not in types:
             faults.append(f"column {field.name} is missing")
         elif not _fits(types[field.name], field.dataType):

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -30,9 +31,18 @@ def small_tasks(spark):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def in_memory_url(spark) -> str:
+    """A Derby database that lives inside Spark's own process and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory) -> str:
     return write_erp(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))

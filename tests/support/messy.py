@@ -174,4 +174,13 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
                 if comes_with(detail, delivery)
             ]
         ),
+        "goods_receipts": [
+            {
+                "receipt_id": number,
+                "purchase_detail_id": BIG + rng.randint(0, 162),
+                "received_at": one(maybe_moment(), min(moment(), moment())),
+                "quantity": one(amount(), amount(), 25, -20),
+            }
+            for number in range(500)
+        ],
     }

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stitchplan.sources.schemas import SCHEMAS
+from stitchplan.sources.schemas import ALL_SCHEMAS, RECEIPTS, SCHEMAS
 
+TABLES = (*SCHEMAS, RECEIPTS)
 AS_OF = datetime(2024, 10, 1, 12)
 FABRIC, TRIM, PACKAGING, ISSUED = 101, 102, 103, 35
 A, B, C = 1, 2, 3
@@ -22,7 +23,7 @@ def on(month_and_day: str | None) -> datetime | None:
 
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file. Columns that a row leaves out are null."""
-    schema = to_arrow_schema(SCHEMAS[table])
+    schema = to_arrow_schema(ALL_SCHEMAS[table])
     decimals = {field.name for field in schema if pa.types.is_decimal(field.type)}
     typed = [
         {k: Decimal(str(v)) if k in decimals and v is not None else v for k, v in row.items()}
@@ -33,8 +34,8 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_erp(folder: Path, **tables: list[dict]) -> str:
-    """Write all twelve tables, each as a folder of one file. Those not given are empty."""
-    for table in SCHEMAS:
+    """Write all thirteen tables, each as a folder of one file. Those not given are empty."""
+    for table in TABLES:
         write_table(folder / f"{table}.parquet" / "0.parquet", table, tables.get(table, []))
     return str(folder)
 
@@ -43,7 +44,7 @@ class SmallErp:
     """An ERP with the warehouses A, B and C, to which a test adds only what it is about."""
 
     def __init__(self):
-        self.tables = {table: [] for table in SCHEMAS}
+        self.tables = {table: [] for table in TABLES}
         for name in "ABC":
             self.add("warehouses", warehouse_name=name)
         codes = {FABRIC: "Fabric", TRIM: "Trim", PACKAGING: "Packaging", ISSUED: "Issued"}
@@ -52,7 +53,7 @@ class SmallErp:
 
     def add(self, table: str, **row) -> int:
         """Add a row and return its id, which is the next free one unless given."""
-        key = SCHEMAS[table].names[0]
+        key = ALL_SCHEMAS[table].names[0]
         self.tables[table].append({key: len(self.tables[table]) + 1} | row)
         return self.tables[table][-1][key]
 
@@ -119,5 +120,10 @@ class SmallErp:
                 )
         return detail
 
+    def receipt(self, detail: int, moment: str | None, quantity) -> int:
+        return self.add(
+            RECEIPTS, purchase_detail_id=detail, received_at=on(moment), quantity=quantity
+        )
+
     def write(self, folder: Path) -> str:
         return write_erp(folder, **self.tables)

@@ -1,4 +1,4 @@
-import uuid
+import traceback
 from datetime import date
 
 import pyarrow as pa
@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from stitchplan import Erp, Rules, SourceError
+from stitchplan.audits.codes import code_usage
 from stitchplan.sources.database import Database, open_database
 from stitchplan.sources.schemas import SCHEMAS
 from stitchplan.sources.snapshot import erp_snapshot_load, open_snapshot, take_snapshot
 from tests.support.duck import tuples
 from tests.support.messy import messy_tables
-from tests.support.tables import AS_OF, on
+from tests.support.tables import AS_OF, ISSUED, SmallErp, on, write_table
 
 
 def test_faults_in_a_table_are_named(spark, tmp_path):
@@ -42,6 +43,7 @@ def test_a_snapshot_holds_exactly_the_source_rows(spark, messy, tmp_path):
     assert sorted(manifest.collect()) == sorted(
         (table, column, len(rows), sum(row[column] is None for row in rows))
         for table, rows in messy_tables(seed=1).items()
+        if table in SCHEMAS
         for column in SCHEMAS[table].names
     )
     source = Erp.from_folder(spark, messy)
@@ -62,13 +64,6 @@ def test_a_snapshot_replaces_only_that_of_its_own_day(spark, messy, empty, tmp_p
         open_snapshot(spark, root, date(2024, 10, 3))
 
 
-@pytest.fixture
-def in_memory_url(spark):
-    """A Derby database that lives inside Spark's own process and opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-
-
 def test_a_database_table_is_read_whole_in_even_parts(spark, in_memory_url):
     rows = spark.range(1000).selectExpr(
         "IF(id < 900, id - 20, id + 5000000000) AS PODeliveryID",
@@ -85,9 +80,70 @@ def test_a_database_table_is_read_whole_in_even_parts(spark, in_memory_url):
         open_database(spark, database).require("addresses")
 
 
-def test_a_failed_connection_is_reported_without_the_password(spark, in_memory_url):
-    # The password is made up for the test.
-    database = Database(f"{in_memory_url};password=made-up")
-    with pytest.raises(SourceError, match=f"warehouses cannot be read from {in_memory_url}$"):
+# The addresses and the password are made up for the test.
+@pytest.mark.parametrize(
+    ("url", "address"),
+    [
+        ("jdbc:derby:memory:absent;password=made-up", "jdbc:derby:memory:absent"),
+        ("jdbc:unknown://someone:made-up@host/erp", "jdbc:unknown://host/erp"),
+        ("jdbc:unknown://host/erp?user=someone&password=made-up@x", "jdbc:unknown://host/erp"),
+    ],
+)
+def test_a_failed_connection_is_reported_without_the_password(spark, url, address):
+    database = Database(url)
+    with pytest.raises(SourceError) as failure:
         open_database(spark, database).require("warehouses")
-    assert "made-up" not in repr(database)
+    assert str(failure.value) == f"Table warehouses cannot be read from {address}"
+    assert "made-up" not in "".join([repr(database), *traceback.format_exception(failure.value)])
+
+
+def with_separate_lists(folder, **changes: dict) -> str:
+    """One line of one material, in an ERP whose lists all use the id 40."""
+    erp = SmallErp()
+    material = erp.material(component_category_id=40, sub_category_id=40)
+    erp.line(erp.order(mfg_order_type_id=40), material, 1)
+    erp.purchase(material, "X", 1)
+    erp.tables["purchase_orders"][0]["purchase_type_id"] = 40
+    lists = {
+        "status": [(40, "Released"), (ISSUED, "Issued")],
+        "category": [(40, "Trim")],
+        "subcategory": [(40, "Fabric")],
+        "purchase_type": [(40, "Import"), (ISSUED, "Local")],
+        "order_type": [(40, "Sample")],
+    }
+    for kind, codes in (lists | changes).items():
+        rows = [{"code_id": code, "code_name": name} for code, name in codes]
+        write_table(folder / f"{kind}_codes.parquet", f"{kind}_codes", rows)
+    return erp.write(folder)
+
+
+def test_each_code_is_looked_up_in_its_own_list(spark, tmp_path):
+    erp = Erp.from_folder(spark, with_separate_lists(tmp_path / "erp")).with_code_lists()
+    take_snapshot(erp, str(tmp_path / "snapshots"))
+    copy = open_snapshot(spark, str(tmp_path / "snapshots"), AS_OF.date())
+    assert {row[1:] for row in code_usage(copy).collect()} == {
+        ("category", "Trim", 1),
+        ("sub_category", "Fabric", 1),
+        ("po_status", "Issued", 1),
+        ("purchase_type_name", "Import", 1),
+        ("status_name_mo", "Released", 1),
+        ("type_mo", "Sample", 1),
+    }
+
+
+def test_an_id_that_a_lookup_would_find_twice_is_refused(spark, tmp_path):
+    repeating = with_separate_lists(tmp_path / "a", category=[(40, "Trim"), (40, "Fabric")])
+    with pytest.raises(SourceError, match="category has the id 40 twice"):
+        Erp.from_folder(spark, repeating).with_code_lists()
+    united = Erp.from_folder(spark, with_separate_lists(tmp_path / "b")).with_code_lists()
+    with pytest.raises(SourceError, match="code_names has the id"):
+        united.with_rules(codes_by_kind=False).require_unique_codes()
+
+
+def test_a_table_is_measured_once_for_all_derived_sources(spark, messy):
+    erp, calls = Erp.from_folder(spark, messy), []
+    for source in (erp, erp.with_rules(min_gap_percent=None)):
+        source.measured("warehouses", calls.append)
+    assert len(calls) == 1
+    erp.with_tables(warehouses=erp["warehouses"].limit(1)).measured("warehouses", calls.append)
+    assert len(calls) == 2
