@@ -10,7 +10,7 @@ from stitchplan.allocation.ledger import all_draws, as_ledger, with_draw_summary
 from stitchplan.allocation.purchases import FINISHING_DRAW, purchase_draws, with_last_delivery
 from stitchplan.allocation.queue import LINE_COLUMNS, by_material, queued, served
 from stitchplan.allocation.status import STOCK_STATUS, classified
-from stitchplan.allocation.stock import IS_TRANSFER, stock_draws
+from stitchplan.allocation.stock import covered_by_stock, stock_draws
 from stitchplan.extracts.orders import LINE_KEY, ORDER_TABLES, order_lines
 from stitchplan.extracts.stock import STOCK_TABLES, material_stock, stock_rows
 from stitchplan.extracts.supply import open_deliveries, supply_queue
@@ -39,12 +39,8 @@ class StockAllocation:
 
     def covered_lines(self) -> DataFrame:
         """The lines that stock alone covers, with their ``status`` and ``pending_static``."""
-        transfers = self.stock_draws().where(IS_TRANSFER)
-        transfers = transfers.selectExpr(*LINE_KEY, "true AS transferred").distinct()
-        return (
-            self.queue.rows.where(_COVERED_BY_STOCK)
-            .join(transfers, list(LINE_KEY), "left")
-            .selectExpr(*LINE_KEY, "pending AS pending_static", f"{STOCK_STATUS} AS status")
+        return covered_by_stock(self.queue, self.stock).selectExpr(
+            *LINE_KEY, "quantity AS pending_static", f"{STOCK_STATUS} AS status"
         )
 
 
@@ -125,7 +121,7 @@ def allocate_stock(erp: Erp, *carried: str) -> StockAllocation:
     lines, stock = side_by_side(
         erp.spark, lambda: stored_lines(erp, *carried), lambda: stored_stock(erp)
     )
-    return StockAllocation(queued(lines, stock.rows).stored(), stock)
+    return StockAllocation(queued(lines, stock.rows).staged(), stock)
 
 
 def allocate(erp: Erp, *carried: str) -> Allocation:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stitchplan.allocation.stock import IS_INSPECT, IS_TRANSFER
+from stitchplan.allocation.relay import IS_INSPECT, IS_TRANSFER
 from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.functions.dates import to_the_second
 from stitchplan.functions.expressions import named, stacked

@@ -15,8 +15,9 @@ from stitchplan.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Kinds of input row. A fence is a bin that stands for further bins which the task wasn't given.
-BIN, FENCE, LINE = 0, 1, 2
+# Kinds of input row. A fence marks where, in one of the two orders of bins, those begin that the
+# task wasn't given.
+BIN, OWN_FENCE, TRANSFER_FENCE, LINE = range(4)
 
 PICKS = """
     raw_material_id bigint, serial_number bigint, line_no int, prd timestamp_ntz,
@@ -46,11 +47,12 @@ class Bin:
     warehouse: str | None
     on_hand: int
     inspect: int
-    is_fence: bool
+    kind: int = BIN
 
     def transfer_rank(self) -> tuple:
-        """Fullest first, then by warehouse with unknown ones last, then by id."""
-        return -self.on_hand, self.warehouse_id is None, self.warehouse_id or 0, self.row_id, self
+        """Fullest first, then by warehouse with unknown ones last, then by id, fences first."""
+        unknown, warehouse_id = self.warehouse_id is None, self.warehouse_id or 0
+        return -self.on_hand, unknown, warehouse_id, self.row_id, -self.kind, id(self), self
 
 
 class Shelves:
@@ -63,16 +65,17 @@ class Shelves:
 
     def add(self, bin_: Bin) -> None:
         """Add a bin. They must come in the order of their ids."""
-        if bin_.warehouse_id is not None:
+        if bin_.warehouse_id is not None and bin_.kind != TRANSFER_FENCE:
             self._by_warehouse[bin_.warehouse_id].append(bin_)
-        heapq.heappush(self._by_fullness, bin_.transfer_rank())
+        if bin_.kind != OWN_FENCE:
+            heapq.heappush(self._by_fullness, bin_.transfer_rank())
 
     def serve(self, warehouse_id: int | None, need: int) -> Iterator[tuple[Bin, str, int]]:
         """Take stock for one line. On meeting a fence, stop for good and leave the rest open."""
         own = self._by_warehouse[warehouse_id]
         while need > 0 and not self._halted:
             bin_, prefix = (own[0], "") if own else (self._fullest(), "transfer_")
-            if bin_.is_fence:
+            if bin_.kind != BIN:
                 self._halted = True
                 return
             if bin_.on_hand > 0:
@@ -113,7 +116,7 @@ def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if material != current:
                 current, shelves = material, Shelves()
             if kind != LINE:
-                shelves.add(Bin(place, warehouse_id, source, ticks, inspect, kind == FENCE))
+                shelves.add(Bin(place, warehouse_id, source, ticks, inspect, kind))
                 continue
             for bin_, tier, taken in shelves.serve(warehouse_id, ticks):
                 steps += 1

@@ -1,164 +1,131 @@
 """Which bin gives what to which line.
 
-A transfer comes from the bin that is fullest at that moment, so each choice depends on all earlier
-ones. This is greedy list scheduling, for which no exact parallel form is known (Helmbold and Mayr,
-1987). It is kept as small as it can be: materials are independent, and only the lines that get
-stock at all take part. A material too large for one task is relayed: its queue is cut into legs of
-bounded length, and each leg starts from the balances that the one before it stored.
+As long as no line needs a transfer, each warehouse serves its own lines from its own bins in a
+fixed order, and running sums pair them. The same holds for a material with a single bin. Only for
+the other materials are the bins chosen step by step, in :mod:`~stitchplan.allocation.relay`.
 """
 
-import itertools
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stitchplan.allocation.picking import BIN, FENCE, LINE, PICKS, pick
+from stitchplan.allocation.relay import IS_TRANSFER, chosen_in_turn
 from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.extracts.stock import AVAILABLE
-from stitchplan.functions.expressions import named, nulls_last, stacked
-from stitchplan.functions.quantities import from_ticks, to_ticks
-from stitchplan.operators.groups import Groups
-from stitchplan.session import task_rows
-from stitchplan.storage.scratch import new_folder, stored
-
-IS_TRANSFER = "tier IN ('transfer_onhand', 'transfer_inspect')"
-IS_INSPECT = "tier IN ('inspect', 'transfer_inspect')"
-
-_TRANSFER_ORDER = ("-ticks", *nulls_last("warehouse_id"), "place")
-_USUAL_WAREHOUSES = 32
+from stitchplan.functions.expressions import named
+from stitchplan.functions.quantities import quantity, total
+from stitchplan.operators.groups import Groups, Scan
+from stitchplan.operators.joins import join_stretches
+from stitchplan.storage.scratch import stored
 
 
 def stock_draws(queue: Groups, stock: Groups) -> DataFrame:
     """Each ``quantity`` that a queued line takes from a stock row, with its ``tier``.
 
     A line first empties the rows of its own warehouse, by id, and then those of the others, the
-    fullest first. Each row gives what is on hand before what is under inspection.
+    fullest first. Each row gives what is on hand before what is under inspection. ``step_no``
+    rises from each draw of a line to its next.
     """
+    both = _lines_and_bins(queue, stock)
+    laid_out = stored(
+        _laid_out(both)
+        .totals(bins="count_if(NOT is_line)", overdrafts="count_if(overdrawn)")
+        .derive(has_choice="bins > 1 AND overdrafts > 0")
+        .rows
+    )
+    chosen = chosen_in_turn(both.holding(laid_out.where("has_choice")))
+    return chosen.unionByName(_paired_by_sums(both.holding(laid_out.where("NOT has_choice"))))
+
+
+def covered_by_stock(queue: Groups, stock: Groups) -> DataFrame:
+    """The lines that stock alone covers, their ``quantity``, and if any is ``transferred``.
+
+    A line that overdraws its warehouse needs a transfer. One that doesn't can only lose out to
+    earlier transfers, and not if its warehouse holds enough for all demand so far. Bins are chosen
+    just for the materials with a line that remains in doubt, and just up to the last such line.
+    """
+    both = _lines_and_bins(queue.holding(queue.rows.where("residual = 0")), stock)
+    laid_out = stored(
+        _laid_out(both)
+        .derive(in_doubt="NOT overdrawn AND overdrafts_so_far > 0 AND wanted_by_all > stocked")
+        .totals(last_in_doubt="max(IF(in_doubt, place, NULL))")
+        .derive(walked="(place <= last_in_doubt OR NOT is_line AND last_in_doubt > 0) IS TRUE")
+        .rows
+    )
+    certain = laid_out.where("is_line AND NOT walked")
+    return (
+        chosen_in_turn(both.holding(laid_out.where("walked")))
+        .groupBy(*LINE_KEY)
+        .agg(*named(quantity=quantity("sum(quantity)"), transferred=f"bool_or({IS_TRANSFER})"))
+        .union(certain.selectExpr(*LINE_KEY, "quantity", "overdrawn"))
+    )
+
+
+def _lines_and_bins(queue: Groups, stock: Groups) -> Groups:
+    """The lines that get stock and the bins that have any, each with its ``place`` in turn."""
     lines = queue.rows.where("from_stock > 0").selectExpr(
         *LINE_KEY,
         "prd",
-        f"{LINE} AS kind",
+        "true AS is_line",
         "queue_no AS place",
         "stock_warehouse_id AS warehouse_id",
-        f"{to_ticks('from_stock')} AS ticks",
-        "0 AS steps",
+        "from_stock AS quantity",
     )
     bins = stock.rows.where(f"{AVAILABLE} > 0").selectExpr(
         "raw_material_id",
-        f"{BIN} AS kind",
+        "false AS is_line",
         "stock_row_id AS place",
         "warehouse_id",
         "warehouse AS source",
-        f"{to_ticks('on_hand')} AS ticks",
-        f"{to_ticks('inspect')} AS inspect",
-    )
-    limit = task_rows(lines.sparkSession)
-    if max(queue.largest, stock.largest) <= limit:
-        picks = _pick(lines, bins)
-    else:
-        picks = _pick_by_size(lines, bins, limit)
-    return picks.withColumn("quantity", F.expr(from_ticks("ticks"))).drop("ticks")
-
-
-def _pick(lines: DataFrame, bins: DataFrame) -> DataFrame:
-    return (
-        stacked(lines, bins)
-        .repartition("raw_material_id")
-        .sortWithinPartitions("raw_material_id", F.expr(f"kind = {LINE}"), "place")
-        .mapInArrow(pick, PICKS)
+        "on_hand",
+        "inspect",
     )
+    return queue.holding(lines).union(stock.holding(bins))
 
 
-def _pick_by_size(lines: DataFrame, bins: DataFrame, limit: int) -> DataFrame:
-    """Relay the materials with more lines or bins than the limit, and pick the others at once."""
-    large = stored(
-        stacked(lines, bins)
-        .groupBy("raw_material_id")
-        .agg(*named(lines=f"count_if(kind = {LINE})", bins=f"count_if(kind = {BIN})"))
-        .where(f"greatest(lines, bins) > {limit}")
-    )
-    count, most_lines, most_bins = large.selectExpr("count(*)", "max(lines)", "max(bins)").first()
-    if count == 0:
-        return _pick(lines, bins)
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(large) if count <= limit else large, "raw_material_id", how)
-
-    picks = _pick(part(lines, "anti"), part(bins, "anti"))
-    if most_lines == 0:
-        return picks
-    legs = math.ceil(most_lines / limit)
-    relayed = _relay(part(lines, "semi"), part(bins, "semi"), legs, limit, most_bins > limit)
-    return picks.unionByName(relayed)
-
-
-def _relay(lines: DataFrame, bins: DataFrame, legs: int, limit: int, fenced: bool) -> DataFrame:
-    """Pick for ``limit`` lines of every material at a time.
-
-    With ``fenced``, a task sees only the bins that are next in turn. If it gets to the end of
-    them, the leg goes on in another pass with the lines that are still open.
-    """
-    spark = lines.sparkSession
-    folder = new_folder(spark, "relay")
-    by_leg = lines.selectExpr("*", f"(place - 1) div {limit} AS leg")
-    by_leg.write.partitionBy("leg").parquet(f"{folder}/lines")
-    passes = itertools.count()
-    for leg in range(legs):
-        waiting = spark.read.schema(lines.schema).parquet(f"{folder}/lines/leg={leg}")
-        while True:
-            bins, path = stored(bins), f"{folder}/picks/{next(passes)}"
-            _pick(waiting, _next_in_turn(bins, limit) if fenced else bins).write.parquet(path)
-            picks = spark.read.schema(PICKS).parquet(path)
-            bins = _bins_after(bins, picks)
-            if not fenced or (waiting := stored(_lines_after(waiting, picks))).isEmpty():
-                break
-    return spark.read.schema(PICKS).parquet(f"{folder}/picks", recursiveFileLookup=True)
-
-
-def _bins_after(bins: DataFrame, picks: DataFrame) -> DataFrame:
-    taken = picks.groupBy(*named(place="stock_row_id")).agg(
-        *named(
-            on_hand_taken=f"sum(IF({IS_INSPECT}, 0, ticks))",
-            inspect_taken=f"sum(IF({IS_INSPECT}, ticks, 0))",
-        )
+def _laid_out(both: Groups) -> Scan:
+    """Sum up what each warehouse has ``stocked`` and ``wanted``, its bins before its lines."""
+    by_warehouse = (
+        both.finer("warehouse_id")
+        .holding(both.gathered())
+        .scan("is_line", "place", rereadable=True)
+        .running(stocked=f"sum({AVAILABLE})", wanted="sum(quantity)", number="count(*)")
+        .derive(overdrawn="is_line AND (warehouse_id IS NULL OR wanted > stocked)")
     )
     return (
-        bins.join(taken, "place", "left")
-        .withColumn("ticks", F.expr("ticks - coalesce(on_hand_taken, 0)"))
-        .withColumn("inspect", F.expr("inspect - coalesce(inspect_taken, 0)"))
-        .where("ticks > 0 OR inspect > 0")
-        .select(bins.columns)
+        both.holding(by_warehouse.rows)
+        .scan("is_line", "place")
+        .running(wanted_by_all="sum(quantity)", overdrafts_so_far="count_if(overdrawn)")
     )
 
 
-def _lines_after(lines: DataFrame, picks: DataFrame) -> DataFrame:
-    served = picks.groupBy(*LINE_KEY).agg(*named(served="sum(ticks)", last_step="max(step_no)"))
-    return (
-        lines.join(served, list(LINE_KEY), "left")
-        .withColumn("ticks", F.expr("ticks - coalesce(served, 0)"))
-        .withColumn("steps", F.expr("coalesce(last_step, steps)"))
-        .where("ticks > 0")
-        .select(lines.columns)
+def _paired_by_sums(laid_out: Groups) -> DataFrame:
+    """Lines and bins lie end to end on one axis per warehouse, or on one in all for a sole bin."""
+    axis = "IF(bins = 1, NULL, warehouse_id) AS axis"
+    lines = laid_out.rows.where("is_line").selectExpr(
+        *LINE_KEY,
+        axis,
+        "prd",
+        "warehouse_id AS to_warehouse_id",
+        f"{total('IF(bins = 1, wanted_by_all, wanted)')} AS stop",
+        "quantity AS size",
     )
-
-
-def _next_in_turn(bins: DataFrame, limit: int) -> DataFrame:
-    """Each material's fullest bins and the first of each warehouse, fenced off from the rest."""
-    fullest = Groups.of(bins, "raw_material_id")
-    ranked = fullest.scan(*_TRANSFER_ORDER, rereadable=True).running(transfer_rank="count(*)").rows
-    first = fullest.within("warehouse_id").holding(ranked)
-    ranked = stored(first.scan("place").running(own_rank="count(*)").rows)
-    in_turn = f"transfer_rank <= {limit} OR own_rank <= {math.ceil(limit / _USUAL_WAREHOUSES)}"
-
-    whole_bin = f"struct({', '.join(bins.columns)})"
-    next_own = f"min_by({whole_bin}, place)"
-    next_transfer = f"min_by({whole_bin}, struct({', '.join(_TRANSFER_ORDER)}))"
-    fences = (
-        ranked.where(f"NOT ({in_turn})")
-        .groupBy("raw_material_id", "warehouse_id")
-        .agg(*named(fences=f"array_distinct(array({next_own}, {next_transfer}))"))
-        .selectExpr("inline(fences)")
-        .withColumn("kind", F.lit(FENCE))
+    shelves = f"""inline(array(
+        struct(0, 'onhand', {total("stocked - greatest(inspect, 0)")}, on_hand AS size),
+        struct(1, 'inspect', {total("stocked")}, inspect AS size)
+    )) AS (shelf_no, shelf, stop, size)"""
+    bins = (
+        laid_out.rows.where("NOT is_line")
+        .selectExpr("*", axis, "place AS stock_row_id", shelves)
+        .where("size > 0")
+        .selectExpr("*", "2 * number + shelf_no AS step_no", "warehouse_id AS from_warehouse_id")
+    )
+    axes = laid_out.finer("axis")
+    return join_stretches(
+        axes.holding(lines),
+        axes.holding(bins),
+        of_left=("serial_number", "line_no", "prd", "to_warehouse_id"),
+        of_right=("stock_row_id", "from_warehouse_id", "source", "shelf", "step_no"),
+    ).selectExpr(
+        "* EXCEPT (axis, shelf, overlap)",
+        "IF(from_warehouse_id = to_warehouse_id, shelf, 'transfer_' || shelf) AS tier",
+        f"{quantity('overlap')} AS quantity",
     )
-    return ranked.where(in_turn).select(bins.columns).unionByName(fences)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.coverage import allocate_stock
-from stitchplan.allocation.stock import IS_INSPECT, IS_TRANSFER
-from stitchplan.extracts.stock import AVAILABLE, STOCK_TABLES, stock_rows
+from stitchplan.allocation.relay import IS_INSPECT, IS_TRANSFER
+from stitchplan.extracts.lookups import only_planned
+from stitchplan.extracts.stock import STOCK_TABLES, with_commitments
 from stitchplan.functions.expressions import named, nulls_last
 from stitchplan.functions.quantities import quantity, total, total_of
 from stitchplan.operators.groups import Groups
@@ -49,22 +50,27 @@ def inspection_queue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def overcommitted_stock(spark: SparkSession, source: Source) -> DataFrame:
-    """The stock rows against which more is booked than they hold and have on order.
+    """The bins against which more is booked than they hold and have on order, empty ones too.
 
-    ``cause`` is ``released`` if orders in work already exceed that, and else ``forecast``.
+    Every bin of a planned material counts for itself. A negative or null counter counts as 0, and
+    ``counter_missing`` warns of the latter. ``cause`` is ``released`` if orders in work already
+    exceed what is ``expected``, and else ``forecast``.
     """
     erp = open_erp(spark, source).require(*STOCK_TABLES)
+    counters = ("stock_on_hand", "stock_inspect", "stock_ordered")
+    expected = total(" + ".join(f"greatest({counter}, 0)" for counter in counters))
     return (
-        stock_rows(erp)
+        with_commitments(only_planned(erp["stock_locations"], erp), erp)
         .selectExpr(
-            "stock_row_id",
+            "stock_location_id",
             "raw_material_id",
-            "warehouse_id",
-            f"{total(f'{AVAILABLE} + greatest(ordered, 0)')} AS expected",
+            "stock_warehouse_id AS warehouse_id",
+            f"{expected} AS expected",
             "allocated",
             "forecast",
             f"{total('allocated + forecast - expected')} AS excess",
             "IF(allocated > expected, 'released', 'forecast') AS cause",
+            f"{' + '.join(counters)} IS NULL AS counter_missing",
         )
         .where("excess > 0")
     )

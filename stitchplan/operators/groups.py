@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.session import shuffle_partitions, small_group_rows
-from stitchplan.storage.scratch import stored
+from stitchplan.storage.scratch import staged, stored
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
@@ -87,10 +87,18 @@ class Groups:
         """The same rows, computed now and cheap to read again."""
         return self.holding(stored(self.rows))
 
+    def staged(self) -> Self:
+        """Like :meth:`stored`, for rows of which several readers each want only a part."""
+        return self.holding(staged(self.rows))
+
     def within(self, *keys: str) -> Self:
         """Finer groups. They need measuring only if the present ones are skewed."""
         if self.skewed:
             return self.of(self.basis, *self.keys, *keys).holding(self.rows)
+        return self.finer(*keys)
+
+    def finer(self, *keys: str) -> Self:
+        """Finer groups under the present bounds, for keys that the measured rows don't have."""
         return replace(self, keys=self.keys + keys)
 
     def union(self, other: Self) -> Self:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import stacked
+from stitchplan.functions.quantities import total
 from stitchplan.operators.groups import Groups
 from stitchplan.storage.scratch import stored
 
@@ -58,3 +59,32 @@ def join_latest(
         .rows.where("_mark IS NULL")
         .selectExpr(*left.rows.columns, *(f"_latest.{column}" for column in columns))
     )
+
+
+def join_stretches(
+    left: Groups, right: Groups, of_left: Sequence[str], of_right: Sequence[str]
+) -> DataFrame:
+    """Each left and right row whose stretches of their group's quantity axis ``overlap``.
+
+    A row's stretch has a positive ``size`` and ends at ``stop``, and those of one side lie apart.
+    Every overlap begins where one of its two rows does, so one sorted pass finds all. Both sides
+    should be stored rows or simple views of them.
+    """
+
+    def starts(side: Groups, name: str, columns: Sequence[str]) -> Groups:
+        row = f"struct(stop, {', '.join(columns)}) AS {name}"
+        return side.holding(side.rows.selectExpr(*side.keys, f"{total('stop - size')} AS _at", row))
+
+    return (
+        starts(left, "_left", of_left)
+        .union(starts(right, "_right", of_right))
+        .scan("_at", "_left IS NULL", rereadable=True)
+        .running(_open_left="max(_left)", _open_right="max(_right)")
+        .rows.where("_open_left.stop > _at AND _open_right.stop > _at")
+        .selectExpr(
+            *left.keys,
+            *(f"_open_left.{column}" for column in of_left),
+            *(f"_open_right.{column}" for column in of_right),
+            "least(_open_left.stop, _open_right.stop) - _at AS overlap",
+        )
+    )

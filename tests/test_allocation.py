@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stitchplan import Erp
+from stitchplan.allocation import relay
 from stitchplan.allocation.coverage import allocate
 from stitchplan.allocation.picking import Bin, Shelves
 from stitchplan.plans.detail import coverage_detail
@@ -136,10 +137,61 @@ def assert_allocated_as_by_hand(spark, folder):
         for line in records(allocation.outcomes())
     }
     assert found == {key: (o.pending, o.status_pn, o.draws) for key, o in expected.items()}
+    return allocation, expected
 
 
 def test_messy_data_is_allocated_as_by_hand(spark, tmp_path):
-    assert_allocated_as_by_hand(spark, write_erp(tmp_path, **messy_tables(seed=2)))
+    folder = write_erp(tmp_path, **messy_tables(seed=2))
+    allocation, expected = assert_allocated_as_by_hand(spark, folder)
+    statuses = {by_hand.line_key(x): x["status"] for x in records(allocation.covered_lines())}
+    assert statuses == {
+        key: "Cover (Transfer)" if outcome.draws[-1][0].startswith("transfer") else "Cover"
+        for key, outcome in expected.items()
+        if outcome.status_pn == "On Hand"
+    }
+
+
+def test_bins_are_chosen_step_by_step_only_where_sums_cannot_tell(spark, tmp_path, monkeypatch):
+    erp, walked = SmallErp(), []
+    at_home, sole_bin, certain, in_doubt = (erp.material() for _ in range(4))
+    cases = {
+        at_home: ([(A, 5, 2), (A, 9, 0), (B, 4, 0)], [(A, 6), (B, 4), (A, 6)]),
+        sole_bin: ([(A, 5, 5)], [(B, 3), (A, 3), (None, 9)]),
+        certain: ([(A, 5, 0), (B, 9, 0)], [(A, 4), (C, 3), (A, 4)]),
+        in_doubt: ([(A, 5, 0), (B, 9, 0)], [(C, 3), (A, 4)]),
+    }
+    for material, (bins, lines) in cases.items():
+        for counters in bins:
+            erp.bin(material, *counters)
+        for warehouse, need in lines:
+            erp.line(erp.order(warehouse), material, need)
+
+    def recorded(rows):
+        walked.append({row.raw_material_id for row in rows.rows.collect()})
+        return relay.chosen_in_turn(rows)
+
+    monkeypatch.setattr("stitchplan.allocation.stock.chosen_in_turn", recorded)
+    allocation, _ = assert_allocated_as_by_hand(spark, erp.write(tmp_path))
+    allocation.covered_lines()
+    assert walked == [{certain, in_doubt}, {in_doubt}]
+
+
+def test_a_relay_carries_only_the_bins_it_has_touched(spark, tmp_path, small_tasks, monkeypatch):
+    erp, carried, bins_after = SmallErp(), [], relay._bins_after
+    material = erp.material()
+    for number in range(400):
+        erp.bin(material, [A, B][number % 2], 10 * (number + 1))
+    for number in range(90):
+        erp.line(erp.order([A, C][number % 2]), material, 2)
+
+    def recorded(bins, picks):
+        carried.append({row.place for row in bins.collect()})
+        return bins_after(bins, picks)
+
+    monkeypatch.setattr(relay, "_bins_after", recorded)
+    _, expected = assert_allocated_as_by_hand(spark, erp.write(tmp_path))
+    drawn_on = {draw[1] for outcome in expected.values() for draw in outcome.draws}
+    assert len(carried) == 3 and set().union(*carried) == drawn_on and len(drawn_on) < 20
 
 
 def test_a_material_with_more_lines_and_bins_than_a_task_takes(spark, tmp_path, small_tasks):
@@ -173,7 +225,7 @@ def test_bins_are_chosen_as_by_hand(bins, needs):
     ]
     shelves = Shelves()
     for number, (warehouse, on_hand, inspect) in enumerate(bins):
-        shelves.add(Bin(number, warehouse, None, on_hand, inspect, is_fence=False))
+        shelves.add(Bin(number, warehouse, None, on_hand, inspect))
     outcomes = by_hand.play(lines, stock, []).values()
     for (warehouse, need), outcome in zip(needs, outcomes, strict=True):
         picks = shelves.serve(warehouse, need - outcome.pending)
