@@ -21,8 +21,8 @@ _TRIGRAMS = """
 def similar_components(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
     """Pairs of components of one category whose whole names share most of their trigrams.
 
-    Equal names are matched once, and stand for all their components only in the result. Of the
-    pairs right at the threshold about 3 in 1,000 are missed, and ever fewer above it.
+    Equal names are matched once, and stand for all their components only in the result. No pair
+    is missed.
     """
     components = (
         open_erp(spark, source)["component_library"]

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.functions.expressions import named, one_of
+from stitchplan.extracts.orders import active_orders
+from stitchplan.functions.expressions import named
 from stitchplan.operators.groups import Groups
+from stitchplan.operators.similarity import join_in_tiles
 from stitchplan.session import side_by_side
 from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.storage.scratch import stored
@@ -24,23 +26,20 @@ def missing_order_lines(
     """Materials that an active order lacks although they nearly always go with one that it has.
 
     A forgotten line is demand that no allocation sees. One row per order and missing material,
-    with the material whose rule is the most confident. Rules with a lift below 2 are ignored,
-    because they only say that the missing material is on most orders.
+    with the material whose rule is the most confident. A ``lift`` near 1 means that the missing
+    material is on most orders anyway.
     """
     erp = open_erp(spark, source).require("raw_allocations", "manufacture_orders")
     uses = _uses(erp)
-    rules = stored(_rules(uses, min_together, min_confidence).where("lift >= 2"))
-    active = erp["manufacture_orders"].where(
-        f"NOT {one_of('status_id', erp.rules.skipped_statuses)}"
-    )
+    rules = stored(_rules(uses, min_together, min_confidence))
     return (
-        uses.join(active, "manufacture_id", "semi")
+        uses.join(active_orders(erp), "manufacture_id", "semi")
         .withColumnRenamed("raw_material_id", "if_material_id")
         .join(rules.withColumnRenamed("then_material_id", "raw_material_id"), "if_material_id")
         .join(uses, ["manufacture_id", "raw_material_id"], "anti")
         .groupBy("manufacture_id", "raw_material_id")
-        .agg(*named(rule_count="count(*)", best="max(struct(confidence, if_material_id))"))
-        .selectExpr("* EXCEPT (best)", "best.if_material_id", "best.confidence")
+        .agg(*named(rule_count="count(*)", best="max(struct(confidence, if_material_id, lift))"))
+        .selectExpr("* EXCEPT (best)", "best.if_material_id", "best.confidence", "best.lift")
     )
 
 
@@ -55,7 +54,8 @@ def _rules(uses: DataFrame, min_together: int, min_confidence: float) -> DataFra
     The result is exact, yet large orders are not expanded into all their pairs. A partner has to
     be on a ``needed`` number of the material's orders. If fewer than that are set aside, it must
     make up the difference on the rest. So each material sets its largest orders aside, finds its
-    few possible partners on the smaller ones, and merely looks those up in the large ones.
+    few possible partners on the smaller ones, and merely looks those up in the large ones. Where
+    those too are large, their pairs are counted in tiles that spread over many tasks.
     """
     per_material = uses.groupBy("raw_material_id").agg(*named(orders="count(*)"))
     frequent, order_sizes = side_by_side(
@@ -70,15 +70,17 @@ def _rules(uses: DataFrame, min_together: int, min_confidence: float) -> DataFra
         .running(size_rank="count(*)")
         .derive(needed=f"bigint(greatest({min_together}, ceil(orders * {min_confidence})))")
         .derive(set_aside="(needed - 1) * 4 div 5")
-        .rows.drop("order_size")
+        .rows
     )
     ifs = ranked.withColumnsRenamed({"raw_material_id": "if_material_id", "orders": "if_orders"})
     thens = ranked.selectExpr(
-        "manufacture_id", "raw_material_id AS then_material_id", "orders AS then_orders"
+        "manufacture_id",
+        "order_size",
+        "raw_material_id AS then_material_id",
+        "orders AS then_orders",
     )
     candidates = stored(
-        ifs.where("size_rank > set_aside")
-        .join(thens, "manufacture_id")
+        join_in_tiles(ifs.where("size_rank > set_aside"), thens, "manufacture_id", "order_size")
         .where("if_material_id <> then_material_id AND then_orders >= needed")
         .groupBy(*_RULE, "set_aside")
         .agg(*named(hits="count(*)"))

@@ -1,31 +1,22 @@
-"""Pairs of similar sets, found without comparing every set with every other.
+"""All pairs of sets that reach a Jaccard similarity, without comparing every set with every other.
 
-MinHash bands propose candidates (Broder, 1997) and the exact Jaccard similarity decides. Where many
-sets land in one bucket, as texts with a shared boilerplate do, the bucket is not paired up. Its
-sets are matched by their rarest tokens instead, which misses no similar pair (prefix filtering;
-Chaudhuri, Ganti and Kaushik, 2006).
+Each set's tokens are ordered rarest first. Two similar sets can differ in only a few tokens, so the
+first that they share lies early in both (prefix filtering; Xiao et al., 2008). A set is filed under
+each token that could be this one, with the sizes that a partner could then still have. Tokens that
+nearly all sets have, such as those of a boilerplate, come last and so pair nothing.
+
+A key that would still make many pairs is lengthened by the next shared token, again and again for
+as long as that halves its pairs. No step loses a similar pair, so the result is exact.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stitchplan.functions.expressions import named
-from stitchplan.session import ship_with_tasks
+from stitchplan.functions.expressions import named, stacked
+from stitchplan.session import shuffle_partitions, task_rows
 from stitchplan.storage.scratch import stored
 
-ship_with_tasks(__name__)
-
-# Bands are as long as they can be while a pair right at the threshold is missed this rarely.
-_BANDS = 32
-_MISS_RATE = 0.003
-_CROWDED_BUCKET = 32
-_TILE_ROWS = 1000
-
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``id``, a higher ``other_id`` and the ``similarity`` of sets that reach the threshold.
@@ -34,16 +25,10 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         sets: Stored rows with a unique bigint ``id``, a bigint ``block`` within which sets are
             compared, and ``tokens``, a non-empty array of distinct values.
     """
-    bands = stored(_band_keys(sets, threshold))
-    sized = stored(_with_key_size(bands))
-    candidates = _sharing_a_key(sized.where(f"key_size <= {_CROWDED_BUCKET}"))
-    crowded = sized.where(f"key_size > {_CROWDED_BUCKET}")
-    if not crowded.isEmpty():
-        rare = stored(_rare_token_keys(sets.join(crowded, "id", "semi"), threshold))
-        candidates = candidates.union(_sharing_a_key(stored(_with_key_size(rare))))
     others = sets.selectExpr("id AS other_id", "block", "tokens AS other_tokens")
     return (
-        candidates.distinct()
+        candidate_pairs(sets, threshold)
+        .distinct()
         .join(sets, "id")
         .join(others, ["other_id", "block"])
         .selectExpr("*", "size(array_intersect(tokens, other_tokens)) AS shared")
@@ -53,55 +38,98 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``id`` and a higher ``other_id``, with repeats, among which are all similar ones."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    ordered = stored(_rarest_first(sets))
+    unfiled = ordered.selectExpr("id", "0L AS key", "0 AS passed", "0 AS missed", "0D AS pairs")
+    entries = _lengthened(unfiled, ordered, threshold)
+    keys, final = _key_sizes(entries), []
+    worth_lengthening = "pairs > further_entries"
+    while not (crowded := keys.where(worth_lengthening)).isEmpty():
+        under_crowded = entries.join(crowded.select("key", "pairs"), "key")
+        longer = _lengthened(under_crowded, ordered, threshold)
+        longer_keys = _key_sizes(longer)
+        remaining = longer_keys.groupBy("stem", "stem_pairs").agg(*named(pairs="sum(pairs)"))
+        no_better = stored(remaining.where("pairs > stem_pairs / 2").select("stem"))
+        stay = crowded.join(no_better.toDF("key"), "key", "semi")
+        final.append(_filed(entries, keys.where(f"NOT ({worth_lengthening})").unionByName(stay)))
+        entries, keys = longer, stored(longer_keys.join(no_better, "stem", "anti"))
+    filed = stored(stacked(*final, _filed(entries, keys)))
+    smaller = filed.where("size <= largest_partner").selectExpr(
+        "key", "members", "struct(size, id) AS small", "largest_partner AS small_reach"
+    )
+    return (
+        join_in_tiles(smaller, filed, "key", "members")
+        .where("small < struct(size, id) AND size <= small_reach AND small.size <= largest_partner")
+        .selectExpr("least(small.id, id) AS low", "greatest(small.id, id) AS high")
+        .toDF("id", "other_id")
+    )
+
+
 def join_in_tiles(rows: DataFrame, members: DataFrame, key: str, size: str) -> DataFrame:
     """Join rows to the members of their ``key``, with a large key's pairs spread over many tasks.
 
-    Both sides have the column ``size``, the key's number of members.
+    Both sides have the column ``size``, no less than the key's number of members. The number of
+    tasks is fixed, because Spark would size them by the few rows going in, not the many coming out.
     """
-    tiles = f"({size} - 1) div {_TILE_ROWS} + 1"
+    spark = rows.sparkSession
+    tiles = f"({size} - 1) div {math.isqrt(task_rows(spark))} + 1"
     everywhere = rows.selectExpr("*", f"explode(sequence(0L, {tiles} - 1)) AS tile")
     somewhere = members.selectExpr("*", f"pmod(xxhash64(*), {tiles}) AS tile").drop(size)
-    return everywhere.join(somewhere, [key, "tile"]).drop("tile", key, size)
-
+    left, right = (
+        side.repartition(shuffle_partitions(spark), key, "tile") for side in (everywhere, somewhere)
+    )
+    return left.join(right, [key, "tile"]).drop("tile", key, size)
 
-def _band_keys(sets: DataFrame, threshold: float) -> DataFrame:
-    band_hit_rate = 1 - _MISS_RATE ** (1 / _BANDS)
-    band_length = max(1, int(math.log(band_hit_rate, min(threshold, 0.9))))
-    hashed = sets.selectExpr("id", "transform(tokens, token -> xxhash64(block, token)) AS hashes")
-    return hashed.mapInArrow(partial(_min_hash, band_length=band_length), "id bigint, key bigint")
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    tokens = sets.selectExpr("id", "block", "explode(tokens) AS token")
+    tokens = stored(tokens.selectExpr("id", "xxhash64(block, token) AS token"))
+    return (
+        tokens.join(stored(tokens.groupBy("token").count()), "token")
+        .groupBy("id")
+        .agg(*named(tokens="sort_array(collect_list(struct(count, token))).token"))
+    )
 
-def _min_hash(batches: Iterator[pa.RecordBatch], band_length: int) -> Iterator[pa.RecordBatch]:
-    """The tokens come hashed, so multiplying by an odd number is enough to reshuffle them."""
-    shuffles = np.random.default_rng(0).integers(2**64, size=(_BANDS, band_length), dtype="u8") | 1
-    for batch in batches:
-        lists = batch.column("hashes")
-        hashes = lists.flatten().to_numpy().view("u8")
-        starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
-        for band in shuffles:
-            key = sum(np.minimum.reduceat(hashes * shuffle, starts) for shuffle in band)
-            yield pa.record_batch({"id": batch.column("id"), "key": key.view("i8")})
 
+def _lengthened(entries: DataFrame, ordered: DataFrame, threshold: float) -> DataFrame:
+    """File each entry under its key plus each token that could be the next shared one, or none.
 
-def _rare_token_keys(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's rarest tokens: one more than it can fail to share with a similar set."""
-    tokens = sets.selectExpr("id", "block", "size(tokens) AS set_size", "explode(tokens) AS token")
-    tokens = stored(tokens.selectExpr("id", "set_size", "xxhash64(block, token) AS key"))
-    rarity = "row_number() OVER (PARTITION BY id ORDER BY count, key)"
-    return (
-        tokens.join(stored(tokens.groupBy("key").count()), "key")
-        .selectExpr("*", f"{rarity} AS rarity")
-        .where(f"rarity <= set_size - ceil(set_size * {threshold}) + 1")
-        .select("id", "key")
+    The tokens skipped on the way are ``missed``. The more a set has missed, the smaller the
+    largest partner with which it could still reach the threshold.
+    """
+    spare = f"int(size(tokens) - ceil(size(tokens) * {threshold}))"
+    positions = f"sequence(passed, least(passed + {spare} - missed, size(tokens)))"
+    both_sizes = f"(size - missed) * (1 + {threshold}BD) div {threshold}BD"
+    return stored(
+        entries.join(ordered, "id")
+        .selectExpr("*", f"explode({positions}) AS position")
+        .selectExpr(
+            "id",
+            "key AS stem",
+            "pairs AS stem_pairs",
+            "xxhash64(key, get(tokens, position)) AS key",
+            "size(tokens) AS size",
+            "least(position + 1, size(tokens)) AS passed",
+            "missed + position - passed AS missed",
+            f"{spare} AS spare",
+        )
+        .selectExpr("*", f"{both_sizes} - size AS largest_partner")
     )
 
 
-def _with_key_size(keys: DataFrame) -> DataFrame:
-    """The rows whose key is shared. Storing the sizes first lets Spark split a skewed join."""
-    sizes = keys.groupBy("key").agg(*named(key_size="count(*)")).where("key_size > 1")
-    return keys.join(stored(sizes), "key")
+def _key_sizes(entries: DataFrame) -> DataFrame:
+    """The keys that make pairs: those with some member that can be the smaller one of two."""
+    sizes = named(
+        members="count(*)",
+        pairs="double(count_if(size <= largest_partner)) * (count(*) - 1)",
+        further_entries="sum(spare - missed + 1)",
+    )
+    return stored(entries.groupBy("key", "stem", "stem_pairs").agg(*sizes).where("pairs > 0"))
 
 
-def _sharing_a_key(sized: DataFrame) -> DataFrame:
-    others = sized.withColumnRenamed("id", "other_id")
-    return join_in_tiles(sized, others, "key", "key_size").where("id < other_id")
+def _filed(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    sized = entries.join(keys.select("key", "members"), "key")
+    return sized.select("key", "members", "id", "size", "largest_partner")

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from stitchplan.catalog.duplicates import similar_components
-from stitchplan.catalog.pairing import material_pair_rules
+from stitchplan.catalog.pairing import material_pair_rules, missing_order_lines
 from stitchplan.catalog.usage import approx_weekly_reach
 from tests.support.duck import Duck, assert_same, tuples
 from tests.support.tables import TRIM, SmallErp
@@ -45,9 +45,7 @@ def test_similar_components_with_odd_names(spark, tmp_path):
 
 def test_similar_components_in_the_sample_catalog(spark, data_dir):
     true_pairs = all_similar_pairs(data_dir / "sf0.01")
-    found = tuples(similar_components(spark, data_dir / "sf0.01"))
-    assert found <= true_pairs
-    assert len(found) >= 0.95 * len(true_pairs) > 0
+    assert true_pairs and tuples(similar_components(spark, data_dir / "sf0.01")) == true_pairs
 
 
 def test_pair_rules_count_the_large_orders_that_they_set_aside(spark, tmp_path):
@@ -62,6 +60,30 @@ def test_pair_rules_count_the_large_orders_that_they_set_aside(spark, tmp_path):
     assert_same(material_pair_rules(spark, folder), expected)
 
 
+def test_pair_rules_are_exact_when_every_order_is_large(spark, tmp_path, small_tasks):
+    erp = SmallErp()
+    for order in range(12):
+        for material in range(120):
+            if (order + material) % (material % 9 + 3):
+                erp.line(order, material, 1)
+    folder = erp.write(tmp_path)
+    expected = Duck(folder).table("material_pair_rules")
+    assert expected.num_rows > 100
+    assert_same(material_pair_rules(spark, folder), expected)
+
+
+@pytest.mark.parametrize(("order_type", "expected"), [(800, [(20, 2, 1, 1, 0.95, 1.0)]), (820, [])])
+def test_a_material_on_nearly_all_orders_is_missed_by_a_planned_one(
+    spark, tmp_path, order_type, expected
+):
+    erp = SmallErp()
+    for number in range(20):
+        order = erp.order(mfg_order_type_id=800 if number < 19 else order_type)
+        for material in (1, 2) if number < 19 else (1,):
+            erp.line(order, material, 1)
+    assert missing_order_lines(spark, erp.write(tmp_path)).collect() == expected
+
+
 def test_weekly_reach_is_close_to_the_true_counts(spark, messy_or_sample):
     groups = defaultdict(list)
     for line in Duck(messy_or_sample).records("mo_line_extract"):

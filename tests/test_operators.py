@@ -2,15 +2,15 @@ import random
 from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
 from stitchplan.operators.admission import refused_in_turn
 from stitchplan.operators.components import connected_components
 from stitchplan.operators.groups import Groups
-from stitchplan.operators.joins import join_latest
-from stitchplan.operators.similarity import similar_pairs
+from stitchplan.operators.joins import join_latest, join_stretches
+from stitchplan.operators.similarity import candidate_pairs, join_in_tiles, similar_pairs
 from stitchplan.storage.scratch import stored
 from tests.support import by_hand
 from tests.support.duck import tuples
@@ -137,6 +137,39 @@ def test_similar_pairs_among_sets_that_share_a_boilerplate(spark):
         for a, b in combinations(sets, 2)
         if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     }
-    found = tuples(similar_pairs(frame, 0.8))
-    assert found <= Counter(true_pairs)
-    assert len(found) >= 0.99 * len(true_pairs) > 100
+    assert len(true_pairs) > 100
+    assert tuples(similar_pairs(frame, 0.8)) == Counter(true_pairs)
+
+
+def test_templated_names_make_few_candidates_and_lose_no_pair(spark):
+    rng = random.Random(0)
+    codes = [f"{rng.randrange(10**15):015d}" for _ in range(6000)]
+    codes += [code[:-1] + "x" for code in codes[:50]]
+    names = [f"woven care label, polyester satin, black print, article {code}" for code in codes]
+    rows = [(n, 0, list({x[i : i + 3] for i in range(len(x) - 2)})) for n, x in enumerate(names)]
+    frame = stored(spark.createDataFrame(rows, "id bigint, block bigint, tokens array<string>"))
+    candidates = tuples(candidate_pairs(frame, 0.8))
+    assert all((number, 6000 + number) in candidates for number in range(50))
+    assert candidates.total() < len(names) ** 2 / 2 / 25
+
+
+def test_a_large_key_is_paired_in_many_tasks(spark, small_tasks):
+    members = spark.range(300).selectExpr("id", "id div 300 AS key", "300 AS size")
+    pairs = join_in_tiles(members, members.withColumnRenamed("id", "other"), "key", "size")
+    per_task = tuples(pairs.selectExpr("spark_partition_id()"))
+    assert per_task.total() == pairs.distinct().count() == 300**2
+    assert max(per_task.values()) < 300**2 / 3
+
+
+def test_join_stretches(spark, small_tasks):
+    rng = random.Random(0)
+    lefts, rights = (list(pairwise(sorted(rng.sample(range(200), 70)))) for _ in range(2))
+
+    def side(stretches, name: str) -> Groups:
+        rows = [(None, start, stop - start, stop) for start, stop in stretches]
+        frame = spark.createDataFrame(rows, f"key int, {name} int, size int, stop int")
+        return Groups.of(stored(frame), "key")
+
+    joined = join_stretches(side(lefts, "a"), side(rights[::2], "b"), ["a"], ["b"])
+    overlaps = ((None, a, b, min(x, y) - max(a, b)) for a, x in lefts for b, y in rights[::2])
+    assert tuples(joined) == Counter(row for row in overlaps if row[-1] > 0)
