@@ -1,28 +1,29 @@
 """Demand, stock-out alerts and line coverage, kept current as orders and their lines arrive."""
 
-from functools import cache, partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.coverage import Allocation
 from stitchplan.allocation.queue import by_material, queued
-from stitchplan.extracts.lookups import only_planned
+from stitchplan.extracts.lookups import only_planned, planned_materials
 from stitchplan.extracts.orders import (
-    LINE_KEY,
+    OPEN_NEED,
     ORDER_TABLES,
     active_lines,
-    order_lines,
-    unnumbered_lines,
+    active_orders,
+    by_order,
+    numbered_lines,
     with_line_numbers,
 )
 from stitchplan.extracts.stock import STOCK_TABLES, stock_rows
 from stitchplan.extracts.supply import open_deliveries, supply_queue
-from stitchplan.functions.expressions import named
+from stitchplan.functions.expressions import named, stacked
 from stitchplan.functions.quantities import QUANTITY, TOTAL, total_of
 from stitchplan.operators.groups import Groups
 from stitchplan.plans.coverage_table import coverage_table
 from stitchplan.session import side_by_side
-from stitchplan.sources.erp import Source, open_erp
+from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.sources.schemas import SCHEMAS
 from stitchplan.storage.keyed_table import KeyedTable
 from stitchplan.storage.scratch import stored
@@ -43,25 +44,35 @@ _LINES = f"""
     serial_number bigint, raw_material_id bigint, prd timestamp_ntz,
     stock_warehouse_id bigint, warehouse string, pending {QUANTITY}
 """
+_NUMBERED_LINES = f"{_LINES}, line_no int"
 _LINES_WITH_AMOUNTS = ", ".join([_LINES, *(f"{amount} {QUANTITY}" for amount in _AMOUNTS)])
 
 
 def stream_material_demand(spark: SparkSession, source: Source, feed: Feed = Feed()) -> DataFrame:
     """Open demand per material and warehouse. Equal lines count once, however far apart they come.
 
-    The catalog is joined to the totals and not to the lines, because a stream's joins cannot be
-    split when one material is on most lines.
+    Lines are joined and merged batch by batch, because a stream's own joins and state cannot be
+    split when one order or material is on most lines.
     """
     erp = open_erp(spark, source).require(*ORDER_TABLES)
     job = StreamingJob(erp, feed)
+    lines = job.table("lines", _LINES_WITH_AMOUNTS, "serial_number", *_PLACE, *_AMOUNTS)
     demand = job.table("demand", _DEMAND, *_PLACE)
-    totals = (
-        active_lines(job.read("raw_allocations"), erp)
-        .where("pending > 0")
-        .groupBy(*_PLACE)
-        .agg(*named(line_count="count(*)", pending=total_of("pending"), first_prd="min(prd)"))
+    open_lines = _open_lines(job, erp)
+    sums = named(
+        line_count="sum(line_count)", pending=total_of("pending"), first_prd="min(first_prd)"
     )
-    job.run(totals, "update", lambda batch, mark: demand.apply(only_planned(batch, erp), mark))
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        new = stored(lines.without_known(open_lines(batch)))
+        additions = new.selectExpr(*_PLACE, "1L AS line_count", "pending", "prd AS first_prd")
+        totals = stacked(demand.read(matching=new), additions).groupBy(*_PLACE).agg(*sums)
+        demand.apply(totals, batch_id)
+        # The lines are recorded last, so that a replay before this point finds the same new ones.
+        if erp.rules.merge_equal_rows:
+            lines.apply(new, batch_id)
+
+    job.run(job.read("raw_allocations"), "append", add_up)
     return demand.read()
 
 
@@ -75,17 +86,19 @@ def stream_stockout_alerts(spark: SparkSession, source: Source, feed: Feed = Fee
     if not erp.rules.merge_equal_rows:
         raise ValueError("Stock-out alerts tell lines apart by content and need merge_equal_rows")
     job = StreamingJob(erp, feed)
-    lines = job.table("lines", _LINES_WITH_AMOUNTS, "serial_number", *_PLACE, *_AMOUNTS)
+    lines = job.table("lines", _LINES_WITH_AMOUNTS, *_PLACE, "serial_number", *_AMOUNTS)
     alerts = job.table("alerts", _ALERTS, "raw_material_id")
-    standing_stock = cache(partial(job.standing, "stock", lambda: stock_rows(erp)))
+    open_lines, stock = side_by_side(
+        spark,
+        lambda: _open_lines(job, erp),
+        lambda: job.standing("stock", lambda: stock_rows(erp), "raw_material_id"),
+    )
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        arrived = unnumbered_lines(erp.with_tables(raw_allocations=batch)).where("pending > 0")
-        touched, stock = side_by_side(
-            spark, lambda: _touched(lines, arrived, batch_id), standing_stock
-        )
-        numbered = stored(with_line_numbers(touched.within("serial_number")))
-        alerts.apply(_alerts(queued(touched.holding(numbered), stock).rows), batch_id)
+        arrived = open_lines(batch)
+        touched = _touched(lines, arrived, batch_id)
+        numbered = touched.holding(stored(with_line_numbers(touched.within("serial_number"))))
+        alerts.apply(_alerts(queued(numbered, stock.read(matching=arrived)).rows), batch_id)
 
     job.run(job.read("raw_allocations"), "append", revise)
     return alerts.read()
@@ -94,29 +107,33 @@ def stream_stockout_alerts(spark: SparkSession, source: Source, feed: Feed = Fee
 def stream_coverage_refresh(spark: SparkSession, source: Source, feed: Feed = Feed()) -> DataFrame:
     """The coverage table for the orders seen so far.
 
-    Each batch allocates again only the materials that its orders need, against the stock and the
-    supply of the job's first start.
+    Each batch allocates again only the materials that its orders need, with the order lines, the
+    stock and the supply of the job's first start.
     """
     erp = open_erp(spark, source).require(*SCHEMAS)
     job = StreamingJob(erp, feed)
-    lines = job.table("lines", f"{_LINES}, line_no int", *LINE_KEY)
+    lines = job.table("lines", _NUMBERED_LINES, "raw_material_id", "serial_number", "line_no")
     coverage = coverage_table(spark, f"{job.folder}/coverage")
+    planned = only_planned(erp["raw_allocations"], erp)
 
-    @cache
-    def standing_stock() -> Groups:
-        return by_material(job.standing("stock", lambda: stock_rows(erp)))
+    def deliveries() -> DataFrame:
+        return supply_queue(open_deliveries(erp)).rows
 
-    @cache
-    def standing_supply() -> Groups:
-        return by_material(job.standing("supply", lambda: supply_queue(open_deliveries(erp)).rows))
+    allocations, all_stock, all_supply = side_by_side(
+        spark,
+        lambda: job.standing("allocations", lambda: planned, "manufacture_id"),
+        lambda: job.standing("stock", lambda: stock_rows(erp), "raw_material_id"),
+        lambda: job.standing("supply", deliveries, "raw_material_id"),
+    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with_batch = erp.with_tables(manufacture_orders=batch)
+        entered = by_order(stored(allocations.read(matching=batch)))
+        arrived = stored(numbered_lines(entered, erp.with_tables(manufacture_orders=batch)))
         touched, stock, supply = side_by_side(
             spark,
-            lambda: _touched(lines, order_lines(with_batch), batch_id),
-            standing_stock,
-            standing_supply,
+            lambda: _touched(lines, arrived, batch_id),
+            lambda: by_material(stored(all_stock.read(matching=arrived))),
+            lambda: by_material(stored(all_supply.read(matching=arrived))),
         )
         queue = queued(touched, stock.rows).stored()
         coverage.apply(Allocation(queue, stock, supply, erp.rules.as_of).statuses(), batch_id)
@@ -125,14 +142,31 @@ def stream_coverage_refresh(spark: SparkSession, source: Source, feed: Feed = Fe
     return coverage.read()
 
 
+def _open_lines(job: StreamingJob, erp: Erp) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch of ``raw_allocations`` to its stored lines that need something.
+
+    The orders and the catalog are those of the job's first start. Rows that need nothing are
+    dropped before equal ones are merged, so they never reach a table.
+    """
+    orders, materials = side_by_side(
+        erp.spark,
+        lambda: job.standing("orders", lambda: active_orders(erp), "manufacture_id"),
+        lambda: job.standing("materials", lambda: planned_materials(erp), "raw_material_id"),
+    )
+
+    def of_batch(batch: DataFrame) -> DataFrame:
+        needy = batch.where(f"{OPEN_NEED} > 0")
+        planned = needy.join(materials.read(matching=needy), "raw_material_id", "semi")
+        known = erp.with_tables(manufacture_orders=orders.read(matching=needy))
+        return stored(active_lines(planned, known))
+
+    return of_batch
+
+
 def _touched(lines: KeyedTable, arrived: DataFrame, batch_id: int) -> Groups:
-    """Add a batch's lines to the table, and return all known lines of their materials."""
-    arrived = stored(arrived)
+    """Add a batch's stored lines to the table, and return all known lines of their materials."""
     lines.apply(arrived, batch_id)
-    if batch_id == 0:
-        return by_material(arrived)
-    materials = stored(arrived.select("raw_material_id").distinct())
-    return by_material(stored(lines.read().join(materials, "raw_material_id", "semi")))
+    return by_material(arrived if batch_id == 0 else stored(lines.read(matching=arrived)))
 
 
 def _alerts(queue: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Spark hands a batch over again if it stopped before recording it. Every job writes to a
 :class:`KeyedTable` under the batch's id, which skips such a replay, so nothing is lost or counted
 twice. There are no watermarks: ERP rows are entered months late, and none may be dropped.
+
+All that a job keeps or looks up is stored in buckets, and a batch opens only those of its own keys.
 """
 
 from collections.abc import Callable
@@ -13,9 +15,8 @@ from pyspark.sql import DataFrame
 from stitchplan.functions.expressions import no_rows
 from stitchplan.sources.erp import Erp, table_path
 from stitchplan.sources.schemas import SCHEMAS, SourceError
-from stitchplan.storage.keyed_table import KeyedTable
+from stitchplan.storage.keyed_table import BucketedTable, KeyedTable
 from stitchplan.storage.scratch import new_folder, stored
-from stitchplan.storage.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,15 @@ class StreamingJob:
         self.folder = feed.folder or new_folder(erp.spark, "stream")
 
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        """One of the tables that the job keeps current."""
+        """One of the tables that the job keeps current, bucketed by the first key."""
         return KeyedTable(self._spark, f"{self.folder}/{name}", schema, keys)
 
-    def standing(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def standing(self, name: str, build: Callable[[], DataFrame], column: str) -> BucketedTable:
         """Rows that stand still: built at the first start, and the same at every later one."""
-        return Versions(self._spark, f"{self.folder}/{name}").read_or_write(build)
+        table = BucketedTable(self._spark, f"{self.folder}/{name}", column)
+        if table.mark is None:
+            table.append(build(), "built")
+        return table
 
     def read(self, table: str) -> DataFrame:
         """A table's present and future files as a stream."""

@@ -73,11 +73,12 @@ def stream_delivery_progress(spark: SparkSession, source: Source, feed: Feed = F
             quantity=total_of("quantity"),
             waited="bool_or(waited)",
         )
-        quantities = stacked(waiting.read().selectExpr("*", "true AS waited"), new)
-        known = dates.read().selectExpr("*", "true AS known")
+        quantities = stacked(waiting.read(matching=batch).selectExpr("*", "true AS waited"), new)
+        known = dates.read(matching=batch).selectExpr("*", "true AS known")
         joined = stored(quantities.groupBy(pair).agg(*sums).join(known, "po_delivery_id", "left"))
         # The waiting quantities change last, so that a replay finds them as they were.
-        schedules.apply(_added(schedules.read(), joined.where("known"), erp.rules.as_of), batch_id)
+        dated = joined.where("known")
+        schedules.apply(_added(schedules.read(matching=dated), dated, erp.rules.as_of), batch_id)
         changed = joined.where("waited OR known IS NULL")
         waiting.apply(changed.selectExpr("*", f"known IS TRUE AS {DELETED}"), batch_id)
 
@@ -86,7 +87,7 @@ def stream_delivery_progress(spark: SparkSession, source: Source, feed: Feed = F
 
 
 def _added(schedules: DataFrame, pairs: DataFrame, as_of: datetime) -> DataFrame:
-    """The schedules of the purchase lines that have new pairs of quantity and date."""
+    """Purchase lines' schedules so far, plus their new pairs of quantity and date."""
     now = literal(as_of)
     additions = pairs.selectExpr(
         "purchase_detail_id",
@@ -101,6 +102,4 @@ def _added(schedules: DataFrame, pairs: DataFrame, as_of: datetime) -> DataFrame
         **{column: total_of(column) for column in ("due", "upcoming", "undated")},
         next_date="min(next_date)",
     )
-    touched = pairs.select("purchase_detail_id").distinct()
-    so_far = schedules.join(touched, "purchase_detail_id", "semi")
-    return stacked(so_far, additions).groupBy("purchase_detail_id").agg(*totals)
+    return stacked(schedules, additions).groupBy("purchase_detail_id").agg(*totals)

@@ -30,6 +30,18 @@ def test_a_keyed_table_follows_its_changes_through_compaction(spark, tmp_path):
         assert len(found) == len(expected) and dict(found) == expected
 
 
+def test_a_small_change_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], max_parts=2)
+    table.apply(spark.range(200))
+    first_files, one = set(table.read().inputFiles()), spark.range(7, 8)
+    for _ in range(2):
+        table.apply(one)
+    assert len(first_files) == 8 and len(set(table.read().inputFiles()) - first_files) == 1
+    matching = table.read(matching=one)
+    assert matching.collect() == [(7,)] and len(matching.inputFiles()) == 1
+    assert table.read().count() == 200
+
+
 def test_a_failed_or_replayed_change_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.apply(spark.range(2), mark=0)
