@@ -9,6 +9,7 @@ from stitchplan.extracts.supply import open_deliveries, supply_queue
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.functions.quantities import total, total_of
 from stitchplan.operators.admission import refused_in_turn
+from stitchplan.operators.exchanges import refused_after_exchanges
 from stitchplan.operators.groups import Groups
 from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.sources.schemas import SCHEMAS
@@ -36,14 +37,16 @@ def full_kit_release(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def best_order_mix(spark: SparkSession, source: Source) -> DataFrame:
+def best_order_mix(spark: SparkSession, source: Source, max_passes: int = 4) -> DataFrame:
     """The orders to supply in full so that stock and open purchases make as many pieces as can be.
 
     The exact answer is a multidimensional knapsack problem, out of reach at this size. Instead
     each material gets a price in pieces, which rises with how oversubscribed it is, and orders are
-    admitted by their ``scarcity_cost`` per piece. The ``selected`` orders always fit together, and
-    no further order fits beside them. One row per order that needs material; those that make no
-    pieces or wouldn't fit even alone have no cost.
+    admitted by their ``scarcity_cost`` per piece. Then, in up to ``max_passes``, refused orders
+    replace selected ones that together make fewer pieces.
+
+    The ``selected`` orders always fit together, and no further order fits beside them. One row per
+    order that needs material; those that make no pieces or wouldn't fit even alone have no cost.
     """
     erp = open_erp(spark, source).require(*SCHEMAS)
     claims = _claims(erp, _stock_and_purchases(erp), "make")
@@ -62,11 +65,16 @@ def best_order_mix(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(scarcity_cost="double(sum(CAST(price * share / make AS decimal(28,12))))"))
     )
     ranked = possible.join(costs, "claimant").selectExpr(
-        "*", "struct(scarcity_cost, -make, claimant) AS turn"
+        "claimant",
+        "resource",
+        "amount",
+        "capacity",
+        "make AS value",
+        "struct(scarcity_cost, -make, claimant) AS turn",
     )
     orders = claims.groupBy("claimant", "make").agg(*named(material_count="count(*)"))
     return (
-        _with_verdict(orders, refused_in_turn(stored(ranked)))
+        _with_verdict(orders, refused_after_exchanges(stored(ranked), max_passes))
         .join(costs, "claimant", "left")
         .selectExpr(
             "claimant AS serial_number",
