@@ -1,21 +1,30 @@
-"""The command line: plan a whole run, write one job's result, or list the jobs."""
+"""The command line: plan a run, export its reports, take a snapshot, or write one job's result."""
 
 import argparse
 import importlib
 import inspect
+import os
 import pkgutil
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from types import ModuleType
 
+from stitchplan.plans.database_run import run_from_live_tables
+from stitchplan.plans.report_export import export_reports
 from stitchplan.plans.run import Run
 from stitchplan.rules import Rules
 from stitchplan.session import build_session
+from stitchplan.sources.database import Database, open_database
 from stitchplan.sources.erp import Erp
-from stitchplan.sources.schemas import SourceError
+from stitchplan.sources.schemas import ALL_SCHEMAS, SCHEMAS, SourceError
+from stitchplan.sources.snapshot import open_snapshot, take_snapshot
 from stitchplan.streaming.feed import Feed
 
+# Credentials come from the environment, where other users' process listings don't show them.
+_CREDENTIALS = {"user": "STITCHPLAN_DB_USER", "password": "STITCHPLAN_DB_PASSWORD"}
+
 _JOB_PACKAGES = (
     "allocation audits catalog extracts inventory models planning plans purchasing reports"
     " sources streaming"
@@ -37,26 +46,67 @@ def jobs() -> dict[str, Callable]:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-        return 0
-    spark = build_session()
-    erp = Erp.from_folder(spark, options.source, options.rules)
     try:
-        if options.command == "run":
-            run = Run(spark, options.output, options.run_id)
-            print(f"Run folder: {run.folder}", flush=True)
-            run.complete(erp)
-        else:
-            job = jobs()[options.name]
-            job(spark, erp, **_own_folder(job, options.keep)).write.parquet(options.output)
+        options.command(options)
     except SourceError as error:
-        print(error, file=sys.stderr)
+        print(error, *getattr(error, "__notes__", ()), sep="\n", file=sys.stderr)
         return 1
     return 0
 
 
+def _run(options: argparse.Namespace) -> None:
+    with _source(options, *(table for table in SCHEMAS if table != "code_names")) as erp:
+        run = Run(erp.spark, options.output, options.run_id)
+        print(f"Run folder: {run.folder}", flush=True)
+        if options.jdbc:
+            run_from_live_tables(run, erp)
+        else:
+            run.complete(erp)
+
+
+def _export(options: argparse.Namespace) -> None:
+    parent, _, run_id = options.run.rstrip("/").rpartition("/")
+    export_reports(Run(build_session(), parent or ".", run_id), options.output)
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    with _source(options) as erp:
+        take_snapshot(erp, options.output)
+
+
+def _job(options: argparse.Namespace) -> None:
+    job = jobs()[options.name]
+    with _source(options) as erp:
+        job(erp.spark, erp, **_own_folder(job, options.keep)).write.parquet(options.output)
+
+
+def _list(options: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+
+
+@contextmanager
+def _source(options: argparse.Namespace, *needed: str) -> Iterator[Erp]:
+    """The ERP that the options name, with its code ids checked."""
+
+    def checked(erp: Erp) -> Erp:
+        erp.require(*needed)
+        return erp.with_code_lists() if options.code_lists else erp.require_unique_codes()
+
+    spark, rules = build_session(), options.rules
+    if options.jdbc:
+        login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        database = Database(options.jdbc, login, dict(options.table))
+        with database.explaining_failure("The job failed on the tables"):
+            yield checked(open_database(spark, database, rules))
+    elif options.snapshot:
+        yield open_snapshot(spark, options.snapshot, rules.as_of.date())
+    elif options.catalog:
+        yield checked(Erp.from_catalog(spark, options.catalog, rules))
+    else:
+        yield checked(Erp.from_folder(spark, options.source, rules))
+
+
 def _job_modules() -> Iterator[ModuleType]:
     for name in _JOB_PACKAGES:
         package = importlib.import_module(f"stitchplan.{name}")
@@ -77,11 +127,37 @@ def _rules_as_of(text: str) -> Rules:
         raise argparse.ArgumentTypeError(error) from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder of <table>.parquet")
-    shared.add_argument("--output", required=True, help="folder to write to")
-    shared.add_argument(
+def _table_name(text: str) -> tuple[str, str]:
+    table, _, relation = text.partition("=")
+    if table not in ALL_SCHEMAS or not relation:
+        raise argparse.ArgumentTypeError(f"expected TABLE=NAME for one of {', '.join(ALL_SCHEMAS)}")
+    return table, relation
+
+
+def _source_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", metavar="FOLDER", help="folder of <table>.parquet")
+    source.add_argument("--catalog", metavar="DATABASE", help="database in Spark's catalog")
+    source.add_argument(
+        "--snapshot", metavar="FOLDER", help="the as-of day's snapshot there, with its own rules"
+    )
+    source.add_argument(
+        "--jdbc", metavar="URL", help=f"the live database; see {', '.join(_CREDENTIALS.values())}"
+    )
+    parser.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_name,
+        metavar="TABLE=NAME",
+        help="what the live database calls a table; may be repeated",
+    )
+    parser.add_argument(
+        "--code-lists", action="store_true", help="read five tables <kind>_codes, not code_names"
+    )
+    parser.add_argument("--output", required=True, help="folder to write to")
+    parser.add_argument(
         "--as-of",
         required=True,
         type=_rules_as_of,
@@ -89,16 +165,30 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TIME",
         help="when the tables were copied, such as 2024-10-01T12:00",
     )
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stitchplan", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", parents=[shared], help="plan a whole run")
+    commands, source = parser.add_subparsers(required=True), _source_options()
+
+    def command(name: str, function: Callable, purpose: str, *parents) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, parents=parents, help=purpose)
+        options.set_defaults(command=function)
+        return options
+
+    run = command("run", _run, "plan a whole run", source)
     run.add_argument("--run-id", help="a name for the run, or that of a stopped run to finish")
-    job = commands.add_parser("job", parents=[shared], help="write one job's result as Parquet")
+    export = command("export", _export, "write a finished run's reports as CSV")
+    export.add_argument("--run", required=True, metavar="FOLDER", help="the run's folder")
+    export.add_argument("--output", required=True, help="new folder to write to")
+    command("snapshot", _snapshot, "copy the tables once, under the as-of day", source)
+    job = command("job", _job, "write one job's result as Parquet", source)
     job.add_argument("name", choices=jobs(), metavar="NAME")
     job.add_argument(
         "--keep",
         metavar="FOLDER",
         help="where the job keeps files of its own: an export, a snapshot, a stream's progress",
     )
-    commands.add_parser("list", help="list the jobs")
+    command("list", _list, "list the jobs")
     return parser

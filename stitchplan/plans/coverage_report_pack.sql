@@ -1,20 +1,2 @@
 -- The non-zero cells of the seven reports.
-WITH cells (report, row_label, column_label, quantity) AS (
-    SELECT 'shortage_by_customer', * FROM shortage_by_customer
-    UNION ALL
-    SELECT 'shortage_by_part_number', * FROM shortage_by_part_number
-    UNION ALL
-    SELECT 'shortage_aging', bucket, 'Pending', quantity FROM shortage_aging
-    UNION ALL
-    SELECT 'transfer_by_subcategory', * FROM transfer_by_subcategory
-    UNION ALL
-    SELECT 'late_supply_by_vendor', * FROM late_supply_by_vendor
-    UNION ALL
-    SELECT 'ontime_supply_by_category', * FROM ontime_supply_by_category
-    UNION ALL
-    SELECT 'weekly_coverage_trend', year_week || ' ' || category,
-           unnest(['On Hand', 'On Track', 'Late', 'Material Needed', 'Pending']),
-           unnest([on_hand, on_track, late, material_needed, pending])
-    FROM weekly_coverage_trend
-)
-SELECT * FROM cells WHERE quantity <> 0
+SELECT * FROM report_cells WHERE quantity <> 0
