@@ -19,17 +19,19 @@ from stitchplan.sources.schemas import SCHEMAS
 
 _BY_PERIOD = "PARTITION BY raw_material_id ORDER BY period"
 
+# What can be taken from a period on without making any balance negative.
+LOWEST_AHEAD = f"min(balance) OVER ({_BY_PERIOD} DESC ROWS UNBOUNDED PRECEDING)"
+
 
 def available_to_promise(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly balance, and how much of it can be promised without hurting later orders."""
-    lowest_ahead = f"min(balance) OVER ({_BY_PERIOD} DESC ROWS UNBOUNDED PRECEDING)"
-    return _balances(open_erp(spark, source), week_start).selectExpr(
+    return balances(open_erp(spark, source), week_start).selectExpr(
         "raw_material_id",
         "period AS week_start",
         "inflow",
         "outflow",
         "balance",
-        f"greatest({lowest_ahead}, 0) AS promisable",
+        f"greatest({LOWEST_AHEAD}, 0) AS promisable",
     )
 
 
@@ -39,7 +41,7 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
         count_if(balance >= 0) OVER ({_BY_PERIOD} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     """
     return (
-        _balances(open_erp(spark, source), day)
+        balances(open_erp(spark, source), day)
         .selectExpr("*", f"{good_days_before} AS spell")
         .groupBy("raw_material_id", "spell")
         .agg(
@@ -55,8 +57,11 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _balances(erp: Erp, period_of: Callable[[str], str]) -> DataFrame:
-    """Stock and everything overdue count on the as-of day; undated movements are left out."""
+def balances(erp: Erp, period_of: Callable[[str], str]) -> DataFrame:
+    """Each material's ``balance`` at the end of every ``period`` in which it moves.
+
+    Stock and everything overdue count on the as-of day; undated movements are left out.
+    """
     erp.require(*SCHEMAS)
     as_of = literal(erp.rules.as_of)
     movements = stacked(

@@ -1,6 +1,11 @@
 from collections import Counter, defaultdict
 
+import pytest
+
+from stitchplan.inventory.bins import overcommitted_stock
+from stitchplan.inventory.holding import safety_stock_levels, stock_age_valuation
 from stitchplan.inventory.rebalancing import stock_rebalancing
+from tests.support.tables import A, SmallErp
 
 
 def test_rebalancing_moves_the_least_in_few_moves(spark, messy, duck):
@@ -28,3 +33,49 @@ def test_rebalancing_moves_the_least_in_few_moves(spark, messy, duck):
         assert plan.moved == sent.total() == min(plan.surplus, plan.deficit)
         assert sent <= surplus and received <= deficit
         assert len({move[:2] for move in plan.moves}) == len(plan.moves) < len(surplus + deficit)
+
+
+def test_empty_equal_and_uncounted_bins_can_be_overcommitted(spark, tmp_path):
+    erp = SmallErp()
+    material, released, forecast = erp.material(), erp.order(), erp.order(status_id=20)
+    bookings = [(0, released), (0, released), (None, released), (9, forecast), (50, released)]
+    for on_hand, order in bookings:
+        place = erp.bin(material, A, on_hand)
+        erp.line(order, material, 50, stock_location_id=place, quantity_withdrawn=0)
+    rows = sorted(overcommitted_stock(spark, erp.write(tmp_path)).collect())
+    assert [(r.stock_location_id, r.excess, r.cause, r.counter_missing) for r in rows] == [
+        (1, 50, "released", False),
+        (2, 50, "released", False),
+        (3, 50, "released", True),
+        (4, 41, "forecast", False),
+    ]
+
+
+def test_stock_consists_of_the_newest_receipts(spark, tmp_path):
+    erp = SmallErp()
+    boxed, loose = erp.material(conversion_factor=10), erp.material()
+    for material, stock, price in [(boxed, 45, 20), (loose, 9, 0)]:
+        erp.bin(material, A, stock)
+        detail = erp.purchase(material, "X", 9)
+        erp.tables["purchase_details"][-1]["unit_price"] = price
+        for moment, quantity in [("09-01", 3), ("08-31", 2), ("01-05", 1), ("10-02", 7), (None, 7)]:
+            erp.receipt(detail, moment, quantity)
+    assert sorted(stock_age_valuation(spark, erp.write(tmp_path)).collect()) == [
+        (boxed, "0-30", 30, 0, 60.0),
+        (boxed, "31-90", 15, 0, 30.0),
+        (loose, "0-30", 3, 3, 0.0),
+        (loose, "181+", 1, 1, 0.0),
+        (loose, "31-90", 2, 2, 0.0),
+        (loose, "Unknown", 3, 3, 0.0),
+    ]
+
+
+def test_safety_stock_counts_empty_weeks_and_the_spread_of_lead_times(spark, tmp_path):
+    erp = SmallErp()
+    material = erp.material()
+    for day in ("09-14", "09-15", "09-29"):
+        erp.line(erp.order(A, day), material, 20)
+    for first_goods in ("08-08", "08-22"):
+        erp.receipt(erp.purchase(material, "X", 1), first_goods, 1)
+    (row,) = safety_stock_levels(spark, erp.write(tmp_path), weeks=2, service_factor=1).collect()
+    assert row[1:] == pytest.approx((10, 10, 14, 7, 300**0.5, 20 + 300**0.5))

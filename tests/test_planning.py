@@ -1,15 +1,20 @@
+import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
 
 from stitchplan.planning.clusters import shortage_clusters
+from stitchplan.planning.delay_risk import order_delay_risk
 from stitchplan.planning.kits import best_order_mix, full_kit_release
 from stitchplan.planning.rescheduling import order_rescheduling
 from stitchplan.planning.scenarios import forecast_release_impact, scenario_comparison
 from tests.support import by_hand
 from tests.support.duck import Duck, tuples
-from tests.support.tables import A, SmallErp, on
+from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
+from tests.support.tables import AS_OF, A, SmallErp, on
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +59,9 @@ def test_scenarios(spark, messy, duck, extracts):
     for key, entries in groups.items():
         orders, needed, left = zip(*entries, strict=True)
         expected[*key, len(orders), len(set(orders)), sum(needed), sum(left)] += 1
-    assert tuples(scenario_comparison(spark, messy)) == expected
+    for settings in ({}, AS_ON_A_CLUSTER):
+        with changed_settings(spark, settings):
+            assert tuples(scenario_comparison(spark, messy)) == expected
 
 
 def test_forecast_release_impact(spark, messy, extracts):
@@ -89,11 +96,10 @@ def test_an_order_moves_again_for_the_supply_that_another_gave_up(spark, tmp_pat
     ]
 
 
-def test_rescheduling_of_the_sample_orders(spark, data_dir):
-    folder = data_dir / "sf0.01"
+def rescheduled_by_hand(folder, passes: int) -> Counter:
     lines, stock, supply = by_hand.extracts(Duck(folder))
     dates = {line["serial_number"]: [line["prd"]] for line in lines}
-    for _ in range(5):
+    for _ in range(passes):
         current = [line | {"prd": dates[line["serial_number"]][-1]} for line in lines]
         waits = defaultdict(list)
         for (order, _, _), outcome in by_hand.play(current, stock, supply).items():
@@ -101,9 +107,19 @@ def test_rescheduling_of_the_sample_orders(spark, data_dir):
                 waits[order].append(outcome.eta)
         for order, etas in waits.items():
             dates[order].append(max(etas))
-    expected = [(order, d[0], d[-1], len(d) - 1) for order, d in dates.items() if len(d) > 1]
+    return Counter((order, d[0], d[-1], len(d) - 1) for order, d in dates.items() if len(d) > 1)
+
+
+def test_rescheduling_of_the_sample_orders(spark, data_dir):
+    expected = rescheduled_by_hand(data_dir / "sf0.01", passes=5)
     assert max(moves for *_, moves in expected) > 1
-    assert tuples(order_rescheduling(spark, folder)) == Counter(expected)
+    assert tuples(order_rescheduling(spark, data_dir / "sf0.01")) == expected
+
+
+def test_rescheduling_on_the_paths_for_large_data(spark, messy):
+    with changed_settings(spark, AS_ON_A_CLUSTER):
+        moved = tuples(order_rescheduling(spark, messy, max_passes=2))
+    assert moved and moved == rescheduled_by_hand(messy, passes=2)
 
 
 def test_shortage_clusters(spark, tmp_path):
@@ -160,3 +176,89 @@ def test_the_order_mix_prefers_two_frugal_orders_to_one_larger(spark, tmp_path):
         erp.line(erp.order(quantity_ordered=pieces), material, need)
     mix = best_order_mix(spark, erp.write(tmp_path))
     assert {row.serial_number for row in mix.where("selected").collect()} == {2, 3}
+
+
+def test_a_large_order_replaces_a_small_one_that_was_in_its_way(spark, tmp_path):
+    erp = SmallErp()
+    material = erp.material()
+    erp.bin(material, A, 100)
+    for pieces, need in [(2, 1), (100, 100)]:
+        erp.line(erp.order(quantity_ordered=pieces), material, need)
+    mix = best_order_mix(spark, erp.write(tmp_path))
+    assert [row.pieces for row in mix.where("selected").collect()] == [100]
+
+
+def test_the_order_mix_comes_close_to_brute_force_in_any_row_order(spark, tmp_path):
+    """Forty unrelated cases of eight orders on three materials each."""
+    rng, erp, cases = random.Random(0), SmallErp(), []
+    for _ in range(40):
+        stock, orders = Counter({erp.material(): rng.randint(20, 60) for _ in range(3)}), {}
+        for material, on_hand in stock.items():
+            erp.bin(material, A, on_hand)
+        for _ in range(8):
+            pieces = rng.randint(1, 100)
+            needs = Counter({key: rng.randint(1, 30) for key in rng.sample(list(stock), 2)})
+            orders[order := erp.order(quantity_ordered=pieces)] = pieces, needs
+            for material, need in needs.items():
+                erp.line(order, material, need)
+        cases.append((stock, orders))
+
+    def selection(folder) -> set[int]:
+        mix = best_order_mix(spark, erp.write(folder))
+        return {row.serial_number for row in mix.where("selected").collect()}
+
+    def made(chosen, stock) -> int:
+        fits = sum((needs for _, needs in chosen), Counter()) <= stock
+        return sum(pieces for pieces, _ in chosen) if fits else -1
+
+    selected, shares = selection(tmp_path / "first"), []
+    for stock, orders in cases:
+        subsets = (chosen for size in range(9) for chosen in combinations(orders.values(), size))
+        best = max(made(chosen, stock) for chosen in subsets)
+        shares.append(made([orders[key] for key in selected & orders.keys()], stock) / best)
+    assert min(shares) >= 0.75 and sum(shares) / len(shares) >= 0.97
+    for rows in erp.tables.values():
+        rng.shuffle(rows)
+    assert selection(tmp_path / "shuffled") == selected
+
+
+def exact_line_chances(duck, lines) -> dict[int, list[tuple[int, float]]]:
+    """For each coming order, its lines' materials and chances, from every sum that can come."""
+    today, delays, deliveries = AS_OF.date(), defaultdict(list), defaultdict(list)
+    for row in duck.records("delivery_punctuality"):
+        if row["days_late"] is not None:
+            delays[row["vendor_id"]].append(timedelta(row["days_late"]))
+    purchases = "purchase_details NATURAL JOIN purchase_orders"
+    vendor_of = dict(duck.query(f"SELECT purchase_detail_id, vendor_id FROM {purchases}"))
+    for row in duck.records("open_supply"):
+        if row["delivery"] > 0 and row["eta"]:
+            eta, past = row["eta"].date(), delays[vendor_of[row["purchase_detail_id"]]]
+            days = [eta + delay for delay in past if eta + delay >= today] or [eta]
+            deliveries[row["raw_material_id"]].append((row["delivery"], days))
+    stock, chances = stock_by_material(duck), defaultdict(list)
+    need_days = {line["serial_number"]: (line["prd"] or datetime.min).date() for line in lines}
+    for line in duck.records("stock_cover"):
+        order, material = line["serial_number"], line["raw_material_id"]
+        if need_days[order] >= today:
+            demand = line["demand_before"] + line["pending"]
+            lacking = Counter({max(demand - stock[material], 0): 1})
+            for quantity, days in deliveries[material]:
+                comes = sum(today <= day <= need_days[order] for day in days) / len(days)
+                before, lacking = lacking, Counter()
+                for amount, chance in (+before).items():
+                    lacking[amount] += chance * (1 - comes)
+                    lacking[max(amount - quantity, 0)] += chance * comes
+            chances[order].append((material, lacking[0] if any(+lacking) else 1))
+    return chances
+
+
+def test_delay_risks_are_close_to_the_exact_chances(spark, messy, duck, extracts, small_tasks):
+    chances, rows = exact_line_chances(duck, extracts[0]), order_delay_risk(spark, messy).collect()
+    assert sorted(row.serial_number for row in rows) == sorted(chances)
+    assert sum(0.05 < row.order_chance < 0.95 for row in rows) >= 3
+    for order, line_count, *estimates in rows:
+        lines = sorted(chances[order], reverse=True)
+        exact = math.prod(dict(lines).values()), sum(chance for _, chance in lines) / len(lines)
+        assert line_count == len(lines)
+        for estimate, chance in zip(estimates, exact, strict=True):
+            assert abs(estimate - chance) <= (0 if chance in (0, 1) else 0.04)
