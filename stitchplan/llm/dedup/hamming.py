@@ -4,6 +4,9 @@ Fingerprints that differ in at most r bits agree on k of any r + k disjoint bit
 and Das Sarma, 2007), so Spark brings together those that agree under a mask of k ranges. A task
 stores their bits as planes, one word for the same bit of 64 fingerprints. It adds up 64 distances
 at once in carry-save counters, and gives up a block as soon as all 64 exceed the radius.
+
+A crowded bucket is never compared as a whole. The same argument splits it again, on the bits in
+which its members differ, until every bucket is small.
 """
 
 import math
@@ -14,50 +17,50 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stitchplan.functions.expressions import named
+from stitchplan.functions.expressions import named, stacked
 from stitchplan.llm.dedup.linking import Forest
 from stitchplan.session import ship_with_tasks
 from stitchplan.storage.scratch import staged
 
 ship_with_tasks(__name__)
 
-TILE_ROWS = 32_768
+BUCKET_ROWS = 16_384
+LARGEST_RADIUS = 14
 
 _BITS = _LANES = 64
 _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_PER_STEP = 8
 _PROBES_AT_ONCE = 16_384
-_BUCKET_ROWS = 256
+_CELL_ROWS = 4096
+_CHANCE_ROWS = 256
 _MOST_MASKS = 128
 
 
-def hamming_forest(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def hamming_forest(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the fingerprints that links within the radius do.
 
     Args:
         prints: Distinct bigint values of ``fingerprint``, cheap to read again.
-        tile_rows: About the most fingerprints that are compared in one call. A larger cell is cut
-            into parts, and every two parts meet in a tile of their own.
+        bucket_rows: The size above which a bucket is split. It has no effect on what is connected.
     """
-    if not 0 <= radius < _BITS:
-        raise ValueError(f"The radius must be from 0 to {_BITS - 1}")
+    if not 0 <= radius <= LARGEST_RADIUS:
+        raise ValueError(f"The radius must be from 0 to {LARGEST_RADIUS}")
     count = prints.count()
-    masks = ", ".join(f"{mask}L" for mask in _masks(radius, count))
-    cells = prints.selectExpr("fingerprint", f"explode(array({masks})) AS mask").selectExpr(
-        "*", f"pmod(xxhash64(fingerprint & mask), {8 * count // tile_rows + 1}) AS cell"
-    )
-    crowded = cells.groupBy("mask", "cell").agg(*named(parts=f"ceil(2 * count(*) / {tile_rows})"))
-    tiles = (
-        cells.join(staged(crowded.where("parts > 2")), ["mask", "cell"], "left")
-        .fillna({"parts": 1})
-        .selectExpr("*", "pmod(xxhash64(cell, fingerprint), parts) AS part")
-        .selectExpr("*", "explode(sequence(0L, parts - 1)) AS other")
-        .where("other <> part OR parts = 1")
-        .selectExpr("*", "least(part, other) * parts + greatest(part, other) AS tile")
-        .select("mask", "cell", "tile", "fingerprint")
-    )
-    return tiles.groupBy("mask", "cell", "tile").applyInArrow(
-        lambda tile: _tile_forest(tile, radius), "a bigint, b bigint"
+    masks = _masks(radius, count)
+    listed = ", ".join(f"{mask}L" for mask in masks)
+    entries = _bucketed(prints.selectExpr("fingerprint", f"explode(array({listed})) AS mask"))
+    settled, total = [], count * len(masks)
+    while not (finer := _finer_masks(entries, radius, max(bucket_rows, 2**radius))).isEmpty():
+        settled.append(entries.join(finer, ["mask", "bucket"], "anti"))
+        split = entries.join(finer, ["mask", "bucket"]).selectExpr("fingerprint", "finer AS mask")
+        entries = _bucketed(staged(split.distinct()))
+        total += entries.count()
+    return (
+        stacked(*settled, entries)
+        .selectExpr("fingerprint", "xxhash64(mask, bucket) AS key")
+        .selectExpr("*", f"pmod(key, {total // _CELL_ROWS + 1}) AS cell")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: _cell_forest(cell, radius), "a bigint, b bigint")
     )
 
 
@@ -97,7 +100,7 @@ def _masks(radius: int, count: int) -> list[int]:
     """As few masks as keep chance buckets small. Which links are found doesn't depend on it."""
     agreeing = 1
     while (
-        count >> (_BITS * agreeing // (radius + agreeing)) > _BUCKET_ROWS
+        count >> (_BITS * agreeing // (radius + agreeing)) > _CHANCE_ROWS
         and math.comb(radius + agreeing + 1, radius) <= _MOST_MASKS
     ):
         agreeing += 1
@@ -106,11 +109,29 @@ def _masks(radius: int, count: int) -> list[int]:
     return np.array(list(map(sum, combinations(ranges, agreeing))), "u8").view("i8").tolist()
 
 
-def _tile_forest(tile: pa.Table, radius: int) -> pa.Table:
-    prints, mask = tile["fingerprint"].to_numpy(), tile["mask"][0].as_py()
-    prints = prints[np.argsort(prints & mask)]
+def _bucketed(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("*", "fingerprint & mask AS bucket")
+
+
+def _finer_masks(entries: DataFrame, radius: int, limit: int) -> DataFrame:
+    """For each crowded bucket, radius + 1 masks among which its varying bits are dealt out."""
+    bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> (varying & bit) <> 0)"
+    dealt = f"filter({bits}, (bit, number) -> number % {radius + 1} = hand)"
+    return staged(
+        entries.groupBy("mask", "bucket")
+        .agg(*named(members="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))
+        .where(f"members > {limit}")
+        .selectExpr("*", f"explode(sequence(0, {radius})) AS hand")
+        .selectExpr("mask", "bucket", f"aggregate({dealt}, ~varying, (a, b) -> a | b) AS finer")
+    )
+
+
+def _cell_forest(cell: pa.Table, radius: int) -> pa.Table:
+    """Many buckets share a cell, so that their comparisons fill the same arrays."""
+    cell = cell.sort_by("key")
+    prints = cell["fingerprint"].to_numpy()
     planes, forest = bit_planes(prints.view("u8")), Forest(len(prints))
-    for rows, blocks in _blocks_to_probe(prints & mask):
+    for rows, blocks in _blocks_to_probe(cell["key"].to_numpy()):
         hits, lanes = lanes_within(planes, prints.view("u8")[rows], blocks, radius)
         forest.link(rows[hits], np.minimum(blocks[hits] * _LANES + lanes, len(prints) - 1))
     linked = forest.roots != np.arange(len(prints))

@@ -69,16 +69,32 @@ def test_any_three_differing_bits_spare_some_mask(count):
         assert any(mask & difference == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("tile_rows", [50, 10_000])
-def test_crowded_buckets_lose_no_link(spark, tile_rows):
+@pytest.mark.parametrize("bucket_rows", [12, 10_000])
+def test_crowded_buckets_lose_no_link(spark, bucket_rows):
     prints = wandering_prints(700, 5)
     signed = np.array(prints, "u8").view("i8").tolist()
-    edges = hamming_forest(table(spark, zip(signed), "fingerprint bigint"), 3, tile_rows)
+    edges = hamming_forest(table(spark, zip(signed), "fingerprint bigint"), 3, bucket_rows)
     found = smallest_reachable(prints, [(a % 2**64, b % 2**64) for a, b in tuples(edges)])
     assert found == groups_of(prints, 3)
     assert 50 < len(set(found.values())) < 500
 
 
+def test_a_bucket_with_a_third_of_all_fingerprints_is_split(spark, monkeypatch):
+    levels, bucketed = [], hamming._bucketed
+
+    def recorded(entries):
+        levels.append(bucketed(entries))
+        return levels[-1]
+
+    monkeypatch.setattr(hamming, "_bucketed", recorded)
+    twins = "IF(id div 2 % 3 = 0, shiftleft(xxhash64(id div 2), 16), xxhash64(id div 2)) ^ (id % 2)"
+    prints = spark.range(60_000).selectExpr(f"{twins} AS fingerprint")
+    edges = hamming_forest(prints, 3, bucket_rows=100).where("a <> b")
+    assert edges.selectExpr("a | 1").distinct().count() == 30_000
+    assert edges.where("a ^ b <> 1").isEmpty()
+    assert [level.count() for level in levels] == pytest.approx([4 * 60_000, 4 * 20_000], abs=50)
+
+
 def test_groups_of_odd_rows_and_near_copies(spark, small_tasks):
     edited = [f"{prose(20, 300)} {prose(n, n % 25)}" for n in range(150)]
     rows = odd_documents() + list(enumerate(edited, start=100))
