@@ -50,8 +50,8 @@ class Comparison:
             for start, stop in pairwise([0, *stops])
         ]
 
-    def links(self, rows: range, columns: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Block by block, the pairs of a row and a higher column that reach the threshold."""
+    def links(self, rows: range, columns: range) -> Iterator[tuple[np.ndarray, ...]]:
+        """Block by block: some rows, some columns, and which row links with which higher column."""
         for row_block in _blocks(rows):
             for column_block in _blocks(columns):
                 if row_block[0] < column_block[-1]:
@@ -70,8 +70,7 @@ class Comparison:
             hopeful, products = hopeful[live], products[live]
         norms = np.sqrt(np.outer(self._squares[rows], self._squares[columns]))
         cosines = self._values[rows] @ self._values[columns].T / norms
-        left, right = np.nonzero(hopeful & (cosines >= self._threshold))
-        yield rows[left], columns[right]
+        yield rows, columns, hopeful & (cosines >= self._threshold)
 
 
 def _blocks(numbers: range) -> Iterator[np.ndarray]:

@@ -2,8 +2,8 @@
 
 Equal vectors become one weighted point. A label's points are sorted by their leading principal
 coordinates and cut into tiles of bounded size. Two tiles meet in a task only if their bounding
-boxes are close enough to hold a link. The task returns a count and at most one edge for each
-point, never the pairs.
+boxes are close enough to hold a link, and only the points near the other's box travel there. The
+task returns a count and at most one edge for each point, never the pairs.
 
 How many tiles are spared depends on the data. If a label's variance is spread evenly over many
 dimensions, most of its tiles meet, and only the bounds in :mod:`.cosine` save work.
@@ -76,6 +76,7 @@ def find_similar_vectors(
     tiles = _tiles(points, axes, reach, tile_values)
     found = staged(
         tiles.join(_meetings(tiles, reach), ["block", "tile"])
+        .where(_within_reach(("leading", "leading"), ("other.low", "other.high"), reach))
         .select("block", "first", "second", "tile", "place", "node", "weight", "vector")
         .groupBy("block", "first", "second")
         .applyInArrow(
@@ -145,7 +146,7 @@ def _tiles(points: DataFrame, axes: PerWorker, reach: float, tile_values: int) -
 
 
 def _meetings(tiles: DataFrame, reach: float) -> DataFrame:
-    """For each tile, the pairs ``first <= second`` of nearby tiles in which it takes part."""
+    """For each tile, its pairs ``first <= second`` of nearby tiles, and the ``other`` box."""
 
     def corner(extreme: str) -> str:
         return f"array({', '.join(f'{extreme}(leading[{axis}])' for axis in range(_BOX_AXES))})"
@@ -156,32 +157,43 @@ def _meetings(tiles: DataFrame, reach: float) -> DataFrame:
 
     corners = named(low=corner("min"), high=corner("max"))
     boxes = staged(tiles.groupBy("block", "tile").agg(*corners))
-    gaps = (
-        f"pow(greatest(a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}], 0), 2)"
-        for axis in range(_BOX_AXES)
-    )
-    firsts = boxes.selectExpr("block", slabs(0), "tile AS first", "struct(low, high) AS a")
-    seconds = boxes.selectExpr("block", slabs(reach), "tile AS second", "struct(low, high) AS b")
+    box = "struct(low, high)"
+    firsts = boxes.selectExpr("block", slabs(0), "tile AS first", f"{box} AS a")
+    seconds = boxes.selectExpr("block", slabs(reach), "tile AS second", f"{box} AS b")
+    sides = "array_distinct(array((first AS tile, b AS other), (second AS tile, a AS other)))"
     return (
         firsts.join(seconds.where("second > 0"), ["block", "slab"])
-        .where(f"first < second AND {' + '.join(gaps)} <= {reach**2}")
-        .select("block", "first", "second")
+        .where("first < second")
+        .where(_within_reach(("a.low", "a.high"), ("b.low", "b.high"), reach))
+        .select("block", "first", "second", "a", "b")
         .distinct()
-        .union(boxes.select("block", "tile", "tile"))
-        .selectExpr("*", "explode(array_distinct(array(first, second))) AS tile")
+        .union(boxes.selectExpr("block", "tile", "tile", box, box))
+        .selectExpr("block", "first", "second", f"inline({sides})")
     )
 
 
+def _within_reach(one: tuple[str, str], other: tuple[str, str], reach: float) -> str:
+    """Whether two boxes, each given by its low and its high corner, are at most so far apart."""
+    gaps = (
+        f"greatest({one[0]}[{axis}] - {other[1]}[{axis}], {other[0]}[{axis}] - {one[1]}[{axis}], 0)"
+        for axis in range(_BOX_AXES)
+    )
+    return f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= {reach**2}"
+
+
 def _compare(meeting: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     """For each linked point of one or two tiles: the rows it links with, and its tree's root."""
     meeting = meeting.sort_by("place")
     tiles, nodes, weights = (meeting[name].to_numpy() for name in ("tile", "node", "weight"))
-    first = range(np.searchsorted(tiles, tiles[0], side="right"))
-    second = range(np.searchsorted(tiles, tiles[-1]), len(tiles))
+    first, second = (
+        range(*np.searchsorted(tiles, [tile, tile + 1]))
+        for tile in (meeting["first"][0].as_py(), meeting["second"][0].as_py())
+    )
     comparison = Comparison(meeting["vector"].combine_chunks(), axes, threshold)
     links, forest = np.zeros(len(nodes), "i8"), Forest(len(nodes))
-    for left, right in comparison.links(first, second):
-        np.add.at(links, left, weights[right])
-        np.add.at(links, right, weights[left])
-        forest.link(left, right)
+    for rows, columns, linked in comparison.links(first, second):
+        links[rows] += linked @ weights[columns]
+        links[columns] += weights[rows] @ linked
+        left, right = np.nonzero(linked & (forest.roots[rows, None] != forest.roots[columns]))
+        forest.link(rows[left], columns[right])
     return pa.table({"node": nodes, "root": nodes[forest.roots], "links": links}).filter(links > 0)

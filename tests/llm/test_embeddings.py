@@ -40,9 +40,11 @@ def test_stopping_early_loses_no_pair(dimensions, threshold):
     vectors = clustered(700, dimensions)
     axes = np.linalg.svd(vectors).Vh.T
     comparison = Comparison(pa.array(vectors.tolist()), axes, threshold)
-    found = np.hstack(list(comparison.links(range(700), range(700)))).T
+    found = np.zeros((700, 700), int)
+    for rows, columns, linked in comparison.links(range(700), range(700)):
+        found[np.ix_(rows, columns)] += linked
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert sorted(found.tolist()) == np.argwhere(np.triu(units @ units.T >= threshold, 1)).tolist()
+    assert np.array_equal(found, np.triu(units @ units.T >= threshold, 1))
 
 
 def test_the_first_axis_has_the_most_variance(spark):
