@@ -5,7 +5,7 @@ probe the sorted keys of the pieces, and then all rows advance through the latti
 vectorised maximum for each position, whose place is kept as the backpointer.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -57,7 +57,7 @@ class Segmenter:
             starts, rows = bounds[:-1][lengths == length], _CHARACTERS_AT_ONCE // length + 1
             for first in range(0, len(starts), rows):
                 places = starts[first : first + rows, None] + np.arange(length)
-                pieces[places] = self._best_paths(self._lattice(characters[places]))
+                pieces[places] = self._best_paths(characters[places])
         return pieces
 
     def _lattice(self, words: np.ndarray) -> np.ndarray:
@@ -66,11 +66,11 @@ class Segmenter:
         A substring grows only while it starts some piece. The shorter substring is known to have
         matched, so an equal hash and an equal last character prove that this one does.
         """
-        count, length = words.shape
+        (count, length), text = words.shape, words.ravel()
         lattice = np.full((count * length, min(length, self._longest)), NO_PIECE, "i4")
         ends, hashes = np.arange(count * length), np.ones(count * length, "u8")
         for size in range(1, lattice.shape[1] + 1):
-            characters = words.ravel()[ends]
+            characters = text[ends]
             hashes = hashes * _BASE + characters
             found = np.searchsorted(self._keys[:-1], hashes)
             matches = (self._keys[found] == hashes) & (self._last_characters[found] == characters)
@@ -80,14 +80,21 @@ class Segmenter:
         lattice[lattice[:, -1] == NO_PIECE, -1] = self._unknown
         return lattice.reshape(count, length, -1)
 
-    def _best_paths(self, lattice: np.ndarray) -> np.ndarray:
-        count, length, longest = lattice.shape
+    def _endings(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """The lattice character by character. For a very long word it is made in stretches."""
+        for start in range(0, words.shape[1], _CHARACTERS_AT_ONCE):
+            lead = min(start, self._longest)
+            lattice = self._lattice(words[:, start - lead : start + _CHARACTERS_AT_ONCE])
+            yield from lattice.swapaxes(0, 1)[lead:]
+
+    def _best_paths(self, words: np.ndarray) -> np.ndarray:
+        count, length = words.shape
         rows, best = np.arange(count), np.zeros((count, length + 1))
         last_piece = np.full((count, length + 1), self._unknown, "i4")
         backpointer = np.zeros((count, length + 1), "i4")
-        for end in range(1, length + 1):
-            first = max(end - longest, 0)
-            pieces = lattice[:, end - 1, first - end :]
+        for end, endings in enumerate(self._endings(words), start=1):
+            first = max(end - self._longest, 0)
+            pieces = endings[:, first - end :]
             totals = best[:, first:end] + self._scores[pieces]
             if self._may_follow:
                 self._forbid(totals, last_piece[:, first:end], pieces)

@@ -49,7 +49,8 @@ def test_ids_and_texts_equal_those_of_the_library(change, texts):
     assert own.decode(ids) == [library.decode(row) if row else "" for row in ids.to_pylist()]
 
 
-def test_long_runs_without_a_seam():
+def test_long_runs_without_a_seam(monkeypatch):
+    monkeypatch.setattr("stitchplan.llm.tokens.viterbi._CHARACTERS_AT_ONCE", 1000)
     own, library = both_models(None)
     texts = [character * length for character in "a -" for length in (*range(40), 3001)]
     assert own.encode(texts).to_pylist() == library.encode(texts)
