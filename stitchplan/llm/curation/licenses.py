@@ -4,7 +4,7 @@ Passages that speak of licensing are compared with templates by the cosine of sp
 over words and word pairs. A file without a license of its own inherits that of the nearest
 directory with a license file.
 
-Texts are read once and never shuffled. Only the passages move on, and each distinct one is scored
+Texts are read once. Only their passages with a legal word move on, and each distinct one is scored
 once, however many files repeat it. Terms are weighted by how rare they are among the templates, so
 a file's license never depends on unrelated files.
 """

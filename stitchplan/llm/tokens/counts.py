@@ -28,7 +28,8 @@ def count_tokens(
     """For each row: ``doc_id``, ``n_bytes``, ``n_tokens``, and whether the count was ``cached``.
 
     Only texts that the cache lacks are encoded, each once, and their counts are added to it.
-    Copies are merged before the shuffle, so a huge group of them doesn't crowd a task.
+    Copies are merged before the shuffle, so a huge group of them doesn't crowd a task. If the
+    misses are few enough for Spark to broadcast, no other text is shuffled.
 
     A null text is empty and has no tokens. Texts count in full, special strings in them as the
     library treats them. Null ids and repeated rows are returned as they are, other columns are
@@ -54,18 +55,20 @@ def count_tokens(
         "*", f"{DIGEST} AS digest", f"CAST(octet_length({TEXT}) AS BIGINT) AS n_bytes"
     )
     wanted = staged(texts.drop("text"))
+    digests = wanted.select("digest").distinct()
     if not files.exists(spark, folder):
         wanted.selectExpr("digest", "0L AS n_tokens").limit(0).write.mode("append").parquet(folder)
     hits = staged(
         entries()
-        .join(wanted.select("digest").distinct(), "digest", "semi")
+        .join(digests, "digest", "semi")
         .groupBy("digest")
         .agg(*named(n_tokens="min(n_tokens)"))
     )
     counts = hits.selectExpr("*", "true AS cached")
-    if not wanted.join(hits, "digest", "anti").isEmpty():
+    missing = staged(digests.join(hits, "digest", "anti"))
+    if not missing.isEmpty():
         distinct = texts.select("digest", "text").dropDuplicates(["digest"])
-        misses = distinct.join(hits, "digest", "anti")
+        misses = distinct.join(missing, "digest", "semi")
         fresh = staged(derive(misses, "text", count, "n_tokens bigint"))
         fresh.write.mode("append").parquet(folder)
         counts = counts.union(fresh.selectExpr("*", "false"))
