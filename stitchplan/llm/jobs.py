@@ -14,10 +14,9 @@ from stitchplan.llm.curation.language import identify_language, learn_dictionari
 from stitchplan.llm.dedup.embeddings import find_similar_vectors
 from stitchplan.llm.dedup.exact import find_copies
 from stitchplan.llm.dedup.simhash import find_near_copies
-from stitchplan.llm.documents import DIGEST
 from stitchplan.llm.tokens.counts import count_tokens
 from stitchplan.llm.tokens.packing import cut_pieces, place_pieces
-from stitchplan.llm.tokens.sentence_pieces import decode_ids, encode_texts
+from stitchplan.llm.tokens.sentence_pieces import encode_checked
 from stitchplan.llm.web.capture_index import CaptureIndex
 from stitchplan.llm.web.main_text import extract_main_text
 from stitchplan.llm.web.warc import read_records, resolve_revisits, write_archives
@@ -98,10 +97,8 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    texts = _read(spark, folder, "documents").selectExpr("doc_id", f"{DIGEST} AS digest", "text")
-    return decode_ids(encode_texts(texts, model), model).selectExpr(
-        "doc_id", "ids", "CAST(size(ids) AS BIGINT) AS n_tokens", f"digest = {DIGEST} AS round_trip"
-    )
+    texts = _read(spark, folder, "documents").select("doc_id", "text")
+    return encode_checked(texts, model).selectExpr("*", "CAST(size(ids) AS BIGINT) AS n_tokens")
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

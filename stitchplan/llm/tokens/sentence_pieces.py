@@ -53,6 +53,21 @@ def encode_texts(
     )
 
 
+def encode_checked(rows: DataFrame, model_path: str | os.PathLike) -> DataFrame:
+    """Like :func:`encode_texts`, and tell as ``round_trip`` whether the ids decode to the text.
+
+    Both directions run in one Python worker, where two steps in a row would take two.
+    """
+    model = _on_workers(rows, model_path)
+
+    def there_and_back(column: pa.Array) -> tuple[pa.Array, list[bool]]:
+        texts = strings(column)
+        ids = model.get().encode(texts)
+        return ids, list(map(str.__eq__, texts, model.get().decode(ids)))
+
+    return derive(rows, "text", there_and_back, "ids array<int>, round_trip boolean")
+
+
 def decode_ids(
     rows: DataFrame, model_path: str | os.PathLike, source: str = "ids", target: str = "text"
 ) -> DataFrame:

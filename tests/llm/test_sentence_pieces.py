@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from stitchplan.llm.tokens.sentence_pieces import PieceModel, decode_ids, encode_texts
+from stitchplan.llm.tokens.sentence_pieces import (
+    PieceModel,
+    decode_ids,
+    encode_checked,
+    encode_texts,
+)
 from tests.llm.support import odd_documents, table, tokenizer, with_clashing_columns
 
 MODEL = "piece_bpe_32k.model"
@@ -60,7 +65,7 @@ def test_decoding_odd_ids():
     own, library = both_models(None)
     word, stray = library.piece_to_id("▁word"), library.piece_to_id("<0xE2>")
     ids = pa.array([[word], None, [], [1, word, None, word, 2], [stray, stray], [-1], [10**6]])
-    assert own.decode(ids[1:]) == ["", "", "word word", "��", " ⁇ ", " ⁇ "]
+    assert own.decode(ids[1:]) == ["", "", "word word", "\ufffd\ufffd", " ⁇ ", " ⁇ "]
 
 
 def test_a_model_with_user_defined_pieces_is_refused():
@@ -77,3 +82,9 @@ def test_odd_rows_make_the_round_trip(spark):
     assert Counter((r.doc_id, r.text, *r.ids, r["dotted.name"]) for r in found) == Counter(
         (doc_id, text or "", *library.encode(text or ""), "mine") for doc_id, text in rows
     )
+
+
+def test_only_a_text_with_the_space_mark_itself_fails_the_round_trip(spark):
+    rows = table(spark, [*odd_documents(), (-1, "a\u2581b")])
+    failed = encode_checked(rows, tokenizer(MODEL)).where("NOT round_trip")
+    assert [row.doc_id for row in failed.collect()] == [-1]
