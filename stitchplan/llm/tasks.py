@@ -15,7 +15,7 @@ from stitchplan.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _SLICE_ROWS = 10_000
 _MODEL_BYTES = 256 * 2**20
 
@@ -52,7 +52,7 @@ def derive(
 ) -> DataFrame:
     """Add the ``columns`` that ``compute`` makes of slices of the column ``source``.
 
-    A slice holds about 8 MiB plus its last value. The new columns replace any of the same names.
+    A slice holds about 4 MiB plus its last value. The new columns replace any of the same names.
     """
     added = StructType.fromDDL(columns)
     carried = rows.drop(*added.names) if keep_source else rows.drop(source, *added.names)
@@ -68,6 +68,7 @@ def derive(
                 values = zip(compute(part.column(position)), types, strict=True)
                 arrays = [_as_array(column, kind) for column, kind in values]
                 yield pa.record_batch(part.columns[:width] + arrays, names=schema.names)
+                pa.default_memory_pool().release_unused()
 
     # mapInArrow takes a dot in an input's name for a field of a struct.
     plain_names = (f"input_{number}" for number in range(len(inputs.columns)))

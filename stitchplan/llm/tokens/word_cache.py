@@ -4,20 +4,24 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stitchplan.llm.tasks import offsets_of
 from stitchplan.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_ENTRIES = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.int32())})
+_PARTS = 32
+
 
 class WordCache:
-    """The ids of the words met so far, in two Arrow arrays of bounded size.
+    """The ids of the words met so far, in Arrow arrays of bounded total size.
 
     Args:
         find_cuts: For UTF-8 bytes, the positions that no token reaches across.
         encode_words: The ids of each word, as if it were a whole text.
-        most_bytes: Beyond this size the newer half is forgotten; frequent words were met early.
+        most_bytes: Beyond this size words of middle age are forgotten; frequent ones came early.
     """
 
     def __init__(
@@ -27,8 +31,7 @@ class WordCache:
         most_bytes: int = 48 * 2**20,
     ):
         self._find_cuts, self._encode_words, self._most_bytes = find_cuts, encode_words, most_bytes
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._known = _ENTRIES.empty_table()
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text."""
@@ -38,19 +41,29 @@ class WordCache:
         is_start[bounds] = is_start[self._find_cuts(np.frombuffer(data, "u1", bounds[-1]))] = True
         starts = np.flatnonzero(is_start)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
-        return regrouped(self._look_up(words), np.searchsorted(starts, bounds))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """Dictionary codes follow first appearance, so the known words keep their positions."""
-        known = len(self._words)
-        if self._words.nbytes + self._ids.nbytes > self._most_bytes:
-            known //= 2
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new_ids])
-        return self._ids.take(coded.indices[known:])
-
-
-def regrouped(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """Join the lists from each bound to the next into one."""
-    return pa.LargeListArray.from_arrays(offsets_of(lists)[bounds], lists.values)
+        coded = words.dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        text_starts = offsets_of(ids)[np.searchsorted(starts, bounds)]
+        return pa.LargeListArray.from_arrays(text_starts, ids.values)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The known words probe a table of the wanted ones, so no table of them all is needed."""
+        wanted_at = pc.index_in(self._known["word"], distinct)
+        hits = self._known["ids"].filter(wanted_at.is_valid())
+        hit_places = wanted_at.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), hit_places)
+        new_words = distinct.take(new_places)
+        new_ids = self._encode_words(new_words)
+        self._remember(pa.record_batch([new_words, new_ids], _ENTRIES))
+        ids = pa.concat_arrays([*hits.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([hit_places, new_places])))
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        """The entries are kept in a few parts, so that adding some never copies them all."""
+        parts = self._known.to_batches()
+        if parts and parts[-1].nbytes < self._most_bytes / _PARTS:
+            entries = pa.concat_batches([parts.pop(), entries])
+        parts.append(entries)
+        while sum(part.nbytes for part in parts) > self._most_bytes:
+            del parts[len(parts) // 2]
+        self._known = pa.Table.from_batches(parts, _ENTRIES)

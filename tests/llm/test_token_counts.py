@@ -16,7 +16,7 @@ from tests.llm.support import odd_documents, table, tokenizer, with_clashing_col
 from tests.support.duck import tuples
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*" \n\t.,'sSaeé1-Σя  ́\x1c\x85İ", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'sSaeé1-Σя\u00a0\u2003\u0301\x1c\x85İ", "  ", "the", "<|endoftext|>"]
 
 
 @cache
@@ -50,7 +50,7 @@ def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts_and_no_truncation(
     assert encode([text]).to_pylist() == [expected]
 
 
-def test_the_word_cache_encodes_a_word_once_and_forgets_its_newer_half_when_full():
+def test_the_word_cache_encodes_a_word_once_and_keeps_the_earliest_when_full():
     asked = []
 
     def code_points(words):
