@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 PLACE = "file string, offset bigint, length bigint"
 STRIPE_BYTES = 4 * 2**20
 
+_SCAN_BYTES = 2**15
 _GZIP = 16 + zlib.MAX_WBITS
 
 
@@ -72,6 +73,22 @@ def read_members(places: Iterable[dict]) -> Iterator[tuple[dict, bytes]]:
                     yield place, zlib.decompress(member, _GZIP)
 
 
+def scan_members(file: str) -> Iterator[tuple[dict, bytes]]:
+    """The place and content of each member of a file, from start to end."""
+    system, path = _locate(file)
+    with system.open_input_stream(path, None, buffer_size=STRIPE_BYTES) as source:
+        offset, unread = 0, b""
+        while unread := unread or source.read(_SCAN_BYTES):
+            member, parts, start = zlib.decompressobj(_GZIP), [], offset
+            while not member.eof:
+                if not (data := unread or source.read(_SCAN_BYTES)):
+                    raise EOFError(f"{file} ends within the member at byte {start}")
+                parts.append(member.decompress(data))
+                unread = member.unused_data
+                offset += len(data) - len(unread)
+            yield {"file": file, "offset": start, "length": offset - start}, b"".join(parts)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Hadoop doesn't escape local paths, and has its own name for the S3 scheme."""
     scheme, _, rest = path.partition(":")

@@ -14,12 +14,12 @@ from functools import partial
 from itertools import chain
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named
 from stitchplan.llm.tasks import map_records
-from stitchplan.llm.web.members import PLACE, STRIPE_BYTES, MemberWriter, read_members
+from stitchplan.llm.web.members import PLACE, STRIPE_BYTES, MemberWriter, read_members, scan_members
 from stitchplan.session import prepare, ship_with_tasks, shuffle_partitions
 from stitchplan.storage import files
 from stitchplan.storage.scratch import staged
@@ -33,6 +33,7 @@ _RECORDS = """
     response_uri string, payload_digest string, payload binary
 """
 _FILE_RECORDS = 100_000
+_SHA1 = re.compile("sha1:[A-Z2-7]{32}")
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 
 # Values that the WARC standard fixes.
@@ -88,6 +89,24 @@ def write_archives(
     return spark.read.schema(CAPTURES).parquet(f"{folder}/captures")
 
 
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses and revisits of all ``*.warc.gz`` files below a folder, as :data:`CAPTURES`.
+
+    This makes archives from elsewhere ready for indexing. Each file is streamed by one task.
+    """
+
+    def captures(paths: Iterator[dict]) -> Iterator[dict]:
+        for place, content in chain.from_iterable(scan_members(row["path"]) for row in paths):
+            record = parse_record(content)
+            if record["record_type"] in ("response", "revisit"):
+                named_as = {"page_id": record["page_id"], "url": record["target_uri"]}
+                yield named_as | {"record_type": record["record_type"]} | place
+
+    options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": "true"}
+    paths = spark.read.load(folder, "binaryFile", **options).select("path")
+    return map_records(paths, captures, CAPTURES)
+
+
 def read_records(captures: DataFrame) -> DataFrame:
     """The record at each distinct ``file``, ``offset`` and ``length``, fetched by range reads.
 
@@ -151,21 +170,22 @@ def format_record(page: dict, response: dict | None, payload: bytes, date: str)
 
 
 def parse_record(content: bytes) -> dict:
-    """The columns of one response or revisit record."""
+    """The columns of one record. A response's payload is checked if its SHA-1 is stated."""
     head, _, rest = content.partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
+    version, *lines = head.decode(errors="replace").split("\r\n")
     fields = {name.lower(): value.strip(" ") for name, value in (x.split(":", 1) for x in lines)}
     record_id, length = fields["warc-record-id"], int(fields["content-length"])
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError(f"Record {record_id} is malformed")
-    digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
+    stated = fields.get("warc-payload-digest", "")
+    digest, payload = stated.removeprefix("sha1:") if _SHA1.fullmatch(stated) else None, None
     if fields["warc-type"] == "response":
         payload = rest[:length].partition(_BLANK_LINE)[2]
-        if payload_digest(payload) != digest:
+        if digest and payload_digest(payload) != digest:
             raise ValueError(f"The payload of record {record_id} doesn't have its stated digest")
     return {
         "page_id": int(fields["page-id"]) if "page-id" in fields else None,
-        "target_uri": fields["warc-target-uri"],
+        "target_uri": fields.get("warc-target-uri"),
         "record_type": fields["warc-type"],
         "record_id": record_id,
         "response_id": fields.get("warc-refers-to"),

@@ -23,10 +23,10 @@ ODD_TEXTS = [
     " ",
     "\n\n \t",
     "a",
-    "it's  two   spaces \n\nand.More, x  y\x1c z",
+    "it's  two   spaces \n\nand.More,\u00a0x\u2003 y\x1c z",
     "<|endoftext|> inside<|startoftext|>",
-    "é ́ ΟΔΟΣ İstanbul straße",
-    "日本語のテキスト \U0001f9f5\U0001f9f6 \x00�",
+    "e\u0301 \u0301 ΟΔΟΣ İstanbul straße",
+    "日本語のテキスト \U0001f9f5\U0001f9f6 \x00\ufffd",
 ]
 
 # Names that the operators use for columns of their own.

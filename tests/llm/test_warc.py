@@ -18,6 +18,7 @@ from stitchplan.llm.web.warc import (
     parse_record,
     read_records,
     resolve_revisits,
+    scan_archives,
     write_archives,
 )
 from tests.llm.support import prose, table, with_clashing_columns
@@ -88,6 +89,26 @@ def test_the_files_read_from_start_to_end_with_other_tools(captures, folder):
     assert {head["WARC-Date"] for head in heads} == {"2024-01-02T00:00:00Z"}
 
 
+def test_scanning_the_files_finds_the_same_captures(spark, captures, folder):
+    scanned = scan_archives(spark, str(folder))
+    assert tuples(scanned.drop("url")) == tuples(captures.drop("url"))
+
+
+def test_an_archive_from_elsewhere_is_read_unless_it_is_cut_off(spark, tmp_path):
+    def member(kind: str, block: bytes) -> bytes:
+        fields = f"warc-type: {kind}\r\nwarc-record-id: <a:{kind}>\r\nwarc-target-uri: http://a/"
+        head = f"WARC/1.0\r\n{fields}\r\ncontent-length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    content = member("request", b"GET /") + member("response", b"HTTP/1.0 200 OK\r\n\r\n\xff")
+    (tmp_path / "other.warc.gz").write_bytes(content)
+    (record,) = read_records(scan_archives(spark, str(tmp_path))).collect()
+    assert (record.page_id, record.target_uri, record.payload) == (None, "http://a/", b"\xff")
+    (tmp_path / "other.warc.gz").write_bytes(content[:-3])
+    with pytest.raises(Exception, match="ends within the member"):
+        scan_archives(spark, str(tmp_path)).collect()
+
+
 def test_lookups_by_url_prefix_and_domain(spark, index):
     assert looked_up(spark, index, "HTTP://www.hot.example", HOT) == list(range(100, 200))
     assert looked_up(spark, index, "s1.b.example/1/1", "s1.b.example/1/2", "a.a", "z.z") == [201]
