@@ -26,10 +26,12 @@ _SETTLING_UPDATES = 5
 _PRICE_STEP = 0.03
 _LEAST_PRICE = 1e-6
 _TOLERANCE = 2e-4
+_ROUNDING_SLACK = 0.01
 # Shares of a length's count: what new configurations start with, and below which one is given up.
 _ENTRY_SHARE, _EXIT_SHARE = 0.1, 0.005
 # The share of the knapsack's best gain within which choices count as about equally good.
 _TIE_SHARE = 0.1
+_NEGLIGIBLE_LOG_ODDS = -50
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,12 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Confi
     left, plan = Counter(histogram), Counter()
     amounts = solve_relaxation(histogram, capacity).amounts
     for configuration in sorted(amounts, reverse=True):
-        available = min(left[length] // times for length, times in configuration)
-        if count := min(int(amounts[configuration] + 0.01), available):
-            plan[configuration] = count
-            left.subtract({length: times * count for length, times in configuration})
+        wanted = int(amounts[configuration] + _ROUNDING_SLACK)
+        while wanted and (items := _available(configuration, left)):
+            count = min(wanted, *(left[length] // times for length, times in items))
+            left.subtract({length: times * count for length, times in items})
+            plan[items] += count
+            wanted -= count
     return _with_best_fit(plan, +left, capacity)
 
 
@@ -69,40 +73,43 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Relaxation:
     amounts, bound, lots = {}, 0.0, np.random.default_rng(0)
     for _ in range(_PRICINGS):
         asked = np.minimum(prices, ceilings) * (demand > 0)
-        worth = _knapsack_table(asked)
-        bound = max(bound, demand @ asked / worth[capacity])
-        offers = dict.fromkeys(_valuable_configurations(asked, worth, demand, lots), 0.0)
+        best = _greatest_worth(asked)
+        bound = max(bound, demand @ asked / best)
+        offers = dict.fromkeys(_valuable_configurations(asked, best, demand, lots), 0.0)
         amounts, prices, uncovered = _reweighted(offers | amounts, prices, demand)
         if sum(amounts.values()) + uncovered @ ceilings <= bound * (1 + _TOLERANCE):
             break
     return Relaxation(amounts, bound)
 
 
-def _knapsack_table(prices: np.ndarray) -> np.ndarray:
-    """For every amount of room, the greatest worth of pieces that fit into it."""
+def _greatest_worth(prices: np.ndarray) -> float:
+    """The knapsack problem: the most that one sequence can be worth, built up room by room."""
     worth = np.zeros(len(prices))
     for room in range(1, len(prices)):
         worth[room] = (prices[1 : room + 1] + worth[room - 1 :: -1]).max()
-    return worth
+    return worth[-1]
 
 
 def _valuable_configurations(
-    prices: np.ndarray, worth: np.ndarray, demand: np.ndarray, lots: np.random.Generator
+    prices: np.ndarray, best: float, demand: np.ndarray, lots: np.random.Generator
 ) -> list[Configuration]:
-    """For each length, a configuration that has it and fills up by the knapsack table.
+    """For each length, a configuration that has it and is worth nearly the most that one can be.
 
-    Near ties go by lot, in proportion to the tokens of each length. Otherwise all configurations
-    would lean on the same few lengths, and there would be too few pieces of those.
+    This is the knapsack recurrence with a soft maximum: near ties go by lot, in proportion to how
+    common all the pieces of a choice are. With a hard one, every configuration would lean on the
+    same few lengths, and there would be too few pieces of those.
     """
     lengths, capacity = np.flatnonzero(demand), len(demand) - 1
-    spread = _TIE_SHARE * max(worth[capacity] - 1, _LEAST_PRICE)
-    appeal = prices[lengths] + spread * np.log(demand[lengths] * lengths)
-    luck = spread * lots.gumbel(size=2 * capacity)
-    contents = [{}] * capacity
-    for room, start in enumerate(lots.permutation(capacity).tolist()):
+    spread = _TIE_SHARE * max(best - 1, _LEAST_PRICE)
+    appeal = prices[lengths] / spread + np.log(demand[lengths] / demand.sum())
+    contents, worth = [{}] * capacity, np.zeros(capacity)
+    for room, lot in enumerate(lots.random(capacity).tolist()):
         if fitting := lengths.searchsorted(room, "right"):
-            options = appeal[:fitting] + worth[room - lengths[:fitting]] + luck[start:][:fitting]
-            length = int(lengths[options.argmax()])
+            options = appeal[:fitting] + worth[room - lengths[:fitting]]
+            top = options.max()
+            odds = np.exp((options - top).clip(min=_NEGLIGIBLE_LOG_ODDS)).cumsum()
+            worth[room] = top + np.log(odds[-1])
+            length = int(lengths[odds.searchsorted(lot * odds[-1])])
             contents[room] = _plus(contents[room - length], length, 1)
     return [_frozen(_plus(contents[capacity - length], length, 1)) for length in lengths.tolist()]
 
@@ -135,6 +142,11 @@ def _reweighted(amounts: dict, prices: np.ndarray, demand: np.ndarray) -> tuple:
     return kept, prices, (demand - cover(used)).clip(min=0)
 
 
+def _available(configuration: Configuration, left: Counter) -> Configuration:
+    """The program may cover a length more often than it occurs. Those seats stay empty."""
+    return tuple((size, min(times, left[size])) for size, times in configuration if left[size])
+
+
 def _with_best_fit(plan: Counter, pieces: Counter, capacity: int) -> Counter[Configuration]:
     """Put the pieces, longest first, into the fullest sequences that have room, or into new ones.
 

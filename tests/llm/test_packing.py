@@ -70,7 +70,9 @@ def test_billions_of_pieces_are_planned_with_next_to_no_waste():
     lengths = Counter(int(rng.lognormvariate(4.5, 0.9)) % 512 + 1 for _ in range(50_000))
     histogram = {length: count * 10**6 for length, count in lengths.items()}
     volume = sum(length * count for length, count in histogram.items()) / 512
-    assert sequences_for(histogram, 512) <= 1.001 * volume
+    amounts, plan = solve_relaxation(histogram, 512).amounts, plan_sequences(histogram, 512)
+    assert sequences_for(histogram, 512) <= 1.0003 * volume
+    assert sum(min(plan[items], amount) for items, amount in amounts.items()) >= 0.99 * volume
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
