@@ -35,6 +35,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _STATE_WORDS = frozenset("category has no tag with without".split())
 
 _PARAGRAPHS = HEADINGS | frozenset("address dd dt figcaption li p pre".split())
+_TEXT_PARTS = _PARAGRAPHS | frozenset("blockquote dl figure ol table ul".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -120,7 +121,7 @@ class _ScoredPage:
         in_article = self._within({e for e in self._page.elements if e.tag == "article"})
         for element in self._page.elements:
             attributes = element.attributes()
-            words = _name_words(attributes)
+            words = _name_words(element, attributes)
             signs = words & _FURNITURE_WORDS | {element.tag} & {"form", "header"}
             wraps_page = (
                 element.tag in ("html", "body")
@@ -186,10 +187,11 @@ class _ScoredPage:
         if whole.tag == "article":
             return scores_well and sibling in self._marked
         alike = (sibling.tag, sibling.markup) == (whole.tag, whole.markup)
+        is_long = self._characters[sibling] >= _LONG_PARAGRAPH
         is_prose = self._link_density(sibling) < _PROSE_LINK_DENSITY and (
             sibling.tag in HEADINGS
             or (alike and (whole.markup != "" or whole.tag == "section"))
-            or (sibling.tag in _PARAGRAPHS and self._characters[sibling] >= _LONG_PARAGRAPH)
+            or (sibling.tag in _TEXT_PARTS and (is_long or sibling.parent in self._marked))
         )
         return is_prose or (scores_well and not self._is_link_list(sibling))
 
@@ -201,9 +203,10 @@ class _ScoredPage:
         return self._linked[element] / max(self._characters[element], 1)
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    words = set()
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+def _name_words(element: Element, attributes: dict[str, str]) -> set[str]:
+    """The words of the classes and the id. A heading's id only repeats its text."""
+    words, own_id = set(), "" if element.tag in HEADINGS else attributes.get("id", "")
+    for name in [*attributes.get("class", "").split(), own_id]:
         parts = [part.lower() for part in _WORD.findall(name)]
         if parts and parts[0] not in _STATE_WORDS:
             words.update(parts)

@@ -1,7 +1,7 @@
 """The elements and text blocks of a page, in one pass that tolerates broken markup."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import Self
@@ -13,6 +13,7 @@ ship_with_tasks(__name__)
 # Kinds of element, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -68,14 +69,14 @@ class Page:
     def __init__(self, html: str):
         self.elements = [Element("html", None)]
         self.blocks: list[list[tuple[Element, str]]] = [[]]
-        self._current, self._open, self._after_break = self.elements[0], Counter(), False
+        self._current, self._open, self._after_break = self.elements[0], defaultdict(list), False
         position = 0
         while match := _MARKUP.search(html, position):
             self._add_text(html[position : match.start()])
             is_end, tag, attributes = match.groups("")
             tag, position = tag.lower(), match.end()
             if is_end:
-                self._close(tag)
+                self._close(tag, across_blocks=tag not in _FORMATTING)
             elif tag in _RAW_TEXT_ENDS:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
             elif tag:
@@ -100,19 +101,21 @@ class Page:
             self._add_text(" ")
             self._after_break = True
         elif tag == "a":
-            self._close("a")
+            self._close("a", across_blocks=False)
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             self._current = Element(tag, self._current, attributes)
             self.elements.append(self._current)
-            self._open[tag] += 1
+            self._open[tag].append(self._current)
 
-    def _close(self, tag: str) -> None:
+    def _close(self, tag: str, across_blocks: bool = True) -> None:
         """End the innermost open element of this kind and all inside it, if there is one."""
         if tag in _BLOCKS:
             self._end_block()
-        still_open = max(self._open[tag] - 1, 0)
-        while self._open[tag] > still_open:
-            self._open[self._current.tag] -= 1
+        target = self._open[tag][-1] if self._open[tag] else None
+        if target is None or not (across_blocks or target.block is self._current.block):
+            return
+        while self._current is not target.parent:
+            self._open[self._current.tag].pop()
             if self._current.tag in _BLOCKS:
                 self._end_block()
             self._current = self._current.parent

@@ -42,6 +42,11 @@ EXACT = {
     "<article><header><h1><i>Title</i></h1>By someone</header><p>x": "Title\n\nx",
     f"<article><section>{STORY}</section><section>End": f"{ONE}\n\n{TWO}\n\nEnd",
     "<P title='a > b'>1 < 2, see <A href=x>this</A></span></P>": "1 < 2, see this",
+    f"<main><p>Intro</p><div>{STORY * 2}</div><ol><li>End": "\n\n".join(
+        ["Intro", ONE, TWO, ONE, TWO, "End"]
+    ),
+    "<a name=top><b><article><p>one</b> <a href=x>two</a> three": "one two three",
+    "<article><h2 id=related-work>Related work</h2><p>x": "Related work\n\nx",
     "no markup": "no markup",
     "<div><div>aa</div>-</div><div><div>bb</div>-</div>": "aa",
     f"<title>Title</title><nav>{MENU}</nav><div class=ad>{NOISE}</div><article></article>": "",
