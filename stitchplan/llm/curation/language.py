@@ -22,13 +22,13 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
 _MOST_LANGUAGES = 500
-_PASSAGE_CHARACTERS = 256
+_PASSAGE_CHARACTERS = 64
 _WINDOW_BYTES = 2048
 _LEVEL = 6
 
 
 def learn_dictionaries(
-    labelled: DataFrame, sample_texts: int = 1000, sample_passages: int = 1000
+    labelled: DataFrame, sample_texts: int = 1000, sample_passages: int = 2000
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang`` that has a ``text`` with a letter.
 
@@ -38,7 +38,7 @@ def learn_dictionaries(
     Args:
         sample_texts: About how many distinct texts of each language are sampled.
         sample_passages: How many of their lines a dictionary holds at most. Lines are broken up at
-            256 characters, which bounds its size.
+            64 characters, which bounds its size and keeps a long quotation from deciding.
 
     Raises:
         ValueError: If there are more than 500 languages.

@@ -63,7 +63,7 @@ def test_the_sample_is_bounded_and_heeds_neither_row_order_nor_copies(spark):
     rows = [*EXAMPLES, ("dd", "x" * 100_000)]
     sample = learned(rows)
     assert sample == learned(rows[::-1] + rows[:1] * 200)
-    assert len(sample) == 4 and all(len(text.decode()) <= 8 * 257 for text in sample.values())
+    assert len(sample) == 4 and all(len(text.decode()) <= 8 * 65 for text in sample.values())
 
 
 def test_dropping_leaves_the_other_rows_as_they_are(spark, dictionaries):
