@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stitchplan.functions.expressions import literal, named, one_of
 from stitchplan.llm.curation.license_templates import RIGHTS_RESERVED, TEMPLATES
 from stitchplan.llm.documents import DOC_ID
+from stitchplan.llm.salting import Salting
 from stitchplan.session import prepare
 from stitchplan.storage.scratch import staged
 
@@ -68,7 +69,8 @@ def scan_licenses(
     )
     matches = _best_templates(passages.select("id", "passage").distinct(), templates, threshold)
     own = (
-        passages.join(staged(matches), "id")
+        Salting.of(passages, "id")
+        .join(passages, staged(matches), by="file")
         .groupBy("file")
         .agg(*named(best="min(struct(reserved, -size AS size, -similarity AS gap, license))"))
         .selectExpr("file", "best.license", "-best.gap AS similarity")
@@ -83,7 +85,8 @@ def scan_licenses(
             "doc_id", "repo", "path", "directory", "is_license_file", f"{found} AS own"
         )
     )
-    return scanned.join(staged(_inherited(scanned)), "directory", "left").selectExpr(
+    salting = Salting.of(scanned, "directory")
+    return salting.join(scanned, _inherited(scanned), by="doc_id, path", how="left").selectExpr(
         "doc_id",
         "repo",
         "path",
@@ -181,7 +184,7 @@ def _inherited(scanned: DataFrame) -> DataFrame:
         min(path) AS license_path
     )"""
     licensed = scanned.where("is_license_file").groupBy("directory").agg(*named(terms=governing))
-    return (
+    ancestors = staged(
         scanned.where("path IS NOT NULL")
         .select("directory")
         .distinct()
@@ -189,7 +192,10 @@ def _inherited(scanned: DataFrame) -> DataFrame:
         .selectExpr(
             "*", "struct(directory.repo, slice(directory.folders, 1, depth) AS folders) AS ancestor"
         )
-        .join(staged(licensed.toDF("ancestor", "terms")), "ancestor")
+    )
+    return (
+        Salting.of(ancestors, "ancestor")
+        .join(ancestors, licensed.toDF("ancestor", "terms"), by="directory")
         .groupBy("directory")
         .agg(*named(inherited="max_by(terms, depth)"))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stitchplan.functions.expressions import named
 from stitchplan.llm.dedup.cosine import SLACK, Comparison, as_matrix, rotated_units
 from stitchplan.llm.dedup.linking import Forest, component_minima
+from stitchplan.llm.salting import Salting
 from stitchplan.llm.tasks import PerWorker, derive, offsets_of
 from stitchplan.operators.groups import Groups
 from stitchplan.session import prepare, ship_with_tasks
@@ -90,7 +91,8 @@ def find_similar_vectors(
         .selectExpr("digest", "coalesce(links, 0) + weight - 1 AS n_links", "minimum")
     )
     return (
-        usable.join(results, "digest")
+        Salting.of(usable, "digest")
+        .join(usable, results, by="vec_id")
         .selectExpr("vec_id", "n_links", "minimum AS component_id")
         .union(rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id"))
         .selectExpr("*", "vec_id <=> component_id AS kept")

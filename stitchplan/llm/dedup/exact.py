@@ -4,8 +4,8 @@ The documents' distinct digests are looked up in a :class:`DigestIndex`. A membe
 document that stays; nonmembers form groups of their own. Before any document is called a copy, its
 text is compared byte for byte with that of the one that stays.
 
-A huge group of copies is one row in the lookup. Where its rows meet that one row in a join, the
-other side is a staged table, which lets adaptive execution split the group over tasks.
+A huge group of copies is one row in the lookup. Where its rows meet that one row in a join, they
+are salted over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stitchplan.functions.expressions import named
 from stitchplan.llm.dedup.digest_index import DigestIndex
 from stitchplan.llm.documents import DIGEST, DOC_ID, TEXT, keep_only
+from stitchplan.llm.salting import Salting
 from stitchplan.session import prepare
 from stitchplan.storage.scratch import new_folder, staged
 
@@ -41,10 +42,8 @@ def find_copies(
     """
     prepare(docs.sparkSession)
     texts = _digested(docs)
-    digests = texts.drop("text")
-    if index is None:
-        digests = staged(digests)
-        index = _index_upper_half(digests)
+    digests = staged(texts.drop("text"))
+    index, salting = index or _index_upper_half(digests), Salting.of(digests, "digest")
     distinct = digests.groupBy("digest").agg(*named(last_id="max(doc_id)", group_size="count(*)"))
     groups = staged(
         index.lookup(distinct).selectExpr(
@@ -56,7 +55,8 @@ def find_copies(
     singles = groups.where("alone").selectExpr(
         "keep_id AS doc_id", "keep_id", "1L AS group_size", "true AS kept", "digest"
     )
-    return singles.union(_settled(_compared(texts, groups.where("NOT alone"), history)))
+    compared = _compared(texts, groups.where("NOT alone"), history, salting)
+    return singles.union(_settled(compared, salting))
 
 
 def drop_copies(
@@ -76,16 +76,21 @@ def _index_upper_half(digests: DataFrame) -> DigestIndex:
     return DigestIndex.build(upper_half, new_folder(digests.sparkSession, "digest-index"))
 
 
-def _compared(texts: DataFrame, groups: DataFrame, history: DataFrame | None) -> DataFrame:
-    """The groups' rows with a ``class``, which holds the text only if it isn't the winner's."""
-    suspects = staged(texts.join(groups, "digest"))
-    holders = suspects
+def _compared(
+    texts: DataFrame, groups: DataFrame, history: DataFrame | None, salting: Salting
+) -> DataFrame:
+    """The groups' rows with a ``variant``, which holds the text only if it isn't the winner's."""
+    suspects = staged(salting.join(texts, groups, by="doc_id"))
+    winners = suspects.where("doc_id <=> keep_id").select("digest", "text")
     if history is not None:
-        holders = holders.union(_digested(history).join(groups, "digest"))
-    originals = holders.where("doc_id <=> keep_id").groupBy("digest").agg(F.min("text"))
+        locators = groups.selectExpr("struct(keep_id AS doc_id, digest) AS locator")
+        located = _digested(history).selectExpr("*", "struct(doc_id, digest) AS locator")
+        winners = winners.union(located.join(locators, "locator", "semi").select("digest", "text"))
+    originals = staged(winners.groupBy("digest").agg(*named(original="min(text)")))
     return staged(
-        suspects.join(staged(originals.toDF("digest", "original")), "digest", "left").selectExpr(
-            "struct(digest, IF(text = original, NULL, text) AS other_text) AS class",
+        salting.join(suspects, originals, by="doc_id", how="left").selectExpr(
+            "digest",
+            "struct(IF(text = original, NULL, text) AS text) AS variant",
             "IF(text = original, struct(keep_id), NULL) AS confirmed",
             """struct(
                 doc_id <=> keep_id AS wins, doc_id, monotonically_increasing_id() AS row
@@ -94,12 +99,13 @@ def _compared(texts: DataFrame, groups: DataFrame, history: DataFrame | None) ->
     )
 
 
-def _settled(compared: DataFrame) -> DataFrame:
-    classes = compared.groupBy("class").agg(*named(best="max(rank)", group_size="count(*)"))
-    return compared.join(staged(classes), "class").selectExpr(
+def _settled(compared: DataFrame, salting: Salting) -> DataFrame:
+    totals = named(best="max(rank)", group_size="count(*)")
+    variants = staged(compared.groupBy("digest", "variant").agg(*totals))
+    return salting.join(compared, variants, by="rank").selectExpr(
         "rank.doc_id",
         "IF(confirmed IS NULL, best.doc_id, confirmed.keep_id) AS keep_id",
         "group_size",
         "rank = best AND (confirmed IS NULL OR rank.wins) AS kept",
-        "class.digest",
+        "digest",
     )

@@ -16,10 +16,12 @@ from itertools import combinations, pairwise, zip_longest
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.llm.dedup.linking import Forest
-from stitchplan.session import ship_with_tasks
+from stitchplan.llm.salting import Salting
+from stitchplan.session import ship_with_tasks, task_rows
 from stitchplan.storage.scratch import staged
 
 ship_with_tasks(__name__)
@@ -32,7 +34,7 @@ _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_PER_STEP = 8
 _PROBES_AT_ONCE = 16_384
 _CELL_ROWS = 4096
-_CHANCE_ROWS = 256
+_CHANCE_ROWS = 1024
 _MOST_MASKS = 128
 
 
@@ -51,8 +53,9 @@ def hamming_forest(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROW
     entries = _bucketed(prints.selectExpr("fingerprint", f"explode(array({listed})) AS mask"))
     settled, total = [], count * len(masks)
     while not (finer := _finer_masks(entries, radius, max(bucket_rows, 2**radius))).isEmpty():
-        settled.append(entries.join(finer, ["mask", "bucket"], "anti"))
-        split = entries.join(finer, ["mask", "bucket"]).selectExpr("fingerprint", "finer AS mask")
+        marked = _with_finer_masks(entries, finer)
+        settled.append(marked.where("finer IS NULL"))
+        split = marked.selectExpr("fingerprint", "explode(finer) AS mask")
         entries = _bucketed(staged(split.distinct()))
         total += entries.count()
     return (
@@ -117,15 +120,22 @@ def _finer_masks(entries: DataFrame, radius: int, limit: int) -> DataFrame:
     """For each crowded bucket, radius + 1 masks among which its varying bits are dealt out."""
     bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> (varying & bit) <> 0)"
     dealt = f"filter({bits}, (bit, number) -> number % {radius + 1} = hand)"
+    mask = f"aggregate({dealt}, ~varying, (so_far, bit) -> so_far | bit)"
     return staged(
         entries.groupBy("mask", "bucket")
         .agg(*named(members="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))
         .where(f"members > {limit}")
-        .selectExpr("*", f"explode(sequence(0, {radius})) AS hand")
-        .selectExpr("mask", "bucket", f"aggregate({dealt}, ~varying, (a, b) -> a | b) AS finer")
+        .selectExpr("mask", "bucket", f"transform(sequence(0, {radius}), hand -> {mask}) AS finer")
     )
 
 
+def _with_finer_masks(entries: DataFrame, finer: DataFrame) -> DataFrame:
+    """Crowded buckets are usually so few that the entries need no shuffle to meet them."""
+    if finer.count() <= task_rows(finer.sparkSession):
+        return entries.join(F.broadcast(finer), ["mask", "bucket"], "left")
+    return Salting.of(entries, "bucket").join(entries, finer, by="fingerprint", how="left")
+
+
 def _cell_forest(cell: pa.Table, radius: int) -> pa.Table:
     """Many buckets share a cell, so that their comparisons fill the same arrays."""
     cell = cell.sort_by("key")

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import named
+from stitchplan.llm.salting import Salting
 from stitchplan.operators.components import connected_components
 from stitchplan.session import ship_with_tasks
 from stitchplan.storage.scratch import staged
@@ -37,7 +38,7 @@ def component_minima(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     linked = staged(nodes.select("node", "value").join(connected_components(edges), "node"))
     minima = staged(linked.groupBy("component").agg(*named(least="min(value)")))
-    reached = linked.join(minima, "component").select("node", "least")
-    return nodes.join(reached, "node", "left").selectExpr(
+    reached = Salting.of(linked, "component").join(linked, minima, by="node")
+    return nodes.join(reached.select("node", "least"), "node", "left").selectExpr(
         *nodes.columns, "coalesce(least, value) AS minimum"
     )

@@ -17,6 +17,7 @@ from stitchplan.functions.expressions import named
 from stitchplan.llm.dedup.hamming import hamming_forest
 from stitchplan.llm.dedup.linking import component_minima
 from stitchplan.llm.documents import DIGEST, DOC_ID, keep_only
+from stitchplan.llm.salting import Salting
 from stitchplan.llm.tasks import byte_strings, derive
 from stitchplan.session import prepare, ship_with_tasks
 from stitchplan.storage.scratch import staged
@@ -50,7 +51,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     distinct = staged(prints.groupBy("fingerprint").agg(*named(value=f"min({_RANK})")))
     groups = component_minima(distinct.toDF("node", "value"), hamming_forest(distinct, radius))
     leaders = staged(groups.selectExpr("node AS fingerprint", "minimum AS leader"))
-    return prints.join(leaders, "fingerprint").selectExpr(
+    labelled = Salting.of(prints, "fingerprint").join(prints, leaders, by="doc_id, digest")
+    return labelled.selectExpr(
         *prints.columns, "leader.doc_id AS component_id", f"leader = {_RANK} AS kept"
     )
 

@@ -7,7 +7,7 @@ has a price that is multiplied up while the length is short of cover, and a knap
 program finds the configurations that are worth most at those prices. The solution is rounded down,
 and the few pieces that this leaves over go where they fit best.
 
-The work depends on the capacity alone, not on the number of pieces.
+The work grows with the square of the capacity, and not at all with the number of pieces.
 """
 
 from bisect import bisect_left, insort

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import named
 from stitchplan.llm.documents import DIGEST, DOC_ID, TEXT
+from stitchplan.llm.salting import Salting
 from stitchplan.llm.tasks import derive, offsets_of, strings
 from stitchplan.llm.tokens.encoders import TokenizerFile
 from stitchplan.session import prepare
@@ -72,4 +73,4 @@ def count_tokens(
         fresh = staged(derive(misses, "text", count, "n_tokens bigint"))
         fresh.write.mode("append").parquet(folder)
         counts = counts.union(fresh.selectExpr("*", "false"))
-    return wanted.join(counts, "digest").drop("digest")
+    return Salting.of(wanted, "digest").join(wanted, counts, by="doc_id").drop("digest")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named
+from stitchplan.llm.salting import Salting
 from stitchplan.llm.tasks import map_records
 from stitchplan.llm.web.members import PLACE, STRIPE_BYTES, MemberWriter, read_members, scan_members
 from stitchplan.session import prepare, ship_with_tasks, shuffle_partitions
@@ -70,13 +71,15 @@ def write_archives(
         "struct(CAST(page_id AS BIGINT) AS page_id, make_valid_utf8(url) AS url) AS page",
         "CAST(coalesce(html, '') AS BINARY) AS payload",
     ).selectExpr("*", "unhex(sha2(payload, 256)) AS content")
-    repeated = (
-        payloads.where(F.length("payload") >= min_revisit_bytes)
+    contents = staged(payloads.selectExpr("page", "content", "length(payload) AS size"))
+    repeated = staged(
+        contents.where(F.col("size") >= min_revisit_bytes)
         .groupBy("content")
         .agg(*named(response="max(page)", copies="count(*)"))
         .where("copies > 1")
     )
-    records = payloads.join(staged(repeated), "content", "left").selectExpr(
+    records = Salting.of(contents, "content").join(payloads, repeated, by="page", how="left")
+    records = records.selectExpr(
         "page", "IF(response <> page, response, NULL) AS response", "payload"
     )
     write = partial(
@@ -136,10 +139,10 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     records = staged(records)
     responses = records.where("record_type = 'response'")
     sources = responses.selectExpr("record_id AS response_id", "page_id AS refers_to", *columns)
+    revisits = records.where("record_type = 'revisit'").drop(*columns)
     return (
-        records.where("record_type = 'revisit'")
-        .drop(*columns)
-        .join(staged(sources.dropDuplicates(["response_id"])), "response_id", "left")
+        Salting.of(revisits, "response_id")
+        .join(revisits, sources.dropDuplicates(["response_id"]), by="record_id", how="left")
         .unionByName(responses, allowMissingColumns=True)
         .select(*records.columns, "refers_to")
     )

@@ -70,7 +70,7 @@ def test_any_three_differing_bits_spare_some_mask(count):
 
 
 @pytest.mark.parametrize("bucket_rows", [12, 10_000])
-def test_crowded_buckets_lose_no_link(spark, bucket_rows):
+def test_crowded_buckets_lose_no_link(spark, small_tasks, bucket_rows):
     prints = wandering_prints(700, 5)
     signed = np.array(prints, "u8").view("i8").tolist()
     edges = hamming_forest(table(spark, zip(signed), "fingerprint bigint"), 3, bucket_rows)
