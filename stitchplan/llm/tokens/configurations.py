@@ -62,7 +62,8 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Relaxation:
     """Alternate between pricing new configurations and reweighting the known ones.
 
     Whatever the prices, no sequence is worth more than the knapsack's best. The worth of all
-    pieces divided by that is a lower bound.
+    pieces divided by that is a lower bound. The configurations of a greedy packing are always on
+    offer, so that the program has a fair solution to start from.
     """
     if not histogram:
         return Relaxation({}, 0.0)
@@ -71,11 +72,12 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Relaxation:
     lengths = np.arange(capacity + 1).clip(min=1)
     prices, ceilings = lengths / capacity, 1 / (capacity // lengths)
     amounts, bound, lots = {}, 0.0, np.random.default_rng(0)
+    start = list(_with_best_fit(Counter(), Counter(histogram), capacity))
     for _ in range(_PRICINGS):
         asked = np.minimum(prices, ceilings) * (demand > 0)
         best = _greatest_worth(asked)
         bound = max(bound, demand @ asked / best)
-        offers = dict.fromkeys(_valuable_configurations(asked, best, demand, lots), 0.0)
+        offers = dict.fromkeys([*start, *_valuable_configurations(asked, best, demand, lots)], 0.0)
         amounts, prices, uncovered = _reweighted(offers | amounts, prices, demand)
         if sum(amounts.values()) + uncovered @ ceilings <= bound * (1 + _TOLERANCE):
             break

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from stitchplan.llm.tokens import configurations
 from stitchplan.llm.tokens.configurations import plan_sequences, solve_relaxation
 from stitchplan.llm.tokens.packing import assemble_sequences, cut_pieces, place_pieces
 from tests.llm.support import odd_documents, prose, table, tokenizer, with_clashing_columns
@@ -61,6 +62,14 @@ def test_the_program_finds_what_longest_first_misses():
     assert sequences_for(histogram, 100) <= 9020
 
 
+def test_rare_lengths_beside_huge_counts_do_not_mislead_the_pricing():
+    rng = random.Random(0)
+    for _ in range(20):
+        histogram = {rng.randint(1, 256): int(10 ** rng.uniform(0, 10)) for _ in range(30)}
+        greedy = configurations._with_best_fit(Counter(), Counter(histogram), 256)
+        assert sequences_for(histogram, 256) <= 1.001 * greedy.total()
+
+
 def test_prices_prove_a_bound_above_the_volume():
     assert solve_relaxation({60: 1000, 45: 1000}, 100).lower_bound == pytest.approx(1500, rel=0.01)
 
