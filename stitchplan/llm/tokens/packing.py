@@ -85,8 +85,10 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     earlier = "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS earlier"
     number = "earlier + row_number() OVER (PARTITION BY length, salt ORDER BY lot) - 1 AS number"
+    # The numbering needs this very shuffle, so a broadcast would save nothing.
+    starts = groups.selectExpr("length", "salt", earlier).hint("merge")
     return (
-        rows.join(groups.selectExpr("length", "salt", earlier), ["length", "salt"])
+        rows.join(starts, ["length", "salt"])
         .selectExpr("row", "length", number)
         .select("row", seat("length", "number").alias("seat"))
         .select("row.*", "seat.*")
