@@ -18,7 +18,7 @@ from stitchplan.rules import Rules
 from stitchplan.session import build_session
 from stitchplan.sources.database import Database, open_database
 from stitchplan.sources.erp import Erp
-from stitchplan.sources.schemas import ALL_SCHEMAS, SCHEMAS, SourceError
+from stitchplan.sources.schemas import ALL_SCHEMAS, SourceError
 from stitchplan.sources.snapshot import open_snapshot, take_snapshot
 from stitchplan.streaming.feed import Feed
 
@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> None:
-    with _source(options, *(table for table in SCHEMAS if table != "code_names")) as erp:
+    with _source(options) as erp:
         run = Run(erp.spark, options.output, options.run_id)
         print(f"Run folder: {run.folder}", flush=True)
         if options.jdbc:
@@ -86,12 +86,11 @@ def _list(options: argparse.Namespace) -> None:
 
 
 @contextmanager
-def _source(options: argparse.Namespace, *needed: str) -> Iterator[Erp]:
+def _source(options: argparse.Namespace) -> Iterator[Erp]:
     """The ERP that the options name, with its code ids checked."""
 
     def checked(erp: Erp) -> Erp:
-        erp.require(*needed)
-        return erp.with_code_lists() if options.code_lists else erp.require_unique_codes()
+        return erp.with_code_lists() if options.code_lists else erp.with_checked_codes()
 
     spark, rules = build_session(), options.rules
     if options.jdbc:

@@ -79,25 +79,21 @@ class Erp:
         codes = self["code_names"]
         return codes.where(codes.code_kind == kind) if self.rules.codes_by_kind else codes
 
-    def require_unique_codes(self) -> Self:
-        """Refuse a code id that a lookup would find twice, which would multiply rows."""
-        scope = "code_kind" if self.rules.codes_by_kind else "'code_names'"
-        ids = self["code_names"].selectExpr(f"{scope} AS list", "code_id").dropna()
-        if repeated := ids.groupBy("list", "code_id").count().where("count > 1").first():
-            raise SourceError(f"The list {repeated.list} has the id {repeated.code_id} twice")
-        return self
+    def with_checked_codes(self) -> Self:
+        """The same ERP, which refuses a code id that a lookup would find twice."""
+        return self._with_codes(lambda: self["code_names"])
 
     def with_code_lists(self) -> Self:
         """The same ERP with its codes taken from five tables, one ``<kind>_codes`` for each kind.
 
-        Their ids may overlap, but none may repeat within one list.
+        Their ids may overlap, but one that repeats within a list is refused.
         """
-        self.require(*CODE_LISTS.values())
-        lists = (
-            self[table].withColumn("code_kind", F.lit(kind)) for kind, table in CODE_LISTS.items()
-        )
-        joined = self.with_tables(code_names=stacked(*lists)).with_rules(codes_by_kind=True)
-        return joined.require_unique_codes()
+
+        def of_kind(kind: str) -> DataFrame:
+            return self[CODE_LISTS[kind]].withColumn("code_kind", F.lit(kind))
+
+        by_kind = self.with_rules(codes_by_kind=True)
+        return by_kind._with_codes(lambda: stacked(*map(of_kind, CODE_LISTS)))
 
     def has_files(self, table: str) -> bool:
         """Whether a table is read from Parquet files in ``folder``."""
@@ -116,6 +112,15 @@ class Erp:
         """The same tables under changed :class:`Rules`."""
         return replace(self, rules=replace(self.rules, **changes))
 
+    def _with_codes(self, build: Callable[[], DataFrame]) -> Self:
+        """Like any table, the codes are opened and checked only on first use."""
+
+        def read(table: str) -> DataFrame:
+            return _unique_codes(build(), self.rules) if table == "code_names" else self[table]
+
+        others = {table: rows for table, rows in self.replaced.items() if table != "code_names"}
+        return replace(self, read=read, replaced=others, _opened={})
+
 
 Source = str | os.PathLike | Erp
 
@@ -138,6 +143,14 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def _unique_codes(codes: DataFrame, rules: Rules) -> DataFrame:
+    scope = "code_kind" if rules.codes_by_kind else "'code_names'"
+    ids = codes.selectExpr(f"{scope} AS list", "code_id").dropna()
+    if repeated := ids.groupBy("list", "code_id").count().where("count > 1").first():
+        raise SourceError(f"The list {repeated.list} has the id {repeated.code_id} twice")
+    return codes
+
+
 def _read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Check the files first, because Spark reads a declared but missing column as nulls."""
     path = table_path(folder, table)

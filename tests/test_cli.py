@@ -50,6 +50,14 @@ def test_a_snapshot_of_the_catalog_is_taken_once_and_serves_a_job(spark, messy,
     assert_same(spark.read.parquet(str(result)), duck.table("inventory_extract"))
 
 
+def test_a_stopped_run_is_finished_without_its_source(spark, messy, tmp_path):
+    run = Run(spark, str(tmp_path), "stopped")
+    run.extract(Erp.from_folder(spark, messy))
+    assert command("run", "--source", "absent", "--run-id", "stopped", output=tmp_path) == 0
+    stages = json.loads(Path(run.folder, "finished.json").read_text())
+    assert all(Path(path, "_SUCCESS").exists() for path in stages.values())
+
+
 def test_a_job_keeps_its_files(spark, messy, duck, tmp_path):
     result, kept = tmp_path / "result", tmp_path / "kept"
     arguments = ["source_validation", "--source", messy, "--keep", kept]

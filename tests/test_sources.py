@@ -134,10 +134,10 @@ def test_each_code_is_looked_up_in_its_own_list(spark, tmp_path):
 def test_an_id_that_a_lookup_would_find_twice_is_refused(spark, tmp_path):
     repeating = with_separate_lists(tmp_path / "a", category=[(40, "Trim"), (40, "Fabric")])
     with pytest.raises(SourceError, match="category has the id 40 twice"):
-        Erp.from_folder(spark, repeating).with_code_lists()
+        Erp.from_folder(spark, repeating).with_code_lists().require("code_names")
     united = Erp.from_folder(spark, with_separate_lists(tmp_path / "b")).with_code_lists()
     with pytest.raises(SourceError, match="code_names has the id"):
-        united.with_rules(codes_by_kind=False).require_unique_codes()
+        united.with_rules(codes_by_kind=False).with_checked_codes().require("code_names")
 
 
 def test_a_table_is_measured_once_for_all_derived_sources(spark, messy):
