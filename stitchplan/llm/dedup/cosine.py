@@ -18,9 +18,10 @@ ship_with_tasks(__name__)
 
 # Bounds are loosened by far more than rounding can amount to, so they never lose a link.
 SLACK = 1e-9
+_SINGLE_PRECISION_SLACK = 1e-4
 
 _FIRST_DIMENSIONS = 16
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 512
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -49,13 +50,22 @@ class Comparison:
             (slice(start, stop), np.linalg.norm(self._rotated[:, stop:], axis=1))
             for start, stop in pairwise([0, *stops])
         ]
+        leading, rest = self._steps[0]
+        self._heads = np.column_stack([self._rotated[:, leading], rest]).astype("f4")
 
     def links(self, rows: range, columns: range) -> Iterator[tuple[np.ndarray, ...]]:
         """Block by block: some rows, some columns, and which row links with which higher column."""
         for row_block in _blocks(rows):
             for column_block in _blocks(columns):
                 if row_block[0] < column_block[-1]:
-                    yield from self._block_links(row_block, column_block)
+                    yield from self._block_links(*self._screened(row_block, column_block))
+
+    def _screened(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first bound ends most blocks. With the suffix norm appended, it is one product."""
+        bounds = self._heads[rows] @ self._heads[columns].T
+        least = self._threshold - _SINGLE_PRECISION_SLACK
+        live_rows = bounds.max(axis=1) >= least
+        return rows[live_rows], columns[(bounds[live_rows] >= least).any(axis=0)]
 
     def _block_links(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple]:
         hopeful, products = rows[:, None] < columns, 0
