@@ -82,11 +82,11 @@ def identify_language(
     there are no dictionaries. Each row stands alone, with no shuffle, and other columns pass
     through but for those of the three new names.
     """
-    judge = PerWorker(docs.sparkSession, _Judge, dict(dictionaries), min_margin)
+    model = PerWorker(docs.sparkSession, _Classifier, dict(dictionaries), min_margin)
     return derive(
         docs,
         "text",
-        lambda texts: list(zip(*judge.get().verdicts(texts), strict=True)),
+        lambda texts: list(zip(*model.get().verdicts(texts), strict=True)),
         "lang_pred string, score double, rejected boolean",
     )
 
@@ -99,7 +99,7 @@ def drop_unidentified(
     return identify_language(rows, dictionaries, min_margin).where("NOT rejected").select("row.*")
 
 
-class _Judge:
+class _Classifier:
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
         self._min_margin = min_margin
         self._plain = _compressor(b"")

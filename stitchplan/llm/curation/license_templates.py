@@ -7,7 +7,10 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License 3", "GNU AGPL 3"],
-    "Apache-2.0": ["Apache Software License 2"],
+    "Apache-2.0": [
+        "Apache Software License 2",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ],
     "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
     "BSD-3-Clause": ["3-Clause BSD", "New BSD"],
     "BSL-1.0": ["Boost Software License 1"],
@@ -17,7 +20,7 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4 International"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4 International"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4 International"],
-    "CC0-1.0": ["CC0", "Creative Commons Zero 1 Universal"],
+    "CC0-1.0": ["CC0", "CC0 1.0 Universal", "Creative Commons Zero 1 Universal"],
     "EPL-2.0": ["Eclipse Public License 2"],
     "GPL-2.0": ["GNU General Public License 2", "GNU GPL 2"],
     "GPL-3.0": ["GNU General Public License 3", "GNU GPL 3"],
@@ -25,25 +28,25 @@ _NAMES = {
     "LGPL-2.1": ["GNU Lesser General Public License 2.1", "GNU LGPL 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License 3", "GNU LGPL 3"],
     "MIT": [],
+    "MPL-1.1": ["Mozilla Public License 1.1"],
     "MPL-2.0": ["Mozilla Public License 2"],
     "Unlicense": [],
 }
 
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU {} Public License as published by the Free Software Foundation, either version {} of the
-License, or (at your option) any later version."""
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
 
-_GNU_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY
-WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
-See the GNU {0} Public License for more details. You should have received a copy of the GNU {0}
-Public License along with this program."""
+_GNU_TITLE = "GNU {} Public License Version {}, {}"
 
 _GNU_EDITIONS = {
-    "AGPL-3.0": ("Affero General", "3"),
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
 }
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
@@ -94,8 +97,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((key, name) for key, names in _NAMES.items() for name in (key, *names)),
     *_NOTICES.items(),
     *(
-        (key, f"{_GNU.format(kind, version)} {warranty.format(kind)}")
-        for key, (kind, version) in _GNU_EDITIONS.items()
-        for warranty in ("", _GNU_WARRANTY)
+        (key, wording.format(*edition))
+        for key, edition in _GNU_EDITIONS.items()
+        for wording in (_GNU_NOTICE, _GNU_TITLE)
     ),
 )

@@ -30,12 +30,13 @@ _FRAME_WORDS = """a an are available code content distributed file identifier is
     licenced license licensed of only or program project released software spdx terms the this under
     v version work""".split()
 
-_LEGAL_WORD = literal(r"(?i)licen[cs]|copyright|rights reserved|public domain|ed under")
+_LEGAL_WORD = literal(r"(?i)licen[cs]|copyright|rights reserved|public domain|ed under|cc0")
 _LICENSE_FILE = literal(
     r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser|lib))?$"
 )
 _PARAGRAPH_BREAK = literal(r"\n[^\p{L}\p{N}\n]*+\n")
-_SENTENCE_BREAK = literal(r"\n|(?<=[.!?])\s++(?=\p{Lu})")
+_SENTENCE_BREAK = literal(r"(?<=[.!?])\s[\s#*/;%-]*+(?=\p{Lu})")
+_SENTENCE_OR_LINE_BREAK = literal(r"\n|(?<=[.!?])\s++(?=\p{Lu})")
 _COMMENT = literal(r"(?m)(?s:/\*.*?(?:\*/|\z))|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++")
 _VERSION_TRIMMINGS = literal(r"v(?=\d)|(?<=\d)\.0\b")
 _WORD = literal(r"\p{L}++|\d++(?:\.\d++)?")
@@ -103,7 +104,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
         IF(is_license_file, array(text), array()),
         regexp_extract_all(text, {_COMMENT}, 0),
         split(text, {_PARAGRAPH_BREAK}),
-        split(text, {_SENTENCE_BREAK})
+        split(text, {_SENTENCE_BREAK}),
+        split(text, {_SENTENCE_OR_LINE_BREAK})
     )"""
     legal = f"array_distinct(filter({candidates}, passage -> passage RLIKE {_LEGAL_WORD}))"
     folders = "array_remove(regexp_extract_all(path, '([^/]++)/'), '.')"

@@ -14,7 +14,10 @@ from stitchplan.llm.curation.licenses import scan_licenses
 from tests.llm.support import prose, table, with_clashing_columns
 
 FILES = "doc_id bigint, repo string, path string, text string"
-NOTICES = dict(TEMPLATES)
+NOTICES = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+WARRANTY = """; This program is distributed in the hope that it will be useful, but WITHOUT ANY
+; WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+; PURPOSE. See the GNU General Public License for more details."""
 HOLDER = "Copyright (c) 2021 Example Holder. All rights reserved."
 
 
@@ -28,7 +31,8 @@ OWN = {
     f"/*\n{header('BSD-3-Clause', ' *')} */\nint x;": "BSD-3-Clause",
     f"{header('BSD-2-Clause', '//')}int x;": "BSD-2-Clause",
     header("GPL-2.0", "--"): "GPL-2.0",
-    header("GPL-3.0", ";"): "GPL-3.0",
+    header("GPL-3.0", ";") + WARRANTY: "GPL-3.0",
+    f"{header('GPL-2.0', ';')};\n{WARRANTY}": "GPL-2.0",
     header("LGPL-3.0", "#").replace("\n", "\r\n"): "LGPL-3.0",
     "// SPDX-License-Identifier: MPL-2.0\nlet x;": "MPL-2.0",
     "Licensed under the GNU GPLv2.": "GPL-2.0",
