@@ -22,7 +22,7 @@ from stitchplan.functions.expressions import named, no_rows, nulls_last, stacked
 from stitchplan.functions.quantities import from_ticks, to_ticks
 from stitchplan.operators.groups import Groups
 from stitchplan.session import side_by_side, task_rows
-from stitchplan.storage.scratch import new_folder, stored
+from stitchplan.storage.scratch import new_folder, staged, stored
 
 IS_TRANSFER = "tier IN ('transfer_onhand', 'transfer_inspect')"
 IS_INSPECT = "tier IN ('inspect', 'transfer_inspect')"
@@ -106,7 +106,7 @@ class _Untouched:
         """The same bins with each front moved on to the first that is still untouched."""
         spared = self._window.where("untouched").join(_places(picks), "place", "anti")
         ahead = spared.unionByName(self._window.where("is_fence"))
-        return replace(self, fronts=stored(ahead.groupBy("lane").agg(*named(front="min(rank)"))))
+        return replace(self, fronts=staged(ahead.groupBy("lane").agg(*named(front="min(rank)"))))
 
     def _next_bins(self) -> DataFrame:
         return self._window.where("untouched AND NOT is_fence").select(*_BIN).distinct()
@@ -196,7 +196,7 @@ def _bins_after(bins: DataFrame, picks: DataFrame) -> DataFrame:
             inspect_taken=f"sum(IF({IS_INSPECT}, ticks, 0))",
         )
     )
-    return stored(
+    return staged(
         bins.join(taken, "place", "left")
         .withColumn("ticks", F.expr("ticks - coalesce(on_hand_taken, 0)"))
         .withColumn("inspect", F.expr("inspect - coalesce(inspect_taken, 0)"))

@@ -24,7 +24,7 @@ from stitchplan.functions.expressions import named, stacked
 from stitchplan.functions.quantities import to_ticks
 from stitchplan.operators.groups import Groups
 from stitchplan.session import ship_with_tasks, task_rows
-from stitchplan.storage.scratch import stored
+from stitchplan.storage.scratch import staged, stored
 
 ship_with_tasks(__name__)
 
@@ -55,7 +55,7 @@ def refused_in_turn(claims: DataFrame) -> DataFrame:
         refused.append(verdicts.where("NOT admitted").select("claimant"))
         if last_pass:
             return stacked(*refused)
-        open_claims = stored(_still_open(contest, verdicts))
+        open_claims = staged(_still_open(contest, verdicts))
 
 
 def _contested(claims: DataFrame) -> Groups:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import named
 from stitchplan.session import ship_with_tasks, task_rows
-from stitchplan.storage.scratch import stored
+from stitchplan.storage.scratch import staged, stored
 
 ship_with_tasks(__name__)
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").select(*named(low="least(a, b)", high="greatest(a, b)"))
-    return stored(ordered.distinct().toDF("a", "b"))
+    return staged(ordered.distinct().toDF("a", "b"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

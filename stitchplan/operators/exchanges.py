@@ -13,7 +13,7 @@ from stitchplan.functions.quantities import total, total_of
 from stitchplan.operators.admission import refused_in_turn
 from stitchplan.operators.groups import Groups
 from stitchplan.operators.joins import join_latest, join_stretches
-from stitchplan.storage.scratch import stored
+from stitchplan.storage.scratch import staged, stored
 
 
 def refused_after_exchanges(claims: DataFrame, max_passes: int) -> DataFrame:
@@ -29,7 +29,7 @@ def refused_after_exchanges(claims: DataFrame, max_passes: int) -> DataFrame:
     by_resource = Groups.of(contest, "resource")
     refused = refused_in_turn(contest)
     for _ in range(max_passes):
-        standing = stored(_flagged(contest, refused, "refused"))
+        standing = staged(_flagged(contest, refused, "refused"))
         changed = stored(_exchanged(by_resource.holding(standing)))
         if changed.isEmpty():
             break

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.session import shuffle_partitions, task_rows
-from stitchplan.storage.scratch import stored
+from stitchplan.storage.scratch import staged, stored
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -103,7 +103,7 @@ def _lengthened(entries: DataFrame, ordered: DataFrame, threshold: float) -> Dat
     spare = f"int(size(tokens) - ceil(size(tokens) * {threshold}))"
     positions = f"sequence(passed, least(passed + {spare} - missed, size(tokens)))"
     both_sizes = f"(size - missed) * (1 + {threshold}BD) div {threshold}BD"
-    return stored(
+    return staged(
         entries.join(ordered, "id")
         .selectExpr("*", f"explode({positions}) AS position")
         .selectExpr(

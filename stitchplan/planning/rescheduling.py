@@ -7,7 +7,7 @@ from stitchplan.allocation.coverage import Allocation, allocate
 from stitchplan.allocation.queue import LINE_COLUMNS, queued
 from stitchplan.functions.expressions import named, stacked
 from stitchplan.sources.erp import Source, open_erp
-from stitchplan.storage.scratch import stored
+from stitchplan.storage.scratch import staged, stored
 
 
 def order_rescheduling(spark: SparkSession, source: Source, max_passes: int = 5) -> DataFrame:
@@ -47,5 +47,5 @@ def _after(moves: DataFrame, allocation: Allocation) -> Allocation:
         .withColumn("prd", F.expr("coalesce(new_prd, prd)"))
         .selectExpr(*LINE_COLUMNS)
     )
-    requeued = queued(allocation.queue.holding(stored(lines)), allocation.stock.rows).stored()
+    requeued = queued(allocation.queue.holding(staged(lines)), allocation.stock.rows).stored()
     return Allocation(requeued, allocation.stock, allocation.supply, allocation.as_of)

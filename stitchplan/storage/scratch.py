@@ -41,6 +41,9 @@ def staged(rows: DataFrame) -> DataFrame:
 
     It costs more to write than a checkpoint, but readers get only the columns and row groups they
     ask for, and Spark chooses their joins by the table's true size.
+
+    A loop should stage what it passes on. A checkpoint keeps its plan's size estimate, which every
+    join multiplies, and after some passes Spark spends its time on numbers of a million digits.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")

@@ -108,6 +108,13 @@ def test_components_of_a_long_path_a_star_and_pairs(spark, small_tasks):
     assert by_hand.components(labels) == by_hand.components(edges)
 
 
+def test_size_estimates_do_not_multiply_from_pass_to_pass(spark, small_tasks):
+    labels = connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"))
+    estimate = labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert labels.select("component").distinct().count() == 1
+    assert len(str(estimate)) < 200
+
+
 def test_admission_in_many_passes_equals_one_by_one(spark, small_tasks):
     rng = random.Random(0)
     capacity = {0: 250} | {resource: rng.randint(0, 40) for resource in range(1, 12)}
