@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join by its compressed bytes, and only betwee
 wrote them. Copies compress to almost nothing, so it can miss them. Salting goes by rows instead.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -42,7 +43,12 @@ class Salting:
         if max(self.salts) == 1:
             return rows.join(table, shared, how)
         bucket = f"int(pmod(xxhash64({self.key}), {len(self.salts)}))"
-        salts = f"from_json('{list(self.salts)}', 'array<bigint>')[{bucket}]"
+        salts = f"{number_array(self.salts)}[{bucket}]"
         somewhere = rows.selectExpr("*", f"pmod(xxhash64({by}), {salts}) AS salt")
         everywhere = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")
         return somewhere.join(everywhere.hint("merge"), [*shared, "salt"], how).drop("salt")
+
+
+def number_array(numbers: Iterable[int]) -> str:
+    """A SQL array that is a single literal in the plan, however long it is."""
+    return f"from_json('{list(numbers)}', 'array<bigint>')"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named
 from stitchplan.llm.documents import DOC_ID
+from stitchplan.llm.salting import number_array
 from stitchplan.llm.tasks import PerWorker, derive, offsets_of, strings
 from stitchplan.llm.tokens.configurations import Configuration, plan_sequences
 from stitchplan.llm.tokens.encoders import TokenizerFile
@@ -24,6 +25,7 @@ from stitchplan.storage.scratch import staged
 ship_with_tasks(__name__)
 
 _ID_BYTES = 4
+_GROUPS_PER_TASK = 32
 
 
 def cut_pieces(
@@ -70,13 +72,15 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     prepare(spark)
     rows = staged(
-        pieces.drop("sequence_id", "offset")
-        .selectExpr("struct(*) AS row", "coalesce(length, 0) AS length", "xxhash64(*) AS lot")
-        .selectExpr("*", f"pmod(lot, {shuffle_partitions(spark)}) AS salt")
+        pieces.drop("sequence_id", "offset").selectExpr(
+            "struct(*) AS row", "coalesce(length, 0) AS length", "xxhash64(*) AS lot"
+        )
     )
-    groups = staged(rows.groupBy("length", "salt").count())
-    histogram = dict(groups.groupBy("length").sum("count").take(capacity + 1))
+    histogram = dict(rows.groupBy("length").count().take(capacity + 1))
     seating = PerWorker(spark, _Seating, plan_sequences(histogram, capacity))
+    salts = number_array(_salts_by_length(histogram, capacity, shuffle_partitions(spark)))
+    rows = rows.selectExpr("*", f"pmod(lot, {salts}[int(length)]) AS salt")
+    groups = rows.groupBy("length", "salt").count()
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def seat(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -131,6 +135,14 @@ class _Seating:
         return self._sequences[runs] + sequences, self._offsets[runs] + places * lengths
 
 
+def _salts_by_length(histogram: dict[int, int], capacity: int, tasks: int) -> list[int]:
+    """Enough that no group has more than a small part of a task's pieces, or of its tokens."""
+    counts = np.array([histogram.get(length, 0) for length in range(capacity + 1)])
+    tokens = counts * np.arange(capacity + 1)
+    shares = np.maximum(counts / max(counts.sum(), 1), tokens / max(tokens.sum(), 1))
+    return (shares * tasks * _GROUPS_PER_TASK + 1).astype(int).tolist()
+
+
 def _cut(encoded: pa.Array, capacity: int, end_id: int) -> pa.Array:
     bounds = offsets_of(encoded)
     ids = np.insert(encoded.values.to_numpy().astype("<u4"), bounds[1:], end_id)
