@@ -7,6 +7,7 @@ each length are then numbered in parallel, and a piece's number tells its seat i
 
 import os
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -77,24 +78,24 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         )
     )
     histogram = dict(rows.groupBy("length").count().take(capacity + 1))
-    seating = PerWorker(spark, _Seating, plan_sequences(histogram, capacity))
-    salts = number_array(_salts_by_length(histogram, capacity, shuffle_partitions(spark)))
-    rows = rows.selectExpr("*", f"pmod(lot, {salts}[int(length)]) AS salt")
-    groups = rows.groupBy("length", "salt").count()
+    plan = plan_sequences(histogram, capacity)
+    salts = _salts_by_length(histogram, capacity, shuffle_partitions(spark))
+    first_group = f"{number_array(accumulate(salts, initial=0))}[int(length)]"
+    salt = f"pmod(lot, {number_array(salts)}[int(length)])"
+    rows = rows.selectExpr("*", f"{first_group} + {salt} AS group_no")
+    # There is a group for each length and a fixed number for each task, whatever the data.
+    counted, group_sizes = rows.groupBy("group_no").count().toArrow(), np.zeros(sum(salts), "i8")
+    group_sizes[counted["group_no"].to_numpy()] = counted["count"].to_numpy()
+    seating = PerWorker(spark, _Seating, plan, group_sizes)
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
-    def seat(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
-        seats = seating.get().seats(np.asarray(lengths), np.asarray(numbers))
+    def seat(groups: pa.Array, numbers: pa.Array) -> pa.Array:
+        seats = seating.get().seats(np.asarray(groups), np.asarray(numbers))
         return pa.StructArray.from_arrays(seats, ["sequence_id", "offset"])
 
-    earlier = "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS earlier"
-    number = "earlier + row_number() OVER (PARTITION BY length, salt ORDER BY lot) - 1 AS number"
-    # The numbering needs this very shuffle, so a broadcast would save nothing.
-    starts = groups.selectExpr("length", "salt", earlier).hint("merge")
     return (
-        rows.join(starts, ["length", "salt"])
-        .selectExpr("row", "length", number)
-        .select("row", seat("length", "number").alias("seat"))
+        rows.selectExpr("*", "row_number() OVER (PARTITION BY group_no ORDER BY lot) - 1 AS number")
+        .select("row", seat("group_no", "number").alias("seat"))
         .select("row.*", "seat.*")
     )
 
@@ -116,7 +117,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 class _Seating:
     """The seats of a plan, in runs: those of one length in one configuration's sequences."""
 
-    def __init__(self, plan: Counter[Configuration]):
+    def __init__(self, plan: Counter[Configuration], group_sizes: np.ndarray):
         runs, sequence = [], 0
         for configuration, count in sorted(plan.items()):
             offset = 0
@@ -126,13 +127,14 @@ class _Seating:
             sequence += count
         self._lengths, self._sequences, self._offsets, self._times, sizes = np.array(sorted(runs)).T
         self._first_seats = np.cumsum(sizes) - sizes
+        self._group_starts = np.cumsum(group_sizes) - group_sizes
 
-    def seats(self, lengths: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequence and offset of pieces, from their numbers among those of their length."""
-        seats = self._first_seats[np.searchsorted(self._lengths, lengths)] + numbers
+    def seats(self, groups: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and offset of pieces, by their numbers in groups ordered by length."""
+        seats = self._group_starts[groups] + numbers
         runs = np.searchsorted(self._first_seats, seats, side="right") - 1
         sequences, places = np.divmod(seats - self._first_seats[runs], self._times[runs])
-        return self._sequences[runs] + sequences, self._offsets[runs] + places * lengths
+        return self._sequences[runs] + sequences, self._offsets[runs] + places * self._lengths[runs]
 
 
 def _salts_by_length(histogram: dict[int, int], capacity: int, tasks: int) -> list[int]:
