@@ -24,11 +24,11 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies share sharing sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup related
+    replies share sharing sidebar social subscribe toolbar widget""".split()
 )
 # Words that mark an article, and first words of classes that tell a state or topic, not a purpose.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -65,15 +65,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article of one page."""
-    return "\n\n".join(_ScoredPage(Page(html)).article())
+    """The article of one page. If class names leave nothing of it, ambiguous ones are overruled."""
+    page = Page(html)
+    return "\n\n".join(_ScoredPage(page).article() or _ScoredPage(page, lenient=True).article())
 
 
 class _ScoredPage:
-    def __init__(self, page: Page):
+    def __init__(self, page: Page, lenient: bool = False):
         self._page, self._marked = page, set()
         self._measure(without=set())
-        furniture = self._find_furniture()
+        furniture = self._find_furniture(spared=self._content_wrappers() if lenient else set())
         self._measure(without=furniture)
         self._paragraphs = [
             (block[0][0].block, text)
@@ -110,22 +111,23 @@ class _ScoredPage:
             self._characters[element.parent] += self._characters[element]
             self._linked[element.parent] += self._linked[element]
 
-    def _find_furniture(self) -> set[Element]:
+    def _find_furniture(self, spared: set[Element]) -> set[Element]:
         """What surrounds the article. A form or a misleading class around the whole page doesn't.
 
-        Of a header inside an article, the headings stay.
+        Of a header inside an article or the main part, the headings stay.
         """
-        holds_main, holds_title = self._holding("main"), self._holding("h1")
+        wrappers = self._holding(self._tagged("main")) | spared
+        holds_title = self._holding(self._tagged("h1"))
         half = self._characters[self._page.elements[0]] / 2
         furniture, article_headers = set(), set()
-        in_article = self._within({e for e in self._page.elements if e.tag == "article"})
+        in_article = self._within(self._tagged("article", "main"))
         for element in self._page.elements:
             attributes = element.attributes()
-            words = _name_words(element, attributes)
-            signs = words & _FURNITURE_WORDS | {element.tag} & {"form", "header"}
+            words = set().union(*_names(element, attributes))
+            signs = words & _telling_words(element) | {element.tag} & {"form", "header"}
             wraps_page = (
                 element.tag in ("html", "body")
-                or element in holds_main
+                or element in wrappers
                 or (element in holds_title and self._characters[element] > half)
             )
             if signs == {"header"} and element in in_article:
@@ -138,6 +140,16 @@ class _ScoredPage:
         titles = self._within({element for element in in_headers if element.tag in HEADINGS})
         return self._within(furniture) | in_headers - titles
 
+    def _content_wrappers(self) -> set[Element]:
+        """Elements around named content that have a harmless name too: ``layout sidebar-left``."""
+        names = {element: _names(element, element.attributes()) for element in self._page.elements}
+        contents = {e for e in names if any(name <= _CONTENT_WORDS for name in names[e])}
+        harmless = {e for e in names if any(map(_FURNITURE_WORDS.isdisjoint, names[e]))}
+        return self._holding(contents) & harmless
+
+    def _tagged(self, *tags: str) -> set[Element]:
+        return {element for element in self._page.elements if element.tag in tags}
+
     def _within(self, roots: set[Element]) -> set[Element]:
         """These elements and all below them."""
         found = set(roots)
@@ -146,12 +158,12 @@ class _ScoredPage:
                 found.add(element)
         return found
 
-    def _holding(self, tag: str) -> set[Element]:
-        """The elements of one kind, and their ancestors."""
-        holders = set()
-        for element in reversed(self._page.elements):
-            if element.tag == tag or element in holders:
-                holders.update((element, element.parent))
+    def _holding(self, held: set[Element]) -> set[Element]:
+        """These elements and all above them."""
+        holders = set(held)
+        for element in reversed(self._page.elements) if held else ():
+            if element in holders:
+                holders.add(element.parent)
         return holders
 
     def _score_containers(self) -> Counter:
@@ -203,14 +215,22 @@ class _ScoredPage:
         return self._linked[element] / max(self._characters[element], 1)
 
 
-def _name_words(element: Element, attributes: dict[str, str]) -> set[str]:
-    """The words of the classes and the id. A heading's id only repeats its text."""
-    words, own_id = set(), "" if element.tag in HEADINGS else attributes.get("id", "")
+def _names(element: Element, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class and of the id. A heading's id only repeats its text."""
+    names, own_id = [], "" if element.tag in HEADINGS else attributes.get("id", "")
     for name in [*attributes.get("class", "").split(), own_id]:
         parts = [part.lower() for part in _WORD.findall(name)]
         if parts and parts[0] not in _STATE_WORDS:
-            words.update(parts)
-    return words
+            names.append(set(parts))
+    return names
+
+
+def _telling_words(element: Element) -> frozenset[str]:
+    """Within a sentence, a listing or a table's head, ``comment`` or ``header`` is only a style."""
+    in_paragraph = element.block is not element and element.block.tag in ("p", "pre")
+    if in_paragraph or element.tag in ("code", "th", "thead"):
+        return _ADVERT_WORDS
+    return _FURNITURE_WORDS - {"header"} if element.tag == "tr" else _FURNITURE_WORDS
 
 
 def _is_declared_furniture(element: Element, attributes: dict[str, str]) -> bool:

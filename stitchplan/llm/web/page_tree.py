@@ -31,11 +31,13 @@ _IMPLIED_ENDS = {
 } | dict.fromkeys(HEADINGS, HEADINGS)
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
     | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >?""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read numbers of thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -77,6 +79,8 @@ class Page:
             tag, position = tag.lower(), match.end()
             if is_end:
                 self._close(tag, across_blocks=tag not in _FORMATTING)
+            elif attributes.endswith("/") and (tag == "svg" or self._open["svg"]):
+                continue
             elif tag in _RAW_TEXT_ENDS:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
             elif tag:
@@ -85,7 +89,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not text.isspace():
-            self.blocks[-1].append((self._current, unescape(text)))
+            self.blocks[-1].append((self._current, unescape(_LONG_REFERENCE.sub(r"&#\1", text))))
             self._after_break = False
         elif text and self.blocks[-1]:
             self.blocks[-1].append((self._current, " "))
@@ -102,7 +106,7 @@ class Page:
             self._after_break = True
         elif tag == "a":
             self._close("a", across_blocks=False)
-        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+        if tag not in _VOID:
             self._current = Element(tag, self._current, attributes)
             self.elements.append(self._current)
             self._open[tag].append(self._current)

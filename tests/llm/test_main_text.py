@@ -31,6 +31,11 @@ SURROUNDED = {
         <div class=part><div><p>{TWO}</div></div>{MENU}""",
     "inside a page-wide form": f"""<body class=sidebar><form><main class='has-comments'>{STORY}
         </main><footer>{NOISE}</footer></form>""",
+    "in a layout named for its sidebar": f"""<div class='layout sidebar-left'>
+        <div class=content>{STORY}</div><div class='left sidebar'><p>{NOISE}</div></div>""",
+    "and open to comments": f"""<article class='post comments-open'>{STORY}
+        <div class=comments><p class=text>{NOISE}</div></article>""",
+    "by empty comments and icons": f"<!--><svg><title/><style/></svg><!-- x --!><div>{STORY}</div>",
 }
 
 EXACT = {
@@ -47,6 +52,12 @@ EXACT = {
     ),
     "<a name=top><b><article><p>one</b> <a href=x>two</a> three": "one two three",
     "<article><h2 id=related-work>Related work</h2><p>x": "Related work\n\nx",
+    "<main><header><h1>Title</h1>By someone</header><p>x": "Title\n\nx",
+    "<pre><code>x = 1 <span class=code-comment># why</span></code></pre>": "x = 1 # why",
+    "<p>See the <a class=related-link href=x>report</a>, then go.": "See the report, then go.",
+    "<article><table><tr class=header><th>Name<tr><td>Linen</table>": "Name\n\nLinen",
+    f"<p>a &#{'9' * 5000}; &#{'0' * 5000}66; &#{'0' * 5000};": "a \ufffd B \ufffd",
+    f"<article></article><div id=comments><p class=text>{NOISE}</div>": "",
     "no markup": "no markup",
     "<div><div>aa</div>-</div><div><div>bb</div>-</div>": "aa",
     f"<title>Title</title><nav>{MENU}</nav><div class=ad>{NOISE}</div><article></article>": "",
