@@ -1,9 +1,11 @@
 """Language identification by compression.
 
-A text compresses best with a dictionary of its own language. Each language's dictionary is plain
-sample text, which zstandard takes as raw content; nothing else is trained.
+A text compresses best with a dictionary of its own language. Each language's dictionary is a list
+of its commonest words, which zstandard takes as raw content. Running text would not do: a passage
+quoted in one language's sample would draw every text that shares it to that language.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -22,13 +24,19 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
 _MOST_LANGUAGES = 500
-_PASSAGE_CHARACTERS = 256
 _WINDOW_BYTES = 2048
 _LEVEL = 6
 
+# Words end at any ASCII character but a letter. Scripts without spaces are cut every 32 characters.
+_WORD = r"r'(?:[a-z]|\P{ASCII}){1,32}'"
+_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_BLANKS = re.compile(b"  +")
+# Zstandard stores a window as it is unless it gains enough, which would make all short texts tie.
+_PADDING = bytes(32)
+
 
 def learn_dictionaries(
-    labelled: DataFrame, sample_texts: int = 1000, sample_passages: int = 1000
+    labelled: DataFrame, sample_texts: int = 1000, most_words: int = 8000
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang`` that has a ``text`` with a letter.
 
@@ -37,8 +45,8 @@ def learn_dictionaries(
 
     Args:
         sample_texts: About how many distinct texts of each language are sampled.
-        sample_passages: How many of their lines a dictionary holds at most. Lines are broken up at
-            256 characters, which bounds its size.
+        most_words: How many words a dictionary holds at most: those that are in most of these
+            texts, the commonest last, where they are cheapest to refer to.
 
     Raises:
         ValueError: If there are more than 500 languages.
@@ -53,19 +61,21 @@ def learn_dictionaries(
     if not shares:
         return {}
     share_of = F.create_map(*(F.lit(value) for row in shares for value in row))
-    passages = f"regexp_extract_all(text, '.{{1,{_PASSAGE_CHARACTERS}}}', 0)"
-    place = "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(passage), passage)"
+    words = f"array_distinct(regexp_extract_all(lower(text), {_WORD}, 0))"
+    place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, xxhash64(word), word)"
     sample = (
         texts.where(F.col("draw") <= share_of[F.col("lang")])
-        .selectExpr("lang", f"explode({passages}) AS passage")
         .distinct()
-        .selectExpr("lang", f"{place} AS place", "passage")
-        .where(F.col("place") <= sample_passages)
+        .selectExpr("lang", f"explode({words}) AS word")
+        .groupBy("lang", "word")
+        .count()
+        .selectExpr("lang", f"{place} AS place", "word")
+        .where(F.col("place") <= most_words)
     )
-    lines = defaultdict(list)
-    for language, _, passage in sorted(sample.collect()):
-        lines[language].append(passage)
-    return {language: _folded("\n".join(passages)) for language, passages in lines.items()}
+    listed = defaultdict(list)
+    for language, _, word in sorted(sample.collect(), reverse=True):
+        listed[language].append(word)
+    return {language: _folded(" ".join(listed[language])) for language in sorted(listed)}
 
 
 def identify_language(
@@ -74,9 +84,10 @@ def identify_language(
     """Replace ``text`` by ``lang_pred``, its ``score``, and whether that is ``rejected``.
 
     The prediction is the language in which the whole text is smallest, on a tie the first by name.
-    The score, from 0 to 1, is the share of bytes that it saves against the runner-up, or against
-    no dictionary if there is only one. A score below ``min_margin`` is rejected: the text is too
-    short to tell, mixes languages or is in none of them.
+    Case, and ASCII digits and punctuation, don't count. The score, from 0 to 1, is the share of
+    bytes that it saves against the runner-up, or against no dictionary if there is only one, times
+    the share of the text's 2 KiB stretches in which no other language is smaller. A score below
+    ``min_margin`` is rejected: the text is too short to tell, mixes languages or is in none.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected, as is every text if
     there are no dictionaries. Each row stands alone, with no shuffle, and other columns pass
@@ -102,42 +113,55 @@ def drop_unidentified(
 class _Classifier:
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
         self._min_margin = min_margin
-        self._plain = _compressor(b"")
-        self._compressors = {name: _compressor(sample) for name, sample in dictionaries.items()}
+        settings = _settings(max(map(len, dictionaries.values()), default=0))
+        self._plain = _compressor(b"", settings)
+        self._compressors = {name: _compressor(x, settings) for name, x in dictionaries.items()}
+        self._overhead = len(self._plain.compress(_PADDING))
 
     def verdicts(self, texts: pa.Array) -> list[tuple[str, float, bool]]:
         """The language, score and rejection of each text."""
         return [self._verdict(text) for text in strings(texts)]
 
     def _verdict(self, text: str) -> tuple[str, float, bool]:
-        """Windows are compressed apart, or a long text would mostly be its own dictionary."""
         if not self._compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
-        data = _folded(text)
-        windows = [data[at : at + _WINDOW_BYTES] for at in range(0, len(data), _WINDOW_BYTES)]
+        windows = _windows(_folded(text))
 
-        def size(compressor: zstandard.ZstdCompressor) -> int:
-            return sum(len(compressor.compress(window)) for window in windows)
+        def window_sizes(compressor: zstandard.ZstdCompressor) -> list[int]:
+            return [max(len(compressor.compress(x)) - self._overhead, 1) for x in windows]
 
-        sizes = ((size(compressor), name) for name, compressor in self._compressors.items())
-        (least, language), *rivals = sorted(sizes)
-        margin = max(1 - least / (rivals[0][0] if rivals else size(self._plain)), 0.0)
+        sizes = {name: window_sizes(compressor) for name, compressor in self._compressors.items()}
+        (least, language), *rivals = sorted((sum(each), name) for name, each in sizes.items())
+        saving = max(1 - least / (rivals[0][0] if rivals else sum(window_sizes(self._plain))), 0.0)
+        by_window = zip(sizes[language], *sizes.values(), strict=True)
+        margin = saving * sum(own == min(every) for own, *every in by_window) / len(windows)
         return language, margin, margin < self._min_margin
 
 
 def _folded(text: str) -> bytes:
-    return text.lower().encode()
+    return _BLANKS.sub(b" ", f" {text.lower()} ".encode().translate(_WORD_BYTES))
+
+
+def _windows(data: bytes) -> list[bytes]:
+    """Stretches without their repeated words, or a text would mostly be its own dictionary."""
+    stretches = (data[at : at + _WINDOW_BYTES] for at in range(0, len(data), _WINDOW_BYTES))
+    return [b" ".join([b"", *dict.fromkeys(stretch.split()), _PADDING]) for stretch in stretches]
 
 
-def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
-    """Its frames are as bare as they can be, since a header would blur the margins."""
-    settings = zstandard.ZstdCompressionParameters.from_level(
+def _settings(dictionary_bytes: int) -> zstandard.ZstdCompressionParameters:
+    """One set for all languages, since zstandard would search harder in a smaller dictionary."""
+    return zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
         source_size=_WINDOW_BYTES,
-        dict_size=len(sample),
+        dict_size=dictionary_bytes,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
+
+
+def _compressor(
+    sample: bytes, settings: zstandard.ZstdCompressionParameters
+) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

@@ -37,6 +37,31 @@ def test_the_whole_text_decides_and_not_its_start(spark, dictionaries):
     assert verdicts(spark, [text], dictionaries)[0][0] == "bb"
 
 
+def test_a_passage_quoted_in_another_languages_sample_does_not_decide(spark):
+    passage = prose(-5, 60, "aa")
+    quoting = [("bb", f"{prose(n, 80, 'bb')}\n{passage}") for n in range(100, 103)]
+    learned = learn_dictionaries(table(spark, EXAMPLES + quoting, LABELLED))
+    ((language, _, rejected),) = verdicts(spark, [f"{prose(-6, 60, 'aa')}\n{passage}"], learned)
+    assert (language, rejected) == ("aa", False)
+
+
+def test_a_few_words_are_enough_and_punctuation_changes_nothing(spark, dictionaries):
+    texts = [prose(-3, 4, name) for name in SYLLABLES]
+    found = verdicts(spark, texts + [text.replace(" ", "!! 42 ") for text in texts], dictionaries)
+    assert [language for language, _, rejected in found if not rejected] == [*SYLLABLES] * 2
+    assert found[:3] == found[3:]
+
+
+def test_a_script_without_spaces_is_learned_too(spark):
+    def unspaced(seed: int, language: str) -> str:
+        return "".join(chr(0x4E00 + ord(x)) for x in prose(seed, 80, language) if x.isalpha())
+
+    examples = [(name, unspaced(n, name)) for name in SYLLABLES for n in range(20)]
+    learned = learn_dictionaries(table(spark, examples, LABELLED))
+    found = verdicts(spark, [unspaced(-1, name) for name in SYLLABLES], learned)
+    assert [language for language, _, rejected in found if not rejected] == [*SYLLABLES]
+
+
 def test_narrow_margins_are_rejected(spark, dictionaries):
     texts = [prose(-1, 2000, "aa") + prose(-1, 2000, "cc"), "日本語のテキスト" * 9, "x"]
     found = verdicts(spark, texts, dictionaries, min_margin=0.05)
@@ -58,12 +83,12 @@ def test_a_single_language_is_measured_against_no_dictionary(spark, dictionaries
 
 def test_the_sample_is_bounded_and_heeds_neither_row_order_nor_copies(spark):
     def learned(rows):
-        return learn_dictionaries(table(spark, rows, LABELLED), sample_texts=10, sample_passages=8)
+        return learn_dictionaries(table(spark, rows, LABELLED), sample_texts=10, most_words=8)
 
     rows = [*EXAMPLES, ("dd", "x" * 100_000)]
     sample = learned(rows)
     assert sample == learned(rows[::-1] + rows[:1] * 200)
-    assert len(sample) == 4 and all(len(text.decode()) <= 8 * 257 for text in sample.values())
+    assert len(sample) == 4 and all(len(text.decode()) <= 8 * 33 + 1 for text in sample.values())
 
 
 def test_dropping_leaves_the_other_rows_as_they_are(spark, dictionaries):
