@@ -1,5 +1,6 @@
 from collections import Counter
 
+from stitchplan.audits.postings import receipt_reconciliation
 from stitchplan.audits.sampling import coverage_audit_sample
 from stitchplan.audits.validation import source_validation
 from stitchplan.storage.versions import Versions
@@ -22,6 +23,37 @@ def test_failing_rows_are_set_aside_with_their_rules(spark, tmp_path):
     }
 
 
+def test_receipts_that_disagree_with_their_line_are_explained(spark, tmp_path):
+    erp = SmallErp()
+
+    def line(booked: int, *receipts: tuple) -> int:
+        detail = erp.add(
+            "purchase_details",
+            purchase_id=1,
+            item_number=1,
+            raw_material_id=1,
+            quantity_ordered=20,
+            quantity_received=booked,
+        )
+        for moment, quantity in receipts:
+            erp.receipt(detail, moment, quantity)
+        return detail
+
+    line(0)
+    line(10, ("09-01", 5), ("09-01", 5))
+    erp.receipt(404_404, "09-01", 0)
+    expected = {
+        line(5, ("09-01", 5), ("09-01 15:00", 5)): (5, 5, "posted_twice"),
+        line(5, (None, 5), (None, 5)): (5, 5, "posted_twice"),
+        line(5, ("09-01", 5), ("09-02", 5)): (5, 0, "receipts_in_excess"),
+        line(3, ("09-01", 5), ("09-01", -5), ("09-01", 5)): (2, 0, "receipts_in_excess"),
+        line(7): (-7, 0, "receipts_missing"),
+        404_404: (0, 0, "unknown_line"),
+    }
+    found = receipt_reconciliation(spark, erp.write(tmp_path)).collect()
+    assert {r.purchase_detail_id: (r.difference, r.repeated, r.finding) for r in found} == expected
+
+
 def test_the_sample_is_whole_per_group_and_independent_of_row_order(spark, messy, duck, tmp_path):
     def drawn(folder, seed):
         sample = records(coverage_audit_sample(spark, folder, size=10, seed=seed))
