@@ -38,11 +38,13 @@ def similar_components(spark: SparkSession, source: Source, threshold: float = 0
     repeated = names.where("copies > 1")
     name_pairs = similar_pairs(names, threshold).union(repeated.selectExpr("id", "id", "1D"))
     members = stored(
-        components.join(names, ["block", "name"]).select("id", "copies", "component_id")
+        names.hint("merge")
+        .join(components, ["block", "name"])
+        .select("id", "copies", "component_id")
     )
 
     def spelled_out(pairs: DataFrame, side: str, member: str) -> DataFrame:
-        sized = pairs.join(names.selectExpr(f"id AS {side}", "copies"), side)
+        sized = pairs.join(names.selectExpr(f"id AS {side}", "copies").hint("merge"), side)
         return join_in_tiles(sized, members.toDF(side, "copies", member), side, "copies")
 
     pairs = name_pairs.selectExpr("*", "id = other_id AS same_name")

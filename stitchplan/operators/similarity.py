@@ -6,7 +6,11 @@ each token that could be this one, with the sizes that a partner could then stil
 nearly all sets have, such as those of a boilerplate, come last and so pair nothing.
 
 A key that would still make many pairs is lengthened by the next shared token, again and again for
-as long as that halves its pairs. No step loses a similar pair, so the result is exact.
+as long as that halves its pairs. Most of the remaining pairs are ruled out where they meet, by a
+bitmap of each set (Sandes et al., 2020). No step loses a similar pair, so the result is exact.
+
+Sets, keys and pairs all grow with the input, and Spark underrates their size because it doesn't
+count the rows that an ``explode`` makes. They are merge-joined, so that they are never broadcast.
 """
 
 import math
@@ -17,6 +21,13 @@ from stitchplan.functions.expressions import named, stacked
 from stitchplan.session import shuffle_partitions, task_rows
 from stitchplan.storage.scratch import staged, stored
 
+# Comparing two bitmaps is far cheaper than writing and shuffling one more entry.
+_PAIRS_PER_ENTRY = 100
+
+# A set with more tokens than one word can tell apart gets a wide bitmap as well.
+_TOKENS_PER_WORD = 48
+_WIDE_WORDS = 16
+
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``id``, a higher ``other_id`` and the ``similarity`` of sets that reach the threshold.
@@ -29,8 +40,8 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         candidate_pairs(sets, threshold)
         .distinct()
-        .join(sets, "id")
-        .join(others, ["other_id", "block"])
+        .join(sets.hint("merge"), "id")
+        .join(others.hint("merge"), ["other_id", "block"])
         .selectExpr("*", "size(array_intersect(tokens, other_tokens)) AS shared")
         .selectExpr("*", "size(tokens) + size(other_tokens) - shared AS either")
         .where(f"shared >= either * {threshold}")
@@ -42,26 +53,32 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``id`` and a higher ``other_id``, with repeats, among which are all similar ones."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    ordered = stored(_rarest_first(sets))
+    ordered = stored(_with_bitmaps(_rarest_first(sets)))
     unfiled = ordered.selectExpr("id", "0L AS key", "0 AS passed", "0 AS missed", "0D AS pairs")
     entries = _lengthened(unfiled, ordered, threshold)
     keys, final = _key_sizes(entries), []
-    worth_lengthening = "pairs > further_entries"
+    worth_lengthening = f"pairs > {_PAIRS_PER_ENTRY} * further_entries"
     while not (crowded := keys.where(worth_lengthening)).isEmpty():
-        under_crowded = entries.join(crowded.select("key", "pairs"), "key")
+        under_crowded = entries.join(crowded.select("key", "pairs").hint("merge"), "key")
         longer = _lengthened(under_crowded, ordered, threshold)
         longer_keys = _key_sizes(longer)
         remaining = longer_keys.groupBy("stem", "stem_pairs").agg(*named(pairs="sum(pairs)"))
         no_better = stored(remaining.where("pairs > stem_pairs / 2").select("stem"))
-        stay = crowded.join(no_better.toDF("key"), "key", "semi")
+        stay = crowded.join(no_better.toDF("key").hint("merge"), "key", "semi")
         final.append(_filed(entries, keys.where(f"NOT ({worth_lengthening})").unionByName(stay)))
-        entries, keys = longer, stored(longer_keys.join(no_better, "stem", "anti"))
+        entries, keys = longer, stored(longer_keys.join(no_better.hint("merge"), "stem", "anti"))
     filed = stored(stacked(*final, _filed(entries, keys)))
     smaller = filed.where("size <= largest_partner").selectExpr(
-        "key", "members", "struct(size, id) AS small", "largest_partner AS small_reach"
+        "key",
+        "members",
+        "struct(size, id) AS small",
+        "largest_partner AS small_reach",
+        "bitmap AS small_bitmap",
+        "wide_bitmap AS small_wide_bitmap",
     )
     return (
         join_in_tiles(smaller, filed, "key", "members")
+        .where(_bitmaps_are_close(threshold))
         .where("small < struct(size, id) AND size <= small_reach AND small.size <= largest_partner")
         .selectExpr("least(small.id, id) AS low", "greatest(small.id, id) AS high")
         .toDF("id", "other_id")
@@ -81,19 +98,42 @@ def join_in_tiles(rows: DataFrame, members: DataFrame, key: str, size: str) -> D
     left, right = (
         side.repartition(shuffle_partitions(spark), key, "tile") for side in (everywhere, somewhere)
     )
-    return left.join(right, [key, "tile"]).drop("tile", key, size)
+    return left.join(right.hint("merge"), [key, "tile"]).drop("tile", key, size)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     tokens = sets.selectExpr("id", "block", "explode(tokens) AS token")
-    tokens = stored(tokens.selectExpr("id", "xxhash64(block, token) AS token"))
+    tokens = staged(tokens.selectExpr("id", "xxhash64(block, token) AS token"))
     return (
-        tokens.join(stored(tokens.groupBy("token").count()), "token")
+        tokens.join(staged(tokens.groupBy("token").count()), "token")
         .groupBy("id")
         .agg(*named(tokens="sort_array(collect_list(struct(count, token))).token"))
     )
 
 
+def _with_bitmaps(ordered: DataFrame) -> DataFrame:
+    """Each token flips one bit, so two bitmaps differ in no more bits than their sets in tokens."""
+    flipped = "bits ^ shiftleft(1L, int(token & 63))"
+    in_word = f"IF(pmod(shiftright(token, 6), {_WIDE_WORDS}) = word, {flipped}, bits)"
+    wide = f"""transform(
+        sequence(0, {_WIDE_WORDS - 1}), word -> aggregate(tokens, 0L, (bits, token) -> {in_word})
+    )"""
+    return ordered.selectExpr(
+        "*",
+        f"aggregate(tokens, 0L, (bits, token) -> {flipped}) AS bitmap",
+        f"IF(size(tokens) > {_TOKENS_PER_WORD}, {wide}, NULL) AS wide_bitmap",
+    )
+
+
+def _bitmaps_are_close(threshold: float) -> str:
+    """True of every similar pair. The bound is rounded up, so floating point cannot lose one."""
+    most = f"ceil((size + small.size) * {(1 - threshold) / (1 + threshold)}D)"
+    wide = " + ".join(
+        f"bit_count(wide_bitmap[{word}] ^ small_wide_bitmap[{word}])" for word in range(_WIDE_WORDS)
+    )
+    return f"bit_count(bitmap ^ small_bitmap) <= {most} AND coalesce({wide}, 0) <= {most}"
+
+
 def _lengthened(entries: DataFrame, ordered: DataFrame, threshold: float) -> DataFrame:
     """File each entry under its key plus each token that could be the next shared one, or none.
 
@@ -104,10 +144,13 @@ def _lengthened(entries: DataFrame, ordered: DataFrame, threshold: float) -> Dat
     positions = f"sequence(passed, least(passed + {spare} - missed, size(tokens)))"
     both_sizes = f"(size - missed) * (1 + {threshold}BD) div {threshold}BD"
     return staged(
-        entries.join(ordered, "id")
+        entries.select("id", "key", "pairs", "passed", "missed")
+        .join(ordered.hint("merge"), "id")
         .selectExpr("*", f"explode({positions}) AS position")
         .selectExpr(
             "id",
+            "bitmap",
+            "wide_bitmap",
             "key AS stem",
             "pairs AS stem_pairs",
             "xxhash64(key, get(tokens, position)) AS key",
@@ -131,5 +174,5 @@ def _key_sizes(entries: DataFrame) -> DataFrame:
 
 
 def _filed(entries: DataFrame, keys: DataFrame) -> DataFrame:
-    sized = entries.join(keys.select("key", "members"), "key")
-    return sized.select("key", "members", "id", "size", "largest_partner")
+    sized = entries.join(keys.select("key", "members").hint("merge"), "key")
+    return sized.select("key", "members", "id", "size", "largest_partner", "bitmap", "wide_bitmap")

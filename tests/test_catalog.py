@@ -9,6 +9,7 @@ from stitchplan.catalog.duplicates import similar_components
 from stitchplan.catalog.pairing import material_pair_rules, missing_order_lines
 from stitchplan.catalog.usage import approx_weekly_reach
 from tests.support.duck import Duck, assert_same, tuples
+from tests.support.plans import plans_of
 from tests.support.tables import TRIM, SmallErp
 
 
@@ -48,6 +49,14 @@ def test_similar_components_in_the_sample_catalog(spark, data_dir):
     assert true_pairs and tuples(similar_components(spark, data_dir / "sf0.01")) == true_pairs
 
 
+def test_similar_components_broadcast_nothing_but_token_counts(spark, tmp_path):
+    erp = SmallErp()
+    for name in ("brushed fleece 320", "brushed fleece 3200", "plain jersey", "plain jersey"):
+        erp.material(name)
+    plans = plans_of(lambda: similar_components(spark, erp.write(tmp_path)))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plans)) <= {"token"}
+
+
 def test_pair_rules_count_the_large_orders_that_they_set_aside(spark, tmp_path):
     erp = SmallErp()
     for order in range(17):

@@ -160,6 +160,17 @@ def test_templated_names_make_few_candidates_and_lose_no_pair(spark):
     assert candidates.total() < len(names) ** 2 / 2 / 25
 
 
+def test_crowded_keys_are_lengthened_and_unlike_sets_ruled_out_by_bitmaps(spark):
+    rng = random.Random(0)
+    sets = [rng.sample(range(40), 20) for _ in range(6000)]
+    sets += [tokens[:16] for tokens in sets[:50]]
+    rows = [(number, 0, tokens) for number, tokens in enumerate(sets)]
+    frame = stored(spark.createDataFrame(rows, "id bigint, block bigint, tokens array<int>"))
+    candidates = tuples(candidate_pairs(frame, 0.8).distinct())
+    assert all((number, 6000 + number) in candidates for number in range(50))
+    assert candidates.total() < len(sets) ** 2 / 2 / 500
+
+
 def test_a_large_key_is_paired_in_many_tasks(spark, small_tasks):
     members = spark.range(300).selectExpr("id", "id div 300 AS key", "300 AS size")
     pairs = join_in_tiles(members, members.withColumnRenamed("id", "other"), "key", "size")
