@@ -97,6 +97,11 @@ def by_order(allocations: DataFrame) -> Groups:
     return Groups.of(ids, "serial_number").holding(allocations)
 
 
+def spread_by_order(allocations: DataFrame, erp: Erp) -> DataFrame:
+    """Rows of the ERP's ``raw_allocations`` in small tasks, ready to be joined to their orders."""
+    return erp.measured("raw_allocations", by_order).holding(allocations).spread("manufacture_id")
+
+
 def numbered_lines(allocations: Groups, erp: Erp) -> DataFrame:
     """The :func:`active_lines` with ``line_no``. Merging and numbering share a shuffle."""
     entries = allocations.holding(_entries(allocations.rows, erp)).gathered()

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.extracts.lookups import CATALOG_TABLES, only_planned
-from stitchplan.extracts.orders import OPEN_NEED
+from stitchplan.extracts.orders import OPEN_NEED, spread_by_order
 from stitchplan.extracts.purchases import SCHEDULE_TABLES, delivery_states
 from stitchplan.functions.dates import months_back
 from stitchplan.functions.expressions import literal, named
 from stitchplan.models.effects import with_risk
+from stitchplan.operators.groups import Groups
 from stitchplan.rules import COMPLETE, VOID
-from stitchplan.sources.erp import Source, open_erp
+from stitchplan.sources.erp import Erp, Source, open_erp
 from stitchplan.storage.scratch import stored
 
 
@@ -62,7 +63,7 @@ def overconsumption_model(
     train_before = months_back(erp.rules.as_of, held_out_months)
     in_training = f"status_id = {COMPLETE} AND material_date < {literal(train_before)}"
     examples = stored(
-        only_planned(erp["raw_allocations"], erp, "sub_category_id")
+        spread_by_order(_with_subcategories(erp), erp)
         .groupBy("manufacture_id", "raw_material_id", "sub_category_id")
         .agg(*named(exceeded=f"sum({OPEN_NEED}) < 0", several_lines="count(*) > 1"))
         .join(erp["manufacture_orders"].where(f"status_id <> {VOID}"), "manufacture_id")
@@ -78,3 +79,13 @@ def overconsumption_model(
     return with_risk(others, training, features, "overconsumed").select(
         "manufacture_id", "raw_material_id", "overconsumed", "risk"
     )
+
+
+def _with_subcategories(erp: Erp) -> DataFrame:
+    """The allocations of planned materials. A much-used material meets the catalog in slices."""
+    catalog = only_planned(erp["raw_materials"].select("raw_material_id"), erp, "sub_category_id")
+    return (
+        Groups.of(erp["raw_allocations"], "raw_material_id")
+        .looked_up(catalog.selectExpr("*", "true AS planned"), "manufacture_id")
+        .where("planned")
+    )

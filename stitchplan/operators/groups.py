@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stitchplan.functions.expressions import named, stacked
-from stitchplan.session import shuffle_partitions, small_group_rows
+from stitchplan.session import shuffle_partitions, small_group_rows, task_rows
 from stitchplan.storage.scratch import staged, stored
 
+_FEW_TASKS = 4
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _EVERY_SLICE = "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _slice"
@@ -79,6 +80,11 @@ class Groups:
         """Whether some group may be more than one task's fair share."""
         return self.largest > self.fair_share
 
+    @property
+    def many(self) -> bool:
+        """Whether there may be more rows than a few tasks should take on."""
+        return self.total > _FEW_TASKS * task_rows(self.rows.sparkSession)
+
     def holding(self, rows: DataFrame) -> Self:
         """The same measurements for derived rows, in which no group has grown."""
         return replace(self, rows=rows)
@@ -115,6 +121,25 @@ class Groups:
         """The rows shuffled by the keys if that is safe, so that finer steps share the shuffle."""
         return self.rows if self.skewed else self.rows.repartition(*self.keys)
 
+    def spread(self, *columns: str) -> DataFrame:
+        """Many rows in all shuffle partitions, by the keys or by ``columns`` that hold them.
+
+        Spark sizes its tasks by compressed bytes, and so gives one task millions of narrow rows,
+        which every join, sort and aggregation that shares the shuffle then holds once more. Few
+        rows, and skewed ones, are left to Spark.
+        """
+        if self.skewed or not self.many:
+            return self.rows
+        return _in_all_partitions(self.rows, columns or self.keys)
+
+    def looked_up(self, per_group: DataFrame, *slice_by: str) -> DataFrame:
+        """Left-join a table with one row per key, in small tasks and with large groups in slices.
+
+        The rows must be cheap to read again, and have no long runs of ties in ``slice_by``.
+        """
+        scan = self.scan(*slice_by, rereadable=True)
+        return (scan.spread() if self.many else scan).attach(per_group).rows
+
     def scan(self, *order: str, rereadable: bool = False) -> "Scan":
         """Put each group in order: by SQL expressions, ascending, with nulls first.
 
@@ -163,6 +188,10 @@ class Scan:
         """Add aggregates over all rows of the group."""
         return self._aggregate(aggregates, whole_group=True)
 
+    def spread(self) -> Self:
+        """Use all shuffle partitions, for the reason given at :meth:`Groups.spread`."""
+        return replace(self, _rows=_in_all_partitions(self._rows, self._partition))
+
     def attach(self, per_group: DataFrame) -> Self:
         """Left-join a table that has one row per key."""
         return replace(self, _rows=self._rows.join(per_group, list(self._partition), "left"))
@@ -242,6 +271,10 @@ class _SlicedScan(Scan):
         )
 
 
+def _in_all_partitions(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _rule(call: str) -> _Rule:
     return _RULES[call.partition("(")[0]]
 
