@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchplan.extracts.lookups import CATALOG_TABLES, only_planned
+from stitchplan.extracts.orders import spread_by_order
 from stitchplan.functions.dates import calendar_days
 from stitchplan.functions.expressions import literal, named
 from stitchplan.functions.quantities import total
@@ -81,8 +82,7 @@ def material_segments(
     """Materials clustered by how often, for how many customers and how heavily they are used."""
     erp = open_erp(spark, source).require(*_ORDER_TABLES)
     usage = stored(
-        erp["raw_allocations"]
-        .where("quantity_required > 0")
+        spread_by_order(erp["raw_allocations"].where("quantity_required > 0"), erp)
         .join(erp["manufacture_orders"], "manufacture_id")
         .groupBy("raw_material_id", "customer_id")
         .agg(

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from stitchplan.models.demand import material_segments
 from stitchplan.models.risks import overconsumption_model
 from stitchplan.session import SMALL_GROUP_ROWS
 from stitchplan.sources.erp import open_erp
 from tests.support.duck import tuples
+from tests.support.plans import plans_of
 from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import SmallErp
 
@@ -36,3 +38,7 @@ def assert_in_small_tasks(lines) -> None:
 
 def test_overconsumption_examples_are_made_in_small_tasks(spark, crowded):
     assert_in_small_tasks(overconsumption_model(spark, crowded))
+
+
+def test_material_usage_is_counted_in_small_tasks(spark, crowded):
+    assert SPREAD_BY_ORDER.search(plans_of(lambda: material_segments(spark, crowded)))
