@@ -117,7 +117,7 @@ def with_line_numbers(by_order_and_material: Groups) -> DataFrame:
 
 def unnumbered_lines(erp: Erp) -> DataFrame:
     """The :func:`active_lines` of planned materials, for jobs that only add them up."""
-    return active_lines(only_planned(erp["raw_allocations"], erp), erp)
+    return active_lines(_planned_allocations(erp), erp)
 
 
 def active_lines(allocations: DataFrame, erp: Erp) -> DataFrame:
@@ -130,6 +130,10 @@ def active_lines(allocations: DataFrame, erp: Erp) -> DataFrame:
     return _merged(_entries(allocations, erp), erp)
 
 
+def _planned_allocations(erp: Erp) -> DataFrame:
+    return spread_by_order(only_planned(erp["raw_allocations"], erp), erp)
+
+
 def _entries(allocations: DataFrame, erp: Erp) -> DataFrame:
     consumed_at = "IF(use_trim_warehouse = 0, stock_warehouse_id, trim_warehouse_id)"
     entries = (

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stitchplan.extracts.orders import unnumbered_lines
 from stitchplan.models.demand import material_segments
 from stitchplan.models.risks import overconsumption_model
 from stitchplan.session import SMALL_GROUP_ROWS
@@ -42,3 +43,7 @@ def test_overconsumption_examples_are_made_in_small_tasks(spark, crowded):
 
 def test_material_usage_is_counted_in_small_tasks(spark, crowded):
     assert SPREAD_BY_ORDER.search(plans_of(lambda: material_segments(spark, crowded)))
+
+
+def test_lines_are_merged_in_small_tasks(crowded):
+    assert_in_small_tasks(unnumbered_lines(crowded))
