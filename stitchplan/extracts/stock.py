@@ -9,6 +9,7 @@ from stitchplan.extracts.lookups import (
     with_known_warehouse,
     with_material,
 )
+from stitchplan.extracts.orders import spread_by_order
 from stitchplan.functions.expressions import named
 from stitchplan.functions.quantities import quantity, total, total_of
 from stitchplan.rules import COMPLETE, FORECAST, RELEASED
@@ -88,8 +89,7 @@ def with_commitments(bins: DataFrame, erp: Erp) -> DataFrame:
     )
     owed = "quantity_required + coalesce(quantity_adjust, 0) - quantity_withdrawn"
     commitments = (
-        erp["raw_allocations"]
-        .where(f"{owed} > 0")
+        spread_by_order(erp["raw_allocations"].where(f"{owed} > 0"), erp)
         .join(orders, "manufacture_id")
         .groupBy("stock_location_id")
         .agg(*named(allocated=total_of(owed, in_work), forecast=total_of(owed, forecast)))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from stitchplan.extracts.orders import unnumbered_lines
+from stitchplan.extracts.stock import stock_commitments
 from stitchplan.models.demand import material_segments
 from stitchplan.models.risks import overconsumption_model
 from stitchplan.session import SMALL_GROUP_ROWS
@@ -47,3 +48,7 @@ def test_material_usage_is_counted_in_small_tasks(spark, crowded):
 
 def test_lines_are_merged_in_small_tasks(crowded):
     assert_in_small_tasks(unnumbered_lines(crowded))
+
+
+def test_commitments_are_summed_in_small_tasks(spark, crowded):
+    assert SPREAD_BY_ORDER.search(plans_of(lambda: stock_commitments(spark, crowded)))
