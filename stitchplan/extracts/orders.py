@@ -88,7 +88,7 @@ def active_orders(erp: Erp) -> DataFrame:
 def order_lines(erp: Erp) -> DataFrame:
     """The :func:`unnumbered_lines` with ``line_no``."""
     measured = erp.measured("raw_allocations", by_order)
-    return numbered_lines(measured.holding(only_planned(erp["raw_allocations"], erp)), erp)
+    return numbered_lines(measured.holding(_planned_allocations(erp)), erp)
 
 
 def by_order(allocations: DataFrame) -> Groups:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from stitchplan.extracts.orders import unnumbered_lines
+from stitchplan.extracts.orders import order_lines, unnumbered_lines
 from stitchplan.extracts.stock import stock_commitments
 from stitchplan.models.demand import material_segments
 from stitchplan.models.risks import overconsumption_model
@@ -52,3 +52,7 @@ def test_lines_are_merged_in_small_tasks(crowded):
 
 def test_commitments_are_summed_in_small_tasks(spark, crowded):
     assert SPREAD_BY_ORDER.search(plans_of(lambda: stock_commitments(spark, crowded)))
+
+
+def test_lines_are_numbered_in_small_tasks(crowded):
+    assert_in_small_tasks(order_lines(crowded))
