@@ -4,14 +4,16 @@ import re
 
 import pytest
 
+from stitchplan.allocation.coverage import coverage_log
 from stitchplan.extracts.orders import order_lines, unnumbered_lines
 from stitchplan.extracts.stock import stock_commitments
 from stitchplan.models.demand import material_segments
 from stitchplan.models.risks import overconsumption_model
+from stitchplan.plans.detail import coverage_detail
 from stitchplan.session import SMALL_GROUP_ROWS
 from stitchplan.sources.erp import open_erp
 from tests.support.duck import tuples
-from tests.support.plans import plans_of
+from tests.support.plans import plan_of, plans_of
 from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import SmallErp
 
@@ -56,3 +58,9 @@ def test_commitments_are_summed_in_small_tasks(spark, crowded):
 
 def test_lines_are_numbered_in_small_tasks(crowded):
     assert_in_small_tasks(order_lines(crowded))
+
+
+def test_the_log_and_the_finished_detail_are_not_shuffled(spark, crowded):
+    for rows in (coverage_detail(crowded), coverage_log(spark, crowded)):
+        after_log, found, _ = plan_of(rows).partition("partial_collect_list")
+        assert found and "Exchange" not in after_log
