@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from stitchplan.operators.distributions import summed
 from stitchplan.planning.clusters import shortage_clusters
 from stitchplan.planning.delay_risk import order_delay_risk
 from stitchplan.planning.kits import best_order_mix, full_kit_release
@@ -252,6 +253,25 @@ def exact_line_chances(duck, lines) -> dict[int, list[tuple[int, float]]]:
     return chances
 
 
+def test_delay_risk_samples_only_where_a_line_is_in_doubt(spark, tmp_path, monkeypatch):
+    erp, sampled = SmallErp(), set()
+    past, doubtful, hopeless = (erp.material() for _ in range(3))
+    for came in ("09-01", "09-21"):
+        erp.receipt(erp.purchase(past, came, 10, 10, schedule=[("09-01", 10)]), came, 10)
+    for material, need in ((doubtful, 10), (hopeless, 11)):
+        erp.purchase(material, f"PO{material}", 10, schedule=[("10-03", 10)])
+        erp.line(erp.order(due="10-05"), material, need)
+
+    def watched(terms, *keys):
+        sampled.update(row.raw_material_id for row in terms.collect())
+        return summed(terms, *keys)
+
+    monkeypatch.setattr("stitchplan.planning.delay_risk.summed", watched)
+    risks = order_delay_risk(spark, erp.write(tmp_path)).collect()
+    assert sorted(risks) == [(1, 1, 0.5, 0.5), (2, 1, 0, 0)]
+    assert sampled == {doubtful}
+
+
 def test_delay_risks_are_close_to_the_exact_chances(spark, messy, duck, extracts, small_tasks):
     chances, rows = exact_line_chances(duck, extracts[0]), order_delay_risk(spark, messy).collect()
     assert sorted(row.serial_number for row in rows) == sorted(chances)
