@@ -1,17 +1,18 @@
 """Large allocations move their rows as seldom as they can, and work on them in small tasks."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
 from stitchplan.allocation import coverage
-from stitchplan.allocation.coverage import coverage_status
+from stitchplan.allocation.coverage import allocate_stock, coverage_status
 from stitchplan.plans.coverage_table import record_runs
 from stitchplan.session import SMALL_GROUP_ROWS
 from stitchplan.sources.erp import open_erp
 from stitchplan.storage.keyed_table import DELETED, KeyedTable
 from tests.support.duck import tuples
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, plans_of
 from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import A, B, SmallErp, on
 
@@ -60,3 +61,9 @@ def test_a_keyed_table_is_read_for_a_join_in_one_shuffle(spark, tmp_path):
     table.apply(spark.createDataFrame(changes, f"{schema}, {DELETED} boolean"))
     assert plan_of(table.read_by("key").groupBy("key").count()).count("Exchange") == 1
     assert tuples(table.read_by("key")) == {(1, 1, "a"): 1, (None, 1, "d"): 1}
+
+
+def test_one_common_material_does_not_get_the_others_sliced(erp):
+    plans = plans_of(allocate_stock(erp).stock_draws)
+    by_warehouse = r"windowspecdefinition\(raw_material_id#\w+, warehouse_id#\w+, (\w+)#"
+    assert set(re.findall(by_warehouse, plans)) == {"_slice", "is_line"}
