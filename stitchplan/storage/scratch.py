@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Names and logs repeat from row to row, of which Spark's default, Snappy, makes much less.
+COMPRESSION = "zstd"
+
 _SETTING = "spark.checkpoint.dir"
 _setup = threading.Lock()
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stitchplan.storage import files
+from stitchplan.storage.scratch import COMPRESSION
 
 _ENTRY = re.compile(r"v(\d+)(\.json)?")
 
@@ -56,7 +57,7 @@ class Versions:
     def write(self, rows: DataFrame) -> DataFrame:
         """Store rows and their schema as the next version, and read them back."""
         with self.new(schema=rows.schema.jsonValue()) as version:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def read(self) -> DataFrame | None:

@@ -3,6 +3,7 @@
 import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from stitchplan.allocation import coverage
@@ -11,6 +12,7 @@ from stitchplan.plans.coverage_table import record_runs
 from stitchplan.session import SMALL_GROUP_ROWS
 from stitchplan.sources.erp import open_erp
 from stitchplan.storage.keyed_table import DELETED, KeyedTable
+from stitchplan.storage.versions import Versions
 from tests.support.duck import tuples
 from tests.support.plans import plan_of, plans_of
 from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
@@ -67,3 +69,12 @@ def test_one_common_material_does_not_get_the_others_sliced(erp):
     plans = plans_of(allocate_stock(erp).stock_draws)
     by_warehouse = r"windowspecdefinition\(raw_material_id#\w+, warehouse_id#\w+, (\w+)#"
     assert set(re.findall(by_warehouse, plans)) == {"_slice", "is_line"}
+
+
+def codecs_of(rows) -> set[str]:
+    footers = (pq.read_metadata(path.removeprefix("file://")) for path in rows.inputFiles())
+    return {footer.row_group(0).column(0).compression for footer in footers}
+
+
+def test_the_stages_of_a_run_are_stored_compactly(spark, tmp_path):
+    assert codecs_of(Versions(spark, str(tmp_path)).write(spark.range(1000))) == {"ZSTD"}
