@@ -80,6 +80,12 @@ def with_material(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
     return _join_catalog(rows, erp, erp["component_library"], columns, "left")
 
 
+def material_columns(erp: Erp, *columns: str) -> DataFrame:
+    """Each material's ``raw_material_id`` with what :func:`with_material` would add for it."""
+    materials, components = _catalog(erp, erp["component_library"], columns)
+    return materials.join(components, "component_id", "left").select("raw_material_id", *columns)
+
+
 def with_order(rows: DataFrame, erp: Erp, *columns: str) -> DataFrame:
     """Add columns that describe the manufacture order of each row's ``serial_number``."""
     orders = order_columns(erp["manufacture_orders"], erp, *columns)
@@ -99,11 +105,7 @@ def _join_catalog(
 
     A small one is joined table by table, because Spark broadcasts what it knows the size of.
     """
-    own = [name for name in columns if name in ("part_number", "color_id")]
-    inherited = [name for name in columns if name not in (*own, "component_id")]
-    materials = erp["raw_materials"].selectExpr("raw_material_id", "component_id", *own)
-    components = _with_links(components, erp, _MATERIAL_LINKS, columns)
-    components = components.selectExpr(*_picked("component_id", *inherited))
+    materials, components = _catalog(erp, components, columns)
     if erp.is_small("component_library"):
         joined = rows.join(materials, "raw_material_id", how).join(components, "component_id", how)
     else:
@@ -118,6 +120,16 @@ def _planned_components(erp: Erp) -> DataFrame:
     )
 
 
+def _catalog(
+    erp: Erp, components: DataFrame, columns: tuple[str, ...]
+) -> tuple[DataFrame, DataFrame]:
+    own = [name for name in columns if name in ("part_number", "color_id")]
+    inherited = [name for name in columns if name not in (*own, "component_id")]
+    materials = erp["raw_materials"].selectExpr("raw_material_id", "component_id", *own)
+    components = _with_links(components, erp, _MATERIAL_LINKS, columns)
+    return materials, components.selectExpr(*_picked("component_id", *inherited))
+
+
 def _with_links(rows: DataFrame, erp: Erp, links: dict, columns: tuple[str, ...]) -> DataFrame:
     for name, (name_list, id_column) in links.items():
         if name in columns:

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchplan.extracts.lookups import (
     CATALOG_TABLES,
     MATERIAL_NAMES,
+    material_columns,
     only_planned,
-    with_material,
     with_names,
 )
 from stitchplan.functions.expressions import literal
 from stitchplan.functions.quantities import quantity
-from stitchplan.operators.groups import Groups
+from stitchplan.operators.groups import Groups, Scan
 from stitchplan.operators.joins import left_join_many
 from stitchplan.rules import ISSUED, RECEIPT_TOLERANCE
 from stitchplan.session import side_by_side
@@ -69,10 +69,11 @@ def po_delivery_states(spark: SparkSession, source: Source) -> DataFrame:
 def purchase_order_extract(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivery of an issued purchase line, with names, open quantity, date and state."""
     erp = open_erp(spark, source).require(*PURCHASE_TABLES)
-    rows = numbered(Groups.of(stored(purchase_rows(erp)), "raw_material_id")).rows
+    purchases = Groups.of(stored(purchase_rows(erp)), "raw_material_id")
+    rows = _listed(purchases).attach(material_columns(erp, *MATERIAL_NAMES)).rows
     rows = with_names(rows, erp, "addresses", customer="customer_id")
     rows = with_names(rows, erp, "purchase_type", purchase_type_name="purchase_type_id")
-    return with_material(rows, erp, *MATERIAL_NAMES).selectExpr(
+    return rows.selectExpr(
         "raw_material_id",
         "row_no",
         "purchase_detail_id",
@@ -128,7 +129,7 @@ def stored_purchases(erp: Erp) -> Groups:
 
 def numbered(purchases: Groups) -> Groups:
     """Add ``row_no``, the place of each purchase row in its material's listing."""
-    return purchases.holding(purchases.scan(*LISTING_ORDER).running(row_no="count(*)").rows)
+    return purchases.holding(_listed(purchases).rows)
 
 
 def delivery_states(erp: Erp) -> DataFrame:
@@ -160,6 +161,10 @@ def delivery_states(erp: Erp) -> DataFrame:
     )
 
 
+def _listed(purchases: Groups) -> Scan:
+    return purchases.scan(*LISTING_ORDER).running(row_no="count(*)")
+
+
 def _by_order(rows: DataFrame) -> Groups:
     return Groups.of(rows, "purchase_id")
 

@@ -8,6 +8,7 @@ import pytest
 
 from stitchplan.allocation import coverage
 from stitchplan.allocation.coverage import allocate_stock, coverage_status
+from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.plans.coverage_table import record_runs
 from stitchplan.session import SMALL_GROUP_ROWS
 from stitchplan.sources.erp import open_erp
@@ -78,3 +79,8 @@ def codecs_of(rows) -> set[str]:
 
 def test_the_stages_of_a_run_are_stored_compactly(spark, tmp_path):
     assert codecs_of(Versions(spark, str(tmp_path)).write(spark.range(1000))) == {"ZSTD"}
+
+
+def test_purchase_rows_are_numbered_and_named_in_one_shuffle(spark, erp):
+    after_numbering, found, _ = plan_of(purchase_order_extract(spark, erp)).partition("Window")
+    assert found and "Exchange" not in after_numbering
