@@ -169,7 +169,11 @@ class Groups:
         slice_size = max(self.fair_share // _SLICES_PER_TASK, 1)
         cuts = _cut_points(placed, slice_size)
         sliced = _number_slices(placed, cuts, most_cuts=2 * self.largest // slice_size)
-        return _SlicedScan(sliced, self.keys, order, cuts)
+        return _SlicedScan(sliced, self.keys, order, cuts, self.many)
+
+    def spread_scan(self, *order: str) -> "Scan":
+        """A :meth:`scan` in small tasks, of rows that are rereadable and not shuffled yet."""
+        return self.holding(self.spread()).scan(*order, rereadable=True)
 
 
 @dataclass(frozen=True)
@@ -229,14 +233,20 @@ class _SlicedScan(Scan):
     """A scan whose rows have a ``_slice``, and a ``_group_no`` if their group is cut.
 
     What is broadcast here has one entry per slice, a small multiple of the shuffle partitions.
+    Rows that are ``_to_spread`` are spread only for their first window, so that what the slices
+    add up to can still be summed without shuffling them.
     """
 
     _cuts: DataFrame
+    _to_spread: bool
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_group_no", "_slice", "_row")
 
+    def spread(self) -> Self:
+        return replace(super().spread(), _to_spread=False)
+
     def attach(self, per_group: DataFrame) -> Self:
         return super().attach(
             per_group.selectExpr("*", _tuple(self._keys, "_group"))
@@ -249,7 +259,8 @@ class _SlicedScan(Scan):
         return (*self._keys, "_slice")
 
     def _aggregate(self, aggregates: dict[str, str], whole_group: bool) -> Self:
-        within_slices = super()._aggregate(aggregates, whole_group)._rows
+        scan = self.spread() if self._to_spread else self
+        within_slices = Scan._aggregate(scan, aggregates, whole_group)._rows
         types = dict(within_slices.dtypes)
         merged = {}
         for name, call in aggregates.items():
@@ -258,7 +269,7 @@ class _SlicedScan(Scan):
             merged[name] = F.expr(f"CAST({value} AS {types[name]})")
         carried = F.broadcast(self._carried(aggregates, whole_group))
         rows = within_slices.join(carried, ["_group_no", "_slice"], "left").withColumns(merged)
-        return replace(self, _rows=rows.selectExpr(*within_slices.columns))
+        return replace(scan, _rows=rows.selectExpr(*within_slices.columns))
 
     def _carried(self, aggregates: dict[str, str], whole_group: bool) -> DataFrame:
         """For every slice, the aggregates over the earlier slices or over all of its group."""

@@ -54,7 +54,7 @@ def join_latest(
     return (
         left.holding(probes)
         .union(right.holding(marks))
-        .scan("_at", "_after", "_tie", rereadable=True)
+        .spread_scan("_at", "_after", "_tie")
         .running(_latest="max(_mark)")
         .rows.where("_mark IS NULL")
         .selectExpr(*left.rows.columns, *(f"_latest.{column}" for column in columns))
@@ -78,7 +78,7 @@ def join_stretches(
     return (
         starts(left, "_left", of_left)
         .union(starts(right, "_right", of_right))
-        .scan("_at", "_left IS NULL", rereadable=True)
+        .spread_scan("_at", "_left IS NULL")
         .running(_open_left="max(_left)", _open_right="max(_right)")
         .rows.where("_open_left.stop > _at AND _open_right.stop > _at")
         .selectExpr(

@@ -9,12 +9,13 @@ import pytest
 from stitchplan.allocation import coverage
 from stitchplan.allocation.coverage import allocate_stock, coverage_status
 from stitchplan.extracts.purchases import purchase_order_extract
+from stitchplan.planning.promises import forecast_order_promise
 from stitchplan.plans.coverage_table import record_runs
-from stitchplan.session import SMALL_GROUP_ROWS
+from stitchplan.session import SMALL_GROUP_ROWS, TASK_ROWS
 from stitchplan.sources.erp import open_erp
 from stitchplan.storage.keyed_table import DELETED, KeyedTable
 from stitchplan.storage.versions import Versions
-from tests.support.duck import tuples
+from tests.support.duck import assert_same, tuples
 from tests.support.plans import plan_of, plans_of
 from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import A, B, SmallErp, on
@@ -84,3 +85,11 @@ def test_the_stages_of_a_run_are_stored_compactly(spark, tmp_path):
 def test_purchase_rows_are_numbered_and_named_in_one_shuffle(spark, erp):
     after_numbering, found, _ = plan_of(purchase_order_extract(spark, erp)).partition("Window")
     assert found and "Exchange" not in after_numbering
+
+
+@pytest.mark.parametrize("small_group", ["1", "1000"])
+def test_needs_meet_spare_supply_in_small_tasks(spark, messy, duck, small_group):
+    with changed_settings(spark, AS_ON_A_CLUSTER | {SMALL_GROUP_ROWS: small_group, TASK_ROWS: "1"}):
+        promises = forecast_order_promise(spark, messy)
+        assert re.search(r"\(raw_material_id#[^)]+\), REPARTITION_BY_NUM", plan_of(promises))
+        assert_same(promises, duck.table("forecast_order_promise"))
