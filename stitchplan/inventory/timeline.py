@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchplan.extracts.orders import unnumbered_lines
+from stitchplan.extracts.orders import by_order, unnumbered_lines
 from stitchplan.extracts.stock import AVAILABLE, stock_rows
 from stitchplan.extracts.supply import open_deliveries
 from stitchplan.functions.dates import day, week_start
@@ -72,9 +72,10 @@ def balances(erp: Erp, period_of: Callable[[str], str]) -> DataFrame:
         .selectExpr("raw_material_id", "prd AS due", "pending AS outflow"),
     )
     balance = f"sum(inflow - outflow) OVER ({_BY_PERIOD} ROWS UNBOUNDED PRECEDING)"
-    return (
+    periods = (
         movements.where("due IS NOT NULL")
         .groupBy("raw_material_id", *named(period=period_of(f"greatest(due, {as_of})")))
         .agg(*named(inflow=total_of("inflow"), outflow=total_of("outflow")))
-        .selectExpr("*", f"{total(balance)} AS balance")
     )
+    periods = erp.measured("raw_allocations", by_order).spread_alike(periods, "raw_material_id")
+    return periods.selectExpr("*", f"{total(balance)} AS balance")

@@ -140,9 +140,11 @@ class Groups:
         which every join, sort and aggregation that shares the shuffle then holds once more. Few
         rows, and skewed ones, are left to Spark.
         """
-        if self.skewed or not self.many:
-            return self.rows
-        return _in_all_partitions(self.rows, columns or self.keys)
+        return self.rows if self.skewed else self.spread_alike(self.rows, *(columns or self.keys))
+
+    def spread_alike(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Like :meth:`spread`, for about as many other rows, by columns with only small groups."""
+        return _in_all_partitions(rows, columns) if self.many else rows
 
     def looked_up(self, per_group: DataFrame, *slice_by: str) -> DataFrame:
         """Left-join a table with one row per key, in small tasks and with large groups in slices.

@@ -9,13 +9,15 @@ import pytest
 from stitchplan.allocation import coverage
 from stitchplan.allocation.coverage import allocate_stock, coverage_status
 from stitchplan.extracts.purchases import purchase_order_extract
+from stitchplan.inventory.timeline import stockout_spells
 from stitchplan.planning.promises import forecast_order_promise
 from stitchplan.plans.coverage_table import record_runs
 from stitchplan.session import SMALL_GROUP_ROWS, TASK_ROWS
 from stitchplan.sources.erp import open_erp
 from stitchplan.storage.keyed_table import DELETED, KeyedTable
+from stitchplan.storage.scratch import staged
 from stitchplan.storage.versions import Versions
-from tests.support.duck import assert_same, tuples
+from tests.support.duck import Duck, assert_same, tuples
 from tests.support.plans import plan_of, plans_of
 from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import A, B, SmallErp, on
@@ -93,3 +95,14 @@ def test_needs_meet_spare_supply_in_small_tasks(spark, messy, duck, small_group)
         promises = forecast_order_promise(spark, messy)
         assert re.search(r"\(raw_material_id#[^)]+\), REPARTITION_BY_NUM", plan_of(promises))
         assert_same(promises, duck.table("forecast_order_promise"))
+
+
+def assert_spread(rows) -> None:
+    per_task = tuples(staged(rows.selectExpr("*", "spark_partition_id() AS task")).select("task"))
+    assert max(per_task.values()) < per_task.total() * 0.75
+
+
+def test_balances_are_summed_in_small_tasks(spark, erp):
+    spells = stockout_spells(spark, erp)
+    assert_spread(spells)
+    assert_same(spells, Duck(erp.folder).table("stockout_spells"))
