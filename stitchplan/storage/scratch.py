@@ -50,5 +50,5 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)

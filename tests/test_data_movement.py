@@ -106,3 +106,7 @@ def test_balances_are_summed_in_small_tasks(spark, erp):
     spells = stockout_spells(spark, erp)
     assert_spread(spells)
     assert_same(spells, Duck(erp.folder).table("stockout_spells"))
+
+
+def test_staged_rows_are_stored_compactly(spark):
+    assert codecs_of(staged(spark.range(1000))) == {"ZSTD"}
