@@ -100,7 +100,7 @@ class Allocation(StockAllocation):
 
     def ledger(self) -> DataFrame:
         """All draws, numbered within each line."""
-        return as_ledger(self.draws())
+        return as_ledger(self.queue.spread_alike(self.draws(), *LINE_KEY))
 
     def by_order(self, lines: DataFrame) -> Groups:
         """Rows that each stand for a queued line, measured by their order."""

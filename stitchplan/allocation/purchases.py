@@ -67,7 +67,7 @@ def purchase_draws(
     return (
         queue.holding(line_starts)
         .union(supply.holding(delivery_starts))
-        .scan("position", "supply_no", rereadable=True)
+        .spread_scan("position", "supply_no")
         .running(open_line="max(line)", open_delivery="max(delivery)")
         .rows.where("open_line.residual_through > position AND open_delivery.supplied > drawn_from")
         .selectExpr(

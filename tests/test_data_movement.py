@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stitchplan.allocation import coverage
-from stitchplan.allocation.coverage import allocate_stock, coverage_status
+from stitchplan.allocation.coverage import allocate, allocate_stock, coverage_status
 from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.inventory.timeline import stockout_spells
 from stitchplan.planning.promises import forecast_order_promise
@@ -110,3 +110,7 @@ def test_balances_are_summed_in_small_tasks(spark, erp):
 
 def test_staged_rows_are_stored_compactly(spark):
     assert codecs_of(staged(spark.range(1000))) == {"ZSTD"}
+
+
+def test_draws_are_numbered_in_small_tasks(erp):
+    assert_spread(allocate(erp).ledger())
