@@ -12,6 +12,7 @@ from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.inventory.timeline import stockout_spells
 from stitchplan.planning.promises import forecast_order_promise
 from stitchplan.plans.coverage_table import record_runs
+from stitchplan.reports.orders import buildable_pieces
 from stitchplan.session import SMALL_GROUP_ROWS, TASK_ROWS
 from stitchplan.sources.erp import open_erp
 from stitchplan.storage.keyed_table import DELETED, KeyedTable
@@ -114,3 +115,9 @@ def test_staged_rows_are_stored_compactly(spark):
 
 def test_draws_are_numbered_in_small_tasks(erp):
     assert_spread(allocate(erp).ledger())
+
+
+def test_buildable_pieces_are_found_in_small_tasks(spark, erp):
+    pieces = buildable_pieces(spark, erp)
+    assert_spread(pieces)
+    assert_same(pieces, Duck(erp.folder).table("buildable_pieces"))
