@@ -111,6 +111,10 @@ class Allocation(StockAllocation):
         keys = self.queue.holding(self.queue.rows.select(*LINE_KEY))
         return keys.looked_up(materials, "serial_number", "line_no")
 
+    def looked_up(self, lines: DataFrame, materials: DataFrame) -> DataFrame:
+        """Add a table with one row per material to rows that each stand for a queued line."""
+        return self.queue.holding(lines).stored().looked_up(materials, "serial_number", "line_no")
+
     def results(self, ledger: DataFrame | None = None, *further: DataFrame) -> DataFrame:
         """Every line with its statuses, sources and log. Pass the ledger if it is stored.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchplan.allocation.coverage import allocate
-from stitchplan.extracts.lookups import with_material
+from stitchplan.extracts.lookups import material_columns
 from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.functions.expressions import named
 from stitchplan.sources.erp import Source, open_erp
@@ -21,8 +21,9 @@ def coverage_audit_sample(
     row order. Spark applies the limit in every task before it shuffles.
     """
     erp = open_erp(spark, source)
-    statuses = with_material(allocate(erp).statuses(), erp, "category")
-    lines = stored(statuses.selectExpr(*_STRATUM, *LINE_KEY))
+    allocation = allocate(erp)
+    statuses = allocation.statuses().select(*LINE_KEY, "status")
+    lines = stored(allocation.looked_up(statuses, material_columns(erp, "category")))
     key = ", ".join(LINE_KEY)
     lottery = f"PARTITION BY {', '.join(_STRATUM)} ORDER BY xxhash64({seed}L, {key}), {key}"
     return (

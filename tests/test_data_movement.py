@@ -8,6 +8,7 @@ import pytest
 
 from stitchplan.allocation import coverage
 from stitchplan.allocation.coverage import allocate, allocate_stock, coverage_status
+from stitchplan.audits.sampling import coverage_audit_sample
 from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.inventory.timeline import stockout_spells
 from stitchplan.planning.promises import forecast_order_promise
@@ -24,6 +25,7 @@ from tests.support.settings import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import A, B, SmallErp, on
 
 ORDERS = 200
+SLICED_LOOKUP = r"Join \[raw_material_id#\w+, _slice#\w+\]"
 
 
 @pytest.fixture
@@ -121,3 +123,8 @@ def test_buildable_pieces_are_found_in_small_tasks(spark, erp):
     pieces = buildable_pieces(spark, erp)
     assert_spread(pieces)
     assert_same(pieces, Duck(erp.folder).table("buildable_pieces"))
+
+
+def test_sampled_lines_get_their_category_slice_by_slice(spark, erp):
+    with patch("stitchplan.audits.sampling.allocate", return_value=allocate(erp)):
+        assert re.search(SLICED_LOOKUP, plans_of(lambda: coverage_audit_sample(spark, erp)))
