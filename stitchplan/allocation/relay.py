@@ -21,7 +21,7 @@ from stitchplan.extracts.orders import LINE_KEY
 from stitchplan.functions.expressions import named, no_rows, nulls_last, stacked
 from stitchplan.functions.quantities import from_ticks, to_ticks
 from stitchplan.operators.groups import Groups
-from stitchplan.session import side_by_side, task_rows
+from stitchplan.session import shuffle_partitions, side_by_side, task_rows
 from stitchplan.storage.scratch import new_folder, staged, stored
 
 IS_TRANSFER = "tier IN ('transfer_onhand', 'transfer_inspect')"
@@ -53,7 +53,10 @@ def chosen_in_turn(lines_and_bins: Groups) -> DataFrame:
         f"{to_ticks('inspect')} AS inspect",
     )
     limit = task_rows(rows.sparkSession)
-    picks = _pick(lines, bins) if lines_and_bins.largest <= limit else _by_size(lines, bins, limit)
+    if lines_and_bins.largest <= limit:
+        picks = _pick(lines, bins, lines_and_bins.many)
+    else:
+        picks = _by_size(lines, bins, limit, lines_and_bins.many)
     return picks.selectExpr("* EXCEPT (ticks)", f"{from_ticks('ticks')} AS quantity")
 
 
@@ -132,17 +135,18 @@ class _Untouched:
         )
 
 
-def _pick(lines: DataFrame, bins: DataFrame) -> DataFrame:
-    """A fence comes before the bin that it was made from."""
+def _pick(lines: DataFrame, bins: DataFrame, many: bool = False) -> DataFrame:
+    """A fence comes before the bin that it was made from. ``many`` rows use all partitions."""
+    tasks = [shuffle_partitions(lines.sparkSession)] if many else []
     return (
         stacked(lines, bins)
-        .repartition("raw_material_id")
+        .repartition(*tasks, "raw_material_id")
         .sortWithinPartitions("raw_material_id", F.expr(f"kind = {LINE}"), "place", F.desc("kind"))
         .mapInArrow(pick, PICKS)
     )
 
 
-def _by_size(lines: DataFrame, bins: DataFrame, limit: int) -> DataFrame:
+def _by_size(lines: DataFrame, bins: DataFrame, limit: int, many: bool) -> DataFrame:
     """Relay the materials with more lines or bins than the limit, and pick the others at once."""
     large = stored(
         stacked(lines, bins)
@@ -152,13 +156,13 @@ def _by_size(lines: DataFrame, bins: DataFrame, limit: int) -> DataFrame:
     )
     count, most_lines = large.selectExpr("count(*)", "max(lines)").first()
     if count == 0:
-        return _pick(lines, bins)
+        return _pick(lines, bins, many)
 
     def part(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(large) if count <= limit else large, "raw_material_id", how)
 
     relayed = _relay(part(lines, "semi"), part(bins, "semi"), math.ceil(most_lines / limit), limit)
-    return _pick(part(lines, "anti"), part(bins, "anti")).unionByName(relayed)
+    return _pick(part(lines, "anti"), part(bins, "anti"), many).unionByName(relayed)
 
 
 def _relay(lines: DataFrame, bins: DataFrame, legs: int, limit: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stitchplan.allocation import coverage
-from stitchplan.allocation.coverage import allocate, allocate_stock, coverage_status
+from stitchplan.allocation.coverage import allocate, allocate_stock, coverage_log, coverage_status
 from stitchplan.audits.sampling import coverage_audit_sample
 from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.inventory.timeline import stockout_spells
@@ -128,3 +128,9 @@ def test_buildable_pieces_are_found_in_small_tasks(spark, erp):
 def test_sampled_lines_get_their_category_slice_by_slice(spark, erp):
     with patch("stitchplan.audits.sampling.allocate", return_value=allocate(erp)):
         assert re.search(SLICED_LOOKUP, plans_of(lambda: coverage_audit_sample(spark, erp)))
+
+
+def test_bins_are_chosen_in_small_tasks(spark, erp):
+    log = coverage_log(spark, erp)
+    assert re.search(r"MapInArrow.*\n.*Sort.*\n.*REPARTITION_BY_NUM", plan_of(log))
+    assert_same(log, Duck(erp.folder).table("coverage_log"))
