@@ -13,7 +13,7 @@ from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.inventory.timeline import stockout_spells
 from stitchplan.planning.promises import forecast_order_promise
 from stitchplan.plans.coverage_table import record_runs
-from stitchplan.reports.orders import buildable_pieces
+from stitchplan.reports.orders import buildable_pieces, coverage_rollup
 from stitchplan.session import SMALL_GROUP_ROWS, TASK_ROWS
 from stitchplan.sources.erp import open_erp
 from stitchplan.storage.keyed_table import DELETED, KeyedTable
@@ -134,3 +134,10 @@ def test_bins_are_chosen_in_small_tasks(spark, erp):
     log = coverage_log(spark, erp)
     assert re.search(r"MapInArrow.*\n.*Sort.*\n.*REPARTITION_BY_NUM", plan_of(log))
     assert_same(log, Duck(erp.folder).table("coverage_log"))
+
+
+def test_lines_are_rolled_up_in_small_tasks(spark, erp):
+    rollup = coverage_rollup(spark, erp)
+    assert re.search(SLICED_LOOKUP, plan_of(rollup))
+    assert re.search(r"\(serial_number#\w+, \d+\), REPARTITION_BY_NUM", plan_of(rollup))
+    assert_same(rollup, Duck(erp.folder).table("coverage_rollup"))
