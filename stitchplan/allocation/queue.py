@@ -60,7 +60,7 @@ def served(lines: Groups, stock_per_group: DataFrame) -> DataFrame:
     """Hand each group's ``stock`` to its lines in turn. ``demand_through`` sums their needs."""
     need = "greatest(pending, 0)"
     return (
-        lines.scan(*QUEUE_ORDER, rereadable=True)
+        lines.spread_scan(*QUEUE_ORDER)
         .running(demand_through=f"sum({need})", queue_no="count_if(pending > 0)")
         .attach(stock_per_group)
         .rows.selectExpr(

@@ -131,7 +131,7 @@ class Groups:
 
     def gathered(self) -> DataFrame:
         """The rows shuffled by the keys if that is safe, so that finer steps share the shuffle."""
-        return self.rows if self.skewed else self.rows.repartition(*self.keys)
+        return self.spread() if self.skewed or self.many else self.rows.repartition(*self.keys)
 
     def spread(self, *columns: str) -> DataFrame:
         """Many rows in all shuffle partitions, by the keys or by ``columns`` that hold them.

@@ -8,6 +8,7 @@ import pytest
 
 from stitchplan.allocation import coverage
 from stitchplan.allocation.coverage import allocate, allocate_stock, coverage_log, coverage_status
+from stitchplan.allocation.queue import queued
 from stitchplan.audits.sampling import coverage_audit_sample
 from stitchplan.extracts.purchases import purchase_order_extract
 from stitchplan.inventory.timeline import stockout_spells
@@ -141,3 +142,9 @@ def test_lines_are_rolled_up_in_small_tasks(spark, erp):
     assert re.search(SLICED_LOOKUP, plan_of(rollup))
     assert re.search(r"\(serial_number#\w+, \d+\), REPARTITION_BY_NUM", plan_of(rollup))
     assert_same(rollup, Duck(erp.folder).table("coverage_rollup"))
+
+
+def test_lines_are_queued_in_small_tasks_where_no_material_is_sliced(spark, erp):
+    with changed_settings(spark, {SMALL_GROUP_ROWS: "1000"}):
+        assert_spread(queued(coverage.stored_lines(erp), coverage.stored_stock(erp).rows).rows)
+        assert_same(coverage_status(spark, erp), Duck(erp.folder).table("coverage_status"))
